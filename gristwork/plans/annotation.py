@@ -7,20 +7,12 @@ from gristwork.jobs import annotation as jobs
 from gristwork.operators import segments
 from gristwork.operators.cells import CELL_KEY, current_messages
 from gristwork.operators.entities import Gazetteer, drug_effect_pairs
-from gristwork.operators.layers import Annotator, layer_sizes, span_count
+from gristwork.operators.layers import layer_sizes, span_count
 from gristwork.operators.own_model import FORUM_MARKUP_LAYERS, load_forum_markup
 from gristwork.operators.tagging import NOUN_CHUNK, VERB_GROUP, Tagger
-from gristwork.plans.cells import post_table, writable_posts
+from gristwork.plans.inputs import annotator, messages, post_table, writable_posts
 from gristwork.sources.tables import read_table
-from gristwork.workspace import scratch_path, spread
-
-
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(current_messages(read_table(spark, data_dir, "post_cells")), "row_key")
-
-
-def annotator(spark: SparkSession, data_dir: str) -> Annotator:
-    return Annotator(read_table(spark, data_dir, "tag_lexicon"), read_table(spark, data_dir, "entity_phrases"))
+from gristwork.workspace import scratch_path
 
 
 def token_spans(spark: SparkSession, data_dir: str) -> DataFrame:

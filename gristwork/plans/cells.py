@@ -8,20 +8,12 @@ from pyspark.sql import functions as F
 from gristwork.jobs import cells as jobs
 from gristwork.operators import cells
 from gristwork.operators.dumps import dump_cells, first_good_dump
+from gristwork.plans.inputs import post_table, writable_posts
 from gristwork.sources.cell_tables import CellTable, CellTables
-from gristwork.sources.tables import read_table, table_path
+from gristwork.sources.tables import read_table
 from gristwork.workspace import scratch_path
 
 
-def post_table(spark: SparkSession, data_dir: str) -> CellTable:
-    return CellTable(spark, table_path(data_dir, "post_cells"))
-
-
-def writable_posts(spark: SparkSession, data_dir: str) -> CellTable:
-    """A copy of the posts for a job that writes in place; the dataset itself is never changed."""
-    return post_table(spark, data_dir).copy_to(scratch_path(spark, "posts"))
-
-
 def cell_table_scan(spark: SparkSession, data_dir: str, families: Sequence[str] | None = None) -> DataFrame:
     """The posts as their readers see them: the newest version of every cell."""
     return post_table(spark, data_dir).checked().scan(families)

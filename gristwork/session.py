@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "gristwork", cores: int | None = None, **conf: str) -> SparkSession:
+def build_session(app_name: str, cores: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session. With ``cores`` it is local; otherwise ``spark-submit`` decides where it runs."""
     settings = {
         "spark.ui.enabled": "false",
@@ -12,4 +12,4 @@ def build_session(app_name: str = "gristwork", cores: int | None = None, **conf:
     }
     if cores:
         settings |= {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return SparkSession.builder.appName(app_name).config(map=settings | conf).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=settings | (conf or {})).getOrCreate()

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,10 +31,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def measured_checkpoint(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """``checkpoint``, with aggregates of the rows taken on the way instead of by another job."""
-    observation = Observation()
-    pinned = checkpoint(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return pinned, observation.get
+    """``checkpoint``, with aggregates of the rows.
+
+    An ``Observation`` would save the second job, but in Spark 4.1 it leaves the session unserializable, after which
+    MLlib models that hold a training summary fail.
+    """
+    pinned = checkpoint(df)
+    return pinned, pinned.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0].asDict()
 
 
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:

@@ -1,9 +1,7 @@
 """Expressions on numbers and on vectors held as arrays."""
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def is_finite(value: Column) -> Column:
@@ -26,9 +24,3 @@ def sparse_dot(left_keys: Column, left_values: Column, right_keys: Column, right
 def euclidean_distance(left: Column, right: Column) -> Column:
     gaps = F.zip_with(left, right, lambda a, b: a.cast("double") - b)
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-
-
-def to_sparse_vector(size: Column, indices: Column, values: Column) -> Column:
-    """An MLlib vector built inside the JVM, by reading it from the JSON form in which Spark stores such vectors."""
-    stored = F.struct(F.lit(0).alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -14,18 +14,26 @@ CATEGORY_CELL = "p:cats_json"
 CATEGORY_VALUE = "lolva"
 
 
-def upsert_puts(puts: DataFrame, table: CellTable, name: str, report: str) -> None:
-    """Apply the valid puts addressed to ``name`` to a table. Invalid puts go to ``rejected`` in ``report``."""
+def _valid_puts(puts: DataFrame, report: str) -> DataFrame:
+    """Set the invalid puts aside in ``rejected``, each once however often it is delivered, and return the others."""
     valid, invalid = check_puts(puts)
-    CommitFolder(table.spark, report).commit(rejected=invalid)
-    table.put(valid.where(F.col("target_table") == name))
+    store = CommitFolder(puts.sparkSession, report)
+    if store.commits():
+        invalid = checkpoint(invalid.join(store.history("rejected"), "put_id", "left_anti"))
+        if invalid.isEmpty():
+            return valid
+    store.commit(rejected=invalid)
+    return valid
 
 
-def route_puts(puts: DataFrame, tables: CellTables, report: str, batch_no: int | None = None) -> None:
-    """Apply every valid put to the table that it names. A batch number's invalid puts are reported only once."""
-    valid, invalid = check_puts(puts)
-    CommitFolder(tables.spark, report).commit(batch_no, rejected=invalid)
-    tables.put(valid)
+def upsert_puts(puts: DataFrame, table: CellTable, name: str, report: str) -> None:
+    """Apply the valid puts addressed to ``name`` to a table. Invalid puts are added to ``rejected`` in ``report``."""
+    table.put(_valid_puts(puts, report).where(F.col("target_table") == name))
+
+
+def route_puts(puts: DataFrame, tables: CellTables, report: str) -> None:
+    """Apply every valid put to the table that it names. Invalid puts are added to ``rejected`` in ``report``."""
+    tables.put(_valid_puts(puts, report))
 
 
 def export_messages(table: CellTable, output: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from gristwork.functions.names import named, quoted
 from gristwork.functions.vectors import is_finite
 from gristwork.operators.lookup import Lookup
 from gristwork.operators.ordering import number_rows
@@ -18,11 +19,11 @@ from gristwork.sources.tables import small_table
 
 def binary_label(label: str, positive: str) -> Column:
     """1 where the label is exactly ``positive``, else 0, also where it is missing."""
-    return F.col(label).eqNullSafe(positive).cast("int")
+    return named(label).eqNullSafe(positive).cast("int")
 
 
 def all_finite(names: Sequence[str]) -> Column:
-    return reduce(and_, (is_finite(F.col(name)) for name in names), F.lit(True))
+    return reduce(and_, (is_finite(named(name)) for name in names), F.lit(True))
 
 
 def feature_name() -> Column:
@@ -52,26 +53,27 @@ class FeatureSpec:
         """The records whose numbers are all finite, with their feature columns and a 0/1 ``label``."""
         kept = select_columns(drop_columns(records, self.dropped), [*keep, *self.categories, *self.numbers, self.label])
         return kept.where(all_finite(self.numbers)).select(
-            *keep, binary_label(self.label, self.positive).alias("label"), *self.categories, *self.numbers
+            *keep, binary_label(self.label, self.positive).alias("label"), *map(quoted, self.categories + self.numbers)
         )
 
 
 def one_hot_levels(examples: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Every level of every category, numbered from 0 by column and then in code point order. Null is no level."""
-    values = F.array(*(F.col(name).cast("string") for name in categories)).cast("array<string>")
+    values = F.array(*(named(name).cast("string") for name in categories)).cast("array<string>")
     levels = examples.select(F.posexplode(values).alias("column_no", "level")).where(F.col("level").isNotNull())
     counted = levels.groupBy("column_no", "level").agg(F.count("*").alias("n_records"))
     numbered = number_rows(counted, "feature_no", ["column_no", "level"])
-    named = numbered.withColumn("column_name", F.lit(list(categories)).cast("array<string>")[F.col("column_no")])
-    return named.select("column_name", "level", F.col("feature_no").cast("int"), feature_name().alias("feature_name"), "n_records")
+    listed = numbered.withColumn("column_name", F.lit(list(categories)).cast("array<string>")[F.col("column_no")])
+    return listed.select("column_name", "level", F.col("feature_no").cast("int"), feature_name().alias("feature_name"), "n_records")
 
 
-def with_level_values(df: DataFrame, levels: Lookup, categories: Sequence[str], value: str, spread_by: Sequence[str]) -> DataFrame:
+def with_level_values(df: DataFrame, levels: Lookup, categories: Sequence[str], value: str) -> DataFrame:
     """Add ``level_values``: for each category, the ``value`` listed for the row's level. Unlisted levels add none."""
     found = [f"_level_{place}" for place in range(len(categories))]
     for category, name in zip(categories, found):
-        asking = df.withColumns({"column_name": F.lit(category), "level": F.col(category).cast("string")})
-        df = levels.join(asking, spread_by).select(*df.columns, F.col(value).alias(name))
+        asking = df.withColumns({"column_name": F.lit(category), "level": named(category).cast("string")})
+        kept = [quoted(column) for column in df.columns]
+        df = levels.join(asking, kept).select(*kept, F.col(value).alias(name))
     kind = dict(levels.table.dtypes)[value]
     return df.withColumn("level_values", F.array_compact(F.array(*found).cast(f"array<{kind}>"))).drop(*found)
 
@@ -82,8 +84,10 @@ class Encoder:
     def __init__(self, examples: DataFrame, spec: FeatureSpec):
         levels = one_hot_levels(examples, spec.categories).select("column_name", "level", "feature_no")
         self._spec = spec
-        self._levels = Lookup(levels, "column_name", "level", n_levels=F.count("*"))
-        self._n_levels = self._levels.measures["n_levels"]
+        sizes = F.array(*(F.count_if(F.col("column_name") == name) for name in spec.categories))
+        self._levels = Lookup(levels, "column_name", "level", sizes=sizes)
+        self.category_sizes = self._levels.measures["sizes"]
+        self._n_levels = sum(self.category_sizes)
         self.n_features = self._n_levels + len(spec.numbers)
 
     def features(self) -> DataFrame:
@@ -95,13 +99,13 @@ class Encoder:
     def encode(self, examples: DataFrame) -> DataFrame:
         """Replace the feature columns by the non-zero positions ``feature_nos`` and their ``feature_values``."""
         spec = self._spec
-        looked_up = with_level_values(examples, self._levels, spec.categories, "feature_no", examples.columns)
+        looked_up = with_level_values(examples, self._levels, spec.categories, "feature_no")
 
         def entry(feature_no: Column, value: Column) -> Column:
             return F.struct(feature_no.alias("no"), value.cast("double").alias("value"))
 
         ones = F.transform("level_values", lambda feature_no: entry(feature_no, F.lit(1)))
-        numbers = F.array(*(entry(F.lit(place), F.col(name)) for place, name in enumerate(spec.numbers, self._n_levels)))
+        numbers = F.array(*(entry(F.lit(place), named(name)) for place, name in enumerate(spec.numbers, self._n_levels)))
         listed = looked_up.withColumn("entries", F.concat(ones, F.filter(numbers, lambda item: item["value"] != 0)))
         encoded = listed.withColumns(
             {"n_features": F.lit(self.n_features), "feature_nos": F.col("entries.no"), "feature_values": F.col("entries.value")}

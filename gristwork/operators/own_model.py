@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gristwork.functions.names import quoted
 from gristwork.functions.spans import LAYER_TYPE, layer_to_json
 from gristwork.operators.cells import to_cells
 
@@ -44,13 +45,13 @@ def model_layers(posts: DataFrame, load: Callable[[], SpanModel], layers: Sequen
         records = [sort_into_layers(text, spans) for text, spans in zip(texts, model(texts), strict=True)]
         return pd.DataFrame(records, columns=list(layers)).assign(row_key=batch["row_key"].to_numpy())
 
-    schema = ", ".join(["row_key string", *(f"`{layer}` {LAYER_TYPE}" for layer in layers)])
+    schema = ", ".join(["row_key string", *(f"{quoted(layer)} {LAYER_TYPE}" for layer in layers)])
     return apply_per_partition(posts.select("row_key", "message"), load, annotate, schema)
 
 
 def model_cells(posts: DataFrame, load: Callable[[], SpanModel], layers: Sequence[str], family: str) -> DataFrame:
     """The model's layers as one JSON cell each, in the layout of the built-in layers."""
-    values = {f"{family}:{layer}": layer_to_json(f"`{layer}`") for layer in layers}
+    values = {f"{family}:{layer}": layer_to_json(quoted(layer)) for layer in layers}
     return to_cells(model_layers(posts, load, layers), values)
 
 

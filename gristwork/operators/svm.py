@@ -1,95 +1,98 @@
-"""A linear soft-margin SVM on unscaled features: it minimizes ``|w|^2 / 2 + C * sum(hinge)``, with a free intercept."""
+"""Training and cross-validating a linear soft-margin SVM on unscaled features."""
 
-from concurrent.futures import ThreadPoolExecutor
+import logging
+from collections.abc import Iterable
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.functions.vectors import to_sparse_vector
+from gristwork.functions.names import quoted
+from gristwork.operators.batches import to_numpy
 from gristwork.operators.features import Encoder, FeatureSpec
+from gristwork.operators.hinge_solver import Examples, Solver
 from gristwork.operators.linear_model import WEIGHT_SCHEMA, LinearModel
+from gristwork.operators.scans import RepeatedScan
 from gristwork.operators.tabular import align_by_key
 from gristwork.sources.tables import small_table
-from gristwork.workspace import checkpoint
+from gristwork.workspace import spread
 
-# A fit is done when its last iterations lowered the objective by less than this share.
-_PROGRESS = 0.01
-_MAX_ITERATIONS = 1000
-_MAX_FITS = 4
+log = logging.getLogger(__name__)
 
-
-def _fit(examples: DataFrame, n: int, c: float) -> LinearSVCModel:
-    """MLlib minimizes the objective divided by ``C * n``, and stops on absolute progress.
-
-    The tolerance thus starts from a guess of the final value. Data that separates much better is fitted again.
-    """
-    expected = 0.25
-    for _ in range(_MAX_FITS):
-        trainer = LinearSVC(
-            regParam=1 / (c * n), standardization=False, weightCol="copies", maxIter=_MAX_ITERATIONS, tol=_PROGRESS * expected
-        )
-        model = trainer.fit(examples)
-        reached = model.summary().objectiveHistory[-1]
-        if reached >= expected * 0.75:
-            break
-        expected = reached / 4
-    return model
-
-
-def _evaluate(model: LinearSVCModel, examples: DataFrame) -> tuple[float, int]:
-    """The summed hinge loss and the number of correct predictions."""
-    margin = vector_to_array(F.col("rawPrediction"))[1] * (2 * F.col("label") - 1)
-    hinge = F.greatest(1 - margin, F.lit(0.0))
-    correct = (F.col("prediction") == F.col("label")).cast("int")
-    return tuple(model.transform(examples).agg(F.sum(hinge * F.col("copies")), F.sum(correct * F.col("copies"))).first())
+# Categories are treated exactly, smallest first, up to this many levels and this many Hessian entries.
+_CORE_LEVELS = 64
+_CORE_ENTRIES = 1 << 20
 
 
 class TrainingSet:
-    """Usable records, encoded once for any number of fits. Equal records become one weighted row."""
+    """Usable records, encoded for training. Equal records become one weighted row."""
 
     def __init__(self, records: DataFrame, spec: FeatureSpec, fold: Column | None = None):
         examples = spec.examples(records.withColumn("fold", F.lit(0) if fold is None else fold.cast("int")), "fold")
-        distinct = checkpoint(examples.groupBy(*examples.columns).agg(F.count("*").alias("copies")))
         self._spark = records.sparkSession
-        self._encoder = Encoder(distinct, spec)
-        vector = to_sparse_vector(F.col("n_features"), F.col("feature_nos"), F.col("feature_values"))
-        self._examples = checkpoint(self._encoder.encode(distinct).select("fold", "label", "copies", vector.alias("features")))
-        sizes = distinct.groupBy("fold").agg(F.sum("copies"), F.sum(F.col("copies") * F.col("label"))).collect()
+        self._encoder = Encoder(examples, spec)
+        content = [quoted(name) for name in examples.columns]
+        distinct = examples.groupBy(*content).agg(F.count("*").alias("copies"))
+        self._examples = self._encoder.encode(spread(distinct, *content)).drop("n_features")
+        sizes = examples.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
         self._folds = {fold_no: (n, n_positive) for fold_no, n, n_positive in sizes}
         self.n = sum(n for n, _ in self._folds.values())
         self.n_positive = sum(n_positive for _, n_positive in self._folds.values())
 
+    def _core_features(self) -> np.ndarray:
+        sizes = np.array(self._encoder.category_sizes, dtype=int)
+        smallest_first = np.argsort(sizes)
+        is_core = np.empty(len(sizes), bool)
+        is_core[smallest_first] = np.cumsum(sizes[smallest_first]) <= min(_CORE_LEVELS, _CORE_ENTRIES / (sizes.sum() + 1))
+        return np.append(np.repeat(is_core, sizes), np.ones(self._encoder.n_features - sizes.sum() + 1, bool))
+
+    def _solve(self, held_out: Iterable[int | None], c: float) -> dict[int | None, Solver]:
+        """One fit per held-out fold, scored on that fold; for ``None``, on all records. The fits share their scans."""
+        is_core = self._core_features()
+        solvers = {fold: Solver(is_core) for fold in held_out}
+        running = dict(solvers)
+
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            examples, copies, folds = Examples.of(batch, is_core), to_numpy(batch["copies"]), to_numpy(batch["fold"])
+            return np.stack(
+                [
+                    solver.measure(examples, c * copies * (folds != fold), copies * (fold is None or folds == fold))
+                    for fold, solver in running.items()
+                ]
+            )
+
+        with RepeatedScan(self._examples) as scan:
+            while running:
+                totals = scan.total(measure, (len(running), next(iter(running.values())).size))
+                for solver, total in zip(running.values(), totals):
+                    solver.advance(total)
+                running = {fold: solver for fold, solver in running.items() if not solver.is_done}
+        for solver in solvers.values():
+            if not solver.is_close:
+                log.warning("the objective %g is only known to have a minimum above %g", solver.objective, solver.lower_bound)
+        return solvers
+
     def fit(self, c: float = 1.0) -> tuple[LinearModel | None, DataFrame]:
         """The model, and one row on how it fits these same records. There is no model unless both labels occur."""
         model, quality = None, (None, None, None)
         if 0 < self.n_positive < self.n:
-            fitted = _fit(self._examples, self.n, c)
-            weights = fitted.coefficients.toArray()
-            hinge, n_correct = _evaluate(fitted, self._examples)
-            quality = (float(weights @ weights) / 2 + c * hinge, n_correct, 100 * n_correct / self.n)
+            solved = self._solve([None], c)[None]
+            quality = (solved.objective, solved.n_correct, 100 * solved.n_correct / self.n)
+            *weights, intercept = solved.weights
             numbered = small_table(self._spark, enumerate(weights), "feature_no int, weight double")
             named = align_by_key(self._encoder.features(), numbered, "feature_no").drop("feature_no")
-            model = LinearModel(named.union(small_table(self._spark, [(None, None, fitted.intercept)], WEIGHT_SCHEMA)))
+            model = LinearModel(named.union(small_table(self._spark, [(None, None, intercept)], WEIGHT_SCHEMA)))
         schema = "n bigint, n_positive bigint, n_features int, objective double, n_correct bigint, accuracy_pct double"
         return model, small_table(self._spark, [(self.n, self.n_positive, self._encoder.n_features, *quality)], schema)
 
     def cross_validate(self, c: float = 1.0) -> DataFrame:
-        """Each fold's accuracy under a model fitted on the others. The folds are fitted side by side.
+        """Each fold's accuracy under a model fitted on the others; null unless those have both labels.
 
-        One encoding serves all folds: a level that a fit never sees gets the weight zero.
+        One encoding serves all folds, since a level that a fit never sees keeps the weight zero.
         """
-
-        def hold_out(fold: int) -> tuple:
-            n_test, n_positive = self._folds[fold]
-            n_train, in_fold = self.n - n_test, F.col("fold") == fold
-            if not 0 < self.n_positive - n_positive < n_train:
-                return fold, n_train, n_test, None, None
-            _, n_correct = _evaluate(_fit(self._examples.where(~in_fold), n_train, c), self._examples.where(in_fold))
-            return fold, n_train, n_test, n_correct, 100 * n_correct / n_test
-
-        with ThreadPoolExecutor() as pool:
-            rows = list(pool.map(inheritable_thread_target(self._spark)(hold_out), sorted(self._folds)))
-        return small_table(self._spark, rows, "fold int, n_train bigint, n_test bigint, n_correct bigint, accuracy_pct double")
+        trainable = [fold for fold, (n, n_positive) in self._folds.items() if 0 < self.n_positive - n_positive < self.n - n]
+        n_correct = {fold: solver.n_correct for fold, solver in self._solve(trainable, c).items()}
+        rows = [(fold, self.n - n, n, n_correct.get(fold)) for fold, (n, _) in sorted(self._folds.items())]
+        folds = small_table(self._spark, rows, "fold int, n_train bigint, n_test bigint, n_correct bigint")
+        return folds.withColumn("accuracy_pct", 100 * F.col("n_correct") / F.col("n_test"))

@@ -11,6 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gristwork.functions.names import quoted
 from gristwork.operators.ordering import number_rows, running_total
 
 
@@ -29,7 +30,7 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep columns, reporting all unknown names at once."""
     require_columns(df, names)
-    return df.select(*names)
+    return df.select(*map(quoted, names))
 
 
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -40,8 +41,8 @@ def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null or NaN in any column, as separate tests that can be pushed down to the scan."""
     floating = {name for name, kind in df.dtypes if kind in ("float", "double")}
-    tests = [f"`{name}` IS NOT NULL" for name in subset or df.columns]
-    tests += [f"NOT isnan(`{name}`)" for name in subset or df.columns if name in floating]
+    tests = [f"{quoted(name)} IS NOT NULL" for name in subset or df.columns]
+    tests += [f"NOT isnan({quoted(name)})" for name in subset or df.columns if name in floating]
     return df.where(" AND ".join(tests))
 
 
@@ -65,7 +66,7 @@ def align_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def group_sum(df: DataFrame, keys: Sequence[str], measures: Iterable[str], count_as: str | None = None) -> DataFrame:
     counted = [F.count("*").alias(count_as)] if count_as else []
-    return df.groupBy(*keys).agg(*counted, *(F.expr(f"sum(`{name}`) AS `{name}`") for name in measures))
+    return df.groupBy(*keys).agg(*counted, *(F.sum(quoted(name)).alias(name) for name in measures))
 
 
 def first_appearances(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -54,12 +54,20 @@ class WordModel:
     instead of once per occurrence.
     """
 
-    def __init__(self, table: DataFrame, size: int = DIMENSIONS, columns: Sequence[str] = ("embedding",)):
+    def __init__(
+        self,
+        table: DataFrame,
+        size: int = DIMENSIONS,
+        method: Embed = mean_of_words,
+        columns: Sequence[str] = ("embedding",),
+    ):
         usable = table.select("word", *columns)
         for name in columns:
             usable = usable.where(is_usable_vector(F.col(name), size))
-        self.size, self._columns, self._words = size, list(columns), Lookup(usable, "word")
-        self._shared = table.sparkSession.sparkContext.broadcast(self._words.table.toArrow()) if self._words.is_small else None
+        self.size, self._method, self._columns = size, method, columns
+        self._words = Lookup(usable, "word")
+        context = table.sparkSession.sparkContext
+        self._shared = context.broadcast(self._words.table.toArrow()) if self._words.is_small else None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, size: int = DIMENSIONS) -> "WordModel":
@@ -67,13 +75,14 @@ class WordModel:
         store = CommitFolder(spark, path)
         return cls(store.latest("words") if store.commits() else spark.read.parquet(path), size)
 
-    def embed(self, posts: DataFrame, method: Embed = mean_of_words) -> DataFrame:
+    def embed(self, posts: DataFrame) -> DataFrame:
         """Replace ``message`` by ``n_words``, ``n_known`` and ``embedding``: by default the mean of its known words."""
         docs = posts.withColumn("words", words("message")).drop("message")
         carried = [name for name in docs.columns if name != "words"]
         added = StructType.fromDDL("n_words int, n_known int, embedding array<double>")
         schema = StructType([*docs.select(*carried).schema, *added])
-        arrow_schema, size, columns, shared = to_arrow_schema(schema), self.size, self._columns, self._shared
+        arrow_schema = to_arrow_schema(schema)
+        size, method, columns, shared = self.size, self._method, self._columns, self._shared
 
         def embed_block(block: pa.Table, model: pa.Table) -> pa.Table:
             texts = Texts.of(block["words"], model["word"])
@@ -89,8 +98,8 @@ class WordModel:
             return docs.mapInArrow(embed_batches, schema)
         sharded, _ = in_shards(docs, "row_key")
         needed = sharded.select("shard", F.explode("words").alias("word")).distinct()
-        supplied = self._words.join(needed, ["shard"], "inner")
-        return sharded.groupBy("shard").cogroup(supplied.groupBy("shard")).applyInArrow(embed_block, schema)
+        supplied = self._words.join(needed, ["shard"], "inner").withColumnRenamed("shard", "for_shard")
+        return sharded.groupBy("shard").cogroup(supplied.groupBy("for_shard")).applyInArrow(embed_block, schema)
 
 
 def in_shards(docs: DataFrame, key: str, fewest_words: int = 20_000) -> tuple[DataFrame, int]:

@@ -2,19 +2,21 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gristwork.plans import annotation, cells, clustering, grades, matching, relations, streams
 
-Query = Callable[[SparkSession, str], DataFrame]
 
-
-def named_queries() -> dict[str, Query]:
-    """Every public function of the query modules, by name."""
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: member
-        for module in (grades, cells, matching, relations, clustering, annotation, streams)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return public_functions(grades, cells, matching, relations, clustering, annotation, streams)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gristwork.functions import text
 from gristwork.jobs import clustering as jobs
 from gristwork.operators import paragraph_vectors
-from gristwork.operators.kmeans import Centroids, Clustering, centroid_table
+from gristwork.operators.kmeans import Clustering, centroid_table, clustering_error, first_distinct
 from gristwork.operators.paragraph_vectors import ParagraphModel
 from gristwork.operators.post_clusters import starter_centroids, top_words
 from gristwork.operators.word_model import DIMENSIONS
@@ -50,7 +50,8 @@ def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_post_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraph vectors for the pending posts, from the corpus model as saved and reloaded."""
-    return _corpus_model(spark, data_dir).infer(jobs.pending_posts(post_table(spark, data_dir))).drop("n_words")
+    model = _corpus_model(spark, data_dir).for_inference()
+    return model.embed(jobs.pending_posts(post_table(spark, data_dir))).drop("n_words")
 
 
 def post_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +66,15 @@ def kmeans_train(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
 
 def kmeans_refine_centroids(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Centroids fitted from the first distinct vectors by id, so that runs agree and cluster numbers are stable."""
-    with Clustering(_doc_vectors(spark, data_dir), DIMENSIONS) as clustering:
-        start = clustering.first_distinct("doc_id", k)
+    vectors = _doc_vectors(spark, data_dir)
+    start = first_distinct(vectors, DIMENSIONS, "doc_id", k)
+    with Clustering(vectors, DIMENSIONS) as clustering:
         return centroid_table(spark, None if start is None else clustering.refine([start])[0])
 
 
 def kmeans_error_by_k(spark: SparkSession, data_dir: str, ks: range = range(2, 9)) -> DataFrame:
     """The error and centroids of a fit for each cluster count, to choose among them."""
-    with Clustering(_doc_vectors(spark, data_dir).select("embedding"), DIMENSIONS) as clustering:
+    with Clustering(_doc_vectors(spark, data_dir), DIMENSIONS) as clustering:
         fits = clustering.fit(ks)
     rows = [
         (k, sum(fit.counts), fit.sum_distance, fit.sum_squared_distance, fit.centroids.points.tolist())
@@ -89,7 +91,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the starter centroids fit the document vectors."""
-    return starter_centroids().error(_doc_vectors(spark, data_dir))
+    return clustering_error(starter_centroids().assign(_doc_vectors(spark, data_dir)))
 
 
 def cluster_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,14 +43,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def stream_folder(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the schema of the named table."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset table as a stream. The braces make the path a pattern, which may also name a single file."""
-    return stream_folder(spark, table_path(data_dir, f"{{{name}}}"), SCHEMAS[name])
+    return stream_folder(spark, table_path(data_dir, f"{{{name}}}"), name)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Text and CSV files as tables."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gristwork.functions.names import named
 from gristwork.functions.parsing import null_if_missing
 
+_TYPES = ("bigint", "double", "string")
+
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of text files as ``(file_id, byte_pos, line_text)``, blank ones too.
@@ -46,15 +49,14 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str | None = No
     own inference knows only one marker, so a stray ``N/A`` would turn a column of numbers into text.
     """
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    text = text.select(*(null_if_missing(text[place]).alias(name) for place, name in enumerate(text.columns)))
+    values = {name: null_if_missing(named(name)) for name in text.columns}
     if schema:
-        fields = StructType.fromDDL(schema)
-        return text.select(*(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name) for field in fields))
-    types = ("bigint", "double", "string")
-    columns = [text[place] for place in range(len(text.columns))]
-    narrowest = [
-        F.coalesce(*(F.when(column.try_cast(name).isNotNull(), rank) for rank, name in enumerate(types)))
-        for column in columns
-    ]
-    ranks = text.agg(*(F.coalesce(F.max(rank), F.lit(2)) for rank in narrowest)).first()
-    return text.select(*(column.cast(types[rank]) for column, rank in zip(columns, ranks))).toDF(*text.columns)
+        types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    else:
+        widths = text.agg(*(F.max(_width(value)) for value in values.values())).first()
+        types = {name: "string" if width is None else _TYPES[width] for name, width in zip(values, widths)}
+    return text.select(*(values[name].cast(kind).alias(name) for name, kind in types.items()))
+
+
+def _width(value: Column) -> Column:
+    return F.coalesce(*(F.when(value.try_cast(kind).isNotNull(), width) for width, kind in enumerate(_TYPES)))

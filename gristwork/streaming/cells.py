@@ -14,7 +14,7 @@ _SORTED_DUMPS = "dump_key string, row_key string, message string, reason string,
 
 def start_cell_upsert(puts: DataFrame, tables: CellTables, report: str, run: StreamRun) -> StreamingQuery:
     """Apply puts to the tables they name. Each put brings its own version, so lateness and replays are harmless."""
-    return run.start(puts.writeStream.foreachBatch(lambda batch, batch_no: route_puts(batch, tables, report, batch_no)))
+    return run.start(puts.writeStream.foreachBatch(lambda batch, _: route_puts(batch, tables, report)))
 
 
 def start_pending_dumps(dumps: DataFrame, output: str, run: StreamRun) -> StreamingQuery:

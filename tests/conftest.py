@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from gristwork.limits import BROADCAST_BYTES, KEY_ROWS, Limit
 from gristwork.session import build_session
+from tests.helpers import write_dataset
+from tests.odd_rows import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,11 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), **TABLES)
+
+
 @pytest.fixture
 def configure(spark):
     """Change a limit or a Spark setting for one test."""

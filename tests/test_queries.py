@@ -5,7 +5,6 @@ import importlib
 import pytest
 
 from gristwork.plans.catalog import named_queries
-from tests import odd_rows
 from tests.helpers import assert_same_rows, run_sql, write_dataset
 
 QUERIES = named_queries()
@@ -13,12 +12,8 @@ SQL = {name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.up
 
 
 @pytest.fixture(scope="module")
-def datasets(spark, data_dir, tmp_path_factory) -> dict[str, str]:
-    return {
-        "sample": data_dir,
-        "odd": write_dataset(tmp_path_factory.mktemp("odd"), **odd_rows.TABLES),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
-    }
+def datasets(data_dir, odd_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": data_dir, "odd": odd_dir, "empty": write_dataset(tmp_path_factory.mktemp("empty"))}
 
 
 @pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])

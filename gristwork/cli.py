@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from gristwork import commands
-from gristwork.plans.catalog import public_functions
+from gristwork.plans.catalog import named_queries, public_functions
 from gristwork.session import build_session
 
 log = logging.getLogger("gristwork")
@@ -28,9 +28,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gristwork", allow_abbrev=False)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine; leave out under spark-submit")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    choices.add_parser("queries", help="List the named queries.").set_defaults(command=None)
     for name, command in public_functions(commands).items():
         text = inspect.getdoc(command)
-        choice = choices.add_parser(name.replace("_", "-"), help=text.split("\n")[0], description=text, allow_abbrev=False)
+        choice = choices.add_parser(
+            name.replace("_", "-"), help=text.split("\n")[0], description=text, allow_abbrev=False
+        )
         choice.set_defaults(command=command)
         _add_options(choice, command)
     return parser
@@ -40,6 +43,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The status is 0 on success, 1 if the job fails and 2 for missing or unknown arguments."""
     arguments = vars(_parser().parse_args(argv))
     command, cores = arguments.pop("command"), arguments.pop("local")
+    if command is None:
+        for name, query in named_queries().items():
+            print(f"{name:31} {inspect.getdoc(query)}")
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:

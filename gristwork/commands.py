@@ -1,6 +1,5 @@
 """The jobs as commands: each reads its inputs from paths and hands them to the job."""
 
-import inspect
 import pkgutil
 from collections.abc import Sequence
 
@@ -33,8 +32,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     """Run a named query on a dataset folder; write it to a new Parquet folder, or show its first rows."""
     queries = named_queries()
     if name not in queries:
-        known = "\n".join(f"  {key}: {inspect.getdoc(function).splitlines()[0]}" for key, function in queries.items())
-        raise ValueError(f"there is no query {name!r}; choose from\n{known}")
+        raise ValueError(f"there is no query {name!r}; the command 'queries' lists them")
     result = queries[name](spark, data)
     if output:
         result.write.parquet(output)
@@ -42,7 +40,9 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.show(truncate=40)
 
 
-def grade_distribution(spark: SparkSession, files: Sequence[str], output: str, grades: Sequence[str] = CHART_GRADES) -> None:
+def grade_distribution(
+    spark: SparkSession, files: Sequence[str], output: str, grades: Sequence[str] = CHART_GRADES
+) -> None:
     """Turn grade CSV files into the stored distribution of grades per subject, instructor and course."""
     grade_jobs.publish_distribution(read_lines(spark, files), output, grades)
 

@@ -6,19 +6,15 @@ from pyspark.sql import functions as F
 
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
-    return value.isNotNull() & (F.abs(value) < float("inf"))
+    return (F.abs(value) < float("inf")).eqNullSafe(True)
 
 
 def is_usable_vector(vector: Column, size: int) -> Column:
     """Whether an array has exactly ``size`` elements, all finite."""
-    return vector.isNotNull() & (F.size(vector) == size) & F.forall(vector, is_finite)
-
-
-def sparse_dot(left_keys: Column, left_values: Column, right_keys: Column, right_values: Column) -> Column:
-    """The dot product of two sparse vectors, each given as distinct keys and their values."""
-    left, right = F.map_from_arrays(left_keys, left_values), F.map_from_arrays(right_keys, right_values)
-    products = F.map_values(F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    # A search that finds nothing gives null instead of false if an element is null.
+    has_no_gap = ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
+    bounded = is_finite(F.array_min(vector)) & is_finite(F.array_max(vector))
+    return F.coalesce((F.size(vector) == size) & has_no_gap & bounded, F.lit(False))
 
 
 def euclidean_distance(left: Column, right: Column) -> Column:

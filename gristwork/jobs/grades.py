@@ -64,7 +64,9 @@ def publish_totals(sections: DataFrame, output: str) -> DataFrame:
     return store.latest("totals")
 
 
-def open_chart(sections: DataFrame, output: str, subject: str | None = None, instructor: str | None = None) -> DataFrame:
+def open_chart(
+    sections: DataFrame, output: str, subject: str | None = None, instructor: str | None = None
+) -> DataFrame:
     """One chart from the stored totals, which the first call builds. What isn't chosen takes its default."""
     store = CommitFolder(sections.sparkSession, output)
     totals = store.latest("totals") if store.commits() else publish_totals(sections, output)

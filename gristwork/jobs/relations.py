@@ -25,6 +25,8 @@ def train_classifier(
     else:
         log.warning("no model was saved: the usable records don't have both labels")
     store = CommitFolder(records.sparkSession, report)
-    store.commit(metrics=metrics.withColumnRenamed("n_positive", "n_valid"), rejected=records.where(~all_finite(spec.numbers)))
+    store.commit(
+        metrics=metrics.withColumnRenamed("n_positive", "n_valid"), rejected=records.where(~all_finite(spec.numbers))
+    )
     log.info("set aside %d records with unusable numbers", store.latest("rejected").count())
     return store.latest("metrics")

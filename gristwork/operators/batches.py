@@ -46,7 +46,9 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 def pack_rows(matrix: np.ndarray) -> pa.Array:
     """Each row as one binary value, which Spark moves far more cheaply than an array of numbers."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+    return pa.Array.from_buffers(
+        pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    )
 
 
 def unpack_rows(column: ArrowColumn, dtype: type, width: int) -> np.ndarray:

@@ -58,7 +58,7 @@ def current_messages(versions: DataFrame) -> DataFrame:
 
 
 def post_states(versions: DataFrame) -> DataFrame:
-    """Every post with its ``message`` and what the jobs have done: ``flagged`` by clustering, ``processed`` by annotation."""
+    """Every post with its ``message``, and whether it is ``flagged`` by clustering and ``processed`` by annotation."""
     return versions.groupBy("row_key").agg(
         current_value(MESSAGE).alias("message"),
         is_flagged().alias("flagged"),
@@ -94,7 +94,9 @@ def unprocessed_cells(versions: DataFrame) -> DataFrame:
 def typed_posts(versions: DataFrame) -> DataFrame:
     """A flat row per post. ``n_bad`` counts its numeric cells that hold something other than a number."""
     texts = project_cells(versions, {name: f"p:{name}" for name in ("author", "title", "thread", "views", "message")})
-    posts = texts.withColumns({"thread_id": parse_integer(F.col("thread")), "view_count": parse_integer(F.col("views"))})
+    posts = texts.withColumns(
+        {"thread_id": parse_integer(F.col("thread")), "view_count": parse_integer(F.col("views"))}
+    )
 
     def unreadable(text: str, number: str) -> Column:
         return (F.col(text).isNotNull() & F.col(number).isNull()).cast("int")

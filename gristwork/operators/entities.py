@@ -41,7 +41,7 @@ class Gazetteer:
         self._longest = self._openings.measures["longest"] or 1
 
     def mentions(self, posts: DataFrame) -> DataFrame:
-        """``(row_key, entity_type, entity, first_token, last_token)``, without matches inside a longer one of their type."""
+        """``(row_key, entity_type, entity, first_token, last_token)``, less those nested in one of their type."""
         words = posts.select("row_key", find_all("message", TOKEN).alias("words"))
         tokens = words.select("*", F.posexplode_outer("words").alias("first_token", "word")).select(
             "row_key",
@@ -61,7 +61,9 @@ class Gazetteer:
             .orderBy("first_token", F.desc("last_token"))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        found = self._entities.join(grams, ["row_key"], "inner").withColumn("covered_to", F.max("last_token").over(earlier))
+        found = self._entities.join(grams, ["row_key"], "inner").withColumn(
+            "covered_to", F.max("last_token").over(earlier)
+        )
         return found.where(F.col("last_token") > F.coalesce("covered_to", F.lit(-1))).drop("covered_to")
 
     def mentions_by_post(self, posts: DataFrame) -> DataFrame:
@@ -78,7 +80,9 @@ class Gazetteer:
     def mention_counts(self, posts: DataFrame) -> DataFrame:
         """How often, and in how many posts, each entity is mentioned."""
         per_post = self.mentions(posts).groupBy("row_key", "entity_type", "entity").count()
-        return per_post.groupBy("entity_type", "entity").agg(F.sum("count").alias("n_mentions"), F.count("*").alias("n_posts"))
+        return per_post.groupBy("entity_type", "entity").agg(
+            F.sum("count").alias("n_mentions"), F.count("*").alias("n_posts")
+        )
 
 
 def _mention_span(mention: Column) -> Column:
@@ -106,7 +110,9 @@ def _counted_mentions(posts: DataFrame) -> DataFrame:
         return F.array(event(span["start_pos"], "start", mention), event(span["end_pos"], "end", mention))
 
     placed = F.transform("mentions", lambda mention: mention.withField("span", _mention_span(mention)))
-    sentences = F.transform(find_spans(F.col("message"), SENTENCE), lambda found: event(start_of(found), "sentence", F.lit(None)))
+    sentences = F.transform(
+        find_spans(F.col("message"), SENTENCE), lambda found: event(start_of(found), "sentence", F.lit(None))
+    )
     events = with_token_matches(posts).select(
         "row_key", "n_shares", F.inline(F.concat(F.flatten(F.transform(placed, both_ends)), sentences))
     )
@@ -154,7 +160,9 @@ def drug_effect_pairs(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     effects = side("SE", "effect", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
     drug, effect = F.col("drug"), F.col("effect")
     drug_first = drug["end_pos"] <= effect["start_pos"]
-    pairs = drugs.join(effects.hint("merge"), ["row_key", "share"]).where(drug_first | (effect["end_pos"] <= drug["start_pos"]))
+    pairs = drugs.join(effects.hint("merge"), ["row_key", "share"]).where(
+        drug_first | (effect["end_pos"] <= drug["start_pos"])
+    )
     earlier, later = F.when(drug_first, drug).otherwise(effect), F.when(drug_first, effect).otherwise(drug)
 
     def between(count: str) -> Column:

@@ -64,7 +64,9 @@ def one_hot_levels(examples: DataFrame, categories: Sequence[str]) -> DataFrame:
     counted = levels.groupBy("column_no", "level").agg(F.count("*").alias("n_records"))
     numbered = number_rows(counted, "feature_no", ["column_no", "level"])
     listed = numbered.withColumn("column_name", F.lit(list(categories)).cast("array<string>")[F.col("column_no")])
-    return listed.select("column_name", "level", F.col("feature_no").cast("int"), feature_name().alias("feature_name"), "n_records")
+    return listed.select(
+        "column_name", "level", F.col("feature_no").cast("int"), feature_name().alias("feature_name"), "n_records"
+    )
 
 
 def with_level_values(df: DataFrame, levels: Lookup, categories: Sequence[str], value: str) -> DataFrame:
@@ -94,7 +96,9 @@ class Encoder:
         """``(column_name, level, feature_no)`` of every position; numbers have no level."""
         numbers = [(name, None, place) for place, name in enumerate(self._spec.numbers, self._n_levels)]
         levels = self._levels.table
-        return levels.union(small_table(levels.sparkSession, numbers, "column_name string, level string, feature_no int"))
+        return levels.union(
+            small_table(levels.sparkSession, numbers, "column_name string, level string, feature_no int")
+        )
 
     def encode(self, examples: DataFrame) -> DataFrame:
         """Replace the feature columns by the non-zero positions ``feature_nos`` and their ``feature_values``."""
@@ -105,9 +109,15 @@ class Encoder:
             return F.struct(feature_no.alias("no"), value.cast("double").alias("value"))
 
         ones = F.transform("level_values", lambda feature_no: entry(feature_no, F.lit(1)))
-        numbers = F.array(*(entry(F.lit(place), named(name)) for place, name in enumerate(spec.numbers, self._n_levels)))
+        numbers = F.array(
+            *(entry(F.lit(place), named(name)) for place, name in enumerate(spec.numbers, self._n_levels))
+        )
         listed = looked_up.withColumn("entries", F.concat(ones, F.filter(numbers, lambda item: item["value"] != 0)))
         encoded = listed.withColumns(
-            {"n_features": F.lit(self.n_features), "feature_nos": F.col("entries.no"), "feature_values": F.col("entries.value")}
+            {
+                "n_features": F.lit(self.n_features),
+                "feature_nos": F.col("entries.no"),
+                "feature_values": F.col("entries.value"),
+            }
         )
         return encoded.drop(*spec.categories, *spec.numbers, "level_values", "entries")

@@ -50,7 +50,9 @@ class Examples:
 
     def margins(self, point: np.ndarray) -> np.ndarray:
         core, others = np.split(point, [self.dense.shape[1]])
-        return self.signs * (self.dense @ core + np.bincount(self.rows, others[self.features] * self.values, len(self.signs)))
+        return self.signs * (
+            self.dense @ core + np.bincount(self.rows, others[self.features] * self.values, len(self.signs))
+        )
 
 
 class Solver:
@@ -98,7 +100,10 @@ class Solver:
             (earlier + np.sqrt(earlier**2 + squared)) @ costs / 2,
             [np.append(part @ examples.dense, by_other_feature(part)) for part in per_label],
             weighted @ examples.dense,
-            [*map(by_other_feature, weighted), by_other_feature(curvature * np.bincount(examples.rows, minlength=len(costs)), 2)],
+            [
+                *map(by_other_feature, weighted),
+                by_other_feature(curvature * np.bincount(examples.rows, minlength=len(costs)), 2),
+            ],
         ]
         return np.concatenate([np.ravel(part) for part in sums])
 
@@ -139,7 +144,9 @@ class Solver:
         weights = balance * (pulls[0] / per_label[0] - pulls[1] / per_label[1])
         return float(2 * balance - weights @ weights / 2)
 
-    def _newton_step(self, gradient: np.ndarray, core: np.ndarray, mixed: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    def _newton_step(
+        self, gradient: np.ndarray, core: np.ndarray, mixed: np.ndarray, diagonal: np.ndarray
+    ) -> np.ndarray:
         """Eliminate the diagonal block, then solve for the core features on a common scale."""
         of_core, of_others = np.split(gradient, [self._n_core])
         scale = 1 / np.sqrt(np.diag(core))

@@ -22,7 +22,11 @@ class LinearModel:
 
     @classmethod
     def of(
-        cls, spark: SparkSession, intercept: float, numbers: Mapping[str, float], levels: Mapping[tuple[str, str], float]
+        cls,
+        spark: SparkSession,
+        intercept: float,
+        numbers: Mapping[str, float],
+        levels: Mapping[tuple[str, str], float],
     ) -> "LinearModel":
         rows = [(None, None, intercept)]
         rows += [(column, None, weight) for column, weight in numbers.items()]

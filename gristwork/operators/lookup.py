@@ -65,6 +65,9 @@ class Lookup:
 
     def join(self, facts: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Add the table's columns to ``facts``. ``spread_by`` names fact columns that vary within a key."""
+        if self.is_empty and how == "left":
+            added = self.table.drop(*self.on).schema
+            return facts.withColumns({field.name: F.lit(None).cast(field.dataType) for field in added})
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.on, how)
         if facts.isStreaming:

@@ -22,7 +22,9 @@ class TaskFiles:
     def __init__(self, lines: DataFrame):
         text = F.col("line_text")
         count = F.when(matches(text, " *+[0-9]++ *+"), F.least(text.try_cast("bigint"), F.lit(_LARGEST_COUNT)))
-        numbered = number_rows(lines, "line_no", ["byte_pos"], ["file_id"], group_size="n_lines", first_values={"n": count})
+        numbered = number_rows(
+            lines, "line_no", ["byte_pos"], ["file_id"], group_size="n_lines", first_values={"n": count}
+        )
         n, line_no = F.col("n"), F.col("line_no")
         is_left, is_right = line_no.between(1, n), line_no.between(n + 2, 2 * n + 1)
         self._lines = numbered.withColumns(
@@ -41,15 +43,18 @@ class TaskFiles:
         return self._documents.select("file_id", "byte_pos", "side", "doc_no", "line_text")
 
     def invalid_files(self) -> DataFrame:
-        return self._lines.where(F.col("reason").isNotNull() & (F.col("line_no") == 0)).select("file_id", "n_lines", "reason")
+        return self._lines.where(
+            F.col("reason").isNotNull() & (F.col("line_no") == 0)
+        ).select("file_id", "n_lines", "reason")
 
     def _vectors(self, features: Features) -> DataFrame:
         """Each file is its own corpus. All its lines shape the weights, though only the two sides are compared."""
-        docs = self._documents.select(F.col("file_id").alias("task"), "line_no", "n_lines", "side", "doc_no", F.col("line_text").alias("text"))
-        vectors = sparse_vectors(docs, features, corpus_key=["task"], n_docs=F.col("n_lines") - 1)
-        return vectors.where(F.col("side") != "other").select(
-            "task", (F.col("side") == "left").alias("is_left"), F.col("doc_no").cast("bigint").alias("doc"), "terms", "weights"
+        docs = self._documents.select(
+            F.col("file_id").alias("task"), "line_no", "n_lines", "side", "doc_no", F.col("line_text").alias("text")
         )
+        vectors = sparse_vectors(docs, features, corpus_key=["task"], n_docs=F.col("n_lines") - 1)
+        sides = vectors.where(F.col("side") != "other")
+        return sides.selectExpr("task", "side = 'left' AS is_left", "bigint(doc_no) AS doc", "terms", "weights")
 
     def scored_pairs(self) -> DataFrame:
         """The similarity of every left and right document of a file that share a term."""
@@ -66,7 +71,9 @@ class TaskFiles:
     def pooled_matches(self, min_sim: float) -> DataFrame:
         """For every left document, a right one of any file that scores at least ``min_sim``, or nulls."""
         sides = self._documents.where(F.col("side") != "other")
-        named = sides.select("file_id", "doc_no", (F.col("side") == "left").alias("is_left"), F.col("line_text").alias("text"))
+        named = sides.select(
+            "file_id", "doc_no", (F.col("side") == "left").alias("is_left"), F.col("line_text").alias("text")
+        )
         docs = number_rows(named, "doc", ["file_id", "doc_no", "is_left"])
         pairs = match_pool(sparse_vectors(docs.select("doc", "is_left", "text"), rarest_first=True), min_sim)
 
@@ -79,4 +86,6 @@ class TaskFiles:
 
 
 def _by_position(pairs: DataFrame, *leading: str) -> DataFrame:
-    return pairs.selectExpr("task AS file_id", *leading, "int(left_doc) AS left_no", "int(right_doc) AS right_no", "sim")
+    return pairs.selectExpr(
+        "task AS file_id", *leading, "int(left_doc) AS left_no", "int(right_doc) AS right_no", "sim"
+    )

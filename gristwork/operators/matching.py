@@ -130,7 +130,9 @@ def _best_partners(docs: DataFrame, arena: Column, offers: Offers) -> DataFrame:
         F.min_by("partner", F.struct(-value, "partner")).alias("partner"),
         F.max_by("last_partner", F.struct(value, "last_partner")).alias("last_partner"),
     )
-    return kinds.drop("terms", "weights").join(best, _DOC).withColumn("is_tied", F.col("partner") != F.col("last_partner"))
+    return kinds.drop("terms", "weights").join(best, _DOC).withColumn(
+        "is_tied", F.col("partner") != F.col("last_partner")
+    )
 
 
 def _take_mutual(docs: DataFrame, offers: Offers) -> tuple[DataFrame, DataFrame, float]:

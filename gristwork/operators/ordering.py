@@ -65,6 +65,9 @@ def number_rows(
         *([_group_total("_rows").alias(group_size)] if group_size else []),
         *(F.first(alias).over(Window.partitionBy("_group").orderBy("_slice")).alias(alias) for alias in first_values),
     )
+    if not partition_by and not first_values:
+        # A single group has one narrow row per partition.
+        summary = F.broadcast(summary)
     numbered = rows.join(summary, _PIECE).withColumn(name, F.col("_place") + F.col("_shift"))
     return numbered.drop(*_PIECE, "_place", "_shift")
 
@@ -81,7 +84,9 @@ def running_total(
     return summed.drop(*_PIECE, "_place", "_carry")
 
 
-def top_per_group(df: DataFrame, name: str, k: int, order_by: Sequence[Column], partition_by: Sequence[str]) -> DataFrame:
+def top_per_group(
+    df: DataFrame, name: str, k: int, order_by: Sequence[Column], partition_by: Sequence[str]
+) -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1 in ``name``.
 
     For ``k`` up to 1,000 Spark cuts every partition to its own first ``k`` rows per group before the shuffle.

@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gristwork.functions.names import quoted
 from gristwork.functions.spans import LAYER_TYPE, layer_to_json

@@ -10,7 +10,9 @@ SPAN_COLUMNS = ("row_key", "start_pos", "end_pos", "span_text")
 
 def _span_rows(posts: DataFrame, pattern: str) -> DataFrame:
     found = posts.select("row_key", F.posexplode(find_spans(F.col("message"), pattern)).alias("place", "match"))
-    return found.select("row_key", start_of(F.col("match")).alias("start_pos"), "match.end_pos", "match.span_text", "place")
+    return found.select(
+        "row_key", start_of(F.col("match")).alias("start_pos"), "match.end_pos", "match.span_text", "place"
+    )
 
 
 def token_spans(posts: DataFrame) -> DataFrame:

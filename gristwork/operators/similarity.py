@@ -19,13 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.functions.vectors import sparse_dot
 from gristwork.limits import TILE_ROWS
 from gristwork.operators.batches import list_lengths, list_values, owners, pack_rows, to_lists, to_numpy, unpack_rows
 from gristwork.operators.lookup import Lookup
-from gristwork.operators.tabular import with_costly_column
-from gristwork.operators.tiles import score
-from gristwork.workspace import checkpoint, measured_checkpoint
+from gristwork.operators.tiles import to_scores
+from gristwork.workspace import checkpoint, deal, measured_checkpoint
 
 _BUCKETS = 256
 _LEVELS = 255
@@ -86,8 +84,11 @@ def _screen(postings: pa.Table, floor: float) -> pa.Table:
     found = [np.empty((2, 0), np.int64)]
     for top in range(0, len(rows), _SCREEN_ROWS):
         strip = rows[top : top + _SCREEN_ROWS]
-        # Postings that are both row and column face each other, and need only look ahead.
-        first = np.searchsorted(columns, strip[0]) if as_column[strip[0]] else np.searchsorted(column_tiles, tile[strip[0]])
+        if as_column[strip[0]]:
+            # Postings that are both row and column face each other, and need only look ahead.
+            first = np.searchsorted(columns, strip[0])
+        else:
+            first = np.searchsorted(column_tiles, tile[strip[0]])
         in_tiles = columns[first : np.searchsorted(column_tiles, tile[strip[-1]], "right")]
         reachable = np.flatnonzero(remaining[in_tiles] * remaining[strip].max() >= floor)
         if len(reachable):
@@ -114,7 +115,20 @@ def _candidates(vectors: DataFrame, floor: float, across_sides: bool) -> DataFra
     bundles = tiled.select("bundle", "tile", "doc", "sketch", "remaining", "as_row", "as_column").groupBy("bundle")
     pairs = bundles.applyInArrow(lambda group: _screen(group, floor), "a bigint, b bigint")
     ordered = pairs if across_sides else pairs.select(F.least("a", "b"), F.greatest("a", "b"))
-    return ordered.toDF("left_doc", "right_doc").distinct()
+    return ordered.toDF("left_doc", "right_doc")
+
+
+def _dot_products(pairs: pa.RecordBatch) -> np.ndarray:
+    """Sorted by pair and term, the two entries of a shared term lie next to each other."""
+    sides = ("left", "right")
+    pair = np.concatenate([owners(list_lengths(pairs[f"{side}_terms"])) for side in sides])
+    term, weight = (
+        np.concatenate([list_values(pairs[f"{side}_{name}"]) for side in sides]) for name in ("terms", "weights")
+    )
+    order = np.lexsort((term, pair))
+    a, b = order[:-1], order[1:]
+    is_shared = (pair[a] == pair[b]) & (term[a] == term[b])
+    return np.bincount(pair[a], weight[a] * weight[b] * is_shared, len(pairs))
 
 
 def similar_kinds(docs: DataFrame, min_sim: float, across_sides: bool) -> DataFrame:
@@ -128,21 +142,27 @@ def similar_kinds(docs: DataFrame, min_sim: float, across_sides: bool) -> DataFr
         F.min("doc").alias("doc"), F.first("terms").alias("terms"), F.first("weights").alias("weights")
     )
     vectors = Lookup(kinds.select("doc", F.struct("is_left", "kind", "terms", "weights").alias("vector")), "doc")
-    pairs = checkpoint(_candidates(vectors.table.select("doc", "vector.*"), min_sim - _SLACK, across_sides))
+    candidates = _candidates(vectors.table.select("doc", "vector.*"), min_sim - _SLACK, across_sides)
+    # Pairs are small but costly to score, so they are dealt out by number and not by size.
+    pairs = checkpoint(deal(candidates, "left_doc", "right_doc").distinct())
     for side, other in (("left", "right"), ("right", "left")):
         joined = vectors.join(pairs.withColumn("doc", F.col(f"{side}_doc")), [f"{other}_doc"])
-        pairs = joined.withColumnRenamed("vector", side).drop("doc")
-    left, right = F.col("left"), F.col("right")
-    scored = with_costly_column(pairs, "sim", sparse_dot(left["terms"], left["weights"], right["terms"], right["weights"]))
-    similar = scored.where(score(F.col("sim")) >= score(F.lit(min_sim)))
-    return similar.select(left["kind"].alias("left_kind"), right["kind"].alias("right_kind"), "sim")
+        pairs = joined.withColumns({f"{side}_{name}": F.col("vector")[name] for name in ("kind", "terms", "weights")})
+        pairs = pairs.drop("doc", "vector")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sims = _dot_products(batch)
+            scored = batch.select(["left_kind", "right_kind"]).append_column("sim", pa.array(sims))
+            yield scored.filter(to_scores(sims) >= to_scores(min_sim))
+
+    return pairs.mapInArrow(verify, pairs.select("left_kind", "right_kind").schema.add("sim", "double"))
 
 
 def self_join(vectors: DataFrame, min_sim: float) -> DataFrame:
-    """Every pair ``(left_doc, right_doc, sim)`` of ``(doc, terms, weights)`` that scores ``min_sim``, smaller id first."""
-    spark = vectors.sparkSession
+    """Every pair ``(left_doc < right_doc, sim)`` of ``(doc, terms, weights)`` that scores at least ``min_sim``."""
     docs = checkpoint(vectors.where(F.size("terms") > 0).withColumns({"kind": vector_kind(), "is_left": F.lit(True)}))
-    blocked = _in_blocks(docs.select("kind", "doc"), ["kind"], TILE_ROWS.of(spark))
+    blocked = _in_blocks(docs.select("kind", "doc"), ["kind"], TILE_ROWS.of(vectors.sparkSession))
     copies = checkpoint(blocked.groupBy("kind", "block").agg(F.collect_list("doc").alias("docs")))
     repeated = copies.groupBy("kind").agg(F.sum(F.size("docs")).alias("n_copies")).where(F.col("n_copies") > 1)
     pairs = similar_kinds(docs, min_sim, across_sides=False).union(repeated.select("kind", "kind", F.lit(1.0)))
@@ -150,7 +170,7 @@ def self_join(vectors: DataFrame, min_sim: float) -> DataFrame:
         pairs = pairs.join(copies.toDF(f"{side}_kind", f"{side}_block", f"{side}_docs"), f"{side}_kind")
 
     # The pairs of a large group of copies are written block by block, by many tasks.
-    dealt = pairs.repartition(spark.sparkContext.defaultParallelism, "left_kind", "left_block", "right_kind", "right_block")
+    dealt = deal(pairs, "left_kind", "left_block", "right_kind", "right_block")
     members = dealt.withColumn("a", F.explode("left_docs")).withColumn("b", F.explode("right_docs"))
     once = members.where((F.col("left_kind") != F.col("right_kind")) | (F.col("a") < F.col("b")))
     return once.select(F.least("a", "b").alias("left_doc"), F.greatest("a", "b").alias("right_doc"), "sim")

@@ -44,7 +44,9 @@ class TrainingSet:
         sizes = np.array(self._encoder.category_sizes, dtype=int)
         smallest_first = np.argsort(sizes)
         is_core = np.empty(len(sizes), bool)
-        is_core[smallest_first] = np.cumsum(sizes[smallest_first]) <= min(_CORE_LEVELS, _CORE_ENTRIES / (sizes.sum() + 1))
+        is_core[smallest_first] = np.cumsum(sizes[smallest_first]) <= min(
+            _CORE_LEVELS, _CORE_ENTRIES / (sizes.sum() + 1)
+        )
         return np.append(np.repeat(is_core, sizes), np.ones(self._encoder.n_features - sizes.sum() + 1, bool))
 
     def _solve(self, held_out: Iterable[int | None], c: float) -> dict[int | None, Solver]:
@@ -70,7 +72,9 @@ class TrainingSet:
                 running = {fold: solver for fold, solver in running.items() if not solver.is_done}
         for solver in solvers.values():
             if not solver.is_close:
-                log.warning("the objective %g is only known to have a minimum above %g", solver.objective, solver.lower_bound)
+                log.warning(
+                    "the objective %g is only known to have a minimum above %g", solver.objective, solver.lower_bound
+                )
         return solvers
 
     def fit(self, c: float = 1.0) -> tuple[LinearModel | None, DataFrame]:
@@ -91,7 +95,9 @@ class TrainingSet:
 
         One encoding serves all folds, since a level that a fit never sees keeps the weight zero.
         """
-        trainable = [fold for fold, (n, n_positive) in self._folds.items() if 0 < self.n_positive - n_positive < self.n - n]
+        trainable = [
+            fold for fold, (n, n_positive) in self._folds.items() if 0 < self.n_positive - n_positive < self.n - n
+        ]
         n_correct = {fold: solver.n_correct for fold, solver in self._solve(trainable, c).items()}
         rows = [(fold, self.n - n, n, n_correct.get(fold)) for fold, (n, _) in sorted(self._folds.items())]
         folds = small_table(self._spark, rows, "fold int, n_train bigint, n_test bigint, n_correct bigint")

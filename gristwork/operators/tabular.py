@@ -95,7 +95,9 @@ def dependent_options(df: DataFrame, parent: str, child: str, order: str) -> Dat
     return options.withColumns({"option_no": F.col("option_no").cast("int"), "is_default": F.col("option_no") == 1})
 
 
-def unpivot_measures(df: DataFrame, ids: Sequence[str], measures: Mapping[str, str], label: str, value: str) -> DataFrame:
+def unpivot_measures(
+    df: DataFrame, ids: Sequence[str], measures: Mapping[str, str], label: str, value: str
+) -> DataFrame:
     """One row per input row and measure; zeros stay."""
     places = df.select(*ids, F.posexplode(F.array(*measures.values())).alias("_place", value))
     return places.select(*ids, F.lit(list(measures))[F.col("_place")].alias(label), value)
@@ -123,15 +125,19 @@ def wide_value_histogram(df: DataFrame, series: Sequence[str], measures: Iterabl
 def correlations(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Pearson correlation of every two measures per group: ``(*keys, label_a, label_b, n, correlation)``.
 
-    It is null where either measure is constant. The pairs are expanded and summed within each task, so the
-    shuffle carries one row per task, group and pair.
+    It is null where either measure is constant. Each row of the covariance matrix is one aggregate that is summed
+    within tasks, so the shuffle carries one row per task, group and measure.
     """
-    places = ", ".join(f"named_struct('_a', {a}, '_b', {b})" for a, b in combinations(range(len(measures)), 2))
-    values = df.select(*keys, F.array(*measures.values()).cast("array<double>").alias("_values"))
-    pairs = values.selectExpr("*", f"inline(array({places}))")
-    x, y = F.expr("_values[_a]"), F.expr("_values[_b]")
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    summed = pairs.groupBy(*keys, "_a", "_b").agg(F.count("*").alias("n"), F.when(varies, pearson).alias("correlation"))
-    labels = F.lit(list(measures))
-    return summed.select(*keys, labels[summed._a].alias("label_a"), labels[summed._b].alias("label_b"), "n", "correlation")
+    columns = list(measures.values())
+    by_measure = df.select(*keys, *columns, F.posexplode(F.array(*columns)).alias("_place", "_x"))
+    covariances = F.array(*(F.covar_pop("_x", name) for name in columns))
+    rows = by_measure.groupBy(*keys, "_place").agg(
+        F.count("*").alias("n"), F.when(F.min("_x") < F.max("_x"), covariances).alias("_row")
+    )
+    matrices = rows.groupBy(*keys, "n").agg(
+        F.sort_array(F.collect_list(F.struct("_place", "_row")))["_row"].alias("cov")
+    )
+    places = ", ".join(f"({a}, {b})" for a, b in combinations(range(len(measures)), 2))
+    pairs = matrices.withColumn("labels", F.lit(list(measures))).selectExpr("*", f"inline(array({places})) AS (a, b)")
+    pearson = "try_divide(cov[a][b], sqrt(cov[a][a] * cov[b][b])) AS correlation"
+    return pairs.selectExpr(*keys, "labels[a] AS label_a", "labels[b] AS label_b", "n", pearson)

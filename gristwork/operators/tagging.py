@@ -21,22 +21,21 @@ class Tagger:
     """
 
     def __init__(self, lexicon: DataFrame):
-        def entries(kind: str) -> DataFrame:
-            forms = lexicon.where(F.col("kind") == kind).groupBy(F.lower("form").alias("form"))
-            return forms.agg(F.min("pos_tag").alias("listed"))
-
-        self._words = Lookup(entries("word"), "form")
-        self._suffixes = Lookup(entries("suffix"), "form", lengths=F.collect_set(F.length("form")))
-        self._suffix_lengths = sorted(self._suffixes.measures["lengths"], reverse=True)
+        forms = lexicon.groupBy(F.col("kind").alias("form_kind"), F.lower("form").alias("form"))
+        lengths = F.collect_set(F.when(F.col("form_kind") == "suffix", F.length("form")))
+        self._forms = Lookup(forms.agg(F.min("pos_tag").alias("listed")), "form_kind", "form", suffix_lengths=lengths)
 
     def _tag(self, tokens: DataFrame) -> DataFrame:
-        tagged = tokens.withColumns({"word": F.lower("span_text"), "pos_tag": F.lit(None).cast("string")})
-        attempts = [(self._words, F.col("word"))]
-        attempts += [(self._suffixes, F.right("word", F.lit(length))) for length in self._suffix_lengths]
-        for lookup, form in attempts:
-            asking = tagged.withColumn("form", F.when(F.col("pos_tag").isNull(), form))
-            answered = lookup.join(asking, ["row_key"]).withColumn("pos_tag", F.coalesce("pos_tag", "listed"))
-            tagged = answered.drop("form", "listed")
+        attempts = [("word", "word")]
+        attempts += [
+            ("suffix", f"right(word, {length})")
+            for length in sorted(self._forms.measures["suffix_lengths"], reverse=True)
+        ]
+        tagged = tokens.selectExpr("*", "lower(span_text) AS word", "string(NULL) AS pos_tag")
+        for form_kind, form in attempts:
+            asking = tagged.selectExpr("*", f"'{form_kind}' AS form_kind", f"if(pos_tag IS NULL, {form}, NULL) AS form")
+            answered = self._forms.join(asking, ["row_key"])
+            tagged = answered.selectExpr(*tokens.columns, "word", "coalesce(pos_tag, listed) AS pos_tag")
         kind = F.col("kind")
         tag = F.when(kind == "word", F.coalesce("pos_tag", F.lit("NN"))).when(kind == "number", "CD").otherwise("PUNCT")
         return tagged.withColumn("pos_tag", tag)

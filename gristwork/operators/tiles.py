@@ -149,7 +149,9 @@ def map_tiles(
     left_blocks, right_blocks, other = F.col("left_blocks"), F.col("right_blocks"), F.col("other_block")
     own = F.pmod(F.xxhash64("doc"), by_side(left_blocks, right_blocks))
     repeated = sized.withColumn("other_block", F.explode(F.sequence(F.lit(0), by_side(right_blocks, left_blocks) - 1)))
-    tiled = repeated.select(*docs.columns, by_side(own * right_blocks + other, other * right_blocks + own).alias("tile"))
+    tiled = repeated.select(
+        *docs.columns, by_side(own * right_blocks + other, other * right_blocks + own).alias("tile")
+    )
     return map_groups(tiled, [*keys, "tile"], step, schema).drop("tile")
 
 

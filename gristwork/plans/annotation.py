@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gristwork.jobs import annotation as jobs
 from gristwork.operators import segments
-from gristwork.operators.cells import CELL_KEY, current_messages
+from gristwork.operators.cells import CELL_KEY
 from gristwork.operators.entities import Gazetteer, drug_effect_pairs
 from gristwork.operators.layers import layer_sizes, span_count
 from gristwork.operators.own_model import FORUM_MARKUP_LAYERS, load_forum_markup
@@ -75,7 +75,9 @@ def annotate_posts(spark: SparkSession, data_dir: str, batch: str = "b1") -> Dat
     output = scratch_path(spark, "annotations")
     written = jobs.annotate_table(post_table(spark, data_dir), output, annotator(spark, data_dir), batch)
     flag_value = F.when(F.col("family") == "f", F.col("cell_value"))
-    return written.select(*CELL_KEY, "cell_value", span_count().alias("n_spans"), flag_value.alias("flag_value"), "batch_id")
+    return written.select(
+        *CELL_KEY, "cell_value", span_count().alias("n_spans"), flag_value.alias("flag_value"), "batch_id"
+    )
 
 
 def annotate_new_posts(spark: SparkSession, data_dir: str, batch: str = "b2") -> DataFrame:

@@ -11,7 +11,8 @@ def _runs(member: str, continues: str, complete: str) -> str:
     return f"""
     SELECT row_key, start_pos, end_pos, message[start_pos + 1:end_pos] AS span_text, n_tokens
     FROM (SELECT row_key, min(start_pos) AS start_pos, max(end_pos) AS end_pos, count(*)::INT AS n_tokens
-          FROM (SELECT *, sum(CASE WHEN {continues} THEN 0 ELSE 1 END) OVER (PARTITION BY row_key ORDER BY start_pos) AS run
+          FROM (SELECT *, sum(CASE WHEN {continues} THEN 0 ELSE 1 END)
+                              OVER (PARTITION BY row_key ORDER BY start_pos) AS run
                 FROM (SELECT *, lag(pos_tag) OVER (PARTITION BY row_key, line_no ORDER BY start_pos) AS previous
                       FROM tagged))
           WHERE {member} GROUP BY row_key, run HAVING {complete})
@@ -41,7 +42,8 @@ cut AS (
 tokens AS (
     SELECT {_SPAN}, line_no, row_number() OVER (PARTITION BY row_key ORDER BY start_pos) AS token_no,
            (dense_rank() OVER (PARTITION BY row_key ORDER BY cut_no) - 1)::INT AS sentence_no,
-           CASE WHEN span_text ~ '\p{{L}}+' THEN 'word' WHEN span_text ~ '\p{{N}}+' THEN 'number' ELSE 'other' END AS kind
+           CASE WHEN span_text ~ '\p{{L}}+' THEN 'word' WHEN span_text ~ '\p{{N}}+' THEN 'number'
+                ELSE 'other' END AS kind
     FROM cut WHERE NOT is_space),
 spaces AS (SELECT {_SPAN} FROM pieces WHERE is_space),
 splits AS (
@@ -68,7 +70,8 @@ phrase_words AS (
     SELECT entity_type, array_to_string(parts, ' ') AS entity, len(parts) AS n_words, unnest(parts) AS word,
            generate_subscripts(parts, 1) AS place
     FROM (SELECT DISTINCT entity_type,
-                 [lower(part) FOR part IN regexp_extract_all(phrase, '\p{{L}}+|\p{{N}}+|.') IF part !~ '{_SPACE}'] AS parts
+                 [lower(part) FOR part IN regexp_extract_all(phrase, '\p{{L}}+|\p{{N}}+|.')
+                  IF part !~ '{_SPACE}'] AS parts
           FROM entity_phrases WHERE entity_type IN ('DRUG', 'SE', 'REG', 'ALT_THERAPY', 'ALT_DRUG'))),
 found AS (
     SELECT row_key, entity_type, entity, min(start_pos) AS start_pos, max(end_pos) AS end_pos,

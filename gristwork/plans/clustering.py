@@ -29,7 +29,9 @@ def _as_doubles(vectors: DataFrame) -> DataFrame:
 
 def social_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every post as informal text, with the words among them marked."""
-    tokens = messages(spark, data_dir).select("row_key", F.posexplode(text.social_tokens("message")).alias("token_no", "token"))
+    tokens = messages(spark, data_dir).select(
+        "row_key", F.posexplode(text.social_tokens("message")).alias("token_no", "token")
+    )
     return tokens.withColumn("is_word", text.is_word(F.col("token")))
 
 
@@ -96,7 +98,14 @@ def kmeans_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending posts split into two freshly fitted clusters, as written back to the table."""
-    return jobs.cluster_pending(writable_posts(spark, data_dir), word_model(spark, data_dir)).withColumn("flag", F.lit("1"))
+    return jobs.cluster_pending(
+        writable_posts(spark, data_dir), word_model(spark, data_dir)
+    ).withColumn("flag", F.lit("1"))
+
+
+def cluster_inferred_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain: paragraph vectors trained on the corpus, inferred for the pending posts, and clustered."""
+    return jobs.cluster_pending(writable_posts(spark, data_dir), _corpus_model(spark, data_dir).for_inference())
 
 
 def incremental_cluster_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,14 +34,16 @@ def _mean_vectors(posts: str) -> str:
     SELECT row_key, coalesce(n_words, 0)::INT AS n_words, coalesce(n_known, 0)::INT AS n_known,
            coalesce(embedding, [0.0::DOUBLE FOR place IN range(100)]) AS embedding
     FROM posts LEFT JOIN means USING (row_key)
-    LEFT JOIN (SELECT row_key, count(*) AS n_words, count(word) AS n_known FROM words GROUP BY row_key) USING (row_key)"""
+    LEFT JOIN (SELECT row_key, count(*) AS n_words, count(word) AS n_known FROM words GROUP BY row_key)
+        USING (row_key)"""
 
 
 def _assigned(vectors: str, key: str) -> str:
     def distance(cluster: int) -> str:
         return f"""
         CASE WHEN len(embedding) = 100 AND len([x FOR x IN embedding IF isfinite(x)]) = 100
-             THEN sqrt(list_sum([(embedding[i + 1]::DOUBLE - if(i // 50 = {cluster}, 0.25, 0)) ** 2 FOR i IN range(100)])) END"""
+             THEN sqrt(list_sum([(embedding[i + 1]::DOUBLE - if(i // 50 = {cluster}, 0.25, 0)) ** 2
+                                 FOR i IN range(100)])) END"""
 
     return f"""
     SELECT {key}, (to_1 < to_0)::INT AS cluster, least(to_0, to_1) AS distance
@@ -69,7 +71,8 @@ FROM ({KMEANS_ASSIGN})
 PENDING_CLUSTERS = _assigned(_mean_vectors(PENDING_MESSAGES), "row_key")
 
 INCREMENTAL_CLUSTER_POSTS = f"""
-SELECT row_key, 'data' AS family, unnest(['flag', 'cluster']) AS qualifier, unnest(['1', cluster::VARCHAR]) AS cell_value
+SELECT row_key, 'data' AS family, unnest(['flag', 'cluster']) AS qualifier,
+       unnest(['1', cluster::VARCHAR]) AS cell_value
 FROM ({PENDING_CLUSTERS})
 """
 

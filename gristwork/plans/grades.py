@@ -22,7 +22,9 @@ def _complete_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students per grade for every course that an instructor taught in a subject, from raw uploads."""
-    return jobs.publish_distribution(read_table(spark, data_dir, "grade_csv_lines"), scratch_path(spark, "distribution"))
+    return jobs.publish_distribution(
+        read_table(spark, data_dir, "grade_csv_lines"), scratch_path(spark, "distribution")
+    )
 
 
 def grade_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,9 @@ def instructor_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_instructor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered subjects, each with the list of its instructors, both by first appearance."""
-    lists = tabular.group_to_list(_complete_sections(spark, data_dir), "subject", "instructor", "record_no", "instructors")
+    lists = tabular.group_to_list(
+        _complete_sections(spark, data_dir), "subject", "instructor", "record_no", "instructors"
+    )
     numbered = number_rows(lists, "subject_no", ["record_no"], start=1)
     return numbered.select("subject", F.col("subject_no").cast("int"), "instructors")
 

@@ -38,7 +38,8 @@ _TYPED_FIELDS = ", ".join(
 GRADE_CSV_INGEST = f"""
 SELECT file_id, byte_pos, {_TYPED_FIELDS}
 FROM {_RECORDS}
-WHERE len([value FOR value IN [fields[1], fields[5]] || fields[7:20] IF NOT regexp_full_match(value, '[0-9]{{1,9}}')]) = 0
+WHERE len([value FOR value IN [fields[1], fields[5]] || fields[7:20]
+           IF NOT regexp_full_match(value, '[0-9]{{1,9}}')]) = 0
 """
 
 GRADE_CSV_COLUMN_TYPES = rf"""

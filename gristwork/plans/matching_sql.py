@@ -36,7 +36,8 @@ SIMILAR_LINES_APPROX = f"{_LINE_PAIRS} HAVING round(sim, 9) >= 0.5"
 
 PAIRED_CORPUS_SCAN = """
 SELECT file_id, byte_pos,
-       CASE WHEN line_no <= n THEN 'left' WHEN line_no BETWEEN n + 2 AND 2 * n + 1 THEN 'right' ELSE 'other' END AS side,
+       CASE WHEN line_no <= n THEN 'left' WHEN line_no BETWEEN n + 2 AND 2 * n + 1 THEN 'right'
+            ELSE 'other' END AS side,
        (CASE side WHEN 'left' THEN line_no WHEN 'right' THEN line_no - n - 1 END)::INT AS doc_no, line_text
 FROM (SELECT *, row_number() OVER in_order - 1 AS line_no, count(*) OVER (PARTITION BY file_id) AS n_lines,
              TRY_CAST(regexp_extract(first(line_text) OVER in_order, '^ *([0-9]+) *$', 1) AS HUGEINT) AS n
@@ -60,7 +61,8 @@ pairs AS (
     FROM (SELECT file_id, doc_no AS left_no FROM lines WHERE side = 'left')
     JOIN (SELECT file_id, doc_no AS right_no FROM lines WHERE side = 'right') USING (file_id)
     LEFT JOIN ({COSINE_SIMILARITY_JOIN}) USING (file_id, left_no, right_no))
-SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY round(sim, 9) DESC, left_no, right_no))::INT AS pair_rank,
+SELECT file_id,
+       (row_number() OVER (PARTITION BY file_id ORDER BY round(sim, 9) DESC, left_no, right_no))::INT AS pair_rank,
        left_no, right_no, sim
 FROM pairs QUALIFY pair_rank <= 100
 """

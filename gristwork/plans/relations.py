@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gristwork.jobs.relations import train_classifier
 from gristwork.operators.features import Encoder, binary_label, one_hot_levels
-from gristwork.operators.linear_model import LinearModel, classification_report
+from gristwork.operators.linear_model import classification_report
 from gristwork.operators.relations import RELATION_FEATURES, signals, starter_model
 from gristwork.operators.svm import TrainingSet
 from gristwork.plans.inputs import saved_linear_model
@@ -30,13 +30,17 @@ def relation_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a linear SVM fits the labelled records that it was trained on."""
-    return train_classifier(_candidates(spark, data_dir), scratch_path(spark, "relation-model"), scratch_path(spark, "report"))
+    return train_classifier(
+        _candidates(spark, data_dir), scratch_path(spark, "relation-model"), scratch_path(spark, "report")
+    )
 
 
 def relation_svm_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the trained and saved SVM; none unless both labels occur."""
     model, _ = TrainingSet(_candidates(spark, data_dir), RELATION_FEATURES).fit()
-    return saved_linear_model(spark, model).named_weights() if model else small_table(spark, [], "feature_name string, weight double")
+    return saved_linear_model(spark, model).named_weights() if model else small_table(
+        spark, [], "feature_name string, weight double"
+    )
 
 
 def relation_svm_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:

@@ -1,7 +1,7 @@
 """Encoding and scoring of relation candidates in DuckDB SQL."""
 
-_NUMBERS = "[distance, drugs_in_between, se_in_between, sentences_in_between]"
-_USABLE = "isfinite(distance) AND isfinite(drugs_in_between) AND isfinite(se_in_between) AND isfinite(sentences_in_between)"
+_NUMBERS = ("distance", "drugs_in_between", "se_in_between", "sentences_in_between")
+_USABLE = " AND ".join(f"isfinite({name})" for name in _NUMBERS)
 
 _LEVELS_HELD = f"""(
     FROM (SELECT record_no, unnest(range(5)) AS column_no,
@@ -21,7 +21,7 @@ WITH levels AS ({RELATION_ONE_HOT_LEVELS}),
 entries AS (
     SELECT record_no, feature_no, 1.0::DOUBLE AS value FROM {_LEVELS_HELD} JOIN levels USING (column_name, level)
     UNION ALL
-    SELECT record_no, ((SELECT count(*) FROM levels) + unnest(range(4)))::INT, unnest({_NUMBERS})
+    SELECT record_no, ((SELECT count(*) FROM levels) + unnest(range(4)))::INT, unnest([{", ".join(_NUMBERS)}])
     FROM relation_candidates WHERE {_USABLE})
 SELECT record_no, (rel_type IS NOT DISTINCT FROM 'valid')::INT AS label,
        (SELECT count(*) + 4 FROM levels)::INT AS n_features,
@@ -41,8 +41,10 @@ RELATION_SVM_PREDICT = f"SELECT record_no, score, (score > 0)::INT AS prediction
 
 RELATION_MODEL_ACCURACY = f"""
 SELECT count(score) AS n,
-       count(*) FILTER (score > 0 AND is_valid) AS true_pos, count(*) FILTER (score > 0 AND NOT is_valid) AS false_pos,
-       count(*) FILTER (score <= 0 AND is_valid) AS false_neg, count(*) FILTER (score <= 0 AND NOT is_valid) AS true_neg,
+       count(*) FILTER (score > 0 AND is_valid) AS true_pos,
+       count(*) FILTER (score > 0 AND NOT is_valid) AS false_pos,
+       count(*) FILTER (score <= 0 AND is_valid) AS false_neg,
+       count(*) FILTER (score <= 0 AND NOT is_valid) AS true_neg,
        100 * (true_pos + true_neg) / nullif(n, 0) AS accuracy_pct,
        100 * true_pos / nullif(true_pos + false_neg, 0) AS recall_pct
 FROM {SCORED_CANDIDATES}

@@ -8,6 +8,7 @@ def build_session(app_name: str, cores: int | None = None, conf: dict[str, str]
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     if cores:

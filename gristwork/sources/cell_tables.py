@@ -48,9 +48,8 @@ class CellTable:
     def checked(self) -> "CellTable":
         """Fail unless the table exists and has the cell columns with their types."""
         stored = dict(self.spark.read.parquet(self.path).dtypes)
-        wrong = [
-            field.name for field in StructType.fromDDL(CELL_SCHEMA) if stored.get(field.name) != field.dataType.simpleString()
-        ]
+        expected = StructType.fromDDL(CELL_SCHEMA)
+        wrong = [field.name for field in expected if stored.get(field.name) != field.dataType.simpleString()]
         if wrong:
             raise ValueError(f"{self.path} is not a cell table ({CELL_SCHEMA}): check {', '.join(wrong)}")
         return self

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from gristwork.functions.names import named
 from gristwork.functions.parsing import null_if_missing
+from gristwork.operators.ordering import number_rows
 
 _TYPES = ("bigint", "double", "string")
 
@@ -23,7 +24,8 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         "value",
     )
-    so_far = Window.partitionBy("file_id", "split_start").orderBy("read_order").rowsBetween(Window.unboundedPreceding, 0)
+    in_split = Window.partitionBy("file_id", "split_start").orderBy("read_order")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
     size = F.octet_length("value") + 1
     # A later split skips at least the line feed that ends the previous split's last line.
     first_pos = F.col("split_start") + (F.col("split_start") > 0).cast("int")
@@ -35,10 +37,10 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """One text file with a document per line as ``(line_pos, line_text)``."""
+    """A document per line as ``(line_pos, line_text)``. Several files are read as one, in path order."""
     lines = read_lines(spark, path)
     if len(lines.inputFiles()) > 1:
-        raise ValueError(f"a corpus is one text file, but {path} names several")
+        return number_rows(lines, "line_pos", ["file_id", "byte_pos"]).select("line_pos", "line_text")
     return lines.select(F.col("byte_pos").alias("line_pos"), "line_text")
 
 

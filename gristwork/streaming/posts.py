@@ -21,7 +21,9 @@ from gristwork.streaming.runner import StreamRun
 from gristwork.workspace import checkpoint
 
 
-def _start(posts: DataFrame, to_cells: Callable[[DataFrame], DataFrame], output: CellTable, run: StreamRun) -> StreamingQuery:
+def _start(
+    posts: DataFrame, to_cells: Callable[[DataFrame], DataFrame], output: CellTable, run: StreamRun
+) -> StreamingQuery:
     def write(batch: DataFrame, batch_no: int) -> None:
         # Every further read of the batch would load and update the state again.
         output.put(to_cells(checkpoint(batch)).withColumn("ts", F.lit(batch_no).cast("bigint")))

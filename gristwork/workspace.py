@@ -40,6 +40,11 @@ def measured_checkpoint(df: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return pinned, pinned.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0].asDict()
 
 
+def deal(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle by ``keys`` to all cores, ahead of work far heavier than the size of the rows suggests to Spark."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Give every core a share of ``df`` ahead of heavy per-row work.
 
@@ -48,4 +53,4 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or not 0 < len(df.inputFiles()) < cores:
         return df
-    return df.repartition(cores, *keys)
+    return deal(df, *keys)

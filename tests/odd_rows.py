@@ -87,7 +87,10 @@ POST_PUTS = [
     (1, "posts", "tied", "p", "message", 2, "c wins"),
     (2, "posts", "r1", "p", "message", 1, "too old"),
     (3, "posts", "new", "p", "title", 1, None),
-    *((10 + no, name, "r1", "p", "message", 7, name) for no, name in enumerate(["Posts", "../up", "007", "0x41", "é =%"])),
+    *(
+        (10 + no, name, "r1", "p", "message", 7, name)
+        for no, name in enumerate(["Posts", "../up", "007", "0x41", "é =%"])
+    ),
     (4, None, "r1", "p", "title", 1, "x"),
     (5, "posts", "", "p", "title", 1, "x"),
     (6, "posts", "r1", None, "title", 1, "x"),
@@ -122,7 +125,9 @@ POST_DUMPS = [
 ]
 
 
-def section(record_no, subject="QVT", instructor="Velmorak, Tisu", title="Algo", counts=range(14), term="Fall") -> tuple:
+def section(
+    record_no, subject="QVT", instructor="Velmorak, Tisu", title="Algo", counts=range(14), term="Fall"
+) -> tuple:
     return (record_no, 2020, term, "2020-fa", subject, 101, title, *counts, instructor)
 
 
@@ -168,7 +173,9 @@ GRADE_LINES = [
 ]
 
 
-def candidate(record_no, distance=1.0, order="drug_first", negation="no", verb="take", label="valid", drug="D1") -> tuple:
+def candidate(
+    record_no, distance=1.0, order="drug_first", negation="no", verb="take", label="valid", drug="D1"
+) -> tuple:
     message_id = None if record_no % 4 == 0 else f"m{record_no % 3}"
     return (record_no, message_id, "text", drug, "S1", distance, 0.0, 0.0, 0.0, order, negation, None, verb, "b", label)
 
@@ -191,7 +198,9 @@ CORPUS = ["", "  ", "a b ?", "Red apple pie", "red APPLE pie", "pie apple red re
 CORPUS += [" ".join(random_text(no % 25, 12 + no // 25).split()) for no in range(60)]
 
 TASK_FILES = {
-    1: ["4", "Red apple pie", "green apple", "blue sky", "a", "*****", "sky blue sky", "apple pie", "zebra", "green tea"],
+    1: [
+        "4", "Red apple pie", "green apple", "blue sky", "a", "*****", "sky blue sky", "apple pie", "zebra", "green tea"
+    ],
     2: [" 02 ", "same words", "same words", "words in the separator", "same words", "", "trailing words"],
     3: ["0", "*****"],
     4: ["3", "cut", "short"],
@@ -219,7 +228,9 @@ TABLES = {
     "post_puts": POST_PUTS,
     "post_dumps": POST_DUMPS,
     "course_grades": COURSE_GRADES,
-    "grade_csv_lines": as_lines({1: GRADE_LINES, 2: [GRADE_HEADER], 3: [grade_line("New", "2.5"), grade_line("New", "")]}),
+    "grade_csv_lines": as_lines(
+        {1: GRADE_LINES, 2: [GRADE_HEADER], 3: [grade_line("New", "2.5"), grade_line("New", "")]}
+    ),
     "relation_candidates": RELATION_CANDIDATES,
     "corpus_lines": [((no - 3) * 7**no % 2**62, text) for no, text in enumerate(CORPUS)],
     "match_lines": as_lines(TASK_FILES),

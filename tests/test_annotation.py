@@ -19,12 +19,16 @@ from tests.odd_rows import LEXICON, PHRASES
 
 
 def with_message(folder, message: str) -> str:
-    return write_dataset(folder, post_cells=[("k", "p", "message", 1, message)], tag_lexicon=LEXICON, entity_phrases=PHRASES)
+    return write_dataset(
+        folder, post_cells=[("k", "p", "message", 1, message)], tag_lexicon=LEXICON, entity_phrases=PHRASES
+    )
 
 
 def test_the_layers_of_one_post(spark, tmp_path):
     post = plans.merge_annotations(spark, with_message(tmp_path, "The Zorvex forte is working. 💊 big\ndose?!")).first()
-    assert [token.label for token in post.tokens] == ["DT", "NN", "NN", "VBZ", "VBG", "PUNCT", "PUNCT", "JJ", "NN", "PUNCT", "PUNCT"]
+    assert [token.label for token in post.tokens] == [
+        "DT", "NN", "NN", "VBZ", "VBG", "PUNCT", "PUNCT", "JJ", "NN", "PUNCT", "PUNCT"
+    ]
     assert [span[:2] for span in post.sentences] == [(0, 28), (29, 34), (35, 41)]
     assert [span.span_text for span in post.splits] == [".", "\n", "?!"]
     assert rows(post.verb_groups) == [(17, 27, "is working", None)]
@@ -42,12 +46,17 @@ def test_a_very_long_post_is_annotated_whole(spark, tmp_path):
 
 def test_the_pairs_of_a_busy_post_are_the_same_when_dealt_to_several_tasks(spark, odd_dir, configure):
     configure(KEY_ROWS, 4)
-    assert_same_rows(plans.drug_effect_candidates(spark, odd_dir), run_sql(odd_dir, annotation_sql.DRUG_EFFECT_CANDIDATES)[1])
+    assert_same_rows(
+        plans.drug_effect_candidates(spark, odd_dir), run_sql(odd_dir, annotation_sql.DRUG_EFFECT_CANDIDATES)[1]
+    )
 
 
 def test_every_post_gets_its_layers_and_status_as_sixteen_cells(spark, odd_dir):
     columns, records = run_sql(odd_dir, annotation_sql.MERGE_ANNOTATIONS)
-    cells = {(cell.row_key, f"{cell.family}:{cell.qualifier}"): cell for cell in plans.annotate_posts(spark, odd_dir).collect()}
+    cells = {
+        (cell.row_key, f"{cell.family}:{cell.qualifier}"): cell
+        for cell in plans.annotate_posts(spark, odd_dir).collect()
+    }
     assert len(cells) == 16 * len(records)
     for key, *layers in records:
         for name, spans in zip(columns[1:], layers):
@@ -114,5 +123,13 @@ def test_a_span_outside_the_text_fails_the_job(spark):
 
 def test_the_ready_made_model_finds_forum_markup(spark, tmp_path):
     cells = plans.annotate_with_own_model(spark, with_message(tmp_path, "💊 @ann: 2.5 MG, see http://x.example/#a #tip"))
-    found = {cell.qualifier: [(span["start_pos"], span["span_text"]) for span in json.loads(cell.cell_value)] for cell in cells.collect()}
-    assert found == {"mention": [(2, "@ann")], "dose": [(8, "2.5 MG")], "link": [(20, "http://x.example/#a")], "hashtag": [(40, "#tip")]}
+    found = {
+        cell.qualifier: [(span["start_pos"], span["span_text"]) for span in json.loads(cell.cell_value)]
+        for cell in cells.collect()
+    }
+    assert found == {
+        "mention": [(2, "@ann")],
+        "dose": [(8, "2.5 MG")],
+        "link": [(20, "http://x.example/#a")],
+        "hashtag": [(40, "#tip")],
+    }

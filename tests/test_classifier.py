@@ -54,7 +54,9 @@ def test_the_published_weights_come_close_to_the_minimum(spark, tmp_path, data_d
     weights = dict(rows(plans.relation_svm_train(spark, folder)))
     assert set(weights) == {*features.columns, "intercept"}
     x = features.to_numpy()
-    reached = brute_force.svm_objective(x, y, np.array([weights[name] for name in features.columns]), weights["intercept"])
+    reached = brute_force.svm_objective(
+        x, y, np.array([weights[name] for name in features.columns]), weights["intercept"]
+    )
     assert reached <= 1.03 * brute_force.svm_objective(x, y, *brute_force.svm(x, y))
 
 

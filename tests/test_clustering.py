@@ -12,7 +12,7 @@ from gristwork.plans.inputs import word_model, writable_posts
 from gristwork.sources.tables import SCHEMAS, read_table, small_table
 from tests.brute_force import distances, lloyd_step
 from tests.helpers import assert_same_rows, rows, write_dataset
-from tests.odd_rows import TABLES, random_vector
+from tests.odd_rows import CORPUS, random_vector
 
 
 def usable_vectors(spark, data_dir: str) -> np.ndarray:
@@ -21,7 +21,9 @@ def usable_vectors(spark, data_dir: str) -> np.ndarray:
 
 
 def assert_settled(vectors: np.ndarray, centroids) -> None:
-    before, after = ((distances(vectors, points).min(1) ** 2).sum() for points in (centroids, lloyd_step(vectors, centroids)))
+    before, after = (
+        (distances(vectors, points).min(1) ** 2).sum() for points in (centroids, lloyd_step(vectors, centroids))
+    )
     assert after >= 0.95 * before
 
 
@@ -84,7 +86,9 @@ def test_the_error_reports_plain_and_squared_distances(spark):
 
 def test_ties_go_to_the_lower_cluster_whatever_the_rounding(spark):
     tied = [(no, random_vector(no)[:50] * 2) for no in range(50)]
-    assert rows(starter_centroids().assign(small_table(spark, tied, SCHEMAS["doc_vectors"])).select("cluster").distinct()) == [(0,)]
+    assert rows(
+        starter_centroids().assign(small_table(spark, tied, SCHEMAS["doc_vectors"])).select("cluster").distinct()
+    ) == [(0,)]
 
 
 def test_clustering_writes_back_once_and_changes_nothing_else(spark, any_dir, caplog):
@@ -108,6 +112,14 @@ def test_clustering_writes_back_once_and_changes_nothing_else(spark, any_dir, ca
     assert table.versions().count() == n_versions
 
 
+def test_inferred_vectors_cluster_every_pending_post_and_equal_messages_alike(spark, tmp_path):
+    posts = [(f"{copy}{no:02d}", "p", "message", 1, text) for no, text in enumerate(CORPUS[2:]) for copy in "ab"]
+    folder = write_dataset(tmp_path, corpus_lines=enumerate(CORPUS), post_cells=posts)
+    assigned = [post[1:] for post in rows(plans.cluster_inferred_posts(spark, folder))]
+    assert assigned == assigned[: len(posts) // 2] * 2
+    assert {cluster for cluster, _ in assigned} == {0, 1}
+
+
 def test_posts_with_one_vector_between_them_are_still_flagged(spark, tmp_path):
     folder = write_dataset(tmp_path, post_cells=[(key, "p", "message", 1, "unknown words") for key in "ab"])
     assert rows(plans.cluster_posts(spark, folder)) == [("a", 0, 0.0, "1"), ("b", 0, 0.0, "1")]

@@ -16,7 +16,7 @@ from tests.odd_rows import CORPUS, GRADE_LINES, TABLES, TASK_FILES
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Run a command in which ``@name`` is a path in the test's folder, where every table lies in a folder of its name."""
+    """Run a command in which ``@name`` is a path in the test's folder, which holds a folder per table."""
     for name, records in TABLES.items():
         write_parquet(tmp_path / name / "part.parquet", records, SCHEMAS[name])
     return lambda command: main(command.replace("@", f"{tmp_path}/").split())
@@ -29,8 +29,16 @@ def test_missing_or_unknown_arguments_give_status_two(arguments):
     assert stop.value.code == 2
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    assert main(["queries"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed["sentence_spans"] == "The sentences of every post."
+
+
 def test_a_failed_run_gives_status_one(run):
-    assert run("annotate --input-table @absent --output-table @out --lexicon @tag_lexicon --phrases @entity_phrases") == 1
+    assert run(
+        "annotate --input-table @absent --output-table @out --lexicon @tag_lexicon --phrases @entity_phrases"
+    ) == 1
     assert run("classify --records @relation_candidates --model @model --report @report --label absent") == 1
     assert run("query --name absent --data @") == 1
 
@@ -65,9 +73,14 @@ def test_task_files_to_answers(spark, run, tmp_path):
 
 
 def test_a_classifier_from_csv_with_its_own_column_names(spark, run, tmp_path):
-    lines = ["Post-Id,the.kind,gap,relType", *(f"{no},k{no % 3},{no},{'valid' if no < 10 else 'no'}" for no in range(20)), "x,k0,NA,valid"]
+    lines = [
+        "Post-Id,the.kind,gap,relType",
+        *(f"{no},k{no % 3},{no},{'valid' if no < 10 else 'no'}" for no in range(20)),
+        "x,k0,NA,valid",
+    ]
     (tmp_path / "train.csv").write_text("\n".join(lines))
-    assert run("classify --records @train.csv --csv --drop Post-Id --numbers gap --label relType --model @model --report @report") == 0
+    roles = "--drop Post-Id --numbers gap --label relType"
+    assert run(f"classify --records @train.csv --csv {roles} --model @model --report @report") == 0
     metrics = CommitFolder(spark, f"{tmp_path}/report").latest("metrics").first()
     assert (metrics.n, metrics.n_valid, metrics.n_features, metrics.accuracy_pct) == (20, 10, 4, 100.0)
 
@@ -88,13 +101,15 @@ def test_a_corpus_file_to_clustered_posts(spark, run, odd_dir, tmp_path):
         table = writable_posts(spark, odd_dir)
         assert run(f"cluster-posts --table {table.path} {options}") == 0
         assert pending_messages(table.versions()).isEmpty()
-    assert run("stream-clusters --source @post_cells --output-table @out --model @model --centroids @centroids --checkpoint @state") == 0
+    models = "--model @model --centroids @centroids"
+    assert run(f"stream-clusters --source @post_cells --output-table @out {models} --checkpoint @state") == 0
 
 
 def test_annotation_with_a_batch_id_and_with_an_own_model(spark, run, tmp_path):
     tables = "--input-table @post_cells --output-table @out --batch-id b7"
     assert run(f"annotate {tables} --lexicon @tag_lexicon --phrases @entity_phrases") == 0
-    assert run(f"annotate-with {tables} --loader gristwork.operators.own_model:load_forum_markup --layers link mention hashtag dose") == 0
+    loader = "gristwork.operators.own_model:load_forum_markup"
+    assert run(f"annotate-with {tables} --loader {loader} --layers link mention hashtag dose") == 0
     cells = CellTable(spark, f"{tmp_path}/out", lineage="batch_id string").scan()
     assert rows(cells.groupBy("row_key", "batch_id").count().drop("row_key").distinct()) == [("b7", 20)]
 

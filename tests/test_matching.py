@@ -41,7 +41,9 @@ CONTESTED = {
 }
 
 
-@given(arrays(np.float64, array_shapes(min_dims=2, max_dims=2, max_side=7), elements=st.sampled_from([0.0, 1.0, 2.0, 3.0])))
+@given(
+    arrays(np.float64, array_shapes(min_dims=2, max_dims=2, max_side=7), elements=st.sampled_from([0.0, 1.0, 2.0, 3.0]))
+)
 @settings(deadline=None)
 def test_following_best_partners_equals_the_serial_pass(scores):
     expected = brute_force.greedy((row, column, score) for (row, column), score in np.ndenumerate(scores))
@@ -90,7 +92,9 @@ def test_hashed_matches_stay_close_to_the_exact_ones(spark, data_dir):
 def test_tasks_beyond_one_tile_match_like_the_serial_pass(spark, tmp_path, configure, limit, value):
     configure(limit, value)
     lines = as_lines(CONTESTED)
-    assert_same_rows(plans.match_documents(spark, write_dataset(tmp_path, match_lines=lines)), brute_force.match_files(lines))
+    assert_same_rows(
+        plans.match_documents(spark, write_dataset(tmp_path, match_lines=lines)), brute_force.match_files(lines)
+    )
 
 
 def test_a_pool_beyond_one_tile_matches_like_the_serial_pass(spark, tmp_path, configure, either_join):
@@ -103,7 +107,9 @@ def test_a_pool_beyond_one_tile_matches_like_the_serial_pass(spark, tmp_path, co
 def test_any_number_of_copies_is_matched_in_one_pass(spark, tmp_path, configure, monkeypatch):
     configure(TILE_ROWS, 4)
     monkeypatch.setattr(matching, "_take_front", lambda *_: pytest.fail("copies should not need the front"))
-    folder = write_dataset(tmp_path, match_lines=as_lines({1: task(["the same text"] * 3000, ["the same text too"] * 3000)}))
+    folder = write_dataset(
+        tmp_path, match_lines=as_lines({1: task(["the same text"] * 3000, ["the same text too"] * 3000)})
+    )
     assert [pair[1:3] for pair in rows(plans.match_documents(spark, folder))] == [(no, no) for no in range(1, 3001)]
     assert [pair[3] for pair in rows(plans.match_documents_pooled(spark, folder))] == list(range(1, 3001))
 
@@ -111,14 +117,17 @@ def test_any_number_of_copies_is_matched_in_one_pass(spark, tmp_path, configure,
 def test_scores_and_ranks_do_not_depend_on_tiling(spark, tmp_path, configure, either_join):
     configure(TILE_ROWS, 12)
     folder = write_dataset(tmp_path, match_lines=as_lines(CONTESTED))
-    assert_same_rows(plans.cosine_similarity_join(spark, folder), run_sql(folder, matching_sql.COSINE_SIMILARITY_JOIN)[1])
+    assert_same_rows(
+        plans.cosine_similarity_join(spark, folder), run_sql(folder, matching_sql.COSINE_SIMILARITY_JOIN)[1]
+    )
     assert_same_rows(plans.top_ranked_pairs(spark, folder), run_sql(folder, matching_sql.TOP_RANKED_PAIRS)[1])
 
 
 @pytest.mark.parametrize("min_sim", [0.3, 0.8, 1.0])
 def test_self_join_misses_no_pair_among_crowded_terms_copies_and_long_texts(spark, tmp_path, configure, min_sim):
     configure(TILE_ROWS, 3)
-    texts = random_texts(3, 300, 30, 7) + ["one group of copies"] * 40 + random_texts(4, 12, 5000, 3000) + ["aa bb", "aa aa bb bb"]
+    texts = random_texts(3, 300, 30, 7) + random_texts(4, 12, 5000, 3000)
+    texts += ["one group of copies"] * 40 + ["aa bb", "aa aa bb bb"]
     pairs = plans.cosine_self_join(spark, write_dataset(tmp_path, corpus_lines=enumerate(texts)), min_sim)
     assert_same_rows(pairs, brute_force.similar_pairs(texts, min_sim))
 

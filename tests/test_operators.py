@@ -24,7 +24,9 @@ def evaluate(spark, values: list, kind: str, function) -> list:
 
 
 def test_informal_words(spark):
-    texts = ["Don't stop, it's well-known!", "@ann #spark http://x.io/a 3.14 :-)", "Größe año", "... {}", "a-" * 50_000 + "z"]
+    texts = [
+        "Don't stop, it's well-known!", "@ann #spark http://x.io/a 3.14 :-)", "Größe año", "... {}", "a-" * 50_000 + "z"
+    ]
     assert evaluate(spark, texts, "string", words) == [
         ["Don't", "stop", "it's", "well-known"],
         ["@ann", "#spark", "http://x.io/a", "3.14"],
@@ -42,15 +44,30 @@ def test_running_lengths_of_short_and_long_arrays(spark):
 
 def test_only_strict_json_objects_are_read(spark):
     # The broken texts are made up for the test.
-    good = {'{"a": "1", "a": "2"}': "2", '{"a": 1}': None, '{"A": "1"}': None, '{"a": ["1"]}': None, '{"a": "\\u00e9"}': "é"}
-    bad = ['{"a": "1",}', '{a: "1"}', '{"a": "1", "b": NaN}', '{"a": "x\ty"}', '{"a": "\\x"}', '"a"', "{}{}", '{"b": 01}', None]
+    good = {
+        '{"a": "1", "a": "2"}': "2", '{"a": 1}': None, '{"A": "1"}': None, '{"a": ["1"]}': None, '{"a": "\\u00e9"}': "é"
+    }
+    bad = [
+        '{"a": "1",}',
+        '{a: "1"}',
+        '{"a": "1", "b": NaN}',
+        '{"a": "x\ty"}',
+        '{"a": "\\x"}',
+        '"a"',
+        "{}{}",
+        '{"b": 01}',
+        None,
+    ]
     parsed = evaluate(spark, [*good, *bad], "string", lambda text: json_strings(text, ["a"]))
     assert parsed == [(value,) for value in good.values()] + [None] * len(bad)
 
 
 def test_numbers_and_totals_carry_across_the_slices_of_a_hot_group(spark):
     rng = random.Random(0)
-    records = [(rng.choice(["hot"] * 6 + [None, "a", "z"]), place, rng.randint(-3, 9)) for place in rng.sample(range(2**62), 400)]
+    records = [
+        (rng.choice(["hot"] * 6 + [None, "a", "z"]), place, rng.randint(-3, 9))
+        for place in rng.sample(range(2**62), 400)
+    ]
     table = small_table(spark, records, "key string, place bigint, value int")
     numbered, summed = [], []
     for _, group in itertools.groupby(rows(records), lambda record: record[0]):
@@ -85,14 +102,18 @@ def test_unknown_and_clashing_columns_are_errors(spark):
 
 
 def test_rows_with_a_null_or_nan_are_dropped(spark):
-    table = small_table(spark, [(1, "", 0.0), (2, None, 0.0), (3, "x", float("nan"))], "id int, `A+` string, value double")
+    table = small_table(
+        spark, [(1, "", 0.0), (2, None, 0.0), (3, "x", float("nan"))], "id int, `A+` string, value double"
+    )
     assert rows(tabular.drop_null_rows(table).select("id")) == [(1,)]
     assert rows(tabular.drop_null_rows(table, ["A+"]).select("id")) == [(1,), (3,)]
 
 
 def test_a_post_without_a_message_is_pending_only_with_a_stand_in(spark, odd_dir):
     versions = read_table(spark, odd_dir, "post_cells")
-    assert set(rows(pending_messages(versions))) - set(rows(pending_messages(versions, missing=None))) == {("silent", "{}")}
+    assert set(rows(pending_messages(versions))) - set(
+        rows(pending_messages(versions, missing=None))
+    ) == {("silent", "{}")}
 
 
 def test_scratch_paths_lie_in_the_configured_folder(spark):

@@ -8,7 +8,10 @@ from gristwork.plans.catalog import named_queries
 from tests.helpers import assert_same_rows, run_sql, write_dataset
 
 QUERIES = named_queries()
-SQL = {name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()}
+SQL = {
+    name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+    for name, query in QUERIES.items()
+}
 
 
 @pytest.fixture(scope="module")

@@ -23,7 +23,9 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, configure, line
     (tmp_path / "corpus.txt").write_bytes(line_end.join(TEXTS).encode())
     lines = read_corpus(spark, str(tmp_path))
     assert [text for _, text in rows(lines)] == TEXTS
-    assert [doc[1:] for doc in rows(tag_documents(lines))] == [(no, f"SENT_{no}", words(text)) for no, text in enumerate(TEXTS)]
+    assert [doc[1:] for doc in rows(tag_documents(lines))] == [
+        (no, f"SENT_{no}", words(text)) for no, text in enumerate(TEXTS)
+    ]
 
 
 def test_lines_of_several_files_carry_file_and_offset(spark, tmp_path):
@@ -33,8 +35,7 @@ def test_lines_of_several_files_carry_file_and_offset(spark, tmp_path):
     offsets = list(itertools.accumulate((len(text.encode()) + 1 for text in TEXTS), initial=0))
     found = [(file_id.rsplit("/")[-1], *line) for file_id, *line in rows(read_lines(spark, str(tmp_path)))]
     assert found == [(name, *line) for name in ("a.txt", "b.txt.gz") for line in zip(offsets, TEXTS)]
-    with pytest.raises(ValueError, match="one text file"):
-        read_corpus(spark, str(tmp_path))
+    assert [text for _, text in rows(read_corpus(spark, str(tmp_path)))] == TEXTS * 2
 
 
 def test_csv_types_are_inferred_past_missing_markers(spark, tmp_path):
@@ -69,15 +70,21 @@ def test_a_cell_table_is_created_once_read_by_family_and_compacted(spark, tmp_pa
 
 
 def test_a_table_of_another_shape_is_refused(spark, tmp_path):
-    small_table(spark, [], "row_key string, family string, ts int, cell_value string").write.parquet(f"{tmp_path}/table")
+    small_table(
+        spark, [], "row_key string, family string, ts int, cell_value string"
+    ).write.parquet(f"{tmp_path}/table")
     with pytest.raises(ValueError, match="check qualifier, ts"):
         CellTable(spark, f"{tmp_path}/table").checked()
 
 
 def test_any_table_name_stays_inside_the_folder_and_reads_alone(spark, tmp_path):
-    names = ["posts", "Posts", "posts ", "posts\n", "../up", "a/b", "*", "007", "0x41", "é", "__HIVE_DEFAULT_PARTITION__"]
+    names = [
+        "posts", "Posts", "posts ", "posts\n", "../up", "a/b", "*", "007", "0x41", "é", "__HIVE_DEFAULT_PARTITION__"
+    ]
     tables = CellTables(spark, f"{tmp_path}/tables")
-    tables.put(small_table(spark, [(name, "k", "p", "x", 1, name) for name in names], f"target_table string, {CELL_SCHEMA}"))
+    tables.put(
+        small_table(spark, [(name, "k", "p", "x", 1, name) for name in names], f"target_table string, {CELL_SCHEMA}")
+    )
     assert [path.name for path in tmp_path.iterdir()] == ["tables"]
     for name in names:
         assert rows(tables.table(name).checked().versions()) == [("k", "p", "x", 1, name)]

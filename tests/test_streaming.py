@@ -44,14 +44,22 @@ def feed(spark, tmp_path) -> Callable:
 def test_puts_reach_their_tables_and_invalid_ones_are_reported_once(spark, feed, odd_dir, tmp_path):
     tables, report = CellTables(spark, f"{tmp_path}/tables"), f"{tmp_path}/report"
     puts = TABLES["post_puts"]
-    feed("post_puts", lambda source, run: cells.start_cell_upsert(source, tables, report, run), [puts[6:], puts[:6], puts[::2]])
+    feed(
+        "post_puts",
+        lambda source, run: cells.start_cell_upsert(source, tables, report, run),
+        [puts[6:], puts[:6], puts[::2]],
+    )
     assert_same_rows(tables.scan(), run_sql(odd_dir, cells_sql.CELL_MULTI_TABLE_WRITE)[1])
     assert rows(CommitFolder(spark, report).history("rejected").select("put_id")) == [(4,), (5,), (6,), (7,)]
 
 
 def test_dumps_are_passed_on_or_set_aside_once(spark, feed, odd_dir, tmp_path):
     output, dumps = f"{tmp_path}/out", TABLES["post_dumps"]
-    feed("post_dumps", lambda source, run: cells.start_pending_dumps(source, output, run), [dumps[::2], dumps, dumps[::3]])
+    feed(
+        "post_dumps",
+        lambda source, run: cells.start_pending_dumps(source, output, run),
+        [dumps[::2], dumps, dumps[::3]],
+    )
     assert_same_rows(cells.read_pending_dumps(spark, output), run_sql(odd_dir, streams_sql.STREAM_PENDING_DUMPS)[1])
     assert rows(cells.read_rejected_dumps(spark, output).drop("reason")) == [dump for dump in dumps if dump[0] < "b"]
 
@@ -59,13 +67,20 @@ def test_dumps_are_passed_on_or_set_aside_once(spark, feed, odd_dir, tmp_path):
 def test_grade_totals_count_each_record_once(spark, feed, odd_dir, tmp_path):
     output = f"{tmp_path}/out"
     feed("course_grades", lambda source, run: grades.start_grade_totals(source, output, run))
-    assert_same_rows(distribution(grades.read_grade_totals(spark, output)), run_sql(odd_dir, streams_sql.STREAM_GRADE_TOTALS)[1])
+    assert_same_rows(
+        distribution(grades.read_grade_totals(spark, output)), run_sql(odd_dir, streams_sql.STREAM_GRADE_TOTALS)[1]
+    )
 
 
 def test_valid_relations_are_published_once(spark, feed, odd_dir, tmp_path, either_join):
     output = f"{tmp_path}/out"
-    feed("relation_candidates", lambda source, run: models.start_valid_relations(source, starter_model(spark), output, run))
-    assert_same_rows(models.read_valid_relations(spark, output), run_sql(odd_dir, streams_sql.STREAM_VALID_RELATIONS)[1])
+    feed(
+        "relation_candidates",
+        lambda source, run: models.start_valid_relations(source, starter_model(spark), output, run),
+    )
+    assert_same_rows(
+        models.read_valid_relations(spark, output), run_sql(odd_dir, streams_sql.STREAM_VALID_RELATIONS)[1]
+    )
 
 
 def test_clusters_are_revised_and_withdrawn(spark, feed, tmp_path):
@@ -74,7 +89,11 @@ def test_clusters_are_revised_and_withdrawn(spark, feed, tmp_path):
     output = CellTable(spark, f"{tmp_path}/out")
     keys = ("edited", "late", "flagged", "emptied", "restored")
     deliveries = [
-        [*((key, "p", "message", 5, "zero") for key in keys), ("early", "mod", "flag", 1, "0"), ("bare", "p", "views", 1, "3")],
+        [
+            *((key, "p", "message", 5, "zero") for key in keys),
+            ("early", "mod", "flag", 1, "0"),
+            ("bare", "p", "views", 1, "3"),
+        ],
         [
             ("edited", "p", "message", 6, "one"),
             ("late", "p", "message", 4, "one"),
@@ -84,8 +103,14 @@ def test_clusters_are_revised_and_withdrawn(spark, feed, tmp_path):
         ],
         [("restored", "q", "message", 1, "one"), ("early", "p", "message", 9, "one")],
     ]
-    feed("post_cells", lambda source, run: posts.start_clustering(source, words, starter_centroids(), output, run), deliveries)
-    assert rows(posts.read_clusters(output)) == [("bare", 0, "1"), ("edited", 1, "1"), ("late", 0, "1"), ("restored", 1, "1")]
+    feed(
+        "post_cells",
+        lambda source, run: posts.start_clustering(source, words, starter_centroids(), output, run),
+        deliveries,
+    )
+    assert rows(posts.read_clusters(output)) == [
+        ("bare", 0, "1"), ("edited", 1, "1"), ("late", 0, "1"), ("restored", 1, "1")
+    ]
 
 
 def test_annotations_follow_the_current_message(spark, feed, odd_dir, tmp_path):

@@ -104,7 +104,9 @@ def test_bad_dumps_are_kept_whole_with_a_reason(spark, odd_dir, tmp_path):
 
 def test_stamping_overrides_only_its_own_cell_and_reports_keyless_dumps(spark, odd_dir, tmp_path):
     target = CellTable(spark, f"{tmp_path}/target")
-    target.put(small_table(spark, [("k2", "p", "cats_json", 2**60, "old"), ("k2", "p", "title", 1, "kept")], CELL_SCHEMA))
+    target.put(
+        small_table(spark, [("k2", "p", "cats_json", 2**60, "old"), ("k2", "p", "title", 1, "kept")], CELL_SCHEMA)
+    )
     for _ in range(2):
         cells.stamp_rows(read_table(spark, odd_dir, "post_dumps"), target, f"{tmp_path}/report")
     stamped = run_sql(odd_dir, cells_sql.STAMP_CATEGORY_CELLS)[1]

@@ -42,7 +42,10 @@ def current_cells(versions: DataFrame, *within: str) -> DataFrame:
     """The current version of every cell. ``within`` names further key columns, such as the table."""
     keys = [*within, *CELL_KEY]
     carried = [name for name in versions.columns if name not in (*keys, "ts", "cell_value")]
-    newest = versions.groupBy(*keys).agg(F.max(F.struct("ts", "cell_value", *carried)).alias("newest"))
+    # This aggregate sorts, and row keys tend to share long prefixes. A leading hash settles most comparisons at once.
+    newest = versions.groupBy(F.xxhash64(*keys), *keys).agg(
+        F.max(F.struct("ts", "cell_value", *carried)).alias("newest")
+    )
     return newest.select(*keys, "newest.*")
 
 

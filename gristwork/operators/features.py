@@ -22,8 +22,13 @@ def binary_label(label: str, positive: str) -> Column:
     return named(label).eqNullSafe(positive).cast("int")
 
 
+def number(name: str) -> Column:
+    """A numeric feature. From a CSV file it may come as text, and text that is no number counts as missing."""
+    return named(name).try_cast("double")
+
+
 def all_finite(names: Sequence[str]) -> Column:
-    return reduce(and_, (is_finite(named(name)) for name in names), F.lit(True))
+    return reduce(and_, (is_finite(number(name)) for name in names), F.lit(True))
 
 
 def feature_name() -> Column:

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristwork.functions.names import named
-from gristwork.operators.features import all_finite, feature_name, with_level_values
+from gristwork.operators.features import all_finite, feature_name, number, with_level_values
 from gristwork.operators.lookup import Lookup
 from gristwork.sources.commits import CommitFolder
 from gristwork.sources.tables import small_table
@@ -56,7 +55,7 @@ class LinearModel:
         numbers = dict(levels.measures["plain"])
         intercept = numbers.pop(None)
         looked_up = with_level_values(records, levels, sorted(levels.measures["categories"]), "weight")
-        linear = sum((named(name) * weight for name, weight in sorted(numbers.items())), F.lit(intercept))
+        linear = sum((number(name) * weight for name, weight in sorted(numbers.items())), F.lit(intercept))
         total = F.aggregate("level_values", linear, lambda so_far, weight: so_far + weight)
         scored = looked_up.withColumn("score", F.when(all_finite(list(numbers)), total)).drop("level_values")
         return scored.withColumn("prediction", (F.col("score") > 0).cast("int"))

@@ -26,7 +26,7 @@ from gristwork.operators.lookup import Lookup
 from gristwork.operators.ordering import number_rows, top_per_group
 from gristwork.operators.similarity import similar_kinds, vector_kind
 from gristwork.operators.tiles import PAIR_SCHEMA, Tile, large_groups, map_groups, map_tiles, score, to_scores
-from gristwork.workspace import checkpoint
+from gristwork.workspace import checkpoint, written
 
 _DOC = ["task", "is_left", "doc"]
 _KIND = ["task", "is_left", "kind"]
@@ -34,7 +34,7 @@ _KIND = ["task", "is_left", "kind"]
 # The most documents per side that Spark selects without gathering a whole group.
 _FRONT_ROWS = 1000
 # A pass that settles less than this share of its documents also solves the front.
-_SLOW_SHARE = 0.25
+_SLOW_SHARE = 0.1
 
 # Given one document per kind, lists partners in the same task and ``arena``, among them each document's best, as
 # ``(task, is_left, doc, partner, sim, last_partner)``. A row may stand for several equally good partners, of which
@@ -125,42 +125,53 @@ def _best_partners(docs: DataFrame, arena: Column, offers: Offers) -> DataFrame:
         )
     )
     value = score(F.col("sim"))
-    best = offers(kinds).groupBy(*_DOC).agg(
+    by_doc = offers(kinds).groupBy(*_DOC)
+    best = by_doc.agg(
         F.max("sim").alias("sim"),
         F.min_by("partner", F.struct(-value, "partner")).alias("partner"),
         F.max_by("last_partner", F.struct(value, "last_partner")).alias("last_partner"),
     )
-    return kinds.drop("terms", "weights").join(best, _DOC).withColumn(
-        "is_tied", F.col("partner") != F.col("last_partner")
-    )
+    is_tied = F.col("partner") != F.col("last_partner")
+    return kinds.drop("terms", "weights").join(best, _DOC).withColumn("is_tied", is_tied)
 
 
-def _take_mutual(docs: DataFrame, offers: Offers) -> tuple[DataFrame, DataFrame, float]:
-    """The mutual choices, the documents that may still find a partner, and the share of documents settled."""
-    own, partner = F.col("doc"), F.col("partner")
-    edge = F.when(F.col("is_left"), F.array(own, partner)).otherwise(F.array(partner, own))
+def _verdicts(docs: DataFrame, offers: Offers) -> Lookup:
+    """For each kind that has a partner left: its best ``edge``, and ``n_taken``, how many copies surely go there."""
+    edge = F.when(F.col("is_left"), F.array("doc", "partner")).otherwise(F.array("partner", "doc"))
+    best = _best_partners(docs, F.lit(True), offers).withColumn("edge", edge)
     ends = Window.partitionBy("task", "edge")
     # With a tie, a later copy might lose to the other kind, so only the first copies are sure.
     n_sure = F.when(F.bool_or("is_tied").over(ends), 1).otherwise(F.min("n_copies").over(ends))
     n_taken = F.when(F.count("*").over(ends) == 2, n_sure).otherwise(0)
-    best = _best_partners(docs, F.lit(True), offers).withColumn("edge", edge)
-    verdicts = Lookup(
-        best.select(*_KIND, "edge", "sim", "n_copies", n_taken.alias("n_taken")),
+    return Lookup(
+        best.select(*_KIND, F.col("doc").alias("first_copy"), "edge", "sim", "n_copies", n_taken.alias("n_taken")),
         *_KIND,
         settled=F.try_divide(F.sum("n_taken"), F.sum("n_copies")),
+        takes_copies=F.max("n_taken") > 1,
     )
-    queued = number_rows(verdicts.join(docs, ["doc"], "inner"), "copy_no", ["doc"], _KIND)
+
+
+def _take_mutual(docs: DataFrame, offers: Offers) -> tuple[DataFrame, DataFrame, float]:
+    """The mutual choices, the documents that may still find a partner, and the share of documents settled."""
+    verdicts = _verdicts(docs, offers)
+    judged = verdicts.join(docs, ["doc"], "inner")
+    if verdicts.measures["takes_copies"]:
+        queued = number_rows(judged, "copy_no", ["doc"], _KIND)
+    else:
+        # Only first copies are taken, so the later ones need no exact numbers.
+        queued = judged.withColumn("copy_no", (F.col("doc") > F.col("first_copy")).cast("int"))
     is_taken = F.col("copy_no") < F.col("n_taken")
-    taken = queued.where(is_taken).groupBy("task", "edge", "copy_no").agg(
-        F.max(F.when(F.col("is_left"), own)).alias("left_doc"),
-        F.max(F.when(~F.col("is_left"), own)).alias("right_doc"),
+    couples = queued.where(is_taken).groupBy("task", "edge", "copy_no")
+    taken = couples.agg(
+        F.max(F.when(F.col("is_left"), F.col("doc"))).alias("left_doc"),
+        F.max(F.when(~F.col("is_left"), F.col("doc"))).alias("right_doc"),
         F.max("sim").alias("sim"),
     )
     # Documents that share no term with the other side are interchangeable; emptied, they become one kind.
     emptied = {name: F.when(F.col("sim") > 0, F.col(name)).otherwise(F.array()) for name in ("terms", "weights")}
     rest = queued.where(~is_taken).withColumns(emptied).select(*_DOC, "terms", "weights", "sim")
     settled = verdicts.measures["settled"]
-    return taken.drop("edge", "copy_no"), checkpoint(rest.withColumn("kind", vector_kind())), settled or 1.0
+    return taken.drop("edge", "copy_no"), written(rest.withColumn("kind", vector_kind())), settled or 1.0
 
 
 def _take_front(docs: DataFrame, offers: Offers, min_sim: float) -> tuple[DataFrame, DataFrame]:
@@ -178,7 +189,7 @@ def _take_front(docs: DataFrame, offers: Offers, min_sim: float) -> tuple[DataFr
     rivals = rivals.select(*_KIND, F.col("partner").alias("rival"), score(F.col("sim")).alias("rival_score"))
     taken = checkpoint(_solve(marked.where("in_front").join(rivals, _KIND, "left"), min_sim))
     used = taken.selectExpr("task", "stack(2, true, left_doc, false, right_doc) AS (is_left, doc)")
-    return taken, checkpoint(docs.join(used, _DOC, "left_anti"))
+    return taken, written(docs.join(used, _DOC, "left_anti"))
 
 
 def _match(docs: DataFrame, offers: Offers, min_sim: float) -> DataFrame:

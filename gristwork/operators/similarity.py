@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ _LEVELS = 255
 _SLACK = 1e-5
 _SCREEN_ROWS = 128
 _POSTINGS_PER_STEP = 20_000
+_PAIR_SHIFT = 1 << 32
 
 
 def vector_kind() -> Column:
@@ -119,16 +121,14 @@ def _candidates(vectors: DataFrame, floor: float, across_sides: bool) -> DataFra
 
 
 def _dot_products(pairs: pa.RecordBatch) -> np.ndarray:
-    """Sorted by pair and term, the two entries of a shared term lie next to each other."""
-    sides = ("left", "right")
-    pair = np.concatenate([owners(list_lengths(pairs[f"{side}_terms"])) for side in sides])
-    term, weight = (
-        np.concatenate([list_values(pairs[f"{side}_{name}"]) for side in sides]) for name in ("terms", "weights")
-    )
-    order = np.lexsort((term, pair))
-    a, b = order[:-1], order[1:]
-    is_shared = (pair[a] == pair[b]) & (term[a] == term[b])
-    return np.bincount(pair[a], weight[a] * weight[b] * is_shared, len(pairs))
+    """One hash lookup finds the shared terms of all pairs, since each pair shifts its terms by an amount of its own."""
+    left_pair, right_pair = owners(list_lengths(pairs["left_terms"])), owners(list_lengths(pairs["right_terms"]))
+    left_keys = list_values(pairs["left_terms"]) + left_pair * _PAIR_SHIFT
+    right_keys = list_values(pairs["right_terms"]) + right_pair * _PAIR_SHIFT
+    twin = to_numpy(pc.index_in(left_keys, pa.array(right_keys)).fill_null(-1))
+    shared = np.flatnonzero(twin >= 0)
+    products = list_values(pairs["left_weights"])[shared] * list_values(pairs["right_weights"])[twin[shared]]
+    return np.bincount(left_pair[shared], products, len(pairs))
 
 
 def similar_kinds(docs: DataFrame, min_sim: float, across_sides: bool) -> DataFrame:

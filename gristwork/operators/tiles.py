@@ -81,7 +81,7 @@ class _Postings:
 
 
 def sparse_product(left: pa.Table, right: pa.Table) -> np.ndarray:
-    """All dot products of two blocks. Common terms go through a dense product, rare ones entry by entry."""
+    """The cosines of two blocks of unit vectors. Common terms go through a dense product, rare ones one by one."""
     left_terms = list_values(left["terms"])
     distinct, codes = np.unique(np.concatenate([left_terms, list_values(right["terms"])]), return_inverse=True)
     a = _Postings.of(left, codes[: len(left_terms)], len(distinct))
@@ -101,7 +101,7 @@ def sparse_product(left: pa.Table, right: pa.Table) -> np.ndarray:
         from_b, partner = b.entries(chunk[place])
         cells = a.docs[from_a][partner] * len(right) + b.docs[from_b]
         np.add.at(sims.reshape(-1), cells, a.weights[from_a][partner] * b.weights[from_b])
-    return sims
+    return np.minimum(sims, 1, out=sims)
 
 
 def large_groups(docs: DataFrame, keys: Sequence[str], tile_rows: int | None = None) -> Lookup:

@@ -9,7 +9,7 @@ from gristwork.operators import tfidf
 from gristwork.operators.match_files import TaskFiles
 from gristwork.operators.similarity import self_join
 from gristwork.sources.tables import read_table
-from gristwork.workspace import scratch_path
+from gristwork.workspace import scratch_path, spread
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's TF-IDF vector over a fixed number of slots, with no vocabulary."""
-    docs = _corpus(spark, data_dir).withColumn("n_terms", F.size(F.array_distinct(terms("text"))))
+    docs = spread(_corpus(spark, data_dir), "line_pos").withColumn("n_terms", F.size(F.array_distinct(terms("text"))))
     return tfidf.sparse_vectors(docs, tfidf.term_slots).withColumnRenamed("terms", "slots")
 
 
@@ -43,7 +43,7 @@ def cosine_self_join(spark: SparkSession, data_dir: str, min_sim: float = 0.8) -
 
 
 def similar_lines_approx(spark: SparkSession, data_dir: str, min_sim: float = 0.5) -> DataFrame:
-    """The pairs of moderately similar lines."""
+    """The pairs of moderately similar lines. Sketches stand in for most scoring, and as upper bounds miss no pair."""
     return cosine_self_join(spark, data_dir, min_sim)
 
 

@@ -9,6 +9,8 @@ def build_session(app_name: str, cores: int | None = None, conf: dict[str, str]
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Text grows manyfold after a shuffle, so even small partitions are worth a core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     if cores:

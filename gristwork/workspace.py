@@ -30,6 +30,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as a Parquet table, for the state that a loop carries on.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop the number of their
+    digits grows exponentially, until planning takes longer than the work. A table starts afresh with its real size.
+    """
+    path = scratch_path(df.sparkSession, "state")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def measured_checkpoint(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``checkpoint``, with aggregates of the rows.
 

@@ -1,7 +1,10 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import importlib
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -29,6 +32,17 @@ def write_dataset(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def physical_plan(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def sql_of(query: Callable) -> str | None:
+    """The statement that the query's SQL module holds under the query's name in capitals."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

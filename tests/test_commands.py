@@ -77,6 +77,7 @@ def test_a_classifier_from_csv_with_its_own_column_names(spark, run, tmp_path):
         "Post-Id,the.kind,gap,relType",
         *(f"{no},k{no % 3},{no},{'valid' if no < 10 else 'no'}" for no in range(20)),
         "x,k0,NA,valid",
+        "y,k0,far,valid",
     ]
     (tmp_path / "train.csv").write_text("\n".join(lines))
     roles = "--drop Post-Id --numbers gap --label relType"

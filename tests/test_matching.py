@@ -57,6 +57,7 @@ def test_matching_is_greedy_and_not_the_best_total():
 def test_sparse_product_covers_common_and_rare_terms():
     rng = np.random.default_rng(0)
     dense = [rng.random((n, 3000)) * (rng.random((n, 3000)) < np.linspace(0.3, 0, 3000)) for n in (90, 70)]
+    dense = [side / np.linalg.norm(side, axis=1, keepdims=True) for side in dense]
     blocks = [
         pa.table({"terms": [np.flatnonzero(row) for row in side], "weights": [row[row > 0] for row in side]})
         for side in dense
@@ -97,6 +98,15 @@ def test_tasks_beyond_one_tile_match_like_the_serial_pass(spark, tmp_path, confi
     )
 
 
+def test_solving_the_front_never_takes_a_pair_that_the_serial_pass_refuses(spark, tmp_path, configure, monkeypatch):
+    configure(TILE_ROWS, 5)
+    monkeypatch.setattr(matching, "_SLOW_SHARE", 2)
+    sizes = {no: (6 + no % 14, 3 + no % 9, 1 + no % 4) for no in range(250)}
+    lines = as_lines({no: task(random_texts(no, *size), random_texts(no + 999, *size)) for no, size in sizes.items()})
+    folder = write_dataset(tmp_path, match_lines=lines)
+    assert_same_rows(plans.match_documents(spark, folder), brute_force.match_files(lines))
+
+
 def test_a_pool_beyond_one_tile_matches_like_the_serial_pass(spark, tmp_path, configure, either_join):
     configure(TILE_ROWS, 16)
     lines = as_lines(CONTESTED)

@@ -1,17 +1,14 @@
 """Every named query against its SQL statement: on the sample data, on awkward rows and on empty tables."""
 
-import importlib
+import re
 
 import pytest
 
 from gristwork.plans.catalog import named_queries
-from tests.helpers import assert_same_rows, run_sql, write_dataset
+from tests.helpers import assert_same_rows, physical_plan, run_sql, sql_of, write_dataset
 
 QUERIES = named_queries()
-SQL = {
-    name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
-    for name, query in QUERIES.items()
-}
+SQL = {name: sql_of(query) for name, query in QUERIES.items()}
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +24,7 @@ def test_query_agrees_with_its_sql(spark, datasets, name, dataset):
     assert result.columns == columns
     assert expected or dataset == "empty"
     assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name]])

@@ -1,16 +1,14 @@
-"""Finding listed phrases in posts, and pairing the mentions of drugs with those of side effects."""
+"""Finding listed phrases in posts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gristwork.functions.spans import SENTENCE, TOKEN, find_spans, span_across, start_of
+from gristwork.functions.spans import TOKEN, span_across
 from gristwork.functions.text import find_all
-from gristwork.limits import KEY_ROWS
 from gristwork.operators.lookup import Lookup
 from gristwork.operators.segments import join_by_post, with_token_matches
-from gristwork.workspace import checkpoint
 
 # Drugs, side effects, regimens, alternative therapies and alternative drugs.
 ENTITY_TYPES = ("DRUG", "SE", "REG", "ALT_THERAPY", "ALT_DRUG")
@@ -61,10 +59,9 @@ class Gazetteer:
             .orderBy("first_token", F.desc("last_token"))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        found = self._entities.join(grams, ["row_key"], "inner").withColumn(
-            "covered_to", F.max("last_token").over(earlier)
-        )
-        return found.where(F.col("last_token") > F.coalesce("covered_to", F.lit(-1))).drop("covered_to")
+        reaches_further = F.col("last_token") > F.coalesce(F.max("last_token").over(earlier), F.lit(-1))
+        found = self._entities.join(grams, ["row_key"], "inner")
+        return found.withColumn("is_outermost", reaches_further).where("is_outermost").drop("is_outermost")
 
     def mentions_by_post(self, posts: DataFrame) -> DataFrame:
         """``(row_key, mentions)`` for the posts that have any, in text order."""
@@ -74,7 +71,7 @@ class Gazetteer:
     def entity_spans(self, posts: DataFrame) -> DataFrame:
         """One row per mention, with its offsets and its text as written."""
         mentioning = with_token_matches(join_by_post(posts, self.mentions_by_post(posts), "inner"))
-        spans = mentioning.select("row_key", F.inline(F.transform("mentions", _mention_span)))
+        spans = mentioning.select("row_key", F.inline(F.transform("mentions", mention_span)))
         return spans.withColumnRenamed("label", "entity_type")
 
     def mention_counts(self, posts: DataFrame) -> DataFrame:
@@ -85,98 +82,12 @@ class Gazetteer:
         )
 
 
-def _mention_span(mention: Column) -> Column:
+def mention_span(mention: Column) -> Column:
+    """An element of ``mentions`` as a span, from the post's ``token_matches``."""
     return span_across(F.col("token_matches"), mention["first_token"], mention["last_token"], mention["entity_type"])
 
 
 def entity_layer(entity_type: str) -> Column:
     """A post's mentions of one type as a layer, from its ``token_matches`` and ``mentions``."""
     of_type = F.filter("mentions", lambda mention: mention["entity_type"] == entity_type)
-    return F.coalesce(F.transform(of_type, _mention_span), F.array())
-
-
-def _counted_mentions(posts: DataFrame) -> DataFrame:
-    """One row per mention with running counts at its two ends, from which any gap's content follows by subtraction.
-
-    ``before`` counts the mentions that end, and the sentences that begin, up to the mention's start. ``through``
-    counts the mentions and sentences that begin ahead of its end.
-    """
-
-    def event(position: Column, kind: str, mention: Column) -> Column:
-        return F.struct(position.alias("position"), F.lit(kind).alias("kind"), mention.alias("mention"))
-
-    def both_ends(mention: Column) -> Column:
-        span = mention["span"]
-        return F.array(event(span["start_pos"], "start", mention), event(span["end_pos"], "end", mention))
-
-    placed = F.transform("mentions", lambda mention: mention.withField("span", _mention_span(mention)))
-    sentences = F.transform(
-        find_spans(F.col("message"), SENTENCE), lambda found: event(start_of(found), "sentence", F.lit(None))
-    )
-    events = with_token_matches(posts).select(
-        "row_key", "n_shares", F.inline(F.concat(F.flatten(F.transform(placed, both_ends)), sentences))
-    )
-    # At one position, ends sort before sentences and those before starts.
-    so_far = Window.partitionBy("row_key").orderBy("position", "kind").rowsBetween(Window.unboundedPreceding, 0)
-
-    def counts(kind: str) -> Column:
-        def seen(entity_type: str) -> Column:
-            return F.count_if((F.col("kind") == kind) & (F.col("mention.entity_type") == entity_type)).over(so_far)
-
-        sentences_seen = F.count_if(F.col("kind") == "sentence").over(so_far)
-        return F.struct(seen("DRUG").alias("drugs"), seen("SE").alias("effects"), sentences_seen.alias("sentences"))
-
-    counted = events.withColumns(
-        {
-            "before": F.when(F.col("kind") == "start", counts("end")),
-            "through": F.when(F.col("kind") == "end", counts("start")),
-        }
-    )
-    merged = counted.where(F.col("kind") != "sentence").groupBy("row_key", "n_shares", "mention")
-    return merged.agg(F.max("before").alias("before"), F.max("through").alias("through"))
-
-
-def drug_effect_pairs(posts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Each drug mention with each side-effect mention of its post that it doesn't overlap, and what lies between.
-
-    A pair costs constant work. A post's drugs are dealt into as many shares as its pairs need, so that one post
-    with a great many mentions is paired by many tasks.
-    """
-
-    def n_of(entity_type: str) -> Column:
-        return F.size(F.filter("mentions", lambda mention: mention["entity_type"] == entity_type)).cast("bigint")
-
-    listed = Gazetteer(phrases, ("DRUG", "SE")).mentions_by_post(posts)
-    n_shares = F.ceil(n_of("DRUG") * n_of("SE") / KEY_ROWS.of(posts.sparkSession))
-    mentioning = join_by_post(posts, listed.withColumn("n_shares", n_shares).where(F.col("n_shares") > 0), "inner")
-    mentions = checkpoint(_counted_mentions(mentioning))
-
-    def side(entity_type: str, name: str, share: Column) -> DataFrame:
-        fields = F.struct("mention.span.*", "mention.first_token", "mention.last_token", "before", "through")
-        of_type = mentions.where(F.col("mention.entity_type") == entity_type)
-        return of_type.select("row_key", share.alias("share"), fields.alias(name))
-
-    drugs = side("DRUG", "drug", F.pmod("before.drugs", "n_shares"))
-    effects = side("SE", "effect", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
-    drug, effect = F.col("drug"), F.col("effect")
-    drug_first = drug["end_pos"] <= effect["start_pos"]
-    pairs = drugs.join(effects.hint("merge"), ["row_key", "share"]).where(
-        drug_first | (effect["end_pos"] <= drug["start_pos"])
-    )
-    earlier, later = F.when(drug_first, drug).otherwise(effect), F.when(drug_first, effect).otherwise(drug)
-
-    def between(count: str) -> Column:
-        return F.greatest(later["before"][count] - earlier["through"][count], F.lit(0)).cast("int")
-
-    return pairs.select(
-        "row_key",
-        drug["start_pos"].alias("drug_start"),
-        effect["start_pos"].alias("effect_start"),
-        drug["span_text"].alias("drug_text"),
-        effect["span_text"].alias("effect_text"),
-        F.when(drug_first, "drug_first").otherwise("effect_first").alias("mention_order"),
-        (later["first_token"] - earlier["last_token"] - 1).alias("distance"),
-        between("drugs").alias("drugs_in_between"),
-        between("effects").alias("se_in_between"),
-        between("sentences").alias("sentences_in_between"),
-    )
+    return F.coalesce(F.transform(of_type, mention_span), F.array())

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from gristwork.functions.names import named, quoted
 from gristwork.functions.vectors import is_finite
 from gristwork.operators.lookup import Lookup
 from gristwork.operators.ordering import number_rows
-from gristwork.operators.tabular import drop_columns, select_columns
+from gristwork.operators.tabular import drop_columns, require_columns, select_columns
 from gristwork.sources.tables import small_table
 
+_WORKING_COLUMNS = ("label", "fold", "copies", "level_values", "n_features", "feature_nos", "feature_values")
+
 
 def binary_label(label: str, positive: str) -> Column:
     """1 where the label is exactly ``positive``, else 0, also where it is missing."""
@@ -46,8 +49,15 @@ class FeatureSpec:
     label: str
     positive: str
 
+    def __post_init__(self) -> None:
+        taken = [name for name in self.categories + self.numbers if name.lower() in _WORKING_COLUMNS]
+        if taken:
+            raise ValueError(f"rename the feature columns {', '.join(taken)}: training uses these names itself")
+
     @classmethod
-    def infer(cls, records: DataFrame, dropped: Sequence[str], numbers: Sequence[str], label: str, positive: str):
+    def infer(
+        cls, records: DataFrame, dropped: Sequence[str], numbers: Sequence[str], label: str, positive: str
+    ) -> Self:
         """Give every column that isn't named a role by its type: further numbers, or else categories."""
         others = drop_columns(records, [*dropped, *numbers, label]).schema
         numeric = [field.name for field in others if isinstance(field.dataType, NumericType)]
@@ -74,15 +84,24 @@ def one_hot_levels(examples: DataFrame, categories: Sequence[str]) -> DataFrame:
     )
 
 
-def with_level_values(df: DataFrame, levels: Lookup, categories: Sequence[str], value: str) -> DataFrame:
-    """Add ``level_values``: for each category, the ``value`` listed for the row's level. Unlisted levels add none."""
-    found = [f"_level_{place}" for place in range(len(categories))]
-    for category, name in zip(categories, found):
-        asking = df.withColumns({"column_name": F.lit(category), "level": named(category).cast("string")})
-        kept = [quoted(column) for column in df.columns]
-        df = levels.join(asking, kept).select(*kept, F.col(value).alias(name))
-    kind = dict(levels.table.dtypes)[value]
-    return df.withColumn("level_values", F.array_compact(F.array(*found).cast(f"array<{kind}>"))).drop(*found)
+class LevelValues:
+    """A value for each level of some categories, from a table ``(column_name, level, value)``."""
+
+    def __init__(self, table: DataFrame, **aggregates: Column):
+        self.lookup = Lookup(table, "column_name", "level", **aggregates)
+        self._value, self._kind = table.dtypes[2]
+
+    def attach(self, df: DataFrame, categories: Sequence[str]) -> DataFrame:
+        """Add ``level_values``: for each category, the value of the row's level. Unlisted levels add none."""
+        # The caller's columns travel under other names, since one of them may well be called "level" or "weight".
+        safe = {name: f"_column_{place}" for place, name in enumerate(df.columns)}
+        require_columns(df, categories)
+        joined, found = df.toDF(*safe.values()), [f"_level_{place}" for place in range(len(categories))]
+        for category, name in zip(categories, found):
+            asking = joined.withColumns({"column_name": F.lit(category), "level": F.col(safe[category]).cast("string")})
+            joined = self.lookup.join(asking, joined.columns).select(*joined.columns, F.col(self._value).alias(name))
+        values = F.array_compact(F.array(*found).cast(f"array<{self._kind}>"))
+        return joined.select(*safe.values(), values).toDF(*safe, "level_values")
 
 
 class Encoder:
@@ -90,25 +109,22 @@ class Encoder:
 
     def __init__(self, examples: DataFrame, spec: FeatureSpec):
         levels = one_hot_levels(examples, spec.categories).select("column_name", "level", "feature_no")
-        self._spec = spec
         sizes = F.array(*(F.count_if(F.col("column_name") == name) for name in spec.categories))
-        self._levels = Lookup(levels, "column_name", "level", sizes=sizes)
-        self.category_sizes = self._levels.measures["sizes"]
+        self._spec, self._levels = spec, LevelValues(levels, sizes=sizes)
+        self.category_sizes = self._levels.lookup.measures["sizes"]
         self._n_levels = sum(self.category_sizes)
         self.n_features = self._n_levels + len(spec.numbers)
 
     def features(self) -> DataFrame:
         """``(column_name, level, feature_no)`` of every position; numbers have no level."""
         numbers = [(name, None, place) for place, name in enumerate(self._spec.numbers, self._n_levels)]
-        levels = self._levels.table
-        return levels.union(
-            small_table(levels.sparkSession, numbers, "column_name string, level string, feature_no int")
-        )
+        levels, schema = self._levels.lookup.table, "column_name string, level string, feature_no int"
+        return levels.union(small_table(levels.sparkSession, numbers, schema))
 
     def encode(self, examples: DataFrame) -> DataFrame:
         """Replace the feature columns by the non-zero positions ``feature_nos`` and their ``feature_values``."""
         spec = self._spec
-        looked_up = with_level_values(examples, self._levels, spec.categories, "feature_no")
+        looked_up = self._levels.attach(examples, spec.categories)
 
         def entry(feature_no: Column, value: Column) -> Column:
             return F.struct(feature_no.alias("no"), value.cast("double").alias("value"))

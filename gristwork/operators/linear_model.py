@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristwork.operators.features import all_finite, feature_name, number, with_level_values
-from gristwork.operators.lookup import Lookup
+from gristwork.operators.features import LevelValues, all_finite, feature_name, number
 from gristwork.sources.commits import CommitFolder
 from gristwork.sources.tables import small_table
 
@@ -45,16 +44,14 @@ class LinearModel:
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``score`` and a ``prediction`` of 1 where it is above 0. Both are null if a number isn't finite."""
         has_level = F.col("level").isNotNull()
-        levels = Lookup(
+        levels = LevelValues(
             self.weights,
-            "column_name",
-            "level",
             categories=F.collect_set(F.when(has_level, F.col("column_name"))),
             plain=F.collect_list(F.when(~has_level, F.struct("column_name", "weight"))),
         )
-        numbers = dict(levels.measures["plain"])
+        numbers = dict(levels.lookup.measures["plain"])
         intercept = numbers.pop(None)
-        looked_up = with_level_values(records, levels, sorted(levels.measures["categories"]), "weight")
+        looked_up = levels.attach(records, sorted(levels.lookup.measures["categories"]))
         linear = sum((number(name) * weight for name, weight in sorted(numbers.items())), F.lit(intercept))
         total = F.aggregate("level_values", linear, lambda so_far, weight: so_far + weight)
         scored = looked_up.withColumn("score", F.when(all_finite(list(numbers)), total)).drop("level_values")

@@ -6,7 +6,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, NumericType, StringType, StructType
 
 from gristwork.limits import BROADCAST_BYTES, KEY_ROWS
 from gristwork.workspace import checkpoint, measured_checkpoint
@@ -21,7 +21,7 @@ def _bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = F.array_size(value) * 8
+        content = F.array_size(value) * (4 if isinstance(kind.elementType, FloatType) else 8)
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes(item, kind.elementType))
     else:

@@ -13,6 +13,7 @@ from gristwork.operators.tfidf import Features, sparse_vectors, term_ids
 from gristwork.operators.tiles import best_pairs, linked_pairs
 from gristwork.workspace import checkpoint
 
+# No file is this long, so any larger count can be read as this one without overflowing.
 _LARGEST_COUNT = 2**61
 
 
@@ -27,11 +28,11 @@ class TaskFiles:
         )
         n, line_no = F.col("n"), F.col("line_no")
         is_left, is_right = line_no.between(1, n), line_no.between(n + 2, 2 * n + 1)
+        is_short = F.col("n_lines") < 2 * n + 2
+        reason = F.when(n.isNull(), "the first line is not a count").when(is_short, "fewer lines than the count needs")
         self._lines = numbered.withColumns(
             {
-                "reason": F.when(n.isNull(), "the first line is not a count").when(
-                    F.col("n_lines") < 2 * n + 2, "fewer lines than the count needs"
-                ),
+                "reason": reason,
                 "side": F.when(is_left, "left").when(is_right, "right").otherwise("other"),
                 "doc_no": F.when(is_left, line_no).when(is_right, line_no - n - 1).cast("int"),
             }
@@ -43,9 +44,8 @@ class TaskFiles:
         return self._documents.select("file_id", "byte_pos", "side", "doc_no", "line_text")
 
     def invalid_files(self) -> DataFrame:
-        return self._lines.where(
-            F.col("reason").isNotNull() & (F.col("line_no") == 0)
-        ).select("file_id", "n_lines", "reason")
+        first_lines = self._lines.where(F.col("line_no") == 0)
+        return first_lines.where(F.col("reason").isNotNull()).select("file_id", "n_lines", "reason")
 
     def _vectors(self, features: Features) -> DataFrame:
         """Each file is its own corpus. All its lines shape the weights, though only the two sides are compared."""

@@ -26,11 +26,8 @@ class Tagger:
         self._forms = Lookup(forms.agg(F.min("pos_tag").alias("listed")), "form_kind", "form", suffix_lengths=lengths)
 
     def _tag(self, tokens: DataFrame) -> DataFrame:
-        attempts = [("word", "word")]
-        attempts += [
-            ("suffix", f"right(word, {length})")
-            for length in sorted(self._forms.measures["suffix_lengths"], reverse=True)
-        ]
+        longest_first = sorted(self._forms.measures["suffix_lengths"], reverse=True)
+        attempts = [("word", "word"), *(("suffix", f"right(word, {length})") for length in longest_first)]
         tagged = tokens.selectExpr("*", "lower(span_text) AS word", "string(NULL) AS pos_tag")
         for form_kind, form in attempts:
             asking = tagged.selectExpr("*", f"'{form_kind}' AS form_kind", f"if(pos_tag IS NULL, {form}, NULL) AS form")
@@ -46,6 +43,7 @@ class Tagger:
 
     def with_tags(self, posts: DataFrame) -> DataFrame:
         """Add ``tags``, one per token, and ``codes``, the string that chunk grammars are matched against."""
+        # Line feeds go along as entries without a tag, to show which tokens open a line.
         items = find_all("message", rf"{TOKEN}|\n")
         tokens = posts.select("row_key", F.posexplode(items).alias("place", "span_text"))
         tagged = self._tag(tokens.withColumn("kind", token_kind(F.col("span_text"))))

@@ -1,4 +1,4 @@
-"""Applying a table of word vectors to documents held as arrays of ``words``."""
+"""Applying a table of word vectors to posts ``(row_key, message)``."""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -13,11 +13,10 @@ from pyspark.sql.types import StructType
 
 from gristwork.functions.text import words
 from gristwork.functions.vectors import is_usable_vector
-from gristwork.limits import SHARD_WORDS
 from gristwork.operators.batches import from_matrix, list_lengths, owners, to_matrix, to_numpy
 from gristwork.operators.lookup import Lookup
+from gristwork.operators.shards import Shards
 from gristwork.sources.commits import CommitFolder
-from gristwork.workspace import measured_checkpoint
 
 DIMENSIONS = 100
 
@@ -50,8 +49,7 @@ class WordModel:
     """A table of distinct ``word`` with one or more vector columns. Words with a malformed vector are unknown.
 
     A model within the broadcast limit is sent to each executor once. With a larger one the documents are cut into
-    shards, and each shard is joined to just the words that it uses; a frequent word then travels once per shard
-    instead of once per occurrence.
+    shards, and each shard is joined to just the words that it uses.
     """
 
     def __init__(
@@ -96,16 +94,6 @@ class WordModel:
 
         if shared:
             return docs.mapInArrow(embed_batches, schema)
-        sharded, _ = in_shards(docs, "row_key")
-        needed = sharded.select("shard", F.explode("words").alias("word")).distinct()
-        supplied = self._words.join(needed, ["shard"], "inner").withColumnRenamed("shard", "for_shard")
-        return sharded.groupBy("shard").cogroup(supplied.groupBy("for_shard")).applyInArrow(embed_block, schema)
-
-
-def in_shards(docs: DataFrame, key: str, fewest_words: int = 20_000) -> tuple[DataFrame, int]:
-    """Add a ``shard`` of bounded size and count the shards. Every core gets one, if it can have ``fewest_words``."""
-    spark = docs.sparkSession
-    pinned, totals = measured_checkpoint(docs, load=F.sum(F.coalesce(F.array_size("words"), F.lit(0)) + 1))
-    load = totals["load"] or 0
-    n_shards = max(load // SHARD_WORDS.of(spark) + 1, min(spark.sparkContext.defaultParallelism, load // fewest_words))
-    return pinned.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(n_shards)).cast("int")), n_shards
+        shards = Shards(docs, "row_key")
+        supplied = self._words.join(shards.word_counts(), ["shard"], "inner")
+        return shards.apply(embed_block, shards.docs, supplied, schema)

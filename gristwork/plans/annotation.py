@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gristwork.jobs import annotation as jobs
 from gristwork.operators import segments
 from gristwork.operators.cells import CELL_KEY
-from gristwork.operators.entities import Gazetteer, drug_effect_pairs
+from gristwork.operators.entities import Gazetteer
 from gristwork.operators.layers import layer_sizes, span_count
+from gristwork.operators.mention_pairs import drug_effect_pairs
 from gristwork.operators.own_model import FORUM_MARKUP_LAYERS, load_forum_markup
 from gristwork.operators.tagging import NOUN_CHUNK, VERB_GROUP, Tagger
 from gristwork.plans.inputs import annotator, messages, post_table, writable_posts

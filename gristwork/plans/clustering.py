@@ -68,9 +68,8 @@ def kmeans_train(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
 
 def kmeans_refine_centroids(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Centroids fitted from the first distinct vectors by id, so that runs agree and cluster numbers are stable."""
-    vectors = _doc_vectors(spark, data_dir)
-    start = first_distinct(vectors, DIMENSIONS, "doc_id", k)
-    with Clustering(vectors, DIMENSIONS) as clustering:
+    start = first_distinct(read_table(spark, data_dir, "doc_vectors"), DIMENSIONS, "doc_id", k)
+    with Clustering(_doc_vectors(spark, data_dir), DIMENSIONS) as clustering:
         return centroid_table(spark, None if start is None else clustering.refine([start])[0])
 
 
@@ -98,9 +97,8 @@ def kmeans_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending posts split into two freshly fitted clusters, as written back to the table."""
-    return jobs.cluster_pending(
-        writable_posts(spark, data_dir), word_model(spark, data_dir)
-    ).withColumn("flag", F.lit("1"))
+    assigned = jobs.cluster_pending(writable_posts(spark, data_dir), word_model(spark, data_dir))
+    return assigned.withColumn("flag", F.lit("1"))
 
 
 def cluster_inferred_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from gristwork.operators.csv_records import infer_column_types
 from gristwork.operators.grades import ALL_GRADES, COURSE_KEY, UPLOAD_COLUMNS, course_totals, grade_columns
 from gristwork.operators.ordering import number_rows
 from gristwork.sources.tables import read_table
-from gristwork.workspace import scratch_path
+from gristwork.workspace import scratch_path, spread
 
 # The subject and instructor that lookups show unless others are given.
 SUBJECT = "QVT"
@@ -114,6 +114,6 @@ def grade_count_histogram(spark: SparkSession, data_dir: str, bin_width: int = 1
 
 def grade_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the counts of every two grades move together across a subject's sections."""
-    pairs = tabular.correlations(_complete_sections(spark, data_dir), ["subject"], grade_columns())
+    pairs = tabular.correlations(spread(_complete_sections(spark, data_dir), "record_no"), ["subject"], grade_columns())
     rounded = pairs.withColumn("correlation", F.round("correlation", 9))
     return rounded.toDF("subject", "grade_a", "grade_b", "sections", "correlation")

@@ -22,9 +22,8 @@ def stream_cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every cell that a valid put addressed; the table ``posts`` starts as ``post_cells``."""
     tables, report = CellTables(spark, scratch_path(spark, "tables")), scratch_path(spark, "report")
     post_table(spark, data_dir).copy_to(tables.table("posts").path)
-    cells.start_cell_upsert(
-        stream_table(spark, data_dir, "post_puts"), tables, report, _new_run(spark)
-    ).awaitTermination()
+    source = stream_table(spark, data_dir, "post_puts")
+    cells.start_cell_upsert(source, tables, report, _new_run(spark)).awaitTermination()
     keys = ["target_table", *CELL_KEY]
     valid, _ = check_puts(read_table(spark, data_dir, "post_puts"))
     return tables.scan().join(valid.select(*keys).distinct(), keys, "left_semi")
@@ -55,10 +54,8 @@ def stream_annotate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_grade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students per course and grade."""
-    output = scratch_path(spark, "totals")
-    grades.start_grade_totals(
-        stream_table(spark, data_dir, "course_grades"), output, _new_run(spark)
-    ).awaitTermination()
+    source, output = stream_table(spark, data_dir, "course_grades"), scratch_path(spark, "totals")
+    grades.start_grade_totals(source, output, _new_run(spark)).awaitTermination()
     return distribution(grades.read_grade_totals(spark, output))
 
 

@@ -24,10 +24,8 @@ def start_pending_dumps(dumps: DataFrame, output: str, run: StreamRun) -> Stream
     """
     is_bad = F.col("reason").isNotNull()
     outcome = F.when(is_bad, "rejected").when(F.col("message").isNotNull(), "pending")
-    parsed = with_pending_message(check_dumps(dumps)).drop("cells")
-    kept = parsed.withColumns(
-        {"outcome": outcome, "row_json": F.when(is_bad, F.col("row_json"))}
-    ).dropna(subset="outcome")
+    parsed = with_pending_message(check_dumps(dumps)).drop("cells").withColumn("outcome", outcome)
+    kept = parsed.dropna(subset="outcome").withColumn("row_json", F.when(is_bad, F.col("row_json")))
     return run.start(kept.writeStream.format("parquet").partitionBy("outcome").option("path", output))
 
 

@@ -37,9 +37,10 @@ def start_centroid_updates(
         if batch_no in saved:
             return
         with Clustering(batch, size) as clustering:
-            fit = clustering.refine(
-                [Centroids.load(spark, model_dir).points]
-            )[0] if saved else clustering.fit([k]).get(k)
+            if saved:
+                (fit,) = clustering.refine([Centroids.load(spark, model_dir).points])
+            else:
+                fit = clustering.fit([k]).get(k)
         if fit and any(fit.counts):
             store.commit(batch_no, centroids=centroid_table(spark, fit))
 

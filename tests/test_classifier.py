@@ -7,11 +7,11 @@ import pytest
 
 from gristwork.jobs.relations import train_classifier
 from gristwork.operators.features import FeatureSpec
-from gristwork.operators.linear_model import LinearModel
+from gristwork.operators.linear_model import WEIGHT_SCHEMA, LinearModel
 from gristwork.operators.relations import RELATION_FEATURES
 from gristwork.plans import relations as plans
 from gristwork.sources.commits import CommitFolder
-from gristwork.sources.tables import read_table, table_path
+from gristwork.sources.tables import read_table, small_table, table_path
 from tests import brute_force
 from tests.helpers import rows, write_dataset
 from tests.odd_rows import RELATION_CANDIDATES, candidate
@@ -110,3 +110,11 @@ def test_unnamed_columns_get_their_role_from_their_type(spark, data_dir):
     records = read_table(spark, data_dir, "relation_candidates")
     inferred = FeatureSpec.infer(records, spec.dropped, spec.numbers, spec.label, spec.positive)
     assert inferred == dataclasses.replace(spec, numbers=("record_no", *spec.numbers))
+
+
+def test_columns_may_share_their_names_with_those_of_the_model(spark):
+    model = LinearModel.of(spark, -1.0, {"weight": 0.5}, {("level", "high"): 2.0})
+    records = small_table(spark, [("a", "high", 4.0), ("b", "low", 2.0)], WEIGHT_SCHEMA)
+    assert rows(model.score(records)) == [("a", "high", 4.0, 3.0, 1), ("b", "low", 2.0, 0.0, 0)]
+    with pytest.raises(ValueError, match="Fold"):
+        dataclasses.replace(RELATION_FEATURES, categories=("Fold",))

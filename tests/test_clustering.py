@@ -86,9 +86,8 @@ def test_the_error_reports_plain_and_squared_distances(spark):
 
 def test_ties_go_to_the_lower_cluster_whatever_the_rounding(spark):
     tied = [(no, random_vector(no)[:50] * 2) for no in range(50)]
-    assert rows(
-        starter_centroids().assign(small_table(spark, tied, SCHEMAS["doc_vectors"])).select("cluster").distinct()
-    ) == [(0,)]
+    assigned = starter_centroids().assign(small_table(spark, tied, SCHEMAS["doc_vectors"]))
+    assert rows(assigned.select("cluster").distinct()) == [(0,)]
 
 
 def test_clustering_writes_back_once_and_changes_nothing_else(spark, any_dir, caplog):

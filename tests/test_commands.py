@@ -36,9 +36,8 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 
 def test_a_failed_run_gives_status_one(run):
-    assert run(
-        "annotate --input-table @absent --output-table @out --lexicon @tag_lexicon --phrases @entity_phrases"
-    ) == 1
+    rules = "--lexicon @tag_lexicon --phrases @entity_phrases"
+    assert run(f"annotate --input-table @absent --output-table @out {rules}") == 1
     assert run("classify --records @relation_candidates --model @model --report @report --label absent") == 1
     assert run("query --name absent --data @") == 1
 

@@ -111,9 +111,8 @@ def test_rows_with_a_null_or_nan_are_dropped(spark):
 
 def test_a_post_without_a_message_is_pending_only_with_a_stand_in(spark, odd_dir):
     versions = read_table(spark, odd_dir, "post_cells")
-    assert set(rows(pending_messages(versions))) - set(
-        rows(pending_messages(versions, missing=None))
-    ) == {("silent", "{}")}
+    stand_ins = pending_messages(versions).subtract(pending_messages(versions, missing=None))
+    assert rows(stand_ins) == [("silent", "{}")]
 
 
 def test_scratch_paths_lie_in_the_configured_folder(spark):

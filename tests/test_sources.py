@@ -70,9 +70,8 @@ def test_a_cell_table_is_created_once_read_by_family_and_compacted(spark, tmp_pa
 
 
 def test_a_table_of_another_shape_is_refused(spark, tmp_path):
-    small_table(
-        spark, [], "row_key string, family string, ts int, cell_value string"
-    ).write.parquet(f"{tmp_path}/table")
+    misshapen = small_table(spark, [], "row_key string, family string, ts int, cell_value string")
+    misshapen.write.parquet(f"{tmp_path}/table")
     with pytest.raises(ValueError, match="check qualifier, ts"):
         CellTable(spark, f"{tmp_path}/table").checked()
 

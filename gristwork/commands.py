@@ -119,6 +119,7 @@ def classify(
     model: str,
     report: str,
     csv: bool = False,
+    single_line: bool = False,
     drop: Sequence[str] = RELATION_FEATURES.dropped,
     numbers: Sequence[str] = RELATION_FEATURES.numbers,
     label: str = RELATION_FEATURES.label,
@@ -127,9 +128,10 @@ def classify(
 ) -> None:
     """Train a linear SVM on a Parquet table or on CSV files with a header, and show its training accuracy.
 
-    Every column that is neither dropped nor the label is a feature, except for a record_no.
+    Every column that is neither dropped nor the label is a feature, except for a record_no. If no CSV field holds a
+    line break, --single-line lets many tasks read one file.
     """
-    table = read_csv(spark, records) if csv else spark.read.parquet(records)
+    table = read_csv(spark, records, multi_line=not single_line) if csv else spark.read.parquet(records)
     spec = FeatureSpec.infer(table.drop("record_no"), drop, numbers, label, positive)
     relations.train_classifier(table, model, report, spec, c).show()
 

@@ -1,6 +1,6 @@
 """Minimizing ``|w|^2 / 2 + C * sum(hinge)`` with a free intercept, one scan of the examples per step.
 
-MLlib's ``LinearSVC`` needs well over a hundred scans, and on unscaled features a single outlier can stop it far
+MLlib's ``LinearSVC`` needs fifty or more iterations, and on unscaled features a single outlier can stop it far
 from the minimum without notice. Here the hinge is smoothed and minimized by Newton steps (Chapelle 2007), the
 smoothing shrinks as far as needed, and the fit ends only when the dual objective proves that it is close.
 
@@ -9,7 +9,9 @@ among them, get full rows of the Hessian. The others get a diagonal, which is ex
 and an upper bound for several.
 """
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +52,21 @@ class Examples:
 
     def margins(self, point: np.ndarray) -> np.ndarray:
         core, others = np.split(point, [self.dense.shape[1]])
-        return self.signs * (
-            self.dense @ core + np.bincount(self.rows, others[self.features] * self.values, len(self.signs))
-        )
+        from_others = np.bincount(self.rows, others[self.features] * self.values, len(self.signs))
+        return self.signs * (self.dense @ core + from_others)
+
+
+class _Sums(NamedTuple):
+    """What a scan adds up. It travels as one flat array."""
+
+    hinge: np.ndarray
+    dual_loss: np.ndarray
+    n_correct: np.ndarray
+    losses_along_step: np.ndarray
+    pull_by_label: np.ndarray
+    core_hessian: np.ndarray
+    mixed_hessian: np.ndarray
+    diagonal: np.ndarray
 
 
 class Solver:
@@ -63,8 +77,9 @@ class Solver:
         n_core, n_others = int(is_core.sum()), int((~is_core).sum())
         self._n_core, self._n_others = n_core, n_others
         self._penalized = np.arange(len(is_core)) != n_core - 1
-        self._shapes = [(3,), _FRACTIONS.shape, (2, len(is_core)), (n_core, n_core), (n_core + 1, n_others)]
-        self.size = sum(int(np.prod(shape)) for shape in self._shapes)
+        hessian_shapes = [(n_core, n_core), (n_core, n_others), (n_others,)]
+        self._shapes = [(), (), (), _FRACTIONS.shape, (2, len(is_core)), *hessian_shapes]
+        self.size = sum(map(math.prod, self._shapes))
         self._point, self._step, self._smoothing = np.zeros(len(is_core)), np.zeros(len(is_core)), 1.0
         self.objective, self.lower_bound, self.n_correct, self.n_scans = np.inf, 0.0, 0, 0
 
@@ -95,43 +110,44 @@ class Solver:
 
         weighted = examples.dense.T * curvature
         per_label = [dual * (examples.signs == sign) for sign in (1, -1)]
-        sums = [
-            [costs @ np.maximum(shortfall, 0), dual @ shortfall, scored @ is_correct],
-            (earlier + np.sqrt(earlier**2 + squared)) @ costs / 2,
-            [np.append(part @ examples.dense, by_other_feature(part)) for part in per_label],
-            weighted @ examples.dense,
-            [
-                *map(by_other_feature, weighted),
-                by_other_feature(curvature * np.bincount(examples.rows, minlength=len(costs)), 2),
-            ],
-        ]
+        sums = _Sums(
+            hinge=costs @ np.maximum(shortfall, 0),
+            dual_loss=dual @ shortfall,
+            n_correct=scored @ is_correct,
+            losses_along_step=(earlier + np.sqrt(earlier**2 + squared)) @ costs / 2,
+            pull_by_label=np.stack([np.append(part @ examples.dense, by_other_feature(part)) for part in per_label]),
+            core_hessian=weighted @ examples.dense,
+            mixed_hessian=np.stack([by_other_feature(row) for row in weighted]),
+            diagonal=by_other_feature(curvature * np.bincount(examples.rows, minlength=len(costs)), 2),
+        )
         return np.concatenate([np.ravel(part) for part in sums])
 
     def advance(self, total: np.ndarray) -> None:
         """Judge the point that was measured and, unless it is close enough, move on to the next."""
-        parts = np.split(total, np.cumsum([np.prod(shape) for shape in self._shapes]))
-        (hinge, dual_loss, n_correct), losses, pulls, core, mixed = map(np.reshape, parts, self._shapes)
+        parts = np.split(total, np.cumsum([math.prod(shape) for shape in self._shapes]))
+        sums = _Sums(*map(np.reshape, parts, self._shapes))
         weights = self._point * self._penalized
-        self.objective, self.n_correct = float(weights @ weights / 2 + hinge), round(n_correct)
-        self.lower_bound = max(self.lower_bound, self._dual_objective(pulls))
+        self.objective, self.n_correct = float(weights @ weights / 2 + sums.hinge), int(sums.n_correct)
+        self.lower_bound = max(self.lower_bound, self._dual_objective(sums.pull_by_label))
         self.n_scans += 1
         if self.is_done:
             return
 
         along = self._point - np.outer(1 - _FRACTIONS, self._step)
-        smoothed = losses + (along**2 @ self._penalized) / 2
+        smoothed = sums.losses_along_step + (along**2 @ self._penalized) / 2
         if smoothed[0] > smoothed[-1] and self._step.any():
             best = smoothed[:-1].argmin()
             self._point, self._step = along[best], self._step * _FRACTIONS[best]
             return
 
-        gradient = weights - pulls[0] + pulls[1]
+        gradient = weights - sums.pull_by_label[0] + sums.pull_by_label[1]
         # A rare level has almost no curvature away from the margin, so its step is held to a few smoothing widths.
-        diagonal = mixed[-1] + 1 + np.abs(gradient[self._n_core :]) / (_LONGEST_STEP * self._smoothing)
-        self._step = self._newton_step(gradient, core + np.diag(self._penalized[: self._n_core]), mixed[:-1], diagonal)
+        diagonal = sums.diagonal + 1 + np.abs(gradient[self._n_core :]) / (_LONGEST_STEP * self._smoothing)
+        core = sums.core_hessian + np.diag(self._penalized[: self._n_core])
+        self._step = self._newton_step(gradient, core, sums.mixed_hessian, diagonal)
         self._point = self._point + self._step
         # Smooth less once the smoothing costs more than the step is about to gain.
-        smoothing_gap = hinge - dual_loss
+        smoothing_gap = sums.hinge - sums.dual_loss
         if smoothing_gap > max(-gradient @ self._step, 0.75 * TOLERANCE * self.objective):
             self._smoothing *= _SHRINK
 

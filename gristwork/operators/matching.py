@@ -24,7 +24,7 @@ from gristwork.limits import TILE_ROWS, TILE_TERMS
 from gristwork.operators.batches import to_numpy
 from gristwork.operators.lookup import Lookup
 from gristwork.operators.ordering import number_rows, top_per_group
-from gristwork.operators.similarity import similar_kinds, vector_kind
+from gristwork.operators.similarity import similar_across_sides, vector_kind
 from gristwork.operators.tiles import PAIR_SCHEMA, Tile, large_groups, map_groups, map_tiles, score, to_scores
 from gristwork.workspace import checkpoint, written
 
@@ -89,7 +89,7 @@ def _solve(docs: DataFrame, min_sim: float) -> DataFrame:
     return map_groups(ready, ["task"], step, PAIR_SCHEMA)
 
 
-def _tile_offers(kinds: DataFrame) -> DataFrame:
+def _tile_offers(kinds: DataFrame, *within: str) -> DataFrame:
     def best_in_tile(tile: Tile) -> list:
         scores, left, right = to_scores(tile.sims), to_numpy(tile.left["doc"]), to_numpy(tile.right["doc"])
         sides = []
@@ -100,7 +100,8 @@ def _tile_offers(kinds: DataFrame) -> DataFrame:
         return [np.concatenate(column) for column in zip(*sides)]
 
     schema = "is_left boolean, doc bigint, partner bigint, sim double, last_partner bigint"
-    return map_tiles(kinds.select(*_DOC, "arena", "terms", "weights"), ["task", "arena"], best_in_tile, schema)
+    vectors = kinds.select(*_DOC, "arena", *within, "terms", "weights")
+    return map_tiles(vectors, ["task", "arena", *within], best_in_tile, schema)
 
 
 def _edge_offers(edges: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -170,8 +171,8 @@ def _take_mutual(docs: DataFrame, offers: Offers) -> tuple[DataFrame, DataFrame,
     # Documents that share no term with the other side are interchangeable; emptied, they become one kind.
     emptied = {name: F.when(F.col("sim") > 0, F.col(name)).otherwise(F.array()) for name in ("terms", "weights")}
     rest = queued.where(~is_taken).withColumns(emptied).select(*_DOC, "terms", "weights", "sim")
-    settled = verdicts.measures["settled"]
-    return taken.drop("edge", "copy_no"), written(rest.withColumn("kind", vector_kind())), settled or 1.0
+    settled = 1.0 if verdicts.is_empty else verdicts.measures["settled"]
+    return taken.drop("edge", "copy_no"), written(rest.withColumn("kind", vector_kind())), settled
 
 
 def _take_front(docs: DataFrame, offers: Offers, min_sim: float) -> tuple[DataFrame, DataFrame]:
@@ -220,12 +221,22 @@ def match_tasks(docs: DataFrame) -> DataFrame:
 def match_pool(docs: DataFrame, min_sim: float) -> DataFrame:
     """Match one large pool ``(is_left, doc, terms, weights)`` on the pairs that score at least ``min_sim``.
 
-    ``doc`` is unique across both sides and ``terms`` are rarest first, as the threshold join needs them.
+    ``doc`` is unique across both sides and ``terms`` are rarest first, as the threshold join needs them. That join
+    runs once and lists each document's few neighbours; crowds of near-copies are scored in tiles instead.
     """
     pool = checkpoint(docs.withColumns({"kind": vector_kind(), "task": F.lit(0)}))
 
     @cache
-    def edges() -> DataFrame:
-        return checkpoint(similar_kinds(pool, min_sim, across_sides=True))
-
-    return _match(pool, lambda kinds: _edge_offers(edges(), kinds), min_sim).drop("task")
+    def neighbours() -> tuple[DataFrame, DataFrame, bool]:
+        edges, crowds = map(checkpoint, similar_across_sides(pool, min_sim))
+        return edges, crowds, crowds.isEmpty()
+
+    def offers(kinds: DataFrame) -> DataFrame:
+        edges, crowds, has_no_crowds = neighbours()
+        listed = _edge_offers(edges, kinds)
+        if has_no_crowds:
+            return listed
+        in_crowds = _tile_offers(checkpoint(kinds.join(crowds, ["is_left", "kind"])), "crowd")
+        return listed.unionByName(in_crowds.where(score(F.col("sim")) >= score(F.lit(min_sim))).select(listed.columns))
+
+    return _match(pool, offers, min_sim).drop("task")

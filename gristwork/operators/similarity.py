@@ -1,6 +1,7 @@
 """Exact cosine joins above a threshold, without comparing all pairs.
 
-Vectors have unit length and list their ``terms`` rarest first. Three steps narrow the pairs, and none loses one:
+Vectors have unit length and list their ``terms``, as 64-bit hashes, rarest first. Three steps narrow the pairs, and
+none loses one:
 
 1. Prefix filter (Bayardo et al. 2007; Anastasiu and Karypis 2014). From their first shared term on, two vectors
    score at most the product of their remaining lengths. A document is thus indexed only under its rarest terms.
@@ -12,6 +13,7 @@ Vectors have unit length and list their ``terms`` rarest first. Three steps narr
 Equal vectors are joined once, as one ``kind``.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -56,6 +58,8 @@ def _index_entries(vectors: DataFrame, floor: float) -> DataFrame:
             doc, squares = owners(lengths), list_values(batch["weights"]) ** 2
             to_end = np.append(np.cumsum(squares[::-1])[::-1], 0)
             remaining = np.sqrt(to_end[:-1] - to_end[np.cumsum(lengths)][doc])
+            # Before its first term a document has its own id, which it shares with no other.
+            previous = np.where(np.diff(doc, prepend=-1) == 0, np.roll(terms, 1), to_numpy(batch["doc"])[doc])
             in_prefix = remaining >= floor
             n_prefix = np.bincount(doc[in_prefix], minlength=len(batch))
             folded = np.bincount(doc * _BUCKETS + terms % _BUCKETS, squares, len(batch) * _BUCKETS)
@@ -65,25 +69,28 @@ def _index_entries(vectors: DataFrame, floor: float) -> DataFrame:
                     "doc": batch["doc"],
                     "is_left": batch["is_left"],
                     "sketch": pack_rows(sketch),
-                    "term": to_lists(terms[in_prefix].astype(np.int64), n_prefix),
+                    "term": to_lists(terms[in_prefix], n_prefix),
+                    "previous": to_lists(previous[in_prefix], n_prefix),
                     "remaining": to_lists(remaining[in_prefix], n_prefix),
                 }
             )
 
-    schema = "doc bigint, is_left boolean, sketch binary, term array<bigint>, remaining array<double>"
+    per_term = "term array<bigint>, previous array<bigint>, remaining array<double>"
+    schema = f"doc bigint, is_left boolean, sketch binary, {per_term}"
     return vectors.select("doc", "is_left", "terms", "weights").mapInArrow(run, schema)
 
 
-def _screen(postings: pa.Table, floor: float) -> pa.Table:
-    """The pairs within each tile of postings that both bounds allow. A strip of rows may span many small tiles."""
-    order = np.lexsort((-to_numpy(postings["remaining"]), to_numpy(postings["tile"])))
-    tile, doc, remaining, as_row, as_column = (
-        to_numpy(postings[name])[order] for name in ("tile", "doc", "remaining", "as_row", "as_column")
+def _screen(postings: pa.Table, floor: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of postings within a tile that both bounds allow, a strip of rows at a time.
+
+    Postings are sorted by tile and descending remaining length. A strip may span many small tiles.
+    """
+    tile, previous, remaining, as_row, as_column = (
+        to_numpy(postings[name]) for name in ("tile", "previous", "remaining", "as_row", "as_column")
     )
     sketches = unpack_rows(postings["sketch"], np.uint8, _BUCKETS)
     rows, columns = np.flatnonzero(as_row), np.flatnonzero(as_column)
-    column_tiles, column_sketches = tile[columns], sketches[order[columns]].astype(np.float32)
-    found = [np.empty((2, 0), np.int64)]
+    column_tiles, column_sketches = tile[columns], sketches[columns].astype(np.float32)
     for top in range(0, len(rows), _SCREEN_ROWS):
         strip = rows[top : top + _SCREEN_ROWS]
         if as_column[strip[0]]:
@@ -94,30 +101,47 @@ def _screen(postings: pa.Table, floor: float) -> pa.Table:
         in_tiles = columns[first : np.searchsorted(column_tiles, tile[strip[-1]], "right")]
         reachable = np.flatnonzero(remaining[in_tiles] * remaining[strip].max() >= floor)
         if len(reachable):
-            bounds = sketches[order[strip]].astype(np.float32) @ column_sketches[first : first + reachable[-1] + 1].T
+            bounds = sketches[strip].astype(np.float32) @ column_sketches[first : first + reachable[-1] + 1].T
             i, j = np.divmod(np.flatnonzero(bounds >= floor * _LEVELS**2), bounds.shape[1])
             i, j = strip[i], in_tiles[j]
-            kept = (tile[i] == tile[j]) & (remaining[i] * remaining[j] >= floor) & (~as_column[i] | (i < j))
-            found.append(np.stack([doc[i[kept]], doc[j[kept]]]))
-    return pa.table(list(np.hstack(found)), names=["a", "b"])
+            allowed = (tile[i] == tile[j]) & (remaining[i] * remaining[j] >= floor)
+            # Documents that also share the term before this one have met there already.
+            is_new = (previous[i] != previous[j]) & (~as_column[i] | (i < j))
+            yield i[allowed & is_new], j[allowed & is_new]
 
 
-def _candidates(vectors: DataFrame, floor: float, across_sides: bool) -> DataFrame:
+def _tiled_postings(vectors: DataFrame, floor: float, across_sides: bool) -> DataFrame:
+    """One row per document, prefix term and ``tile`` of that term, standing ``as_row``, ``as_column`` or both."""
     entries, totals = measured_checkpoint(_index_entries(vectors, floor), postings=F.sum(F.size("term")))
-    postings = entries.select("doc", "is_left", "sketch", F.inline(F.arrays_zip("term", "remaining")))
+    postings = entries.select("doc", "is_left", "sketch", F.inline(F.arrays_zip("term", "previous", "remaining")))
     blocked = _in_blocks(postings, ["term"], 4 * TILE_ROWS.of(vectors.sparkSession))
     repeated = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     block, other = F.col("block"), F.col("other")
     as_row, as_column = (F.col("is_left"), ~F.col("is_left")) if across_sides else (block <= other, block >= other)
     tile = F.when(as_row, F.xxhash64("term", block, other)).otherwise(F.xxhash64("term", other, block))
-    # Most terms have a handful of postings, so their tiles are bundled. The tiles of a crowded term go alone.
+    # Most terms have a handful of postings, so their tiles are bundled. The tiles of a frequent term go alone.
     n_bundles = (totals["postings"] or 0) // _POSTINGS_PER_STEP + 1
     bundle = F.when(F.col("n_blocks") == 1, F.pmod(tile, F.lit(n_bundles))).otherwise(tile)
     tiled = repeated.withColumns({"bundle": bundle, "tile": tile, "as_row": as_row, "as_column": as_column})
-    bundles = tiled.select("bundle", "tile", "doc", "sketch", "remaining", "as_row", "as_column").groupBy("bundle")
-    pairs = bundles.applyInArrow(lambda group: _screen(group, floor), "a bigint, b bigint")
-    ordered = pairs if across_sides else pairs.select(F.least("a", "b"), F.greatest("a", "b"))
-    return ordered.toDF("left_doc", "right_doc")
+    return tiled.drop("is_left", "n_blocks", "block", "other")
+
+
+def _candidates(tiled: DataFrame, floor: float, most_partners: float) -> DataFrame:
+    """Pairs ``(a, b)`` to score. A document with more partners in a tile, and those, become members ``(a, crowd)``."""
+    schema = pa.schema(dict.fromkeys(("a", "b", "crowd"), pa.int64()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        postings = pa.Table.from_batches(batches).sort_by([("tile", "ascending"), ("remaining", "descending")])
+        doc, term = to_numpy(postings["doc"]), to_numpy(postings["term"])
+        in_crowd = np.zeros(len(postings), bool)
+        for i, j in _screen(postings, floor):
+            _, row, n_partners = np.unique(i, return_inverse=True, return_counts=True)
+            listed = n_partners[row] <= most_partners
+            in_crowd[i[~listed]] = in_crowd[j[~listed]] = True
+            yield pa.record_batch([doc[i[listed]], doc[j[listed]], pa.nulls(listed.sum(), pa.int64())], schema=schema)
+        yield pa.record_batch([doc[in_crowd], pa.nulls(in_crowd.sum(), pa.int64()), term[in_crowd]], schema=schema)
+
+    return tiled.groupBy("bundle").applyInArrow(run, "a bigint, b bigint, crowd bigint")
 
 
 def _dot_products(pairs: pa.RecordBatch) -> np.ndarray:
@@ -131,20 +155,28 @@ def _dot_products(pairs: pa.RecordBatch) -> np.ndarray:
     return np.bincount(left_pair[shared], products, len(pairs))
 
 
-def similar_kinds(docs: DataFrame, min_sim: float, across_sides: bool) -> DataFrame:
-    """``(left_kind, right_kind, sim)`` for the distinct vectors of ``(is_left, doc, kind, terms, weights)``.
+def _distinct_vectors(docs: DataFrame) -> Lookup:
+    kinds = docs.groupBy("is_left", "kind").agg(
+        F.min("doc").alias("doc"), F.first("terms").alias("terms"), F.first("weights").alias("weights")
+    )
+    return Lookup(kinds.select("doc", F.struct("is_left", "kind", "terms", "weights").alias("vector")), "doc")
+
 
-    With ``across_sides`` left vectors are joined to right ones; otherwise each two vectors are joined once.
-    """
+def _search(vectors: Lookup, min_sim: float, across_sides: bool, most_partners: float = math.inf) -> DataFrame:
     if not _SLACK < min_sim <= 1:
         raise ValueError(f"min_sim must be above 0 and at most 1, not {min_sim}")
-    kinds = docs.groupBy("is_left", "kind").agg(
-        F.min("doc").alias("doc"), F.first("terms").alias("terms"), F.first("weights").alias("weights")
+    floor = min_sim - _SLACK
+    found = _candidates(
+        _tiled_postings(vectors.table.select("doc", "vector.*"), floor, across_sides), floor, most_partners
     )
-    vectors = Lookup(kinds.select("doc", F.struct("is_left", "kind", "terms", "weights").alias("vector")), "doc")
-    candidates = _candidates(vectors.table.select("doc", "vector.*"), min_sim - _SLACK, across_sides)
+    if not across_sides:
+        found = found.select(F.least("a", "b"), F.greatest("a", "b"), "crowd")
     # Pairs are small but costly to score, so they are dealt out by number and not by size.
-    pairs = checkpoint(deal(candidates, "left_doc", "right_doc").distinct())
+    return checkpoint(deal(found.toDF("left_doc", "right_doc", "crowd"), "left_doc", "right_doc").distinct())
+
+
+def _scored(candidates: DataFrame, vectors: Lookup, min_sim: float) -> DataFrame:
+    pairs = candidates.where(F.col("crowd").isNull())
     for side, other in (("left", "right"), ("right", "left")):
         joined = vectors.join(pairs.withColumn("doc", F.col(f"{side}_doc")), [f"{other}_doc"])
         pairs = joined.withColumns({f"{side}_{name}": F.col("vector")[name] for name in ("kind", "terms", "weights")})
@@ -159,13 +191,28 @@ def similar_kinds(docs: DataFrame, min_sim: float, across_sides: bool) -> DataFr
     return pairs.mapInArrow(verify, pairs.select("left_kind", "right_kind").schema.add("sim", "double"))
 
 
+def similar_across_sides(docs: DataFrame, min_sim: float) -> tuple[DataFrame, DataFrame]:
+    """Which left and right kinds of ``(is_left, doc, kind, terms, weights)`` score at least ``min_sim``.
+
+    Listing the pairs of a large group of near-copies would take its size squared. So every such pair is either among
+    the edges ``(left_kind, right_kind, sim)``, or has both ends in one of the crowds ``(is_left, kind, crowd)``.
+    """
+    vectors = _distinct_vectors(docs)
+    found = _search(vectors, min_sim, across_sides=True, most_partners=TILE_ROWS.of(docs.sparkSession) // 8)
+    members = found.where(F.col("crowd").isNotNull()).select(F.col("left_doc").alias("doc"), "crowd")
+    kinds = vectors.table.select("doc", "vector.is_left", "vector.kind")
+    return _scored(found, vectors, min_sim), members.join(kinds, "doc").drop("doc")
+
+
 def self_join(vectors: DataFrame, min_sim: float) -> DataFrame:
     """Every pair ``(left_doc < right_doc, sim)`` of ``(doc, terms, weights)`` that scores at least ``min_sim``."""
     docs = checkpoint(vectors.where(F.size("terms") > 0).withColumns({"kind": vector_kind(), "is_left": F.lit(True)}))
     blocked = _in_blocks(docs.select("kind", "doc"), ["kind"], TILE_ROWS.of(vectors.sparkSession))
     copies = checkpoint(blocked.groupBy("kind", "block").agg(F.collect_list("doc").alias("docs")))
     repeated = copies.groupBy("kind").agg(F.sum(F.size("docs")).alias("n_copies")).where(F.col("n_copies") > 1)
-    pairs = similar_kinds(docs, min_sim, across_sides=False).union(repeated.select("kind", "kind", F.lit(1.0)))
+    kinds = _distinct_vectors(docs)
+    similar = _scored(_search(kinds, min_sim, across_sides=False), kinds, min_sim)
+    pairs = similar.union(repeated.select("kind", "kind", F.lit(1.0)))
     for side in ("left", "right"):
         pairs = pairs.join(copies.toDF(f"{side}_kind", f"{side}_block", f"{side}_docs"), f"{side}_kind")
 

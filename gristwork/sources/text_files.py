@@ -44,13 +44,18 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("byte_pos").alias("line_pos"), "line_text")
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """CSV files with a header, where markers such as ``NA`` are missing values.
 
     Without a schema, a column is ``bigint`` or ``double`` if all its present values are, else ``string``. Spark's
     own inference knows only one marker, so a stray ``N/A`` would turn a column of numbers into text.
+
+    Quoted fields may hold line breaks, which means one task per file. For large files without any, pass
+    ``multi_line=False`` so that they can be split.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
     values = {name: null_if_missing(named(name)) for name in text.columns}
     if schema:
         types = {field.name: field.dataType for field in StructType.fromDDL(schema)}

@@ -10,6 +10,8 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from gristwork.jobs.matching import answer_tasks
 from gristwork.limits import TILE_ROWS, TILE_TERMS
 from gristwork.operators import matching
+from gristwork.operators.similarity import similar_across_sides, vector_kind
+from gristwork.operators.tfidf import sparse_vectors
 from gristwork.operators.tiles import sparse_product
 from gristwork.plans import matching as plans
 from gristwork.plans import matching_sql
@@ -114,6 +116,20 @@ def test_a_pool_beyond_one_tile_matches_like_the_serial_pass(spark, tmp_path, co
     assert_same_rows(matched, brute_force.match_pool(lines, 0.3))
 
 
+def test_near_copies_in_a_pool_form_a_crowd_instead_of_pairs(spark, tmp_path, configure):
+    configure(TILE_ROWS, 64)
+    left, right = ([f"aa bb cc dd ee ff gg hh {text}" for text in random_texts(seed, 150, 60, 3)] for seed in (5, 6))
+    docs = [(no, no < len(left), text) for no, text in enumerate(left + right)]
+    docs += [(1000 + no, True, text) for no, text in enumerate(random_texts(7, 900, 60))]
+    vectors = sparse_vectors(small_table(spark, docs, "doc bigint, is_left boolean, text string"), rarest_first=True)
+    edges, crowds = similar_across_sides(vectors.withColumn("kind", vector_kind()), 0.5)
+    assert crowds.count() > 0 and edges.count() < len(left) * len(right) / 10
+
+    lines = as_lines({1: task(left, right), 2: task(random_texts(7, 150, 60), random_texts(8, 150, 60))})
+    matched = plans.match_documents_pooled(spark, write_dataset(tmp_path, match_lines=lines))
+    assert_same_rows(matched, brute_force.match_pool(lines, 0.5))
+
+
 def test_any_number_of_copies_is_matched_in_one_pass(spark, tmp_path, configure, monkeypatch):
     configure(TILE_ROWS, 4)
     monkeypatch.setattr(matching, "_take_front", lambda *_: pytest.fail("copies should not need the front"))

@@ -46,6 +46,11 @@ def test_csv_types_are_inferred_past_missing_markers(spark, tmp_path):
     assert rows(read_csv(spark, str(tmp_path), "`A+` string")) == [(None,), ("1",), ("3",)]
 
 
+def test_a_quoted_csv_field_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,message,gap\n1,"two\nlines, one post",4\n2,plain,5\n')
+    assert rows(read_csv(spark, str(tmp_path))) == [(1, "two\nlines, one post", 4), (2, "plain", 5)]
+
+
 def test_a_failed_commit_is_never_read(spark, tmp_path):
     store = CommitFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -69,6 +69,17 @@ def post_states(versions: DataFrame) -> DataFrame:
     )
 
 
+def backlog(versions: DataFrame) -> DataFrame:
+    """The number of posts by ``has_message``, ``flagged`` and ``processed``."""
+    # Only whether a message is empty matters here, so no text needs to be sorted or shuffled.
+    value = F.col("cell_value")
+    posts = post_states(
+        versions.withColumn("cell_value", F.when(is_cell(MESSAGE) & (value != ""), "x").otherwise(value))
+    )
+    has_message = F.col("message").eqNullSafe("x").alias("has_message")
+    return posts.groupBy(has_message, "flagged", "processed").agg(F.count("*").alias("n_posts"))
+
+
 def clustering_inputs(versions: DataFrame, missing: str | None = NO_MESSAGE) -> DataFrame:
     """Every post with the text that clustering should embed; null if it is flagged or has nothing to embed.
 

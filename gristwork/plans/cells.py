@@ -65,9 +65,7 @@ def first_post_cells(spark: SparkSession, data_dir: str, n_rows: int = 10) -> Da
 
 def processing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts have a message, are flagged by clustering and are processed by annotation."""
-    posts = cells.post_states(read_table(spark, data_dir, "post_cells"))
-    has_message = F.coalesce(F.col("message") != "", F.lit(False)).alias("has_message")
-    return posts.groupBy(has_message, "flagged", "processed").agg(F.count("*").alias("n_posts"))
+    return cells.backlog(read_table(spark, data_dir, "post_cells"))
 
 
 def parse_row_dumps(spark: SparkSession, data_dir: str) -> DataFrame:

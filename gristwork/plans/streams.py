@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gristwork.operators.cells import CELL_KEY, check_puts
+from gristwork.operators.cells import CELL_KEY, check_puts, current_cells
 from gristwork.operators.grades import distribution
 from gristwork.operators.layers import layer_sizes
+from gristwork.operators.lookup import Lookup
 from gristwork.operators.relations import starter_model
 from gristwork.plans.inputs import annotator, post_table, saved_linear_model, saved_starter_centroids, word_model
 from gristwork.sources.cell_tables import CellTable, CellTables
@@ -26,7 +27,8 @@ def stream_cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     cells.start_cell_upsert(source, tables, report, _new_run(spark)).awaitTermination()
     keys = ["target_table", *CELL_KEY]
     valid, _ = check_puts(read_table(spark, data_dir, "post_puts"))
-    return tables.scan().join(valid.select(*keys).distinct(), keys, "left_semi")
+    addressed = Lookup(valid.select(*keys).distinct(), *keys)
+    return current_cells(addressed.join(tables.versions(), ["ts"], "inner"), "target_table")
 
 
 def stream_pending_dumps(spark: SparkSession, data_dir: str) -> DataFrame:

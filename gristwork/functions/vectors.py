@@ -18,5 +18,6 @@ def is_usable_vector(vector: Column, size: int) -> Column:
 
 
 def euclidean_distance(left: Column, right: Column) -> Column:
+    """The distance between two vector columns, for when each row has a counterpart of its own."""
     gaps = F.zip_with(left, right, lambda a, b: a.cast("double") - b)
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))

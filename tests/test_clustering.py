@@ -2,7 +2,9 @@ import logging
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from gristwork.functions.vectors import euclidean_distance
 from gristwork.jobs.clustering import assign_pending, cluster_pending, train_centroids
 from gristwork.operators.cells import pending_messages
 from gristwork.operators.kmeans import Centroids, Clustering, clustering_error
@@ -43,11 +45,16 @@ def test_refining_equals_ten_plain_iterations(spark, any_dir):
 
 def test_saved_centroids_assign_the_clusters_that_training_counted(spark, any_dir, tmp_path):
     table = read_table(spark, any_dir, "doc_vectors")
-    trained = rows(train_centroids(table, str(tmp_path)))
+    centroids = train_centroids(table, str(tmp_path))
+    trained = rows(centroids)
     assert trained[0][2] != trained[1][2]
     assert_settled(usable_vectors(spark, any_dir), [centroid for _, _, centroid in trained])
     assigned = Centroids.load(spark, str(tmp_path)).assign(table).dropna(subset="cluster")
     assert rows(assigned.groupBy("cluster").count()) == [cluster[:2] for cluster in trained]
+    direct = euclidean_distance(F.col("embedding"), F.col("centroid"))
+    assert_same_rows(
+        assigned.select("doc_id", "distance"), assigned.join(centroids, "cluster").select("doc_id", direct)
+    )
 
 
 def test_errors_by_k_belong_to_the_returned_centroids(spark, any_dir):

@@ -13,6 +13,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def either(condition: Column, if_true: Column, otherwise: Column) -> Column:
+    """SQL's ``if``. Array lambdas are interpreted, and there it costs much less than ``when``."""
+    return F.call_function("if", condition, if_true, otherwise)
+
+
 def running_lengths(texts: Column) -> Column:
     """The running total of the lengths of non-empty strings, in time linear in their total length.
 
@@ -25,5 +30,5 @@ def running_lengths(texts: Column) -> Column:
         lambda totals, text: F.concat(totals, F.array(F.element_at(totals, -1) + F.length(text))),
     )
     countdowns = F.flatten(F.transform(texts, lambda text: F.sequence(F.length(text), F.lit(1), F.lit(-1))))
-    ends = F.transform(countdowns, lambda left, place: F.when(left == 1, place + 1).otherwise(0))
+    ends = F.transform(countdowns, lambda left, place: either(left == 1, place + 1, F.lit(0)))
     return F.array_remove(F.when(F.size(texts) <= _SHORT_ARRAY, folded).otherwise(ends), 0)

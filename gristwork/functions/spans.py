@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gristwork.functions.arrays import let, running_lengths
+from gristwork.functions.arrays import either, let, running_lengths
 from gristwork.functions.text import find_all
 
 LAYER_TYPE = "array<struct<start_pos:int,end_pos:int,span_text:string,label:string>>"
@@ -51,13 +51,29 @@ def span_across(matches: Column, first: Column, last: Column, label: Column | No
     """The span from match number ``first`` to match number ``last``, with everything between them."""
     parts = F.transform(
         F.sequence(first, last),
-        lambda place: F.when(place == first, matches[place]["span_text"]).otherwise(matches[place]["stride"]),
+        lambda place: either(place == first, matches[place]["span_text"], matches[place]["stride"]),
     )
     return _span(start_of(matches[first]), matches[last]["end_pos"], F.array_join(parts, ""), label)
 
 
+def spans_between(matches: Column, text: Column) -> Column:
+    """The stretches of a text that its matches leave uncovered, as a layer, without searching the text again."""
+
+    def before(match: Column) -> Column:
+        stride_length = F.length(match["stride"])
+        uncovered = F.substring(match["stride"], 1, stride_length - F.length(match["span_text"]))
+        return _span(match["end_pos"] - stride_length, start_of(match), uncovered, None)
+
+    inner = F.transform(F.filter(matches, lambda match: match["stride"] != match["span_text"]), before)
+    last_end = F.coalesce(F.try_element_at(matches, F.lit(-1))["end_pos"], F.lit(0))
+    tail = _span(last_end, F.length(text), F.substr(text, last_end + 1), None)
+    return F.when(last_end < F.length(text), F.concat(inner, F.array(tail))).otherwise(inner)
+
+
 def token_kind(token: Column) -> Column:
-    return F.when(token.rlike(r"^\p{L}"), "word").when(token.rlike(r"^\p{N}"), "number").otherwise("other")
+    # Most words start with a to z, which a comparison settles sooner than a pattern.
+    is_word = token.between("a", "zz") | token.rlike(r"^\p{L}")
+    return F.when(is_word, "word").when(token.rlike(r"^\p{N}"), "number").otherwise("other")
 
 
 def layer_to_json(layer: Column | str) -> Column:

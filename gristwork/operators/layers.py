@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.functions.spans import SENTENCE, SPACES, SPLIT, find_spans, layer_from_json, layer_to_json, span_of
+from gristwork.functions.spans import (
+    SENTENCE,
+    SPLIT,
+    find_spans,
+    layer_from_json,
+    layer_to_json,
+    span_of,
+    spans_between,
+)
 from gristwork.operators.cells import PROCESSED, is_cell, to_cells
 from gristwork.operators.entities import Gazetteer, entity_layer
 from gristwork.operators.segments import join_by_post, with_token_matches
@@ -55,7 +63,7 @@ class Annotator:
 
         layers = {
             "tokens": F.transform("token_matches", lambda token, place: span_of(token, F.col("tags")[place])),
-            "spaces": plain_layer(SPACES),
+            "spaces": spans_between(F.col("token_matches"), F.col("message")),
             "sentences": plain_layer(SENTENCE),
             "splits": plain_layer(SPLIT),
             "verb_groups": chunk_layer(VERB_GROUP),

@@ -43,20 +43,19 @@ class Tagger:
 
     def with_tags(self, posts: DataFrame) -> DataFrame:
         """Add ``tags``, one per token, and ``codes``, the string that chunk grammars are matched against."""
-        # Line feeds go along as entries without a tag, to show which tokens open a line.
+        # Line feeds go along, without a tag and with the letter "|", until they have capitalized the letter after them.
         items = find_all("message", rf"{TOKEN}|\n")
         tokens = posts.select("row_key", F.posexplode(items).alias("place", "span_text"))
         tagged = self._tag(tokens.withColumn("kind", token_kind(F.col("span_text"))))
-        entry = F.struct("place", F.when(F.col("span_text") != "\n", F.col("pos_tag")).alias("tag"))
-        listed = tagged.groupBy("row_key").agg(F.sort_array(F.collect_list(entry))["tag"].alias("lined_tags"))
-        lined = F.col("lined_tags")
-
-        def code(tag: Column, place: Column) -> Column:
-            letter = _chunk_letter(tag)
-            return F.when(tag.isNull(), None).when(F.get(lined, place - 1).isNull(), F.upper(letter)).otherwise(letter)
-
+        tag = F.when(F.col("span_text") != "\n", F.col("pos_tag"))
+        entries = tagged.select("row_key", "place", tag.alias("tag")).withColumn("letter", _chunk_letter(F.col("tag")))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "tag", "letter")))
+        listed = entries.groupBy("row_key").agg(in_order.alias("entries"))
+        codes = F.array_join("entries.letter", "")
+        for letter in "djnv":
+            codes = F.replace(codes, F.lit(f"|{letter}"), F.lit(letter.upper()))
         derived = listed.select(
-            "row_key", F.array_compact(lined).alias("tags"), F.array_join(F.transform(lined, code), "").alias("codes")
+            "row_key", F.array_compact("entries.tag").alias("tags"), F.replace(codes, F.lit("|")).alias("codes")
         )
         return join_by_post(posts, derived, "left").withColumn("codes", F.coalesce("codes", F.lit("")))
 
@@ -72,7 +71,8 @@ class Tagger:
 
 def _chunk_letter(tag: Column) -> Column:
     return (
-        F.when(tag.startswith("NN"), "n")
+        F.when(tag.isNull(), "|")
+        .when(tag.startswith("NN"), "n")
         .when(tag.startswith("VB") | (tag == "MD"), "v")
         .when(tag == "DT", "d")
         .when(tag == "JJ", "j")

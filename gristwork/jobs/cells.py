@@ -56,11 +56,8 @@ def stamp_rows(
     dumps: DataFrame, target: CellTable, report: str, column: str = CATEGORY_CELL, value: str = CATEGORY_VALUE
 ) -> None:
     """Upsert one constant cell per dumped row. Dumps that name no row go to ``rejected`` in ``report``."""
-    named = checkpoint(
-        with_first_row(dumps).select(F.col("row_key").alias("dump_key"), F.col("first_row").alias("row_key"))
-    )
-    CommitFolder(target.spark, report).commit(
-        rejected=named.where(F.col("row_key").isNull()).select("dump_key", F.lit("no readable row key").alias("reason"))
-    )
+    named = checkpoint(with_first_row(dumps).select("row_key", "first_row").toDF("dump_key", "row_key"))
+    keyless = named.where(F.col("row_key").isNull()).select("dump_key", F.lit("no readable row key").alias("reason"))
+    CommitFolder(target.spark, report).commit(rejected=keyless.distinct())
     keys = row_keys(named.where(F.col("row_key").isNotNull()))
     target.create_if_absent().supersede(to_cells(keys, {column: F.lit(value)}))

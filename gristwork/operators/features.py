@@ -105,7 +105,7 @@ class LevelValues:
 
 
 class Encoder:
-    """The fitted layout of the feature vector. Its levels stay a table, so their number is no limit."""
+    """The fitted layout of the feature vector. Its levels stay a table, which records are joined to."""
 
     def __init__(self, examples: DataFrame, spec: FeatureSpec):
         levels = one_hot_levels(examples, spec.categories).select("column_name", "level", "feature_no")

@@ -22,6 +22,7 @@ from gristwork.operators.batches import list_lengths, list_values, owners, to_nu
 TOLERANCE = 0.01
 
 _MAX_SCANS = 500
+# The longest step of a rare level, in smoothing widths, and the factor by which that width shrinks.
 _LONGEST_STEP = 6
 _SHRINK = 0.4
 

@@ -28,6 +28,7 @@ from gristwork.operators.lookup import Lookup
 from gristwork.operators.tiles import to_scores
 from gristwork.workspace import checkpoint, deal, measured_checkpoint
 
+# A sketch has this many buckets of one byte each.
 _BUCKETS = 256
 _LEVELS = 255
 # Keeps the bounds safe against floating-point error.

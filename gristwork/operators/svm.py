@@ -41,12 +41,12 @@ class TrainingSet:
         self.n_positive = sum(n_positive for _, n_positive in self._folds.values())
 
     def _core_features(self) -> np.ndarray:
+        """A mask over the features and the intercept: the levels of small categories, and all that follows them."""
         sizes = np.array(self._encoder.category_sizes, dtype=int)
         smallest_first = np.argsort(sizes)
+        most_levels = min(_CORE_LEVELS, _CORE_ENTRIES / (sizes.sum() + 1))
         is_core = np.empty(len(sizes), bool)
-        is_core[smallest_first] = np.cumsum(sizes[smallest_first]) <= min(
-            _CORE_LEVELS, _CORE_ENTRIES / (sizes.sum() + 1)
-        )
+        is_core[smallest_first] = np.cumsum(sizes[smallest_first]) <= most_levels
         return np.append(np.repeat(is_core, sizes), np.ones(self._encoder.n_features - sizes.sum() + 1, bool))
 
     def _solve(self, held_out: Iterable[int | None], c: float) -> dict[int | None, Solver]:

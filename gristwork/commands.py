@@ -82,8 +82,8 @@ def route_puts(spark: SparkSession, puts: str, tables: str, report: str) -> None
 
 
 def compact(spark: SparkSession, table: str, output_table: str) -> None:
-    """Copy a cell table without its superseded versions."""
-    CellTable(spark, table).checked().copy_to(output_table, current_only=True)
+    """Copy a cell table without its superseded versions. Lineage columns, such as the batch id, are kept."""
+    CellTable(spark, table).checked().with_stored_lineage().copy_to(output_table, current_only=True)
 
 
 def export_messages(spark: SparkSession, table: str, output: str) -> None:

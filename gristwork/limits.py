@@ -23,5 +23,8 @@ KEY_ROWS = Limit("spark.gristwork.keyRows", 1_000_000)
 TILE_ROWS = Limit("spark.gristwork.tileRows", 2048)
 TILE_TERMS = Limit("spark.gristwork.tileTerms", 2_000_000)
 
+# The documents per side up to which all pairs of a task are scored; a larger one settles its close pairs first.
+TASK_ROWS = Limit("spark.gristwork.taskRows", 30_000)
+
 # The running words that one task holds while it trains or applies a word model.
 SHARD_WORDS = Limit("spark.gristwork.shardWords", 1_000_000)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.functions.parsing import matches
-from gristwork.operators.matching import match_pool, match_tasks
+from gristwork.operators.large_tasks import match_close_first, rank_close_first
+from gristwork.operators.matching import match_pool
 from gristwork.operators.ordering import number_rows
 from gristwork.operators.tfidf import Features, sparse_vectors, term_ids
-from gristwork.operators.tiles import best_pairs, linked_pairs
+from gristwork.operators.tiles import linked_pairs
 from gristwork.workspace import checkpoint
 
 # No file is this long, so any larger count can be read as this one without overflowing.
@@ -49,24 +50,24 @@ class TaskFiles:
 
     def _vectors(self, features: Features) -> DataFrame:
         """Each file is its own corpus. All its lines shape the weights, though only the two sides are compared."""
-        docs = self._documents.select(
-            F.col("file_id").alias("task"), "line_no", "n_lines", "side", "doc_no", F.col("line_text").alias("text")
+        docs = self._documents.selectExpr(
+            "file_id AS task", "line_no", "n_lines", "n AS side_size", "side", "doc_no", "line_text AS text"
         )
-        vectors = sparse_vectors(docs, features, corpus_key=["task"], n_docs=F.col("n_lines") - 1)
-        sides = vectors.where(F.col("side") != "other")
-        return sides.selectExpr("task", "side = 'left' AS is_left", "bigint(doc_no) AS doc", "terms", "weights")
+        vectors = sparse_vectors(docs, features, corpus_key=["task"], n_docs=F.col("n_lines") - 1, rarest_first=True)
+        sides = vectors.where(F.col("side") != "other").withColumn("is_left", F.col("side") == "left")
+        return checkpoint(sides.selectExpr("task", "side_size", "is_left", "bigint(doc_no) AS doc", "terms", "weights"))
 
     def scored_pairs(self) -> DataFrame:
         """The similarity of every left and right document of a file that share a term."""
-        return _by_position(linked_pairs(checkpoint(self._vectors(term_ids)), ["task"]))
+        return _by_position(linked_pairs(self._vectors(term_ids), ["task"]))
 
     def ranked_pairs(self, k: int) -> DataFrame:
         """The ``k`` most similar pairs of each file."""
-        return _by_position(best_pairs(checkpoint(self._vectors(term_ids)), ["task"], k), "pair_rank")
+        return _by_position(rank_close_first(self._vectors(term_ids), k), "pair_rank")
 
     def matches(self, features: Features = term_ids) -> DataFrame:
         """A right document of the same file for every left document."""
-        return _by_position(match_tasks(self._vectors(features)))
+        return _by_position(match_close_first(self._vectors(features)))
 
     def pooled_matches(self, min_sim: float) -> DataFrame:
         """For every left document, a right one of any file that scores at least ``min_sim``, or nulls."""

@@ -189,8 +189,13 @@ def _take_front(docs: DataFrame, offers: Offers, min_sim: float) -> tuple[DataFr
     rivals = best.where(F.col("arena") == F.col("is_left"))
     rivals = rivals.select(*_KIND, F.col("partner").alias("rival"), score(F.col("sim")).alias("rival_score"))
     taken = checkpoint(_solve(marked.where("in_front").join(rivals, _KIND, "left"), min_sim))
+    return taken, unmatched(docs, taken)
+
+
+def unmatched(docs: DataFrame, taken: DataFrame) -> DataFrame:
+    """The documents that are in none of the pairs ``taken``, as a written table."""
     used = taken.selectExpr("task", "stack(2, true, left_doc, false, right_doc) AS (is_left, doc)")
-    return taken, written(docs.join(used, _DOC, "left_anti"))
+    return written(docs.join(used, _DOC, "left_anti"))
 
 
 def _match(docs: DataFrame, offers: Offers, min_sim: float) -> DataFrame:
@@ -213,9 +218,10 @@ def _match(docs: DataFrame, offers: Offers, min_sim: float) -> DataFrame:
 def match_tasks(docs: DataFrame) -> DataFrame:
     """Match the sides of each task in ``(task, is_left, doc, terms, weights)``: ``(task, left_doc, right_doc, sim)``.
 
-    Pairs that score zero take part, so every document of the smaller side gets a partner.
+    Pairs that score zero take part, so every document of the smaller side gets a partner. ``docs`` is read several
+    times, and should be a checkpoint or a table.
     """
-    return _match(checkpoint(docs.withColumn("kind", vector_kind())), _tile_offers, 0.0)
+    return _match(docs.withColumn("kind", vector_kind()), _tile_offers, 0.0)
 
 
 def match_pool(docs: DataFrame, min_sim: float) -> DataFrame:

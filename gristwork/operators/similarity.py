@@ -5,6 +5,7 @@ none loses one:
 
 1. Prefix filter (Bayardo et al. 2007; Anastasiu and Karypis 2014). From their first shared term on, two vectors
    score at most the product of their remaining lengths. A document is thus indexed only under its rarest terms.
+   In a large corpus even those are frequent, and are then split by the second term that documents share.
 2. Folded bound. Terms are hashed into a few hundred buckets, each holding the length of its terms. By Cauchy-Schwarz
    two folded vectors score at least what the originals do, so the documents under a term are screened by a dense
    matrix product, and only a sketch of fixed size is shuffled however long the document is.
@@ -36,6 +37,10 @@ _SLACK = 1e-5
 _SCREEN_ROWS = 128
 _POSTINGS_PER_STEP = 20_000
 _PAIR_SHIFT = 1 << 32
+# Splitting a term repeats each posting several times, so it cannot pay for a term of at most this many blocks.
+_UNSPLIT_BLOCKS = 8
+
+_DOCUMENT = ("doc", "is_left", "sketch")
 
 
 def vector_kind() -> Column:
@@ -43,15 +48,23 @@ def vector_kind() -> Column:
     return F.struct(F.xxhash64("terms", "weights").alias("a"), F.xxhash64(F.lit(1), "weights", "terms").alias("b"))
 
 
-def _in_blocks(df: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
-    """Deal the documents of each key into ``n_blocks`` blocks of about ``block_rows``."""
-    sizes = df.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-    crowded = Lookup(sizes.where(F.col("n_blocks") > 1), *keys)
+def _n_blocks(block_rows: int) -> Column:
+    return F.ceil(F.count("*") / block_rows)
+
+
+def _crowded(df: DataFrame, key: str, block_rows: int) -> Lookup:
+    """The keys with more than ``block_rows`` documents, and ``n_blocks``, the blocks of that size that each fills."""
+    sizes = df.groupBy(key).agg(_n_blocks(block_rows).alias("n_blocks"))
+    return Lookup(sizes.where(F.col("n_blocks") > 1), key, most_blocks=F.coalesce(F.max("n_blocks"), F.lit(1)))
+
+
+def _in_blocks(df: DataFrame, crowded: Lookup) -> DataFrame:
+    """Deal the documents of each key into its blocks."""
     return crowded.join(df, ["doc"]).fillna(1, "n_blocks").withColumn("block", F.pmod(F.xxhash64("doc"), "n_blocks"))
 
 
-def _index_entries(vectors: DataFrame, floor: float) -> DataFrame:
-    """Per document: its folded ``sketch``, rounded up, and its prefix terms with the length that remains at each."""
+def _index_entries(vectors: DataFrame) -> DataFrame:
+    """Per document: its folded ``sketch``, rounded up, and its terms with the length that remains at each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,8 +74,6 @@ def _index_entries(vectors: DataFrame, floor: float) -> DataFrame:
             remaining = np.sqrt(to_end[:-1] - to_end[np.cumsum(lengths)][doc])
             # Before its first term a document has its own id, which it shares with no other.
             previous = np.where(np.diff(doc, prepend=-1) == 0, np.roll(terms, 1), to_numpy(batch["doc"])[doc])
-            in_prefix = remaining >= floor
-            n_prefix = np.bincount(doc[in_prefix], minlength=len(batch))
             folded = np.bincount(doc * _BUCKETS + terms % _BUCKETS, squares, len(batch) * _BUCKETS)
             sketch = np.ceil(np.sqrt(np.minimum(folded, 1)) * _LEVELS).astype(np.uint8).reshape(-1, _BUCKETS)
             yield pa.record_batch(
@@ -70,17 +81,66 @@ def _index_entries(vectors: DataFrame, floor: float) -> DataFrame:
                     "doc": batch["doc"],
                     "is_left": batch["is_left"],
                     "sketch": pack_rows(sketch),
-                    "term": to_lists(terms[in_prefix], n_prefix),
-                    "previous": to_lists(previous[in_prefix], n_prefix),
-                    "remaining": to_lists(remaining[in_prefix], n_prefix),
+                    "term": to_lists(terms, lengths),
+                    "weight": batch["weights"],
+                    "previous": to_lists(previous, lengths),
+                    "remaining": to_lists(remaining, lengths),
                 }
             )
 
-    per_term = "term array<bigint>, previous array<bigint>, remaining array<double>"
+    per_term = "term array<bigint>, weight array<double>, previous array<bigint>, remaining array<double>"
     schema = f"doc bigint, is_left boolean, sketch binary, {per_term}"
     return vectors.select("doc", "is_left", "terms", "weights").mapInArrow(run, schema)
 
 
+def _pair_postings(entries: DataFrame, frequent: Lookup, floor: float) -> DataFrame:
+    """The postings of each frequent ``first_term``, indexed instead under that term together with a later one.
+
+    Documents whose first two shared terms these are can gain nothing from the terms in between, so the length that
+    remains leaves those out. The place past the last term serves documents that share no second term.
+    """
+    first, second = F.col("first"), F.col("second")
+    listed = entries.select(*_DOCUMENT, F.arrays_zip("term", "weight", "previous", "remaining").alias("listed"))
+    prefixes = listed.select("*", F.posexplode("listed").alias("place", "first")).where(first["remaining"] >= floor)
+    firsts = frequent.join(prefixes.withColumn("term", first["term"]), ["doc"], "inner")
+    later = firsts.withColumn("later", F.explode(F.sequence(F.col("place") + 1, F.size("listed"))))
+    postings = later.withColumn("second", F.get("listed", "later")).select(
+        *_DOCUMENT,
+        "n_blocks",
+        first["term"].alias("first_term"),
+        F.xxhash64(first["term"], second["term"]).alias("term"),
+        F.coalesce(F.nullif(second["previous"], first["term"]), first["previous"]).alias("previous"),
+        F.hypot(first["weight"], F.coalesce(second["remaining"], F.lit(0.0))).alias("remaining"),
+    )
+    return postings.where(F.col("remaining") >= floor)
+
+
+def _split_where_cheaper(postings: DataFrame, pair_postings: DataFrame, block_rows: int) -> DataFrame:
+    """Index a term by pairs where its tiles then hold fewer rows. Near-copies share all their pairs, and don't gain."""
+    per_pair = pair_postings.groupBy("first_term", "n_blocks", "term")
+    sizes = per_pair.agg((F.count("*") * _n_blocks(block_rows)).alias("tiled_rows"))
+    totals = sizes.groupBy("first_term", "n_blocks").agg(F.sum("tiled_rows").alias("tiled_rows"))
+    cheaper = totals.where(F.col("tiled_rows") < F.pow("n_blocks", 2) * block_rows)
+    split = Lookup(cheaper.select("first_term", F.lit(True).alias("is_split")), "first_term")
+    whole = split.join(postings.withColumn("first_term", F.col("term")), ["doc"]).where(F.col("is_split").isNull())
+    return whole.select(postings.columns).union(split.join(pair_postings, ["doc"], "inner").select(postings.columns))
+
+
+def _blocked_postings(vectors: DataFrame, floor: float) -> tuple[DataFrame, int]:
+    """One row per document and key ``term`` that it is indexed under, in blocks; and the number of these rows."""
+    block_rows = 4 * TILE_ROWS.of(vectors.sparkSession)
+    n_prefix = F.size(F.filter("remaining", lambda length: length >= floor))
+    entries, totals = measured_checkpoint(_index_entries(vectors), postings=F.sum(n_prefix))
+    per_term = entries.select(*_DOCUMENT, F.inline(F.arrays_zip("term", "previous", "remaining")))
+    postings, n_postings = per_term.where(F.col("remaining") >= floor), totals["postings"] or 0
+    crowded = _crowded(postings, "term", block_rows)
+    if crowded.measures["most_blocks"] > _UNSPLIT_BLOCKS:
+        frequent = Lookup(crowded.table.where(F.col("n_blocks") > _UNSPLIT_BLOCKS), "term")
+        postings = _split_where_cheaper(postings, _pair_postings(entries, frequent, floor), block_rows)
+        crowded, n_postings = _crowded(postings, "term", block_rows), postings.count()
+    return _in_blocks(postings, crowded), n_postings
+
+
 def _screen(postings: pa.Table, floor: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of postings within a tile that both bounds allow, a strip of rows at a time.
 
@@ -113,15 +173,13 @@ def _screen(postings: pa.Table, floor: float) -> Iterator[tuple[np.ndarray, np.n
 
 def _tiled_postings(vectors: DataFrame, floor: float, across_sides: bool) -> DataFrame:
     """One row per document, prefix term and ``tile`` of that term, standing ``as_row``, ``as_column`` or both."""
-    entries, totals = measured_checkpoint(_index_entries(vectors, floor), postings=F.sum(F.size("term")))
-    postings = entries.select("doc", "is_left", "sketch", F.inline(F.arrays_zip("term", "previous", "remaining")))
-    blocked = _in_blocks(postings, ["term"], 4 * TILE_ROWS.of(vectors.sparkSession))
+    blocked, n_postings = _blocked_postings(vectors, floor)
     repeated = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     block, other = F.col("block"), F.col("other")
     as_row, as_column = (F.col("is_left"), ~F.col("is_left")) if across_sides else (block <= other, block >= other)
     tile = F.when(as_row, F.xxhash64("term", block, other)).otherwise(F.xxhash64("term", other, block))
     # Most terms have a handful of postings, so their tiles are bundled. The tiles of a frequent term go alone.
-    n_bundles = (totals["postings"] or 0) // _POSTINGS_PER_STEP + 1
+    n_bundles = n_postings // _POSTINGS_PER_STEP + 1
     bundle = F.when(F.col("n_blocks") == 1, F.pmod(tile, F.lit(n_bundles))).otherwise(tile)
     tiled = repeated.withColumns({"bundle": bundle, "tile": tile, "as_row": as_row, "as_column": as_column})
     return tiled.drop("is_left", "n_blocks", "block", "other")
@@ -208,7 +266,7 @@ def similar_across_sides(docs: DataFrame, min_sim: float) -> tuple[DataFrame, Da
 def self_join(vectors: DataFrame, min_sim: float) -> DataFrame:
     """Every pair ``(left_doc < right_doc, sim)`` of ``(doc, terms, weights)`` that scores at least ``min_sim``."""
     docs = checkpoint(vectors.where(F.size("terms") > 0).withColumns({"kind": vector_kind(), "is_left": F.lit(True)}))
-    blocked = _in_blocks(docs.select("kind", "doc"), ["kind"], TILE_ROWS.of(vectors.sparkSession))
+    blocked = _in_blocks(docs.select("kind", "doc"), _crowded(docs, "kind", TILE_ROWS.of(vectors.sparkSession)))
     copies = checkpoint(blocked.groupBy("kind", "block").agg(F.collect_list("doc").alias("docs")))
     repeated = copies.groupBy("kind").agg(F.sum(F.size("docs")).alias("n_copies")).where(F.col("n_copies") > 1)
     kinds = _distinct_vectors(docs)

@@ -36,6 +36,11 @@ def score(sim: Column) -> Column:
     return F.rint(sim * _SCORE_SCALE)
 
 
+def pair_order() -> list[Column]:
+    """Best first: by descending similarity, then left and right document."""
+    return [score(F.col("sim")).desc(), F.col("left_doc"), F.col("right_doc")]
+
+
 def to_scores(sims: np.ndarray | float) -> np.ndarray:
     return np.rint(sims * _SCORE_SCALE)
 
@@ -172,5 +177,4 @@ def best_pairs(docs: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
         kept = within[np.argsort(costs[within], kind="stable")[:n_kept]]
         return tile.pairs(*np.unravel_index(kept, tile.sims.shape))
 
-    order = [score(F.col("sim")).desc(), F.col("left_doc"), F.col("right_doc")]
-    return top_per_group(map_tiles(docs, keys, first_pairs, PAIR_SCHEMA), "pair_rank", k, order, keys)
+    return top_per_group(map_tiles(docs, keys, first_pairs, PAIR_SCHEMA), "pair_rank", k, pair_order(), keys)

@@ -80,6 +80,11 @@ class CellTable:
         copy.put(self.scan() if current_only else self.versions())
         return copy
 
+    def with_stored_lineage(self) -> "CellTable":
+        """The table with every lineage column that any of its files holds, whichever job wrote it."""
+        stored = self.spark.read.parquet(self.path, mergeSchema=True).drop(*CELL_COLUMNS)
+        return CellTable(self.spark, self.path, stored.schema.toDDL())
+
 
 @dataclass(frozen=True)
 class CellTables:

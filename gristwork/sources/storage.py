@@ -1,4 +1,6 @@
-"""The few file system calls that the sinks need, on any storage that Spark can reach. Nothing here deletes."""
+"""The few file system calls that the jobs need, on any storage that Spark can reach. Nothing here deletes."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,12 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file named as ``DataFrame.inputFiles`` names it."""
+    files, location = _locate(spark, unquote(uri))
+    return files.getFileStatus(location).getLen()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.create(location, False).close()

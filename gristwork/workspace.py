@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from gristwork.sources.storage import file_size
+
+# With this much input per core, Spark's own splits occupy all cores. The input's size is judged from a few files.
+_BYTES_PER_CORE = 128 << 20
+_SAMPLED_FILES = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -51,17 +58,25 @@ def measured_checkpoint(df: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return pinned, pinned.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0].asDict()
 
 
+def n_tasks(spark: SparkSession) -> int:
+    """The partitions for a shuffle of heavy work: as many as the session is sized for, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def deal(df: DataFrame, *keys: str | Column) -> DataFrame:
-    """Shuffle by ``keys`` to all cores, ahead of work far heavier than the size of the rows suggests to Spark."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Shuffle by ``keys`` without coalescing, ahead of work far heavier than the size of the rows suggests to Spark."""
+    return df.repartition(n_tasks(df.sparkSession), *keys)
 
 
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Give every core a share of ``df`` ahead of heavy per-row work.
 
-    An input of many files already scans in parallel and is left alone, so large tables pay no shuffle.
+    An input of many or of large files already scans in parallel and is left alone, so large tables pay no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or not 0 < len(df.inputFiles()) < cores:
+    files = [] if df.isStreaming else df.inputFiles()
+    if not 0 < len(files) < cores:
         return df
-    return deal(df, *keys)
+    sample = sorted(files)[:_SAMPLED_FILES]
+    n_bytes = len(files) * fmean(file_size(df.sparkSession, uri) for uri in sample)
+    return df.repartition(cores, *keys) if n_bytes < cores * _BYTES_PER_CORE else df

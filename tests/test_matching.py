@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from gristwork.jobs.matching import answer_tasks
-from gristwork.limits import TILE_ROWS, TILE_TERMS
-from gristwork.operators import matching
+from gristwork.limits import TASK_ROWS, TILE_ROWS, TILE_TERMS
+from gristwork.operators import matching, similarity
 from gristwork.operators.similarity import similar_across_sides, vector_kind
 from gristwork.operators.tfidf import sparse_vectors
 from gristwork.operators.tiles import sparse_product
@@ -140,6 +140,30 @@ def test_any_number_of_copies_is_matched_in_one_pass(spark, tmp_path, configure,
     assert [pair[3] for pair in rows(plans.match_documents_pooled(spark, folder))] == list(range(1, 3001))
 
 
+def test_very_large_tasks_settle_close_pairs_first_and_match_like_the_serial_pass(spark, tmp_path, configure):
+    configure(TASK_ROWS, 11)
+    configure(TILE_ROWS, 64)
+    # Equal files must not lend each other partners.
+    lines = as_lines(CONTESTED | {8: CONTESTED[1], 9: task(random_texts(3, 60, 40), random_texts(4, 60, 40))})
+    folder = write_dataset(tmp_path, match_lines=lines)
+    assert_same_rows(plans.match_documents(spark, folder), brute_force.match_files(lines))
+
+
+def test_very_large_tasks_rank_the_same_from_their_close_pairs(spark, tmp_path, configure):
+    configure(TASK_ROWS, 11)
+    configure(TILE_ROWS, 64)
+    distinct = [f"a{no} b{no} c{no}" for no in range(130)]
+    reworded = [f"{text} {text} d{no}" for no, text in enumerate(distinct)]
+    crowd = [f"{'aa bb cc dd ' * 9} e{no}" for no in range(9)]
+    files = {
+        8: task(distinct + ["", "alone"], ["other", ""] + distinct[::-1]),
+        9: task(["copied"] + distinct + ["copied"] * 119, distinct + ["copied"] * 120),
+        10: task(distinct + crowd, reworded + crowd),
+    }
+    folder = write_dataset(tmp_path, match_lines=as_lines(CONTESTED | files))
+    assert_same_rows(plans.top_ranked_pairs(spark, folder), run_sql(folder, matching_sql.TOP_RANKED_PAIRS)[1])
+
+
 def test_scores_and_ranks_do_not_depend_on_tiling(spark, tmp_path, configure, either_join):
     configure(TILE_ROWS, 12)
     folder = write_dataset(tmp_path, match_lines=as_lines(CONTESTED))
@@ -158,6 +182,24 @@ def test_self_join_misses_no_pair_among_crowded_terms_copies_and_long_texts(spar
     assert_same_rows(pairs, brute_force.similar_pairs(texts, min_sim))
 
 
+def test_frequent_terms_are_split_by_a_second_term_without_losing_a_pair(spark, configure, monkeypatch):
+    configure(TILE_ROWS, 1)
+    rng = random.Random(0)
+    texts = [" ".join(f"w{rng.randrange(25)}" for _ in range(rng.randint(1, 4))) for _ in range(700)]
+    vectors = sparse_vectors(small_table(spark, enumerate(texts), "doc bigint, text string"), rarest_first=True)
+    split, n_compared = similarity._split_where_cheaper, []
+
+    def watched(postings, *others):
+        result = split(postings, *others)
+        for index in (postings, result):
+            n_compared.append(sum(n * n for _, n in index.groupBy("term").count().collect()))
+        return result
+
+    monkeypatch.setattr(similarity, "_split_where_cheaper", watched)
+    assert_same_rows(similarity.self_join(vectors, 0.6), brute_force.similar_pairs(texts, 0.6))
+    assert n_compared[1] < n_compared[0] / 2
+
+
 def test_self_join_needs_a_positive_threshold(spark, data_dir):
     with pytest.raises(ValueError, match="min_sim"):
         plans.cosine_self_join(spark, data_dir, 0.0)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from gristwork.jobs import annotation, cells, clustering, matching, relations
 from gristwork.jobs import grades as grade_jobs
+from gristwork.operators.cells import current_messages
 from gristwork.operators.features import FeatureSpec
 from gristwork.operators.grades import CHART_GRADES
 from gristwork.operators.kmeans import Centroids
@@ -141,6 +142,12 @@ def score(spark: SparkSession, records: str, model: str, output: str) -> None:
     CommitFolder(spark, output).commit(scored=LinearModel.load(spark, model).score(spark.read.parquet(records)))
 
 
+def score_posts(spark: SparkSession, table: str, phrases: str, records: str, output: str) -> None:
+    """Score the drug and side-effect pairs of every post with an SVM trained on the labelled records."""
+    posts = current_messages(CellTable(spark, table).checked().versions())
+    relations.score_posts(posts, spark.read.parquet(phrases), spark.read.parquet(records), output)
+
+
 def train_embeddings(spark: SparkSession, corpus: str, model: str, epochs: int = Settings.epochs) -> None:
     """Train paragraph vectors on a text file with one document per line."""
     clustering.train_embeddings(read_corpus(spark, corpus), model, Settings(epochs=epochs))

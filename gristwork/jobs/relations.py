@@ -1,11 +1,12 @@
-"""Training the relation classifier."""
+"""Training the relation classifier, and applying it to posts."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
 from gristwork.operators.features import FeatureSpec, all_finite
-from gristwork.operators.relations import RELATION_FEATURES
+from gristwork.operators.mention_pairs import drug_effect_pairs
+from gristwork.operators.relations import MENTION_FEATURES, RELATION_FEATURES, starter_model
 from gristwork.operators.svm import TrainingSet
 from gristwork.sources.commits import CommitFolder
 
@@ -30,3 +31,18 @@ def train_classifier(
     )
     log.info("set aside %d records with unusable numbers", store.latest("rejected").count())
     return store.latest("metrics")
+
+
+def score_posts(posts: DataFrame, phrases: DataFrame, records: DataFrame, output: str) -> DataFrame:
+    """Find the drug and side-effect pairs of posts ``(row_key, message)``, score them, and store them in ``relations``.
+
+    The model is trained on just those features of the labelled ``records`` that a post provides. Unless both labels
+    occur there, the starter model is used.
+    """
+    model, _ = TrainingSet(records, MENTION_FEATURES).fit()
+    if model is None:
+        log.warning("scoring with the starter model: the usable records don't have both labels")
+        model = starter_model(posts.sparkSession).limited_to(MENTION_FEATURES.categories + MENTION_FEATURES.numbers)
+    store = CommitFolder(posts.sparkSession, output)
+    store.commit(relations=model.score(drug_effect_pairs(posts, phrases)), weights=model.weights)
+    return store.latest("relations")

@@ -28,3 +28,6 @@ TASK_ROWS = Limit("spark.gristwork.taskRows", 30_000)
 
 # The running words that one task holds while it trains or applies a word model.
 SHARD_WORDS = Limit("spark.gristwork.shardWords", 1_000_000)
+
+# The features of a linear model in training. Every task gets their weights and returns a few sums for each.
+MODEL_FEATURES = Limit("spark.gristwork.modelFeatures", 1_000_000)

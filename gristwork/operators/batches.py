@@ -1,5 +1,7 @@
 """Views between Arrow columns and NumPy arrays, for the steps that run inside tasks."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +32,12 @@ def starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, budget: int) -> list[pa.RecordBatch]:
+    """The batch cut into runs of rows whose ``sizes`` add up to about ``budget``."""
+    cuts = np.flatnonzero(np.diff(starts(sizes) // budget)) + 1
+    return [batch[first:end] for first, end in pairwise([0, *cuts, len(batch)])]
+
+
 def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 

@@ -1,6 +1,6 @@
 """A linear classifier as a table of weights, so that any job, batch or streaming, can score with it by joins."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,10 @@ class LinearModel:
     def save(self, path: str) -> None:
         CommitFolder(self.weights.sparkSession, path).commit(weights=self.weights)
 
+    def limited_to(self, columns: Sequence[str]) -> "LinearModel":
+        """The intercept and the weights of these columns, to score records that lack the others."""
+        return LinearModel(self.weights.where(F.col("column_name").isNull() | F.col("column_name").isin(*columns)))
+
     def named_weights(self) -> DataFrame:
         return self.weights.select(feature_name().alias("feature_name"), "weight")
 

@@ -1,5 +1,7 @@
 """Candidate relations between a drug and a side effect that one message mentions."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ RELATION_FEATURES = FeatureSpec(
     positive="valid",
 )
 
+# The features that annotation derives from a post by itself. A model trained on these alone can score raw posts.
+MENTION_FEATURES = replace(RELATION_FEATURES, categories=("mention_order",))
+
 
 def starter_model(spark: SparkSession) -> LinearModel:
     """Hand-set weights for use before any training: close, unnegated mentions with the drug first are valid."""

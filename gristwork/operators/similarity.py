@@ -6,9 +6,9 @@ none loses one:
 1. Prefix filter (Bayardo et al. 2007; Anastasiu and Karypis 2014). From their first shared term on, two vectors
    score at most the product of their remaining lengths. A document is thus indexed only under its rarest terms.
    In a large corpus even those are frequent, and are then split by the second term that documents share.
-2. Folded bound. Terms are hashed into a few hundred buckets, each holding the length of its terms. By Cauchy-Schwarz
-   two folded vectors score at least what the originals do, so the documents under a term are screened by a dense
-   matrix product, and only a sketch of fixed size is shuffled however long the document is.
+2. Folded bound. Terms are hashed into buckets, each holding the length of its terms. By Cauchy-Schwarz two folded
+   vectors score at least what the originals do, so the documents under a term are screened by a dense matrix product,
+   and only a sketch of one size is shuffled however long a document is.
 3. The few pairs that remain are joined to their vectors and scored.
 
 Equal vectors are joined once, as one ``kind``.
@@ -24,19 +24,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.limits import TILE_ROWS
-from gristwork.operators.batches import list_lengths, list_values, owners, pack_rows, to_lists, to_numpy, unpack_rows
+from gristwork.operators.batches import (
+    list_lengths,
+    list_values,
+    owners,
+    pack_rows,
+    slices,
+    to_lists,
+    to_numpy,
+    unpack_rows,
+)
 from gristwork.operators.lookup import Lookup
 from gristwork.operators.tiles import to_scores
 from gristwork.workspace import checkpoint, deal, measured_checkpoint
 
-# A sketch has this many buckets of one byte each.
-_BUCKETS = 256
+# A sketch has buckets of one byte each. It screens well as long as a typical document leaves most of them empty.
+_BUCKETS_PER_TERM = 6
+_FEWEST_BUCKETS = 256
+_MOST_BUCKETS = 2048
 _LEVELS = 255
 # Keeps the bounds safe against floating-point error.
 _SLACK = 1e-5
 _SCREEN_ROWS = 128
 _POSTINGS_PER_STEP = 20_000
 _PAIR_SHIFT = 1 << 32
+# Pairs are scored about this many terms at a time, which keeps the hash lookup within the processor's cache.
+_TERMS_PER_LOOKUP = 1 << 16
 # Splitting a term repeats each posting several times, so it cannot pay for a term of at most this many blocks.
 _UNSPLIT_BLOCKS = 8
 
@@ -63,7 +76,7 @@ def _in_blocks(df: DataFrame, crowded: Lookup) -> DataFrame:
     return crowded.join(df, ["doc"]).fillna(1, "n_blocks").withColumn("block", F.pmod(F.xxhash64("doc"), "n_blocks"))
 
 
-def _index_entries(vectors: DataFrame) -> DataFrame:
+def _index_entries(vectors: DataFrame, n_buckets: int) -> DataFrame:
     """Per document: its folded ``sketch``, rounded up, and its terms with the length that remains at each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +87,8 @@ def _index_entries(vectors: DataFrame) -> DataFrame:
             remaining = np.sqrt(to_end[:-1] - to_end[np.cumsum(lengths)][doc])
             # Before its first term a document has its own id, which it shares with no other.
             previous = np.where(np.diff(doc, prepend=-1) == 0, np.roll(terms, 1), to_numpy(batch["doc"])[doc])
-            folded = np.bincount(doc * _BUCKETS + terms % _BUCKETS, squares, len(batch) * _BUCKETS)
-            sketch = np.ceil(np.sqrt(np.minimum(folded, 1)) * _LEVELS).astype(np.uint8).reshape(-1, _BUCKETS)
+            folded = np.bincount(doc * n_buckets + terms % n_buckets, squares, len(batch) * n_buckets)
+            sketch = np.ceil(np.sqrt(np.minimum(folded, 1)) * _LEVELS).astype(np.uint8).reshape(-1, n_buckets)
             yield pa.record_batch(
                 {
                     "doc": batch["doc"],
@@ -126,11 +139,13 @@ def _split_where_cheaper(postings: DataFrame, pair_postings: DataFrame, block_ro
     return whole.select(postings.columns).union(split.join(pair_postings, ["doc"], "inner").select(postings.columns))
 
 
-def _blocked_postings(vectors: DataFrame, floor: float) -> tuple[DataFrame, int]:
+def _blocked_postings(vectors: Lookup, floor: float) -> tuple[DataFrame, int]:
     """One row per document and key ``term`` that it is indexed under, in blocks; and the number of these rows."""
-    block_rows = 4 * TILE_ROWS.of(vectors.sparkSession)
+    block_rows = 4 * TILE_ROWS.of(vectors.table.sparkSession)
+    n_buckets = int(np.clip(_BUCKETS_PER_TERM * (vectors.measures["mean_terms"] or 0), _FEWEST_BUCKETS, _MOST_BUCKETS))
+    indexed = _index_entries(vectors.table.select("doc", "vector.*"), n_buckets)
     n_prefix = F.size(F.filter("remaining", lambda length: length >= floor))
-    entries, totals = measured_checkpoint(_index_entries(vectors), postings=F.sum(n_prefix))
+    entries, totals = measured_checkpoint(indexed, postings=F.sum(n_prefix))
     per_term = entries.select(*_DOCUMENT, F.inline(F.arrays_zip("term", "previous", "remaining")))
     postings, n_postings = per_term.where(F.col("remaining") >= floor), totals["postings"] or 0
     crowded = _crowded(postings, "term", block_rows)
@@ -149,7 +164,7 @@ def _screen(postings: pa.Table, floor: float) -> Iterator[tuple[np.ndarray, np.n
     tile, previous, remaining, as_row, as_column = (
         to_numpy(postings[name]) for name in ("tile", "previous", "remaining", "as_row", "as_column")
     )
-    sketches = unpack_rows(postings["sketch"], np.uint8, _BUCKETS)
+    sketches = unpack_rows(postings["sketch"], np.uint8, postings["sketch"][0].as_buffer().size)
     rows, columns = np.flatnonzero(as_row), np.flatnonzero(as_column)
     column_tiles, column_sketches = tile[columns], sketches[columns].astype(np.float32)
     for top in range(0, len(rows), _SCREEN_ROWS):
@@ -171,7 +186,7 @@ def _screen(postings: pa.Table, floor: float) -> Iterator[tuple[np.ndarray, np.n
             yield i[allowed & is_new], j[allowed & is_new]
 
 
-def _tiled_postings(vectors: DataFrame, floor: float, across_sides: bool) -> DataFrame:
+def _tiled_postings(vectors: Lookup, floor: float, across_sides: bool) -> DataFrame:
     """One row per document, prefix term and ``tile`` of that term, standing ``as_row``, ``as_column`` or both."""
     blocked, n_postings = _blocked_postings(vectors, floor)
     repeated = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -218,16 +233,15 @@ def _distinct_vectors(docs: DataFrame) -> Lookup:
     kinds = docs.groupBy("is_left", "kind").agg(
         F.min("doc").alias("doc"), F.first("terms").alias("terms"), F.first("weights").alias("weights")
     )
-    return Lookup(kinds.select("doc", F.struct("is_left", "kind", "terms", "weights").alias("vector")), "doc")
+    vectors = kinds.select("doc", F.struct("is_left", "kind", "terms", "weights").alias("vector"))
+    return Lookup(vectors, "doc", mean_terms=F.avg(F.size("vector.terms")))
 
 
 def _search(vectors: Lookup, min_sim: float, across_sides: bool, most_partners: float = math.inf) -> DataFrame:
     if not _SLACK < min_sim <= 1:
         raise ValueError(f"min_sim must be above 0 and at most 1, not {min_sim}")
     floor = min_sim - _SLACK
-    found = _candidates(
-        _tiled_postings(vectors.table.select("doc", "vector.*"), floor, across_sides), floor, most_partners
-    )
+    found = _candidates(_tiled_postings(vectors, floor, across_sides), floor, most_partners)
     if not across_sides:
         found = found.select(F.least("a", "b"), F.greatest("a", "b"), "crowd")
     # Pairs are small but costly to score, so they are dealt out by number and not by size.
@@ -243,7 +257,8 @@ def _scored(candidates: DataFrame, vectors: Lookup, min_sim: float) -> DataFrame
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sims = _dot_products(batch)
+            sizes = list_lengths(batch["left_terms"]) + list_lengths(batch["right_terms"])
+            sims = np.concatenate([_dot_products(part) for part in slices(batch, sizes, _TERMS_PER_LOOKUP)])
             scored = batch.select(["left_kind", "right_kind"]).append_column("sim", pa.array(sims))
             yield scored.filter(to_scores(sims) >= to_scores(min_sim))
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.functions.names import quoted
+from gristwork.limits import MODEL_FEATURES
 from gristwork.operators.batches import to_numpy
 from gristwork.operators.features import Encoder, FeatureSpec
 from gristwork.operators.hinge_solver import Examples, Solver
@@ -51,6 +52,11 @@ class TrainingSet:
 
     def _solve(self, held_out: Iterable[int | None], c: float) -> dict[int | None, Solver]:
         """One fit per held-out fold, scored on that fold; for ``None``, on all records. The fits share their scans."""
+        if self._encoder.n_features > MODEL_FEATURES.of(self._spark):
+            raise ValueError(
+                f"{self._encoder.n_features} features are too many to send to every task: "
+                f"drop categories that are really ids, or raise {MODEL_FEATURES.key}"
+            )
         is_core = self._core_features()
         solvers = {fold: Solver(is_core) for fold in held_out}
         running = dict(solvers)

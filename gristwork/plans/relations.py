@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristwork.jobs.relations import train_classifier
+from gristwork.jobs.relations import score_posts, train_classifier
 from gristwork.operators.features import Encoder, binary_label, one_hot_levels
 from gristwork.operators.linear_model import classification_report
 from gristwork.operators.relations import RELATION_FEATURES, signals, starter_model
 from gristwork.operators.svm import TrainingSet
-from gristwork.plans.inputs import saved_linear_model
+from gristwork.plans.inputs import messages, saved_linear_model
 from gristwork.sources.tables import read_table, small_table
 from gristwork.workspace import scratch_path
 
@@ -38,9 +38,9 @@ def classify_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 def relation_svm_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the trained and saved SVM; none unless both labels occur."""
     model, _ = TrainingSet(_candidates(spark, data_dir), RELATION_FEATURES).fit()
-    return saved_linear_model(spark, model).named_weights() if model else small_table(
-        spark, [], "feature_name string, weight double"
-    )
+    if model is None:
+        return small_table(spark, [], "feature_name string, weight double")
+    return saved_linear_model(spark, model).named_weights()
 
 
 def relation_svm_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
@@ -64,3 +64,9 @@ def relation_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def drug_effect_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the starter model finds a valid relation, per drug and side effect."""
     return signals(_candidates(spark, data_dir), starter_model(spark))
+
+
+def post_relation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain: the drug and side-effect pairs of every post, scored by an SVM trained on the labelled pairs."""
+    phrases, output = read_table(spark, data_dir, "entity_phrases"), scratch_path(spark, "relations")
+    return score_posts(messages(spark, data_dir), phrases, _candidates(spark, data_dir), output)

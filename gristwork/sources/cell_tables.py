@@ -69,8 +69,9 @@ class CellTable:
 
     def supersede(self, cells: DataFrame) -> DataFrame:
         """Make cells the current versions, even where stored times lie in the future; return them as stored."""
-        newest = self.versions().agg(F.max("ts")).first()[0] or 0
-        ts = max(time.time_ns() // 1_000_000, newest + 1)
+        now = time.time_ns() // 1_000_000
+        # Only versions that aren't in the past matter, so Parquet statistics let this skip nearly all of the table.
+        ts = self.versions().where(F.col("ts") >= now).agg(F.max("ts") + 1).first()[0] or now
         self.put(cells.withColumn("ts", F.lit(ts).cast("bigint")))
         return self.versions().where(F.col("ts") == ts)
 

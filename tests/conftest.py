@@ -36,15 +36,19 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change a limit or a Spark setting for one test."""
-    changed = []
+    before = {}
 
     def change(setting: Limit | str, value) -> None:
-        changed.append(setting.key if isinstance(setting, Limit) else setting)
-        spark.conf.set(changed[-1], str(value))
+        key = setting.key if isinstance(setting, Limit) else setting
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(params=["broadcast", "salted"])

@@ -6,14 +6,16 @@ import pandas as pd
 import pytest
 
 from gristwork.jobs.relations import train_classifier
+from gristwork.limits import MODEL_FEATURES
 from gristwork.operators.features import FeatureSpec
 from gristwork.operators.linear_model import WEIGHT_SCHEMA, LinearModel
 from gristwork.operators.relations import RELATION_FEATURES
+from gristwork.plans import annotation_sql
 from gristwork.plans import relations as plans
 from gristwork.sources.commits import CommitFolder
 from gristwork.sources.tables import read_table, small_table, table_path
 from tests import brute_force
-from tests.helpers import rows, write_dataset
+from tests.helpers import assert_same_rows, rows, run_sql, write_dataset
 from tests.odd_rows import RELATION_CANDIDATES, candidate
 
 
@@ -87,6 +89,28 @@ def test_cross_validation_agrees_with_the_exact_minimizer(spark, data_dir):
         assert accuracy_pct == pytest.approx(100 * n_correct / n_test)
 
 
+@pytest.mark.parametrize("limit, expected", [(10, [1, 0, 0]), (50, [1, 1, 1]), (0, [1, 1, 0])])
+def test_pairs_in_posts_follow_the_learned_rule_or_else_the_starter_model(spark, tmp_path, limit, expected):
+    records = [candidate(no, float(no % 60), label="valid" if no % 60 < limit else "invalid") for no in range(300)]
+    posts = [(f"gap {gap:02}", "p", "message", 1, f"zorvex{' and' * gap} nausea") for gap in (1, 20, 48)]
+    posts += [("no pair", "p", "message", 1, "zorvex"), ("nulled", "p", "message", 1, None)]
+    phrases = [("zorvex", "DRUG"), ("nausea", "SE")]
+    folder = write_dataset(tmp_path, relation_candidates=records, post_cells=posts, entity_phrases=phrases)
+    scored = rows(plans.post_relation_scores(spark, folder).select("row_key", "prediction"))
+    assert scored == list(zip(["gap 01", "gap 20", "gap 48"], expected))
+
+
+def test_every_pair_in_the_posts_gets_one_score(spark, odd_dir):
+    scored = plans.post_relation_scores(spark, odd_dir).where("prediction = int(score > 0)")
+    assert_same_rows(scored.drop("score", "prediction"), run_sql(odd_dir, annotation_sql.DRUG_EFFECT_CANDIDATES)[1])
+
+
+def test_a_model_too_wide_to_send_to_the_tasks_is_refused(spark, odd_dir, configure):
+    configure(MODEL_FEATURES, 5)
+    with pytest.raises(ValueError, match=MODEL_FEATURES.key):
+        plans.classify_relations(spark, odd_dir)
+
+
 def test_one_label_gives_no_model(spark, tmp_path):
     folder = write_dataset(tmp_path, relation_candidates=[candidate(1), candidate(2, 5.0)])
     assert rows(plans.classify_relations(spark, folder)) == [(2, 2, 8, None, None, None)]

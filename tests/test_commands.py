@@ -123,6 +123,7 @@ def test_annotation_with_a_batch_id_and_with_an_own_model(spark, run, tmp_path):
         "export-messages --table @post_cells --output @out",
         "load-dumps --dumps @post_dumps --output @out",
         "stamp --dumps @post_dumps --table @out --report @report",
+        "score-posts --table @post_cells --phrases @entity_phrases --records @relation_candidates --output @out",
         "stream-puts --source @post_puts --tables @out --report @report --checkpoint @state",
         "stream-dumps --source @post_dumps --output @out --checkpoint @state",
         "stream-grades --source @course_grades --output @out --checkpoint @state",

@@ -200,6 +200,13 @@ def test_frequent_terms_are_split_by_a_second_term_without_losing_a_pair(spark,
     assert n_compared[1] < n_compared[0] / 2
 
 
+def test_self_join_misses_no_pair_among_long_documents(spark, tmp_path):
+    originals = random_texts(9, 40, 50_000, 1500)
+    texts = originals + [f"{text[: len(text) * no // 40]} ending" for no, text in enumerate(originals)]
+    pairs = plans.similar_lines_approx(spark, write_dataset(tmp_path, corpus_lines=enumerate(texts)))
+    assert_same_rows(pairs, brute_force.similar_pairs(texts, 0.5))
+
+
 def test_self_join_needs_a_positive_threshold(spark, data_dir):
     with pytest.raises(ValueError, match="min_sim"):
         plans.cosine_self_join(spark, data_dir, 0.0)

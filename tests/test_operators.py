@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gristwork import workspace
 from gristwork.functions.arrays import running_lengths
 from gristwork.functions.parsing import json_strings
 from gristwork.functions.text import words
@@ -15,7 +16,7 @@ from gristwork.operators.lookup import Lookup
 from gristwork.operators.ordering import number_rows, running_total
 from gristwork.sources.tables import read_table, small_table
 from gristwork.workspace import scratch_path, shared_folder
-from tests.helpers import rows
+from tests.helpers import rows, write_parquet
 
 
 def evaluate(spark, values: list, kind: str, function) -> list:
@@ -115,6 +116,19 @@ def test_a_post_without_a_message_is_pending_only_with_a_stand_in(spark, odd_dir
     assert rows(stand_ins) == [("silent", "{}")]
 
 
+def test_only_a_small_input_is_shuffled_to_occupy_the_cores(spark, tmp_path, monkeypatch):
+    table = spark.read.parquet(write_parquet(tmp_path / "50% a+b é" / "part.parquet", [(1,), (2,)], "id int"))
+    assert workspace.spread(table, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(workspace, "_BYTES_PER_CORE", 10)
+    assert workspace.spread(table, "id") is table
+
+
+def test_heavy_work_gets_as_many_partitions_as_the_session_is_sized_for(spark, configure):
+    for sized_for, expected in ((1, spark.sparkContext.defaultParallelism), (37, 37)):
+        configure("spark.sql.shuffle.partitions", sized_for)
+        assert workspace.deal(spark.range(10), "id").rdd.getNumPartitions() == expected
+
+
 def test_scratch_paths_lie_in_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
     assert folder.rstrip("/") in scratch_path(spark, "label") != scratch_path(spark, "label")

@@ -3,6 +3,7 @@ import itertools
 
 import pytest
 
+from gristwork import commands
 from gristwork.operators.paragraph_vectors import tag_documents
 from gristwork.sources.cell_tables import CellTable, CellTables
 from gristwork.sources.commits import CommitFolder
@@ -74,6 +75,20 @@ def test_a_cell_table_is_created_once_read_by_family_and_compacted(spark, tmp_pa
     assert rows(table.copy_to(f"{tmp_path}/compact", current_only=True).versions()) == rows(versions[1:])
 
 
+def test_compaction_keeps_the_lineage_that_any_job_wrote(spark, tmp_path):
+    written = {
+        "": [("k", "p", "x", 1, "plain")],
+        "batch_id string": [("k", "f", "y", 1, "old", "b1"), ("k", "f", "y", 2, "new", "b2")],
+        "message_ts bigint": [("k", "f", "z", 1, "streamed", 7)],
+    }
+    for lineage, versions in written.items():
+        table = CellTable(spark, f"{tmp_path}/table", lineage)
+        table.put(small_table(spark, versions, table.schema))
+    commands.compact(spark, f"{tmp_path}/table", f"{tmp_path}/compact")
+    kept = spark.read.parquet(f"{tmp_path}/compact").select("cell_value", "batch_id", "message_ts")
+    assert rows(kept) == [("new", "b2", None), ("plain", None, None), ("streamed", None, 7)]
+
+
 def test_a_table_of_another_shape_is_refused(spark, tmp_path):
     misshapen = small_table(spark, [], "row_key string, family string, ts int, cell_value string")
     misshapen.write.parquet(f"{tmp_path}/table")

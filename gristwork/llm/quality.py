@@ -5,6 +5,7 @@ grades: ``P(grade above the k-th) = sigmoid(s - threshold[k])``.
 """
 
 from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,13 +16,19 @@ from pyspark.sql import functions as F
 from gristwork.llm.arrays import GOLDEN, begins_run, ranges, runs, scramble
 from gristwork.llm.frames import settled, uniform_draw
 from gristwork.llm.ftrl import Ftrl, SparseRows, count_features
-from gristwork.llm.texts import ASCII_LOWER, Texts, per_text
-from gristwork.operators.batches import ArrowColumn, owners
+from gristwork.llm.texts import ASCII_LOWER, Texts, per_text, text_slices
+from gristwork.operators.batches import ArrowColumn, owners, to_numpy
 from gristwork.workspace import spread
 
 _BITS = 20
 _MOST_GRADES = 100
 
+# The beginnings of these lengths, in bytes, are features too, so that the forms of a word share their evidence.
+_STEM_BYTES = (4, 6)
+
+# A feature's contrast is taken as if it had been seen in this many more texts of the usual mix of grades.
+_CONTRAST_PADDING = 8
+
 # Shares of words are taken as if every text had this many more, so that short texts show no extremes.
 _SHARE_PADDING = 10
 _SHARE_STEPS = np.array([1 / 32, 1 / 16, 1 / 8, 1 / 4, 3 / 8, 1 / 2, 5 / 8, 3 / 4])
@@ -54,17 +61,42 @@ def _trait_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_features(column: ArrowColumn) -> SparseRows:
-    """Which lower-cased words each text holds, and how common each trait is among its words."""
+    """Which lower-cased words and stems each text holds, and how common each trait is among its words."""
     texts = Texts.of(column)
     bare = texts.translate(_BARE_LOWER)
     words = bare.words()
     trait_rows, trait_hashes = _trait_features(texts)
-    rows = np.append(owners(words.per_text), trait_rows).astype(np.uint64)
-    hashes = np.append(bare.hashes(words), trait_hashes)
+    forms = [words, *(replace(words, length=np.minimum(words.length, length)) for length in _STEM_BYTES)]
+    rows = np.append(np.tile(owners(words.per_text), len(forms)), trait_rows).astype(np.uint64)
+    hashes = np.concatenate([*map(bare.hashes, forms), trait_hashes])
     present = count_features(rows << _BITS | hashes >> (64 - _BITS), len(column), _BITS)
     return replace(present, values=np.ones_like(present.values))
 
 
+def _contrasts(examples: DataFrame) -> np.ndarray:
+    """For each feature, the greatest log ratio of its frequencies below and above any grade (Wang and Manning 2012).
+
+    Training scales features by it. The few telling words of a text then learn before its many ordinary ones can be
+    bent to explain its grade.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in text_slices(batch, 2 << 20)):
+            rows = text_features(part["text"])
+            keys, counts = runs(np.sort(np.repeat(to_numpy(part["label"]), rows.lengths) << _BITS | rows.columns))
+            yield pa.record_batch({"key": keys, "n": counts})
+
+    counted = examples.mapInArrow(count, "key long, n long").groupBy("key").sum("n").toArrow()
+    (labels, features), counts = np.divmod(to_numpy(counted[0]), 1 << _BITS), to_numpy(counted[1])
+    everywhere, contrasts = np.bincount(features, counts, 1 << _BITS), np.zeros(1 << _BITS)
+    for label in np.flatnonzero(np.bincount(labels))[1:]:
+        below = np.bincount(features, counts * (labels < label), 1 << _BITS)
+        share = below.sum() / everywhere.sum()
+        ratios = (below / share + _CONTRAST_PADDING) / ((everywhere - below) / (1 - share) + _CONTRAST_PADDING)
+        contrasts = np.maximum(contrasts, np.abs(np.log(ratios)))
+    return contrasts.astype(np.float32)
+
+
 def _thresholds(offsets: np.ndarray) -> np.ndarray:
     """The first offset is the first threshold; the others give positive gaps, which keeps the thresholds ordered."""
     return np.cumsum(np.append(offsets[:1], np.logaddexp(0, offsets[1:])))
@@ -133,7 +165,7 @@ def train_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
     max_rows: int = 30_000,
-    trainer: Ftrl = Ftrl(rate=1.0, l1=0.5, l2=0.01, steps=600),
+    trainer: Ftrl = Ftrl(rate=0.5, l1=0.5, l2=0.01),
 ) -> QualityModel:
     """Learn from ``ratings`` of ``(doc_id, grade)``, where greater integers are better, and the texts in ``docs``.
 
@@ -153,5 +185,11 @@ def train_quality_model(
     label = F.array_position(F.lit(list(counts)).cast("array<long>"), F.col("grade")) - 1
     rated = texts.where(drawn).join(ratings.where(drawn), "doc_id").distinct()
     examples = settled(rated.select(F.xxhash64("doc_id", "grade").alias("key"), "text", label.alias("label")))
-    offsets, weights = trainer.fit(examples, text_features, 1 << _BITS, CumulativeLogit(len(counts) - 1))
-    return QualityModel(tuple(counts), _thresholds(offsets), weights)
+    contrasts = _contrasts(examples)
+
+    def scaled_features(column: ArrowColumn) -> SparseRows:
+        rows = text_features(column)
+        return replace(rows, values=contrasts[rows.columns])
+
+    offsets, weights = trainer.fit(examples, scaled_features, 1 << _BITS, CumulativeLogit(len(counts) - 1))
+    return QualityModel(tuple(counts), _thresholds(offsets), weights * contrasts)

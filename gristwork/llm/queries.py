@@ -49,7 +49,7 @@ TOPIC_KEYWORDS = {
 MIX_EXPONENTS = {"source": 0.5, "lang": 0.8, "topic": 0.95}
 MIX_BUDGET_SHARE = 0.6
 
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
@@ -90,9 +90,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every document from junk over toxic to clean, and keep those that are probably clean."""
+    """Grade every document from toxic over junk to clean, and keep those that are probably clean."""
     quality, toxic = F.col("quality"), F.col("toxic")
-    grade = F.when(quality == 0, JUNK).when(quality == 1, F.when(toxic == 1, TOXIC).when(toxic == 0, CLEAN))
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, JUNK).when((quality == 1) & (toxic == 0), CLEAN)
     ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     docs = read_table(spark, data_dir, "documents")
     return train_quality_model(docs, ratings).select(docs, min_grade=CLEAN)
@@ -100,7 +100,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ in white space at most, and name the one that stays."""
-    return exact_duplicates(read_table(spark, data_dir, "documents"))
+    return exact_duplicates(read_table(spark, data_dir, "documents")).drop("n_chunks")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

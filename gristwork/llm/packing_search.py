@@ -103,7 +103,7 @@ class Demand:
         return plan, loose
 
     def crossover(self, receiver: Plan, donor: Plan, random: np.random.Generator) -> Plan:
-        """Inject a run of the donor's well-filled bins, drop the bins they duplicate, and best-fit what is displaced."""
+        """Inject a run of the donor's well-filled bins, drop those they duplicate, and best-fit what is displaced."""
         mean_fill = sum(sum(contents) * count for contents, count in donor.items()) // donor.total()
         good = sorted(gene for gene in donor.items() if sum(gene[0]) >= mean_fill)
         first = random.integers(len(good))

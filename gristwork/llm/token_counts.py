@@ -85,7 +85,8 @@ class PieceCounter:
         if model.get("end_of_word_suffix") or not set("".join(model["vocab"])) <= alphabet.keys():
             raise ValueError(f"{path} marks neither the first nor the later pieces of a word")
         pieces = [bytes(map(alphabet.get, piece)) for piece in model["vocab"]]
-        return cls([piece[1:] for piece in pieces if piece[:1] == b" "], [piece for piece in pieces if piece[:1] != b" "])
+        begin = [piece[1:] for piece in pieces if piece[:1] == b" "]
+        return cls(begin, [piece for piece in pieces if piece[:1] != b" "])
 
     def _finish_word(self, state: int, count: int, rest: bytes) -> int:
         edges, links, pops = map(memoryview, (self._edges, self._links, self._pops))

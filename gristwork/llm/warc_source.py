@@ -173,7 +173,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def _member(self, row: dict) -> bytes:
         fields = {name: row[column] for column, name in FIELDS.items() if row.get(column) is not None}
         head = (row.get("http_head") or "").encode("latin-1", "replace") + BLANK_LINE if _is_http(row) else b""
-        return compressed_record(fields | dict(row.get("headers") or ()), head + (row.get("payload") or b""), self.level)
+        block = head + (row.get("payload") or b"")
+        return compressed_record(fields | dict(row.get("headers") or ()), block, self.level)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
         files, root = _locate(self.path)

@@ -12,7 +12,11 @@ from gristwork.llm.queries import SCHEMAS
 from gristwork.sources.tables import small_table, table_path
 from tests.helpers import write_parquet
 
-SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["sch", "ung", "ei", "ät", "zr"], "cc": ["да", "не", "ко", "ру"]}
+SYLLABLES = {
+    "aa": ["ka", "lo", "mi", "tu", "ne"],
+    "bb": ["sch", "ung", "ei", "ät", "zr"],
+    "cc": ["да", "не", "ко", "ру"],
+}
 
 # Names that the operators give to their own working and result columns.
 CLASHING = (

@@ -50,7 +50,8 @@ def test_held_out_languages_are_right_and_their_scores_calibrated(spark, data_di
 def test_held_out_documents_teach_nothing(spark, tmp_path):
     held_out = [zlib.crc32(str(no).encode()) % 4 == 2 for no in range(40)]
     langs = ["cc" if is_held_out else ["aa", "bb"][no % 2] for no, is_held_out in enumerate(held_out)]
-    folder = write_tables(tmp_path, documents=[(no, prose(no, 30, lang), lang, lang, 0) for no, lang in enumerate(langs)])
+    documents = [(no, prose(no, 30, lang), lang, lang, 0) for no, lang in enumerate(langs)]
+    folder = write_tables(tmp_path, documents=documents)
     assert rows(queries.document_languages(spark, folder).select("lang_pred").distinct()) == [("aa",), ("bb",)]
 
 

@@ -50,7 +50,11 @@ def test_drawn_tokens_follow_three_targets_at_once_on_any_partitioning(spark):
         (no, source, rng.choice("aab" if source == "hot" else "abb"), rng.choice("xxy"), rng.randrange(200))
         for no, source in enumerate(sources)
     ]
-    targets = {"source": {"hot": 0.3, "cold": 0.4, None: 0.3}, "lang": {"a": 0.4, "b": 0.6}, "topic": {"x": 0.5, "y": 0.5}}
+    targets = {
+        "source": {"hot": 0.3, "cold": 0.4, None: 0.3},
+        "lang": {"a": 0.4, "b": 0.6},
+        "topic": {"x": 0.5, "y": 0.5},
+    }
     docs = small_table(spark, records, WEIGHED)
     mixed = mix_documents(docs, targets, budget_share=0.3).collect()
     for column, target in targets.items():

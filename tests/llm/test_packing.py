@@ -18,7 +18,7 @@ from tests.helpers import rows
 from tests.llm import brute_force
 from tests.llm.corpus import prose, texts_table, with_awkward_rows
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "the", "'s", "é", "漢", "12", "!", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\u00a0\u2003\u3000\x85", "the", "'s", "é", "漢", "12", "!", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text(max_size=9) | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=6)
 
 

@@ -39,7 +39,8 @@ def test_shards_agree_with_brute_force_on_copies_huge_and_short_vectors(spark, s
     usable |= {200: [], 201: [9], 202: [2**30 + 1, -(2**30), 1, 1], 203: [2**30 + 1, -(2**30), 1, 0]}
     unusable = {300: None, 301: [1, None, 1, 1], 302: [2**40] * 4}
     table = with_awkward_rows(small_table(spark, (usable | unusable).items(), VECTORS))
-    assert rows(top_k_search(table, table, 3, skip_own, shard_rows=30)) == brute_force.top_k(usable, usable, 3, skip_own)
+    hits = top_k_search(table, table, 3, skip_own, shard_rows=30)
+    assert rows(hits) == brute_force.top_k(usable, usable, 3, skip_own)
 
 
 def test_a_query_with_few_candidates_gets_them_all(spark):

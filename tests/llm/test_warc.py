@@ -26,7 +26,8 @@ def test_pages_come_back_whole_with_each_payload_stored_once(spark, tmp_path, ei
     pages = ODD_TABLES["pages"]
     archive_pages(with_awkward_rows(small_table(spark, pages, SCHEMAS["pages"])), str(tmp_path), file_bytes=1000)
     found = {page.page_id: page for page in read_pages(spark, str(tmp_path)).collect()}
-    assert sum(gzip.decompress(path.read_bytes()).count(b"\r\nWARC-Date: ") for path in tmp_path.iterdir()) == len(pages)
+    inflated = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir())
+    assert inflated.count(b"\r\nWARC-Date: ") == len(pages)
     for page_id, url, html in pages:
         page, payload = found[page_id], (html or "").encode()
         first = min(other for other, _, same in pages if same == html) if len(payload) >= 100 else page_id

@@ -1,6 +1,6 @@
 """Applying a table of word vectors to posts ``(row_key, message)``."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,34 +35,29 @@ class Texts:
         return cls(rows[known], np.bincount(owners(list_lengths(documents))[known], minlength=len(documents)))
 
 
-# Gives a matrix with one row per document, from the documents and one matrix per vector column of the model.
-Embed = Callable[..., np.ndarray]
+# Gives a matrix with one row per document, from the documents, the rows of the model and the size of its vectors.
+Embed = Callable[[Texts, pa.Table, int], np.ndarray]
 
 
-def mean_of_words(texts: Texts, vectors: np.ndarray) -> np.ndarray:
+def mean_of_words(texts: Texts, model: pa.Table, size: int) -> np.ndarray:
+    vectors = to_matrix(model["embedding"], size)
     owner, n_docs = owners(texts.lengths), len(texts.lengths)
     sums = [np.bincount(owner, dimension[texts.rows], n_docs) for dimension in np.ascontiguousarray(vectors.T)]
     return np.column_stack(sums) / np.maximum(texts.lengths, 1)[:, None]
 
 
 class WordModel:
-    """A table of distinct ``word`` with one or more vector columns. Words with a malformed vector are unknown.
+    """A table of distinct ``word`` with their ``embedding``. Words with a malformed vector are unknown.
 
     A model within the broadcast limit is sent to each executor once. With a larger one the documents are cut into
     shards, and each shard is joined to just the words that it uses.
     """
 
-    def __init__(
-        self,
-        table: DataFrame,
-        size: int = DIMENSIONS,
-        method: Embed = mean_of_words,
-        columns: Sequence[str] = ("embedding",),
-    ):
-        usable = table.select("word", *columns)
-        for name in columns:
-            usable = usable.where(is_usable_vector(F.col(name), size))
-        self.size, self._method, self._columns = size, method, columns
+    columns = ("word", "embedding")
+
+    def __init__(self, table: DataFrame, size: int = DIMENSIONS, method: Embed = mean_of_words):
+        usable = table.select(*self.columns).where(is_usable_vector(F.col("embedding"), size))
+        self.size, self._method = size, method
         self._words = Lookup(usable, "word")
         context = table.sparkSession.sparkContext
         self._shared = context.broadcast(self._words.table.toArrow()) if self._words.is_small else None
@@ -73,6 +68,10 @@ class WordModel:
         store = CommitFolder(spark, path)
         return cls(store.latest("words") if store.commits() else spark.read.parquet(path), size)
 
+    def _supply(self, shards: Shards) -> DataFrame:
+        """The rows of the model that each shard needs."""
+        return self._words.join(shards.word_counts(), ["shard"], "inner")
+
     def embed(self, posts: DataFrame) -> DataFrame:
         """Replace ``message`` by ``n_words``, ``n_known`` and ``embedding``: by default the mean of its known words."""
         docs = posts.withColumn("words", words("message")).drop("message")
@@ -80,12 +79,11 @@ class WordModel:
         added = StructType.fromDDL("n_words int, n_known int, embedding array<double>")
         schema = StructType([*docs.select(*carried).schema, *added])
         arrow_schema = to_arrow_schema(schema)
-        size, method, columns, shared = self.size, self._method, self._columns, self._shared
+        size, method, shared = self.size, self._method, self._shared
 
         def embed_block(block: pa.Table, model: pa.Table) -> pa.Table:
             texts = Texts.of(block["words"], model["word"])
-            vectors = method(texts, *(to_matrix(model[name], size) for name in columns))
-            results = [list_lengths(block["words"]), texts.lengths, from_matrix(vectors)]
+            results = [list_lengths(block["words"]), texts.lengths, from_matrix(method(texts, model, size))]
             return pa.table([*(block[name] for name in carried), *results], schema=arrow_schema)
 
         def embed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +92,5 @@ class WordModel:
 
         if shared:
             return docs.mapInArrow(embed_batches, schema)
-        shards = Shards(docs, "row_key")
-        supplied = self._words.join(shards.word_counts(), ["shard"], "inner")
-        return shards.apply(embed_block, shards.docs, supplied, schema)
+        shards = Shards(docs, *carried)
+        return shards.apply(embed_block, shards.docs, self._supply(shards), schema)

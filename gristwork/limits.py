@@ -29,5 +29,8 @@ TASK_ROWS = Limit("spark.gristwork.taskRows", 30_000)
 # The running words that one task holds while it trains or applies a word model.
 SHARD_WORDS = Limit("spark.gristwork.shardWords", 1_000_000)
 
-# The features of a linear model in training. Every task gets their weights and returns a few sums for each.
+# The features up to which every task gets all weights of a linear model in training; a wider one stays a table.
 MODEL_FEATURES = Limit("spark.gristwork.modelFeatures", 1_000_000)
+
+# The scans after which a linear model that has not proved itself close to its minimum fails, publishing nothing.
+SOLVER_SCANS = Limit("spark.gristwork.solverScans", 500)

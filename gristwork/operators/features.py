@@ -26,7 +26,7 @@ def binary_label(label: str, positive: str) -> Column:
 
 
 def number(name: str) -> Column:
-    """A numeric feature. From a CSV file it may come as text, and text that is no number counts as missing."""
+    """A numeric feature. If it comes as text, text that is no number counts as missing."""
     return named(name).try_cast("double")
 
 
@@ -116,8 +116,8 @@ class Encoder:
         self.n_features = self._n_levels + len(spec.numbers)
 
     def features(self) -> DataFrame:
-        """``(column_name, level, feature_no)`` of every position; numbers have no level."""
-        numbers = [(name, None, place) for place, name in enumerate(self._spec.numbers, self._n_levels)]
+        """``(column_name, level, feature_no)`` of every position and then the intercept; numbers have no level."""
+        numbers = [(name, None, place) for place, name in enumerate([*self._spec.numbers, None], self._n_levels)]
         levels, schema = self._levels.lookup.table, "column_name string, level string, feature_no int"
         return levels.union(small_table(levels.sparkSession, numbers, schema))
 

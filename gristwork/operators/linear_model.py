@@ -1,6 +1,6 @@
 """A linear classifier as a table of weights, so that any job, batch or streaming, can score with it by joins."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +38,9 @@ class LinearModel:
     def save(self, path: str) -> None:
         CommitFolder(self.weights.sparkSession, path).commit(weights=self.weights)
 
-    def limited_to(self, columns: Sequence[str]) -> "LinearModel":
-        """The intercept and the weights of these columns, to score records that lack the others."""
-        return LinearModel(self.weights.where(F.col("column_name").isNull() | F.col("column_name").isin(*columns)))
+    def number_columns(self) -> list[str]:
+        numbers = self.weights.where("column_name IS NOT NULL AND level IS NULL")
+        return sorted(row.column_name for row in numbers.collect())
 
     def named_weights(self) -> DataFrame:
         return self.weights.select(feature_name().alias("feature_name"), "weight")
@@ -62,6 +62,13 @@ class LinearModel:
         return scored.withColumn("prediction", (F.col("score") > 0).cast("int"))
 
 
+def score_if_trained(model: LinearModel | None, records: DataFrame) -> DataFrame:
+    """``model.score``; without a model, ``score`` and ``prediction`` are null."""
+    if model is None:
+        return records.withColumns({"score": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")})
+    return model.score(records)
+
+
 def classification_report(scored: DataFrame) -> DataFrame:
     """One row that compares 0/1 ``prediction`` with ``label``. A percentage is null where its divisor is zero."""
     outcomes = {"true_pos": (1, 1), "false_pos": (1, 0), "false_neg": (0, 1), "true_neg": (0, 0)}

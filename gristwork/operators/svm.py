@@ -1,27 +1,19 @@
 """Training and cross-validating a linear soft-margin SVM on unscaled features."""
 
-import logging
-from collections.abc import Iterable
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.functions.names import quoted
 from gristwork.limits import MODEL_FEATURES
-from gristwork.operators.batches import to_numpy
 from gristwork.operators.features import Encoder, FeatureSpec
-from gristwork.operators.hinge_solver import Examples, Solver
-from gristwork.operators.linear_model import WEIGHT_SCHEMA, LinearModel
-from gristwork.operators.scans import RepeatedScan
+from gristwork.operators.hinge_scans import solve
+from gristwork.operators.linear_model import LinearModel
 from gristwork.operators.tabular import align_by_key
 from gristwork.sources.tables import small_table
 from gristwork.workspace import spread
 
-log = logging.getLogger(__name__)
-
-# Categories are treated exactly, smallest first, up to this many levels and this many Hessian entries.
+# Categories are treated exactly, smallest first, up to this many levels and this many Hessian entries in a task.
 _CORE_LEVELS = 64
 _CORE_ENTRIES = 1 << 20
 
@@ -42,57 +34,22 @@ class TrainingSet:
         self.n_positive = sum(n_positive for _, n_positive in self._folds.values())
 
     def _core_features(self) -> np.ndarray:
-        """A mask over the features and the intercept: the levels of small categories, and all that follows them."""
-        sizes = np.array(self._encoder.category_sizes, dtype=int)
+        """The levels of small categories, and all that follows the levels: the numbers and the intercept."""
+        sizes, n_features = np.array(self._encoder.category_sizes, dtype=int), self._encoder.n_features
         smallest_first = np.argsort(sizes)
-        most_levels = min(_CORE_LEVELS, _CORE_ENTRIES / (sizes.sum() + 1))
-        is_core = np.empty(len(sizes), bool)
-        is_core[smallest_first] = np.cumsum(sizes[smallest_first]) <= most_levels
-        return np.append(np.repeat(is_core, sizes), np.ones(self._encoder.n_features - sizes.sum() + 1, bool))
-
-    def _solve(self, held_out: Iterable[int | None], c: float) -> dict[int | None, Solver]:
-        """One fit per held-out fold, scored on that fold; for ``None``, on all records. The fits share their scans."""
-        if self._encoder.n_features > MODEL_FEATURES.of(self._spark):
-            raise ValueError(
-                f"{self._encoder.n_features} features are too many to send to every task: "
-                f"drop categories that are really ids, or raise {MODEL_FEATURES.key}"
-            )
-        is_core = self._core_features()
-        solvers = {fold: Solver(is_core) for fold in held_out}
-        running = dict(solvers)
-
-        def measure(batch: pa.RecordBatch) -> np.ndarray:
-            examples, copies, folds = Examples.of(batch, is_core), to_numpy(batch["copies"]), to_numpy(batch["fold"])
-            return np.stack(
-                [
-                    solver.measure(examples, c * copies * (folds != fold), copies * (fold is None or folds == fold))
-                    for fold, solver in running.items()
-                ]
-            )
-
-        with RepeatedScan(self._examples) as scan:
-            while running:
-                totals = scan.total(measure, (len(running), next(iter(running.values())).size))
-                for solver, total in zip(running.values(), totals):
-                    solver.advance(total)
-                running = {fold: solver for fold, solver in running.items() if not solver.is_done}
-        for solver in solvers.values():
-            if not solver.is_close:
-                log.warning(
-                    "the objective %g is only known to have a minimum above %g", solver.objective, solver.lower_bound
-                )
-        return solvers
+        levels_per_task = sizes.sum() if n_features <= MODEL_FEATURES.of(self._spark) else 0
+        most_levels = min(_CORE_LEVELS, _CORE_ENTRIES / (levels_per_task + 1))
+        small = np.sort(smallest_first[np.cumsum(sizes[smallest_first]) <= most_levels])
+        levels = [np.arange(end - size, end) for size, end in zip(sizes[small], np.cumsum(sizes)[small])]
+        return np.concatenate([*levels, np.arange(sizes.sum(), n_features + 1)])
 
     def fit(self, c: float = 1.0) -> tuple[LinearModel | None, DataFrame]:
         """The model, and one row on how it fits these same records. There is no model unless both labels occur."""
         model, quality = None, (None, None, None)
         if 0 < self.n_positive < self.n:
-            solved = self._solve([None], c)[None]
+            solved, weights = solve(self._examples, self._core_features(), [None], c)[None]
             quality = (solved.objective, solved.n_correct, 100 * solved.n_correct / self.n)
-            *weights, intercept = solved.weights
-            numbered = small_table(self._spark, enumerate(weights), "feature_no int, weight double")
-            named = align_by_key(self._encoder.features(), numbered, "feature_no").drop("feature_no")
-            model = LinearModel(named.union(small_table(self._spark, [(None, None, intercept)], WEIGHT_SCHEMA)))
+            model = LinearModel(align_by_key(self._encoder.features(), weights, "feature_no").drop("feature_no"))
         schema = "n bigint, n_positive bigint, n_features int, objective double, n_correct bigint, accuracy_pct double"
         return model, small_table(self._spark, [(self.n, self.n_positive, self._encoder.n_features, *quality)], schema)
 
@@ -104,7 +61,8 @@ class TrainingSet:
         trainable = [
             fold for fold, (n, n_positive) in self._folds.items() if 0 < self.n_positive - n_positive < self.n - n
         ]
-        n_correct = {fold: solver.n_correct for fold, solver in self._solve(trainable, c).items()}
+        solved = solve(self._examples, self._core_features(), trainable, c)
+        n_correct = {fold: solver.n_correct for fold, (solver, _) in solved.items()}
         rows = [(fold, self.n - n, n, n_correct.get(fold)) for fold, (n, _) in sorted(self._folds.items())]
         folds = small_table(self._spark, rows, "fold int, n_train bigint, n_test bigint, n_correct bigint")
         return folds.withColumn("accuracy_pct", 100 * F.col("n_correct") / F.col("n_test"))

@@ -6,20 +6,23 @@ finds those without looking at the rest. Only what they leave undecided is score
 Documents come as a checkpoint of ``(task, side_size, is_left, doc, terms, weights)``, with the rarest term first.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.limits import TASK_ROWS
 from gristwork.operators.lookup import Lookup
-from gristwork.operators.matching import match_pool, match_tasks, unmatched
+from gristwork.operators.matching import match_pool, match_tasks, shared_terms_only, unmatched
 from gristwork.operators.ordering import number_rows, top_per_group
-from gristwork.operators.similarity import similar_across_sides, vector_kind
-from gristwork.operators.tiles import best_pairs, pair_order
-from gristwork.workspace import checkpoint
+from gristwork.operators.similarity import similar_across_sides
+from gristwork.operators.tiles import best_pairs, pair_order, score
+from gristwork.workspace import checkpoint, written
 
-# The thresholds affect speed alone. Matching wants most partners above its own, ranking only a few pairs.
+# The thresholds affect speed alone. Matching wants most partners above its own, ranking only a few pairs, for
+# which it tries one after the other.
 _MATCHING_SIM = 0.5
-_RANKING_SIM = 0.8
+_RANKING_SIMS = (0.8, 0.4, 0.2, 0.1, 0.01)
 
 
 def _pool(docs: DataFrame) -> DataFrame | None:
@@ -44,29 +47,36 @@ def match_close_first(docs: DataFrame) -> DataFrame:
     return close.unionByName(match_tasks(unmatched(docs, close)))
 
 
-def _contenders(docs: DataFrame, pool: DataFrame, k: int) -> DataFrame:
-    """The documents that may be in one of their task's first ``k`` pairs.
-
-    Once a task has ``k`` close pairs of kinds, these are the first ``k`` copies of the kinds in its best ``k`` such
-    pairs or in a crowd. The other tasks keep all their documents.
-    """
-    pool = checkpoint(pool.withColumn("kind", vector_kind()))
-    edges, crowds = similar_across_sides(pool, _RANKING_SIM)
-    members = pool.selectExpr("task", "is_left", "kind", "task_doc AS doc")
-    copies = checkpoint(top_per_group(members, "copy_no", k, [F.col("doc")], ["is_left", "kind"]))
-    lefts = copies.where("copy_no = 1 AND is_left").selectExpr("task", "kind AS left_kind", "doc AS left_doc")
-    rights = copies.where("copy_no = 1 AND NOT is_left").selectExpr("kind AS right_kind", "doc AS right_doc")
+def _contenders(pool: DataFrame, k: int, min_sim: float) -> DataFrame:
+    """The documents that may be in a task's first ``k`` close pairs: those of its best ``k`` edges or of a crowd."""
+    edges, crowds = similar_across_sides(pool, min_sim)
+    lefts = pool.where("copy_no = 1 AND is_left").selectExpr("task", "kind AS left_kind", "doc AS left_doc")
+    rights = pool.where("copy_no = 1 AND NOT is_left").selectExpr("kind AS right_kind", "doc AS right_doc")
     placed = edges.join(lefts, "left_kind").join(rights, "right_kind")
-    leading = checkpoint(top_per_group(placed, "place", k, pair_order(), ["task"]))
-
+    leading = top_per_group(placed, "place", k, pair_order(), ["task"])
     ends = leading.selectExpr("stack(2, true, left_kind, false, right_kind) AS (is_left, kind)")
-    wanted = copies.join(ends.unionByName(crowds.drop("crowd")).distinct(), ["is_left", "kind"])
-    decided = Lookup(leading.where(F.col("place") == k).select("task", "place"), "task")
-    marked = decided.join(docs, ["doc"]).join(wanted, ["task", "is_left", "doc"], "left")
-    return checkpoint(marked.where("place IS NULL OR copy_no IS NOT NULL").select(docs.columns))
+    return checkpoint(pool.join(ends.unionByName(crowds.drop("crowd")).distinct(), ["is_left", "kind"]))
+
+
+def _best_of(pool: DataFrame, k: int) -> DataFrame:
+    return best_pairs(pool.selectExpr("task", "is_left", "task_doc AS doc", "terms", "weights"), ["task"], k)
 
 
 def rank_close_first(docs: DataFrame, k: int) -> DataFrame:
     """The first ``k`` pairs ``(task, left_doc, right_doc, sim, pair_rank)`` of every task."""
     pool = _pool(docs)
-    return best_pairs(docs if pool is None else _contenders(docs, pool, k), ["task"], k)
+    ranked = [best_pairs(docs.where(F.col("side_size") <= TASK_ROWS.of(docs.sparkSession)), ["task"], k)]
+    if pool is None:
+        return ranked[0]
+    pool = written(top_per_group(shared_terms_only(pool), "copy_no", k, [F.col("doc")], ["task", "is_left", "kind"]))
+    for min_sim in _RANKING_SIMS:
+        best = checkpoint(_best_of(_contenders(pool, k, min_sim), k))
+        last = best.where((F.col("pair_rank") == k) & (score(F.col("sim")) >= score(F.lit(min_sim))))
+        decided = Lookup(last.select("task", F.lit(True).alias("is_decided")), "task")
+        ranked.append(decided.join(best, ["pair_rank"], "inner").drop("is_decided"))
+        pool = written(decided.join(pool, ["doc"]).where("is_decided IS NULL").drop("is_decided"))
+        if pool.isEmpty():
+            break
+    else:
+        ranked.append(_best_of(pool, k))
+    return reduce(DataFrame.unionByName, ranked)

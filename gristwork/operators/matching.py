@@ -6,15 +6,17 @@ both its ends is taken whatever happens elsewhere (Preis 1999), and the serial r
 A task that fits one tile is solved in one step. A larger one is reduced by passes until it fits:
 
 * Every kind of document finds its best partner, and mutual choices are taken. Copies are one kind, and two kinds
-  that choose each other are zipped at once, however many copies they have.
-* Where few choices are mutual, because many documents want the same partners, the most promising documents of each
-  side are solved together in a tile, as far as no document outside could interfere.
+  that choose each other are zipped at once, however many copies they have. Terms that the other side lacks are
+  dropped first, so documents that differ only in those are copies too.
+* Where few choices are mutual, because many documents want the same partners, those documents are lined up and
+  zipped as far as that is provably right; see ``match_queues``.
+* If that settles little either, the most promising documents of each side are solved together in a tile, as far as
+  no document outside could interfere.
 
 Only best partners are shuffled, never the pairs of a task.
 """
 
 from collections.abc import Callable
-from functools import cache, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -23,17 +25,18 @@ from pyspark.sql import functions as F
 from gristwork.limits import TILE_ROWS, TILE_TERMS
 from gristwork.operators.batches import to_numpy
 from gristwork.operators.lookup import Lookup
+from gristwork.operators.match_queues import doubted_in_tiles, sure_pairs
 from gristwork.operators.ordering import number_rows, top_per_group
 from gristwork.operators.similarity import similar_across_sides, vector_kind
 from gristwork.operators.tiles import PAIR_SCHEMA, Tile, large_groups, map_groups, map_tiles, score, to_scores
-from gristwork.workspace import checkpoint, written
+from gristwork.workspace import checkpoint, scratch_path, written
 
 _DOC = ["task", "is_left", "doc"]
 _KIND = ["task", "is_left", "kind"]
 
 # The most documents per side that Spark selects without gathering a whole group.
 _FRONT_ROWS = 1000
-# A pass that settles less than this share of its documents also solves the front.
+# A pass that settles less than this share of its documents also tries the queues, and then the front.
 _SLOW_SHARE = 0.1
 
 # Given one document per kind, lists partners in the same task and ``arena``, among them each document's best, as
@@ -152,9 +155,8 @@ def _verdicts(docs: DataFrame, offers: Offers) -> Lookup:
     )
 
 
-def _take_mutual(docs: DataFrame, offers: Offers) -> tuple[DataFrame, DataFrame, float]:
-    """The mutual choices, the documents that may still find a partner, and the share of documents settled."""
-    verdicts = _verdicts(docs, offers)
+def _take_mutual(docs: DataFrame, verdicts: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The mutual choices, and the documents that may still find a partner, with their best ``edge`` and ``sim``."""
     judged = verdicts.join(docs, ["doc"], "inner")
     if verdicts.measures["takes_copies"]:
         queued = number_rows(judged, "copy_no", ["doc"], _KIND)
@@ -170,9 +172,15 @@ def _take_mutual(docs: DataFrame, offers: Offers) -> tuple[DataFrame, DataFrame,
     )
     # Documents that share no term with the other side are interchangeable; emptied, they become one kind.
     emptied = {name: F.when(F.col("sim") > 0, F.col(name)).otherwise(F.array()) for name in ("terms", "weights")}
-    rest = queued.where(~is_taken).withColumns(emptied).select(*_DOC, "terms", "weights", "sim")
-    settled = 1.0 if verdicts.is_empty else verdicts.measures["settled"]
-    return taken.drop("edge", "copy_no"), written(rest.withColumn("kind", vector_kind())), settled
+    rest = queued.where(~is_taken).withColumns(emptied).select(*_DOC, "terms", "weights", "edge", "sim")
+    return taken.drop("edge", "copy_no"), written(rest.withColumn("kind", vector_kind()))
+
+
+def _in_queues(docs: DataFrame, verdicts: Lookup) -> DataFrame:
+    """Name each document's ``queue`` after the right document that it, or the left one that it wants, likes best."""
+    wishes = verdicts.table.where("is_left").selectExpr("task", "edge[0] AS left_end", "edge[1] AS queue")
+    asking = docs.withColumn("left_end", F.col("edge")[0])
+    return Lookup(wishes, "task", "left_end").join(asking, ["doc"]).fillna(-1, "queue").drop("left_end")
 
 
 def _take_front(docs: DataFrame, offers: Offers, min_sim: float) -> tuple[DataFrame, DataFrame]:
@@ -182,7 +190,7 @@ def _take_front(docs: DataFrame, offers: Offers, min_sim: float) -> tuple[DataFr
     leading = top_per_group(docs, "place", n_front, [score(F.col("sim")).desc(), F.col("doc")], side)
     terms_before = F.sum(F.size("terms")).over(Window.partitionBy(*side).orderBy("place")) - F.size("terms")
     front = leading.select(*_DOC, (terms_before < TILE_TERMS.of(spark)).alias("in_front"))
-    marked = checkpoint(docs.drop("sim").join(front, _DOC, "left").fillna(False, "in_front"))
+    marked = checkpoint(docs.drop("edge", "sim").join(front, _DOC, "left").fillna(False, "in_front"))
 
     # Each side's front meets the rest of the other side in an arena of its own.
     best = _best_partners(marked, F.col("in_front") == F.col("is_left"), offers)
@@ -198,21 +206,45 @@ def unmatched(docs: DataFrame, taken: DataFrame) -> DataFrame:
     return written(docs.join(used, _DOC, "left_anti"))
 
 
-def _match(docs: DataFrame, offers: Offers, min_sim: float) -> DataFrame:
-    found = []
-    while True:
-        large = large_groups(docs, ["task"])
-        sized = large.join(docs, ["doc"])
-        fits = F.col("left_blocks").isNull()
-        found.append(_solve(sized.where(fits).withColumns({"rival": F.lit(-1), "rival_score": F.lit(-1)}), min_sim))
-        if large.is_empty:
-            return reduce(DataFrame.unionByName, found)
-        taken, rest, settled = _take_mutual(sized.where(~fits).select(docs.columns), offers)
-        found.append(taken)
-        if settled < _SLOW_SHARE:
-            taken, rest = _take_front(rest, offers, min_sim)
-            found.append(taken)
-        docs = rest.drop("sim")
+def shared_terms_only(docs: DataFrame) -> DataFrame:
+    """Drop the terms that the other side of a task lacks, which add to no score, and add each ``kind``."""
+    held = docs.select(*_DOC, F.posexplode("terms").alias("place", "term"))
+    sides = held.groupBy("task", "term").agg((F.min("is_left") != F.max("is_left")).alias("on_both"))
+    shared = Lookup(sides.where("on_both").drop("on_both"), "task", "term").join(held, ["doc"], "inner")
+    places = shared.groupBy(_DOC).agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+    def at_places(name: str) -> Column:
+        return F.coalesce(F.transform("places", lambda place: F.col(name)[place]), F.array())
+
+    reduced = docs.join(places.hint("merge"), _DOC, "left")
+    reduced = reduced.withColumns({name: at_places(name) for name in ("terms", "weights")}).drop("places")
+    return checkpoint(reduced.withColumn("kind", vector_kind()))
+
+
+def _solve_what_fits(docs: DataFrame, min_sim: float) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs of the tasks that fit one tile, and the documents of the other tasks if there are any."""
+    large = large_groups(docs, ["task"])
+    sized, fits = large.join(docs, ["doc"]), F.col("left_blocks").isNull()
+    solved = _solve(sized.where(fits).withColumns({"rival": F.lit(-1), "rival_score": F.lit(-1)}), min_sim)
+    return solved, None if large.is_empty else sized.where(~fits).select(docs.columns)
+
+
+def _match_large(docs: DataFrame, offers: Offers, doubted: Callable, min_sim: float) -> DataFrame:
+    spark = docs.sparkSession
+    found = scratch_path(spark, "matches")
+    while docs is not None:
+        verdicts = _verdicts(docs, offers)
+        taken, rest = _take_mutual(docs, verdicts)
+        if not verdicts.is_empty and verdicts.measures["settled"] < _SLOW_SHARE:
+            queued = sure_pairs(_in_queues(rest, verdicts), doubted, min_sim)
+            is_slow = 2 * queued.count() < _SLOW_SHARE * rest.count()
+            taken, rest = taken.unionByName(queued), unmatched(rest, queued)
+            if is_slow:
+                front, rest = _take_front(rest, offers, min_sim)
+                taken = taken.unionByName(front)
+        solved, docs = _solve_what_fits(rest.drop("edge", "sim"), min_sim)
+        solved.unionByName(taken).write.mode("append").parquet(found)
+    return spark.read.parquet(found)
 
 
 def match_tasks(docs: DataFrame) -> DataFrame:
@@ -221,7 +253,10 @@ def match_tasks(docs: DataFrame) -> DataFrame:
     Pairs that score zero take part, so every document of the smaller side gets a partner. ``docs`` is read several
     times, and should be a checkpoint or a table.
     """
-    return _match(docs.withColumn("kind", vector_kind()), _tile_offers, 0.0)
+    solved, large = _solve_what_fits(docs, 0.0)
+    if large is None:
+        return solved
+    return solved.unionByName(_match_large(shared_terms_only(large), _tile_offers, doubted_in_tiles, 0.0))
 
 
 def match_pool(docs: DataFrame, min_sim: float) -> DataFrame:
@@ -230,19 +265,26 @@ def match_pool(docs: DataFrame, min_sim: float) -> DataFrame:
     ``doc`` is unique across both sides and ``terms`` are rarest first, as the threshold join needs them. That join
     runs once and lists each document's few neighbours; crowds of near-copies are scored in tiles instead.
     """
-    pool = checkpoint(docs.withColumns({"kind": vector_kind(), "task": F.lit(0)}))
-
-    @cache
-    def neighbours() -> tuple[DataFrame, DataFrame, bool]:
-        edges, crowds = map(checkpoint, similar_across_sides(pool, min_sim))
-        return edges, crowds, crowds.isEmpty()
+    solved, large = _solve_what_fits(checkpoint(docs.withColumn("task", F.lit(0))), min_sim)
+    if large is None:
+        return solved.drop("task")
+    pool = shared_terms_only(large)
+    edges, crowds = map(checkpoint, similar_across_sides(pool, min_sim))
+    has_no_crowds = crowds.isEmpty()
+
+    def doubted(engaged: DataFrame) -> DataFrame:
+        """Tiles judge the crowds. Any listed neighbour that is as good as a document's mate casts doubt on it."""
+        kinds = checkpoint(engaged.groupBy(*_KIND, F.lit(True).alias("arena")).agg(F.min("doc").alias("doc")))
+        best = _edge_offers(edges, kinds).groupBy(_DOC).agg(score(F.max("sim")).alias("listed_score"))
+        listed = Lookup(kinds.join(best, _DOC).select(*_KIND, "listed_score"), *_KIND).join(engaged, ["doc"], "inner")
+        in_crowds = checkpoint(Lookup(crowds, "is_left", "kind").join(engaged, ["doc"], "inner"))
+        return listed.where("listed_score >= mate_score").select(_DOC).union(doubted_in_tiles(in_crowds, "crowd"))
 
     def offers(kinds: DataFrame) -> DataFrame:
-        edges, crowds, has_no_crowds = neighbours()
         listed = _edge_offers(edges, kinds)
         if has_no_crowds:
             return listed
         in_crowds = _tile_offers(checkpoint(kinds.join(crowds, ["is_left", "kind"])), "crowd")
         return listed.unionByName(in_crowds.where(score(F.col("sim")) >= score(F.lit(min_sim))).select(listed.columns))
 
-    return _match(pool, offers, min_sim).drop("task")
+    return _match_large(pool, offers, doubted, min_sim).drop("task")

@@ -1,4 +1,4 @@
-"""Exact cosine joins above a threshold, without comparing all pairs.
+"""Cosine joins above a threshold, without comparing all pairs.
 
 Vectors have unit length and list their ``terms``, as 64-bit hashes, rarest first. Three steps narrow the pairs, and
 none loses one:
@@ -11,11 +11,11 @@ none loses one:
    and only a sketch of one size is shuffled however long a document is.
 3. The few pairs that remain are joined to their vectors and scored.
 
-Equal vectors are joined once, as one ``kind``.
+Equal vectors are joined once, as one ``kind``. Where a few pairs may be missed, ``sampled_keys`` replaces step 1.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ from gristwork.operators.batches import (
     unpack_rows,
 )
 from gristwork.operators.lookup import Lookup
+from gristwork.operators.sampled_keys import sampled_keys
 from gristwork.operators.tiles import to_scores
 from gristwork.workspace import checkpoint, deal, measured_checkpoint
 
@@ -46,6 +47,7 @@ _LEVELS = 255
 # Keeps the bounds safe against floating-point error.
 _SLACK = 1e-5
 _SCREEN_ROWS = 128
+_TERMS_PER_DRAW = 1 << 13
 _POSTINGS_PER_STEP = 20_000
 _PAIR_SHIFT = 1 << 32
 # Pairs are scored about this many terms at a time, which keeps the hash lookup within the processor's cache.
@@ -76,6 +78,12 @@ def _in_blocks(df: DataFrame, crowded: Lookup) -> DataFrame:
     return crowded.join(df, ["doc"]).fillna(1, "n_blocks").withColumn("block", F.pmod(F.xxhash64("doc"), "n_blocks"))
 
 
+def _previous(batch: pa.RecordBatch, terms: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The term before each. Before its first term a document has its own id, which it shares with no other."""
+    doc = owners(lengths)
+    return to_lists(np.where(np.diff(doc, prepend=-1) == 0, np.roll(terms, 1), to_numpy(batch["doc"])[doc]), lengths)
+
+
 def _index_entries(vectors: DataFrame, n_buckets: int) -> DataFrame:
     """Per document: its folded ``sketch``, rounded up, and its terms with the length that remains at each."""
 
@@ -85,8 +93,6 @@ def _index_entries(vectors: DataFrame, n_buckets: int) -> DataFrame:
             doc, squares = owners(lengths), list_values(batch["weights"]) ** 2
             to_end = np.append(np.cumsum(squares[::-1])[::-1], 0)
             remaining = np.sqrt(to_end[:-1] - to_end[np.cumsum(lengths)][doc])
-            # Before its first term a document has its own id, which it shares with no other.
-            previous = np.where(np.diff(doc, prepend=-1) == 0, np.roll(terms, 1), to_numpy(batch["doc"])[doc])
             folded = np.bincount(doc * n_buckets + terms % n_buckets, squares, len(batch) * n_buckets)
             sketch = np.ceil(np.sqrt(np.minimum(folded, 1)) * _LEVELS).astype(np.uint8).reshape(-1, n_buckets)
             yield pa.record_batch(
@@ -96,7 +102,7 @@ def _index_entries(vectors: DataFrame, n_buckets: int) -> DataFrame:
                     "sketch": pack_rows(sketch),
                     "term": to_lists(terms, lengths),
                     "weight": batch["weights"],
-                    "previous": to_lists(previous, lengths),
+                    "previous": _previous(batch, terms, lengths),
                     "remaining": to_lists(remaining, lengths),
                 }
             )
@@ -106,6 +112,21 @@ def _index_entries(vectors: DataFrame, n_buckets: int) -> DataFrame:
     return vectors.select("doc", "is_left", "terms", "weights").mapInArrow(run, schema)
 
 
+def _sampled_entries(entries: DataFrame, floor: float, n_draws: int) -> DataFrame:
+    """Index entries with sampled keys in place of terms. A key says nothing of the length that remains."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, list_lengths(batch["term"]), _TERMS_PER_DRAW):
+                per_term = (list_values(part[name]) for name in ("term", "weight", "remaining"))
+                keys, lengths = sampled_keys(*per_term, list_lengths(part["term"]), floor, n_draws)
+                per_key = to_lists(keys, lengths), _previous(part, keys, lengths), to_lists(np.ones(len(keys)), lengths)
+                yield pa.record_batch([*part.select(_DOCUMENT).columns, *per_key], schema.names)
+
+    schema = entries.drop("weight").schema
+    return entries.mapInArrow(run, schema)
+
+
 def _pair_postings(entries: DataFrame, frequent: Lookup, floor: float) -> DataFrame:
     """The postings of each frequent ``first_term``, indexed instead under that term together with a later one.
 
@@ -139,17 +160,19 @@ def _split_where_cheaper(postings: DataFrame, pair_postings: DataFrame, block_ro
     return whole.select(postings.columns).union(split.join(pair_postings, ["doc"], "inner").select(postings.columns))
 
 
-def _blocked_postings(vectors: Lookup, floor: float) -> tuple[DataFrame, int]:
+def _blocked_postings(vectors: Lookup, floor: float, n_draws: int | None) -> tuple[DataFrame, int]:
     """One row per document and key ``term`` that it is indexed under, in blocks; and the number of these rows."""
     block_rows = 4 * TILE_ROWS.of(vectors.table.sparkSession)
     n_buckets = int(np.clip(_BUCKETS_PER_TERM * (vectors.measures["mean_terms"] or 0), _FEWEST_BUCKETS, _MOST_BUCKETS))
     indexed = _index_entries(vectors.table.select("doc", "vector.*"), n_buckets)
+    if n_draws:
+        indexed = _sampled_entries(indexed, floor, n_draws)
     n_prefix = F.size(F.filter("remaining", lambda length: length >= floor))
     entries, totals = measured_checkpoint(indexed, postings=F.sum(n_prefix))
     per_term = entries.select(*_DOCUMENT, F.inline(F.arrays_zip("term", "previous", "remaining")))
     postings, n_postings = per_term.where(F.col("remaining") >= floor), totals["postings"] or 0
     crowded = _crowded(postings, "term", block_rows)
-    if crowded.measures["most_blocks"] > _UNSPLIT_BLOCKS:
+    if crowded.measures["most_blocks"] > _UNSPLIT_BLOCKS and not n_draws:
         frequent = Lookup(crowded.table.where(F.col("n_blocks") > _UNSPLIT_BLOCKS), "term")
         postings = _split_where_cheaper(postings, _pair_postings(entries, frequent, floor), block_rows)
         crowded, n_postings = _crowded(postings, "term", block_rows), postings.count()
@@ -186,9 +209,9 @@ def _screen(postings: pa.Table, floor: float) -> Iterator[tuple[np.ndarray, np.n
             yield i[allowed & is_new], j[allowed & is_new]
 
 
-def _tiled_postings(vectors: Lookup, floor: float, across_sides: bool) -> DataFrame:
+def _tiled_postings(vectors: Lookup, floor: float, across_sides: bool, n_draws: int | None) -> DataFrame:
     """One row per document, prefix term and ``tile`` of that term, standing ``as_row``, ``as_column`` or both."""
-    blocked, n_postings = _blocked_postings(vectors, floor)
+    blocked, n_postings = _blocked_postings(vectors, floor, n_draws)
     repeated = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     block, other = F.col("block"), F.col("other")
     as_row, as_column = (F.col("is_left"), ~F.col("is_left")) if across_sides else (block <= other, block >= other)
@@ -229,6 +252,12 @@ def _dot_products(pairs: pa.RecordBatch) -> np.ndarray:
     return np.bincount(left_pair[shared], products, len(pairs))
 
 
+def pair_sims(pairs: pa.RecordBatch) -> np.ndarray:
+    """The similarity in each row of ``(left_terms, left_weights, right_terms, right_weights)``."""
+    sizes = list_lengths(pairs["left_terms"]) + list_lengths(pairs["right_terms"])
+    return np.concatenate([_dot_products(part) for part in slices(pairs, sizes, _TERMS_PER_LOOKUP)]).astype(float)
+
+
 def _distinct_vectors(docs: DataFrame) -> Lookup:
     kinds = docs.groupBy("is_left", "kind").agg(
         F.min("doc").alias("doc"), F.first("terms").alias("terms"), F.first("weights").alias("weights")
@@ -237,11 +266,13 @@ def _distinct_vectors(docs: DataFrame) -> Lookup:
     return Lookup(vectors, "doc", mean_terms=F.avg(F.size("vector.terms")))
 
 
-def _search(vectors: Lookup, min_sim: float, across_sides: bool, most_partners: float = math.inf) -> DataFrame:
+def _search(
+    vectors: Lookup, min_sim: float, across_sides: bool, most_partners: float = math.inf, n_draws: int | None = None
+) -> DataFrame:
     if not _SLACK < min_sim <= 1:
         raise ValueError(f"min_sim must be above 0 and at most 1, not {min_sim}")
     floor = min_sim - _SLACK
-    found = _candidates(_tiled_postings(vectors, floor, across_sides), floor, most_partners)
+    found = _candidates(_tiled_postings(vectors, floor, across_sides, n_draws), floor, most_partners)
     if not across_sides:
         found = found.select(F.least("a", "b"), F.greatest("a", "b"), "crowd")
     # Pairs are small but costly to score, so they are dealt out by number and not by size.
@@ -257,8 +288,7 @@ def _scored(candidates: DataFrame, vectors: Lookup, min_sim: float) -> DataFrame
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = list_lengths(batch["left_terms"]) + list_lengths(batch["right_terms"])
-            sims = np.concatenate([_dot_products(part) for part in slices(batch, sizes, _TERMS_PER_LOOKUP)])
+            sims = pair_sims(batch)
             scored = batch.select(["left_kind", "right_kind"]).append_column("sim", pa.array(sims))
             yield scored.filter(to_scores(sims) >= to_scores(min_sim))
 
@@ -278,20 +308,26 @@ def similar_across_sides(docs: DataFrame, min_sim: float) -> tuple[DataFrame, Da
     return _scored(found, vectors, min_sim), members.join(kinds, "doc").drop("doc")
 
 
-def self_join(vectors: DataFrame, min_sim: float) -> DataFrame:
-    """Every pair ``(left_doc < right_doc, sim)`` of ``(doc, terms, weights)`` that scores at least ``min_sim``."""
+def self_join(vectors: DataFrame, min_sim: float, n_draws: int | None = None) -> DataFrame:
+    """Every pair ``(left_doc < right_doc, sim)`` of ``(doc, terms, weights)`` that scores at least ``min_sim``.
+
+    With ``n_draws``, only documents that share one of so many sampled keys are compared. That misses a few pairs, but
+    never one of equal vectors, and every ``sim`` stays exact.
+    """
     docs = checkpoint(vectors.where(F.size("terms") > 0).withColumns({"kind": vector_kind(), "is_left": F.lit(True)}))
     blocked = _in_blocks(docs.select("kind", "doc"), _crowded(docs, "kind", TILE_ROWS.of(vectors.sparkSession)))
-    copies = checkpoint(blocked.groupBy("kind", "block").agg(F.collect_list("doc").alias("docs")))
-    repeated = copies.groupBy("kind").agg(F.sum(F.size("docs")).alias("n_copies")).where(F.col("n_copies") > 1)
+    copies = Lookup(blocked.groupBy("kind", "block").agg(F.collect_list("doc").alias("docs")), "kind")
+    repeated = copies.table.groupBy("kind").agg(F.sum(F.size("docs")).alias("n_copies")).where(F.col("n_copies") > 1)
     kinds = _distinct_vectors(docs)
-    similar = _scored(_search(kinds, min_sim, across_sides=False), kinds, min_sim)
+    similar = _scored(_search(kinds, min_sim, across_sides=False, n_draws=n_draws), kinds, min_sim)
     pairs = similar.union(repeated.select("kind", "kind", F.lit(1.0)))
-    for side in ("left", "right"):
-        pairs = pairs.join(copies.toDF(f"{side}_kind", f"{side}_block", f"{side}_docs"), f"{side}_kind")
-
-    # The pairs of a large group of copies are written block by block, by many tasks.
-    dealt = deal(pairs, "left_kind", "left_block", "right_kind", "right_block")
-    members = dealt.withColumn("a", F.explode("left_docs")).withColumn("b", F.explode("right_docs"))
+    if not copies.is_small:
+        pairs = checkpoint(pairs)
+    # Each side's blocks are dealt out as soon as they are joined, so many tasks write the pairs of a large group.
+    for side, spread_by in (("left", ["right_kind"]), ("right", ["left_kind", "left_block"])):
+        joined = copies.join(pairs.withColumn("kind", F.col(f"{side}_kind")), spread_by, "inner").drop("kind")
+        joined = joined.withColumnsRenamed({"block": f"{side}_block", "docs": f"{side}_docs"})
+        pairs = deal(joined, *spread_by, f"{side}_kind", f"{side}_block")
+    members = pairs.withColumn("a", F.explode("left_docs")).withColumn("b", F.explode("right_docs"))
     once = members.where((F.col("left_kind") != F.col("right_kind")) | (F.col("a") < F.col("b")))
     return once.select(F.least("a", "b").alias("left_doc"), F.greatest("a", "b").alias("right_doc"), "sim")

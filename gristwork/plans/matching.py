@@ -36,15 +36,18 @@ def hashed_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.sparse_vectors(docs, tfidf.term_slots).withColumnRenamed("terms", "slots")
 
 
+def _line_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tfidf.sparse_vectors(_corpus(spark, data_dir).withColumnRenamed("line_pos", "doc"), rarest_first=True)
+
+
 def cosine_self_join(spark: SparkSession, data_dir: str, min_sim: float = 0.8) -> DataFrame:
     """Every pair of lines that are copies or nearly so."""
-    vectors = tfidf.sparse_vectors(_corpus(spark, data_dir).withColumnRenamed("line_pos", "doc"), rarest_first=True)
-    return self_join(vectors, min_sim).toDF("left_pos", "right_pos", "sim")
+    return self_join(_line_vectors(spark, data_dir), min_sim).toDF("left_pos", "right_pos", "sim")
 
 
-def similar_lines_approx(spark: SparkSession, data_dir: str, min_sim: float = 0.5) -> DataFrame:
-    """The pairs of moderately similar lines. Sketches stand in for most scoring, and as upper bounds miss no pair."""
-    return cosine_self_join(spark, data_dir, min_sim)
+def similar_lines_approx(spark: SparkSession, data_dir: str, min_sim: float = 0.5, n_draws: int = 64) -> DataFrame:
+    """Nearly all pairs of moderately similar lines, found by sampled pairs of terms and then scored exactly."""
+    return self_join(_line_vectors(spark, data_dir), min_sim, n_draws).toDF("left_pos", "right_pos", "sim")
 
 
 def paired_corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:

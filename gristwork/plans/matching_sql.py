@@ -32,7 +32,7 @@ FROM weights a JOIN weights b ON a.term = b.term AND a.doc < b.doc GROUP BY ALL
 
 COSINE_SELF_JOIN = f"{_LINE_PAIRS} HAVING round(sim, 9) >= 0.8"
 
-SIMILAR_LINES_APPROX = f"{_LINE_PAIRS} HAVING round(sim, 9) >= 0.5"
+MODERATELY_SIMILAR_LINES = f"{_LINE_PAIRS} HAVING round(sim, 9) >= 0.5"
 
 PAIRED_CORPUS_SCAN = """
 SELECT file_id, byte_pos,

@@ -56,6 +56,13 @@ def match_files(lines: Iterable[tuple]) -> list[tuple]:
     return answers
 
 
+def total_score(lines: Iterable[tuple], pairs: Iterable[tuple]) -> float:
+    """The summed exact similarities of ``(file_id, left_no, right_no, ...)``."""
+    files = {file_id: (n, tfidf(texts)) for file_id, n, texts in _valid_files(lines)}
+    ends = ((*files[file_id], left_no, right_no) for file_id, left_no, right_no, *_ in pairs)
+    return sum(dot(vectors[left_no - 1], vectors[n + right_no]) for n, vectors, left_no, right_no in ends)
+
+
 def match_pool(lines: Iterable[tuple], min_sim: float) -> list[tuple]:
     left, right = {}, {}
     for file_id, n, texts in _valid_files(lines):

@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from gristwork.jobs.matching import answer_tasks
 from gristwork.limits import TASK_ROWS, TILE_ROWS, TILE_TERMS
-from gristwork.operators import matching, similarity
+from gristwork.operators import large_tasks, matching, similarity
 from gristwork.operators.similarity import similar_across_sides, vector_kind
 from gristwork.operators.tfidf import sparse_vectors
 from gristwork.operators.tiles import sparse_product
@@ -85,10 +85,12 @@ def test_sample_matches_equal_the_serial_ones(spark, data_dir):
 
 
 def test_hashed_matches_stay_close_to_the_exact_ones(spark, data_dir):
-    exact = rows(brute_force.match_files(rows(read_table(spark, data_dir, "match_lines"))))
+    lines = rows(read_table(spark, data_dir, "match_lines"))
+    exact = rows(brute_force.match_files(lines))
     hashed = rows(plans.match_documents_hashed(spark, data_dir))
     assert sorted((file_id, right_no) for file_id, _, right_no, _ in hashed) == [pair[:2] for pair in exact]
     assert sum(a[:3] != b[:3] for a, b in zip(exact, hashed)) <= 0.05 * len(exact)
+    assert brute_force.total_score(lines, hashed) >= 0.98 * brute_force.total_score(lines, exact)
 
 
 @pytest.mark.parametrize("limit, value", [(TILE_ROWS, 6), (TILE_TERMS, 20)])
@@ -140,6 +142,49 @@ def test_any_number_of_copies_is_matched_in_one_pass(spark, tmp_path, configure,
     assert [pair[3] for pair in rows(plans.match_documents_pooled(spark, folder))] == list(range(1, 3001))
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """Gets an entry for each pass over the large tasks."""
+    seen, judge = [], matching._verdicts
+    monkeypatch.setattr(matching, "_verdicts", lambda *arguments: seen.append(1) or judge(*arguments))
+    return seen
+
+
+def test_lines_that_differ_only_in_words_of_their_own_are_matched_in_one_pass(spark, tmp_path, passes):
+    left, right = ([f"one shared part {side}{no}" for no in range(8000)] for side in "lr")
+    matched = plans.match_documents(spark, write_dataset(tmp_path, match_lines=as_lines({1: task(left, right)})))
+    assert [pair[1:3] for pair in rows(matched)] == [(no, no) for no in range(1, 8001)]
+    assert len(passes) == 1
+
+
+@pytest.mark.parametrize("pooled", [False, True])
+def test_near_copies_of_unequal_weight_are_matched_in_one_pass(spark, tmp_path, configure, passes, pooled):
+    configure(TILE_ROWS, 32)
+    rng = random.Random(0)
+
+    def side(name: str) -> list[str]:
+        own = ("".join(f" {name}{no}x{word}" * rng.randrange(7) for word in range(4)) for no in range(240))
+        return [f"shared part{no % 2} " * 60 + words for no, words in enumerate(own)]
+
+    lines = as_lines({1: task(side("l"), side("r"))})
+    folder = write_dataset(tmp_path, match_lines=lines)
+    if pooled:
+        assert_same_rows(plans.match_documents_pooled(spark, folder), brute_force.match_pool(lines, 0.5))
+    else:
+        assert_same_rows(plans.match_documents(spark, folder), brute_force.match_files(lines))
+    assert len(passes) == 1
+
+
+def test_a_very_large_task_without_close_pairs_is_ranked_from_a_few(spark, tmp_path, configure, monkeypatch):
+    configure(TASK_ROWS, 11)
+    n_scored, rank = [], large_tasks.best_pairs
+    monkeypatch.setattr(large_tasks, "best_pairs", lambda df, *rest: n_scored.append(df.count()) or rank(df, *rest))
+    left, right = ([f"both{no} {side}{no}" + f" x{side}{no}" * (no % 3 // 2) for no in range(600)] for side in "lr")
+    folder = write_dataset(tmp_path, match_lines=as_lines({1: task(left, right)}))
+    assert_same_rows(plans.top_ranked_pairs(spark, folder), run_sql(folder, matching_sql.TOP_RANKED_PAIRS)[1])
+    assert max(n_scored) == 200
+
+
 def test_very_large_tasks_settle_close_pairs_first_and_match_like_the_serial_pass(spark, tmp_path, configure):
     configure(TASK_ROWS, 11)
     configure(TILE_ROWS, 64)
@@ -203,10 +248,29 @@ def test_frequent_terms_are_split_by_a_second_term_without_losing_a_pair(spark,
 def test_self_join_misses_no_pair_among_long_documents(spark, tmp_path):
     originals = random_texts(9, 40, 50_000, 1500)
     texts = originals + [f"{text[: len(text) * no // 40]} ending" for no, text in enumerate(originals)]
-    pairs = plans.similar_lines_approx(spark, write_dataset(tmp_path, corpus_lines=enumerate(texts)))
+    pairs = plans.cosine_self_join(spark, write_dataset(tmp_path, corpus_lines=enumerate(texts)), 0.5)
     assert_same_rows(pairs, brute_force.similar_pairs(texts, 0.5))
 
 
+def test_the_approximate_join_scores_exactly_and_misses_few_pairs_and_no_copies(spark, data_dir, odd_dir):
+    for folder in (data_dir, odd_dir):
+        wanted = {pair[:2]: pair[2] for pair in run_sql(folder, matching_sql.MODERATELY_SIMILAR_LINES)[1]}
+        found = rows(plans.similar_lines_approx(spark, folder))
+        assert_same_rows(found, [(*pair, wanted.pop(pair)) for pair in {pair[:2] for pair in found}])
+        assert len(wanted) <= 0.03 * len(found) and max(wanted.values(), default=0) < 0.9
+
+
+def test_the_candidates_of_the_approximate_join_grow_about_linearly(spark, data_root):
+    corpus = read_table(spark, str(data_root / "sf0.1"), "corpus_lines").toDF("doc", "text").orderBy("doc")
+    per_line = []
+    for n_lines in (660, 2000, 6000):
+        vectors = sparse_vectors(corpus.limit(n_lines), rarest_first=True).dropDuplicates(["terms", "weights"])
+        entries = similarity._index_entries(vectors.selectExpr("*", "true AS is_left"), 256)
+        keys = similarity._sampled_entries(entries, 0.5, 64).selectExpr("explode(term) AS key").groupBy("key").count()
+        per_line.append(keys.selectExpr("sum(count * (count - 1) / 2)").first()[0] / n_lines)
+    assert max(per_line) < 2 * min(per_line)
+
+
 def test_self_join_needs_a_positive_threshold(spark, data_dir):
     with pytest.raises(ValueError, match="min_sim"):
         plans.cosine_self_join(spark, data_dir, 0.0)

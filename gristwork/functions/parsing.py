@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from gristwork.functions.arrays import let
 
@@ -13,6 +14,10 @@ MISSING_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN")
 INTEGER = "-?[0-9]{1,18}"
 DECIMAL = rf"{INTEGER}(?:\.[0-9]+)?"
 
+# Numbers as CSV files of any origin write them.
+_WHOLE_NUMBER = " *+[+-]?[0-9]++ *+"
+_REAL_NUMBER = r" *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity)) *+"
+
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -27,6 +32,13 @@ def parse_integer(text: Column, pattern: str = INTEGER) -> Column:
     return F.when(matches(text, pattern), text.try_cast("bigint"))
 
 
+def parse_as(text: Column, kind: DataType) -> Column:
+    """Text as a value of the given type. A plain cast would also take ``1F`` or ``0x1p3`` for a number."""
+    if isinstance(kind, (IntegralType, FractionalType)):
+        text = F.when(matches(text, _WHOLE_NUMBER if isinstance(kind, IntegralType) else _REAL_NUMBER), text)
+    return text.try_cast(kind)
+
+
 def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
 

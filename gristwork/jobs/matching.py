@@ -1,4 +1,7 @@
-"""Reading matching tasks and storing their documents or answers."""
+"""Reading matching tasks and storing their documents or answers.
+
+Where ``listed`` gives the ``file_id`` of every file that was read, the empty ones are rejected too.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -8,17 +11,17 @@ from gristwork.sources.commits import CommitFolder
 from gristwork.workspace import checkpoint
 
 
-def load_tasks(lines: DataFrame, output: str) -> DataFrame:
+def load_tasks(lines: DataFrame, output: str, listed: DataFrame | None = None) -> DataFrame:
     """Write the valid files' ``documents`` to ``output``, and the other files, with a reason, to ``rejected``."""
     files, store = TaskFiles(lines), CommitFolder(lines.sparkSession, output)
-    store.commit(documents=files.documents(), rejected=files.invalid_files())
+    store.commit(documents=files.documents(), rejected=files.invalid_files(listed))
     return store.latest("documents")
 
 
-def answer_tasks(lines: DataFrame, output: str, hashed: bool = False) -> DataFrame:
+def answer_tasks(lines: DataFrame, output: str, hashed: bool = False, listed: DataFrame | None = None) -> DataFrame:
     """Write each valid file's matches to ``answers``, in left order, and the other files to ``rejected``."""
     files, store = TaskFiles(lines), CommitFolder(lines.sparkSession, output)
     # Sorting samples its input first, which would otherwise solve every task twice.
     answers = checkpoint(files.matches(term_slots if hashed else term_ids))
-    store.commit(answers=answers.orderBy("file_id", "left_no"), rejected=files.invalid_files())
+    store.commit(answers=answers.orderBy("file_id", "left_no"), rejected=files.invalid_files(listed))
     return store.latest("answers")

@@ -2,19 +2,28 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from gristwork.operators.features import FeatureSpec, all_finite
+from gristwork.functions.names import quoted
+from gristwork.operators.features import FeatureSpec, all_finite, binary_label
+from gristwork.operators.linear_model import WEIGHT_SCHEMA, LinearModel, score_if_trained
 from gristwork.operators.mention_pairs import drug_effect_pairs
-from gristwork.operators.relations import MENTION_FEATURES, RELATION_FEATURES, starter_model
+from gristwork.operators.relations import MENTION_FEATURES, RELATION_FEATURES
 from gristwork.operators.svm import TrainingSet
 from gristwork.sources.commits import CommitFolder
+from gristwork.sources.tables import SCHEMAS, small_table
+from gristwork.sources.text_files import CsvTable, read_csv
 
 log = logging.getLogger(__name__)
 
 
 def train_classifier(
-    records: DataFrame, model_dir: str, report: str, spec: FeatureSpec = RELATION_FEATURES, c: float = 1.0
+    records: DataFrame,
+    model_dir: str,
+    report: str,
+    spec: FeatureSpec = RELATION_FEATURES,
+    c: float = 1.0,
+    **also_reported: DataFrame,
 ) -> DataFrame:
     """Fit and save the model, and return the stored ``metrics``. Records with unusable numbers go to ``rejected``.
 
@@ -26,23 +35,43 @@ def train_classifier(
     else:
         log.warning("no model was saved: the usable records don't have both labels")
     store = CommitFolder(records.sparkSession, report)
-    store.commit(
-        metrics=metrics.withColumnRenamed("n_positive", "n_valid"), rejected=records.where(~all_finite(spec.numbers))
-    )
+    rejected = records.where(~all_finite(spec.numbers))
+    store.commit(metrics=metrics.withColumnRenamed("n_positive", "n_valid"), rejected=rejected, **also_reported)
     log.info("set aside %d records with unusable numbers", store.latest("rejected").count())
     return store.latest("metrics")
 
 
+def score_csv(spark: SparkSession, files: str | list[str], model: LinearModel) -> CsvTable:
+    """Score the records of CSV files with a header. Only the model's numbers are typed, so ids stay as written."""
+    numbers = model.number_columns()
+    names = spark.read.csv(files, header=True, escape='"').columns
+    table = read_csv(spark, files, ", ".join(f"{quoted(name)} string" for name in names), numbers)
+    return table._replace(records=model.score(table.records))
+
+
+def predict_csv(spark: SparkSession, files: str | list[str], model_dir: str, report: str) -> DataFrame:
+    """Train on labelled CSV files, and give every record its ``label`` and the saved model's ``score``.
+
+    ``report`` gets the training ``metrics`` and the ``unreadable`` records. Scores are null unless both labels occur.
+    """
+    records, unreadable = read_csv(spark, files, SCHEMAS["relation_candidates"])
+    accuracy = train_classifier(records, model_dir, report, unreadable=unreadable).first().accuracy_pct
+    log.info("the training accuracy in percent is %s", accuracy)
+    scored = score_if_trained(None if accuracy is None else LinearModel.load(spark, model_dir), records)
+    label = binary_label(RELATION_FEATURES.label, RELATION_FEATURES.positive).alias("label")
+    return scored.select("record_no", "system_id", "drug_id", "side_effect_id", label, "score", "prediction")
+
+
 def score_posts(posts: DataFrame, phrases: DataFrame, records: DataFrame, output: str) -> DataFrame:
     """Find the drug and side-effect pairs of posts ``(row_key, message)``, score them, and store them in ``relations``.
 
     The model is trained on just those features of the labelled ``records`` that a post provides. Unless both labels
-    occur there, the starter model is used.
+    occur there, there is no model and the scores are null.
     """
     model, _ = TrainingSet(records, MENTION_FEATURES).fit()
     if model is None:
-        log.warning("scoring with the starter model: the usable records don't have both labels")
-        model = starter_model(posts.sparkSession).limited_to(MENTION_FEATURES.categories + MENTION_FEATURES.numbers)
+        log.warning("the scores are null: the usable records don't have both labels")
     store = CommitFolder(posts.sparkSession, output)
-    store.commit(relations=model.score(drug_effect_pairs(posts, phrases)), weights=model.weights)
+    weights = model.weights if model else small_table(posts.sparkSession, [], WEIGHT_SCHEMA)
+    store.commit(relations=score_if_trained(model, drug_effect_pairs(posts, phrases)), weights=weights)
     return store.latest("relations")

@@ -44,9 +44,13 @@ class TaskFiles:
         """Every line after the first of each valid file. Separators and trailing lines have the ``side`` other."""
         return self._documents.select("file_id", "byte_pos", "side", "doc_no", "line_text")
 
-    def invalid_files(self) -> DataFrame:
-        first_lines = self._lines.where(F.col("line_no") == 0)
-        return first_lines.where(F.col("reason").isNotNull()).select("file_id", "n_lines", "reason")
+    def invalid_files(self, listed: DataFrame | None = None) -> DataFrame:
+        """Each invalid file with a reason. An empty file has no line, so it shows only if its id is ``listed``."""
+        files = self._lines.where(F.col("line_no") == 0).select("file_id", "n_lines", "reason")
+        invalid = files.where(F.col("reason").isNotNull())
+        if listed is None:
+            return invalid
+        return invalid.union(listed.join(files, "file_id", "left_anti").selectExpr("*", "0", "'the file is empty'"))
 
     def _vectors(self, features: Features) -> DataFrame:
         """Each file is its own corpus. All its lines shape the weights, though only the two sides are compared."""

@@ -1,14 +1,33 @@
 """Text and CSV files as tables."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from gristwork.functions.names import named
-from gristwork.functions.parsing import null_if_missing
+from gristwork.functions.parsing import null_if_missing, parse_as
 from gristwork.operators.ordering import number_rows
+from gristwork.operators.tabular import require_columns
+from gristwork.sources.tables import small_table
+from gristwork.workspace import written
+
+_TYPES = (LongType(), DoubleType(), StringType())
+_MALFORMED = "_malformed_record"
+
+
+class CsvTable(NamedTuple):
+    """The typed ``records``, and the ``rejected`` ones as ``(file_id, reason, record)``."""
 
-_TYPES = ("bigint", "double", "string")
+    records: DataFrame
+    rejected: DataFrame
+
+
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The ``file_id`` of every file that ``read_lines`` opens, including those that turn out to have no line."""
+    uris = spark.read.text(path).inputFiles()
+    return small_table(spark, ((uri.replace(":///", ":/", 1),) for uri in uris), "file_id string")
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -44,26 +63,50 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("byte_pos").alias("line_pos"), "line_text")
 
 
+def _spans_lines(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether any line leaves a quote open. Lines are read by many tasks, however large a file is."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+
+
+def _width(value: Column) -> Column:
+    return F.coalesce(*(F.when(parse_as(value, kind).isNotNull(), width) for width, kind in enumerate(_TYPES)))
+
+
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: str | None = None, multi_line: bool = True
-) -> DataFrame:
+    spark: SparkSession, path: str | list[str], schema: str | None = None, numbers: Sequence[str] = ()
+) -> CsvTable:
     """CSV files with a header, where markers such as ``NA`` are missing values.
 
-    Without a schema, a column is ``bigint`` or ``double`` if all its present values are, else ``string``. Spark's
-    own inference knows only one marker, so a stray ``N/A`` would turn a column of numbers into text.
+    Without a schema, the columns in ``numbers`` are ``double``, and any other is ``bigint`` or ``double`` if all its
+    present values are written as such, else ``string``. A record with the wrong number of fields, or with a value
+    that is not of its column's declared type, is rejected. A declared column that the files lack is an error.
 
-    Quoted fields may hold line breaks, which means one task per file. For large files without any, pass
-    ``multi_line=False`` so that they can be split.
+    Large files are split over many tasks, unless a quoted field somewhere holds a line break. Then one task must parse
+    each file, which it does once.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    values = {name: null_if_missing(named(name)) for name in text.columns}
-    if schema:
-        types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    else:
-        widths = text.agg(*(F.max(_width(value)) for value in values.values())).first()
-        types = {name: "string" if width is None else _TYPES[width] for name, width in zip(values, widths)}
-    return text.select(*(values[name].cast(kind).alias(name) for name, kind in types.items()))
-
+    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": _spans_lines(spark, path)}
+    reader = spark.read.options(**options, columnNameOfCorruptRecord=_MALFORMED, columnPruning=False)
+    header = reader.csv(path)
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
+    require_columns(header, [*types, *numbers])
+    fields = {name: f"field_{place}" for place, name in enumerate(header.columns)}
+    parsed = reader.schema(StructType(list(header.schema)).add(_MALFORMED, "string")).csv(path)
+    text = written(parsed.select("*", F.input_file_name()).toDF(*fields.values(), "malformed", "file_id"))
 
-def _width(value: Column) -> Column:
-    return F.coalesce(*(F.when(value.try_cast(kind).isNotNull(), width) for width, kind in enumerate(_TYPES)))
+    values = {name: null_if_missing(F.col(field)) for name, field in fields.items()}
+    if fields and not schema:
+        widths = text.where("malformed IS NULL").agg(*(F.max(_width(value)) for value in values.values())).first()
+        types = {name: _TYPES[-1 if width is None else width] for name, width in zip(values, widths)}
+    types |= dict.fromkeys(numbers, DoubleType())
+    typed = {name: parse_as(values[name], kind) for name, kind in types.items()}
+    declared = types if schema else numbers
+    reason = F.coalesce(
+        F.when(F.col("malformed").isNotNull(), f"not a record of {len(fields)} fields"),
+        *(F.when(values[name].isNotNull() & typed[name].isNull(), f"unreadable {name}") for name in declared),
+    )
+    record = F.coalesce("malformed", F.to_csv(F.struct(*fields.values()), {"escape": '"'}))
+    return CsvTable(
+        text.where(reason.isNull()).select(*(value.alias(name) for name, value in typed.items())),
+        text.where(reason.isNotNull()).select("file_id", reason.alias("reason"), record.alias("record")),
+    )

@@ -5,8 +5,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gristwork.jobs.relations import train_classifier
-from gristwork.limits import MODEL_FEATURES
+from gristwork.jobs.relations import predict_csv, train_classifier
+from gristwork.limits import MODEL_FEATURES, SOLVER_SCANS
 from gristwork.operators.features import FeatureSpec
 from gristwork.operators.linear_model import WEIGHT_SCHEMA, LinearModel
 from gristwork.operators.relations import RELATION_FEATURES
@@ -89,8 +89,8 @@ def test_cross_validation_agrees_with_the_exact_minimizer(spark, data_dir):
         assert accuracy_pct == pytest.approx(100 * n_correct / n_test)
 
 
-@pytest.mark.parametrize("limit, expected", [(10, [1, 0, 0]), (50, [1, 1, 1]), (0, [1, 1, 0])])
-def test_pairs_in_posts_follow_the_learned_rule_or_else_the_starter_model(spark, tmp_path, limit, expected):
+@pytest.mark.parametrize("limit, expected", [(10, [1, 0, 0]), (50, [1, 1, 1]), (0, [None] * 3)])
+def test_pairs_in_posts_follow_the_learned_rule_or_else_get_no_score(spark, tmp_path, limit, expected):
     records = [candidate(no, float(no % 60), label="valid" if no % 60 < limit else "invalid") for no in range(300)]
     posts = [(f"gap {gap:02}", "p", "message", 1, f"zorvex{' and' * gap} nausea") for gap in (1, 20, 48)]
     posts += [("no pair", "p", "message", 1, "zorvex"), ("nulled", "p", "message", 1, None)]
@@ -105,10 +105,46 @@ def test_every_pair_in_the_posts_gets_one_score(spark, odd_dir):
     assert_same_rows(scored.drop("score", "prediction"), run_sql(odd_dir, annotation_sql.DRUG_EFFECT_CANDIDATES)[1])
 
 
-def test_a_model_too_wide_to_send_to_the_tasks_is_refused(spark, odd_dir, configure):
+def test_a_model_too_wide_to_send_to_the_tasks_is_trained_as_a_table(spark, tmp_path, configure):
+    folder = write_dataset(tmp_path, relation_candidates=planted(300, 0.2))
+    features, y = design(folder)
     configure(MODEL_FEATURES, 5)
-    with pytest.raises(ValueError, match=MODEL_FEATURES.key):
-        plans.classify_relations(spark, odd_dir)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("gristwork.operators.svm._CORE_LEVELS", 2)
+        weights = dict(rows(plans.relation_svm_train(spark, folder)))
+    x, found = features.to_numpy(), np.array([weights[name] for name in features.columns])
+    assert len(weights) == len(found) + 1
+    minimum = brute_force.svm_objective(x, y, *brute_force.svm(x, y))
+    assert brute_force.svm_objective(x, y, found, weights["intercept"]) <= 1.03 * minimum
+
+
+def test_a_fit_that_is_not_proved_close_is_never_published(spark, data_dir, tmp_path, configure):
+    configure(SOLVER_SCANS, 2)
+    with pytest.raises(RuntimeError, match=SOLVER_SCANS.key):
+        train_classifier(read_table(spark, data_dir, "relation_candidates"), f"{tmp_path}/model", f"{tmp_path}/report")
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("far_label, expected", [("invalid", [1, 1, 0, None, None]), ("valid", [None] * 5)])
+def test_every_readable_row_of_a_csv_file_gets_a_prediction(spark, tmp_path, far_label, expected):
+    header = (
+        "record_no,system_id,message,drug_id,side_effect_id,distance,drugs_in_between,se_in_between,"
+        "sentences_in_between,mention_order,negation,link_word,head_verb,board,rel_type"
+    )
+    lines = [
+        '1,007,"two\nlines, ""quoted""",1F, S1 ,1,0,0,0,a,no,NA,take,b,valid',
+        '2,"NULL",again,1F,S1,1,0,0,0,a,no,,take,b,valid',
+        f"3,m3,far,1D,S1,40,0,0,0,a,no,,take,b,{far_label}",
+        "4,m4,endless,1D,S1,Infinity,0,0,0,a,no,,take,b,Valid",
+        "5,m5,unknown,1D,S1,NaN,0,0,0,a,no,,take,b,",
+        "6,m6,unreadable,1D,S1,<5,0,0,0,a,no,,take,b,valid",
+    ]
+    (tmp_path / "a.csv").write_text("\n".join([header, *lines]))
+    predicted = rows(predict_csv(spark, f"{tmp_path}/a.csv", f"{tmp_path}/model", f"{tmp_path}/report"))
+    assert [row[:5] for row in predicted[:2]] == [(1, "007", "1F", " S1 ", 1), (2, None, "1F", "S1", 1)]
+    assert [row[6] for row in predicted] == expected and predicted[0][5] == predicted[1][5]
+    unreadable = CommitFolder(spark, f"{tmp_path}/report").latest("unreadable")
+    assert rows(unreadable.select("reason")) == [("unreadable distance",)]
 
 
 def test_one_label_gives_no_model(spark, tmp_path):

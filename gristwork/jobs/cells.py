@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.operators.cells import MESSAGE, check_puts, project_cells, row_keys, to_cells
+from gristwork.operators.cells import MESSAGE, check_puts, compaction_savings, project_cells, row_keys, to_cells
 from gristwork.operators.dumps import bad_dumps, check_dumps, dump_cells, with_first_row
 from gristwork.sources.cell_tables import CellTable, CellTables
 from gristwork.sources.commits import CommitFolder
@@ -36,6 +36,13 @@ def route_puts(puts: DataFrame, tables: CellTables, report: str) -> None:
     tables.put(_valid_puts(puts, report))
 
 
+def compact_table(table: CellTable) -> DataFrame:
+    """Drop a table's superseded versions and repeated rows, and return per family what was kept and dropped."""
+    before = table.checked().versions()
+    table.compact()
+    return checkpoint(compaction_savings(before, table.versions()))
+
+
 def export_messages(table: CellTable, output: str) -> DataFrame:
     """Write every post's current message to ``messages`` in ``output``. An absent table is created empty."""
     store = CommitFolder(table.spark, output)

@@ -6,6 +6,7 @@ by aggregates that combine within each task, so a row with millions of cells or
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,24 +50,36 @@ def current_cells(versions: DataFrame, *within: str) -> DataFrame:
     return newest.select(*keys, "newest.*")
 
 
+def _current_values(versions: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The current values of the named cells, for the rows that have any. Only their versions are read and sorted."""
+    needed = versions.where(reduce(or_, map(is_cell, columns.values())))
+    return needed.groupBy("row_key").agg(*(current_value(column).alias(name) for name, column in columns.items()))
+
+
+def _beside(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Both sides come partitioned by row from their aggregates, and both grow with the table."""
+    return rows.join(values.hint("merge"), "row_key", "left")
+
+
 def project_cells(versions: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per row key, with the current value of each named ``family:qualifier``; null where it is absent."""
-    return versions.groupBy("row_key").agg(*(current_value(column).alias(name) for name, column in columns.items()))
+    return _beside(row_keys(versions), _current_values(versions, columns))
 
 
 def current_messages(versions: DataFrame) -> DataFrame:
     """``(row_key, message)`` of the posts that have a message. Only message cells are read."""
-    messages = project_cells(versions.where(is_cell(MESSAGE)), {"message": MESSAGE})
+    messages = _current_values(versions, {"message": MESSAGE})
     return messages.where(F.col("row_key").isNotNull() & F.col("message").isNotNull())
 
 
+def _flags(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("row_key").agg(is_flagged().alias("flagged"))
+
+
 def post_states(versions: DataFrame) -> DataFrame:
     """Every post with its ``message``, and whether it is ``flagged`` by clustering and ``processed`` by annotation."""
-    return versions.groupBy("row_key").agg(
-        current_value(MESSAGE).alias("message"),
-        is_flagged().alias("flagged"),
-        current_value(PROCESSED).eqNullSafe("1").alias("processed"),
-    )
+    posts = _beside(_flags(versions), _current_values(versions, {"message": MESSAGE, "mark": PROCESSED}))
+    return posts.select("row_key", "message", "flagged", F.col("mark").eqNullSafe("1").alias("processed"))
 
 
 def backlog(versions: DataFrame) -> DataFrame:
@@ -80,26 +93,22 @@ def backlog(versions: DataFrame) -> DataFrame:
     return posts.groupBy(has_message, "flagged", "processed").agg(F.count("*").alias("n_posts"))
 
 
-def clustering_inputs(versions: DataFrame, missing: str | None = NO_MESSAGE) -> DataFrame:
-    """Every post with the text that clustering should embed; null if it is flagged or has nothing to embed.
+def pending_messages(versions: DataFrame, missing: str | None = NO_MESSAGE) -> DataFrame:
+    """The unflagged posts with the text that clustering should embed, unless that is null or empty.
 
-    A ``message`` in any family counts, and the greatest family name wins.
+    A ``message`` in any family counts, and the greatest family name wins. A post without one has the text ``missing``.
     """
-    message = F.when(F.col("qualifier") == "message", F.struct("family", "ts", "cell_value"))
     keyed = versions.where(F.col("row_key") != "")
-    posts = keyed.groupBy("row_key").agg(is_flagged().alias("flagged"), F.max(message).alias("chosen"))
+    messages = keyed.where(F.col("qualifier") == "message").groupBy("row_key")
+    chosen = messages.agg(F.max(F.struct("family", "ts", "cell_value")).alias("chosen"))
     text = F.when(F.col("chosen").isNull(), F.lit(missing)).otherwise(F.col("chosen.cell_value"))
-    return posts.select("row_key", F.when(~F.col("flagged") & (text != ""), text).alias("message"))
-
-
-def pending_messages(versions: DataFrame, missing: str | None = NO_MESSAGE) -> DataFrame:
-    """The posts that wait for clustering. With ``missing=None`` those without a message cell are left out."""
-    return clustering_inputs(versions, missing).where(F.col("message").isNotNull())
+    posts = _beside(_flags(keyed).where(~F.col("flagged")), chosen)
+    return posts.select("row_key", text.alias("message")).where(F.col("message") != "")
 
 
 def unprocessed_cells(versions: DataFrame) -> DataFrame:
     """The current cells of every row whose ``f:is_processed`` is not exactly ``1``."""
-    marks = project_cells(versions.where(is_cell(PROCESSED)), {"mark": PROCESSED})
+    marks = _current_values(versions, {"mark": PROCESSED})
     processed = Lookup(marks.where(F.col("mark") == "1"), "row_key")
     marked = processed.join(versions, ["family", "qualifier", "ts"])
     return current_cells(marked.where(F.col("mark").isNull()).drop("mark"))
@@ -139,6 +148,23 @@ def qualifier_inventory(versions: DataFrame) -> DataFrame:
     )
 
 
+def compaction_savings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per family, the rows and value bytes that a compaction kept, and those dropped as repeated or superseded."""
+    n_bytes = F.coalesce(F.octet_length("cell_value"), F.lit(0))
+    distinct = before.groupBy(*CELL_KEY, "ts", "cell_value").count().groupBy("family")
+    old = distinct.agg(F.sum("count"), F.count("*"), F.sum(F.col("count") * n_bytes))
+    new = after.groupBy("family").agg(F.count("*").alias("rows_kept"), F.sum(n_bytes).alias("bytes_kept"))
+    return old.toDF("family", "rows_before", "n_distinct", "bytes_before").join(new, "family").selectExpr(
+        "family",
+        "rows_before",
+        "rows_kept",
+        "rows_before - n_distinct AS n_repeats",
+        "n_distinct - rows_kept AS n_superseded",
+        "bytes_kept",
+        "bytes_before - bytes_kept AS bytes_dropped",
+    )
+
+
 def row_keys(versions: DataFrame) -> DataFrame:
     return versions.select("row_key").distinct()
 

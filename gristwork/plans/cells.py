@@ -33,6 +33,11 @@ def cell_multi_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.scan()
 
 
+def compact_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What compacting the posts keeps and drops of each family."""
+    return jobs.compact_table(writable_posts(spark, data_dir))
+
+
 def export_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's current message; null where it has none."""
     return jobs.export_messages(post_table(spark, data_dir), scratch_path(spark, "messages"))

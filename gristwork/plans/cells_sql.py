@@ -100,3 +100,15 @@ SELECT DISTINCT {_string_field("row")} AS row_key, 'p' AS family, 'cats_json' AS
 FROM (SELECT split_part(row_json, chr(10), 1) AS line, CASE WHEN json_valid(line) THEN line END AS cell FROM post_dumps)
 WHERE row_key <> ''
 """
+
+COMPACT_CELL_TABLE = """
+SELECT family, count(*) AS rows_before, count(*) FILTER (place = 1) AS rows_kept,
+       count(*) FILTER (place > first_equal) AS n_repeats,
+       count(*) FILTER (place > 1 AND place = first_equal) AS n_superseded,
+       coalesce(sum(strlen(cell_value)) FILTER (place = 1), 0)::BIGINT AS bytes_kept,
+       coalesce(sum(strlen(cell_value)) FILTER (place > 1), 0)::BIGINT AS bytes_dropped
+FROM (SELECT *, row_number() OVER newest_first AS place, rank() OVER newest_first AS first_equal
+      FROM post_cells
+      WINDOW newest_first AS (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, cell_value DESC NULLS LAST))
+GROUP BY family
+"""

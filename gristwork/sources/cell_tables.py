@@ -1,7 +1,8 @@
 """Writable wide-column tables as plain Parquet folders.
 
 A write appends versions and a read resolves them. An upsert thus costs only what it writes, and repeating it
-changes nothing that a reader sees. One writer per table at a time is assumed.
+changes nothing that a reader sees. A compaction starts a new generation of the table in a subfolder, which takes over
+once it is complete. One writer per table at a time is assumed.
 """
 
 import re
@@ -9,12 +10,14 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gristwork.functions.parsing import matches
-from gristwork.operators.cells import current_cells
+from gristwork.operators.cells import CELL_KEY, current_cells
+from gristwork.operators.lookup import Lookup
+from gristwork.sources.commits import CommitFolder
 from gristwork.sources.storage import holds_data
 from gristwork.sources.tables import CELL_SCHEMA, small_table
 
@@ -28,6 +31,30 @@ def _appending(cells: DataFrame) -> DataFrameWriter:
     return cells.write.mode("append").option("maxRecordsPerFile", 0)
 
 
+def clock() -> int:
+    """The time of a version that is written now, in epoch milliseconds."""
+    return time.time_ns() // 1_000_000
+
+
+class FutureVersions:
+    """The cells whose stored versions are not older than ``now``, so that the clock alone would not supersede them."""
+
+    def __init__(self, versions: DataFrame, now: int):
+        # Parquet statistics let this filter skip nearly all of the table.
+        ahead = versions.where(F.col("ts") >= now).groupBy(*CELL_KEY).agg(F.max("ts").alias("stored_ts"))
+        self._ahead = Lookup(ahead, *CELL_KEY)
+
+    def stamp(self, cells: DataFrame, now: Column, lead: int = 1, name: str = "ts") -> DataFrame:
+        """Give each cell the version ``now``, or its own stored version plus ``lead`` where that is later.
+
+        Nothing comes after the greatest ``bigint``, so a cell stored at that version stays as it is.
+        """
+        version = F.greatest(now, F.try_add("stored_ts", F.lit(lead)))
+        stamped = self._ahead.join(cells, ["cell_value"]).withColumn(name, version).drop("stored_ts")
+        # A shuffle join scatters the cells of a row, which must share a file to appear together.
+        return stamped if self._ahead.is_small else stamped.repartition("row_key")
+
+
 @dataclass(frozen=True)
 class CellTable:
     """One table. ``lineage`` declares columns stored beside each cell, such as ``batch_id string``."""
@@ -40,14 +67,23 @@ class CellTable:
     def schema(self) -> str:
         return f"{CELL_SCHEMA}, {self.lineage}" if self.lineage else CELL_SCHEMA
 
+    @property
+    def _generations(self) -> CommitFolder:
+        return CommitFolder(self.spark, f"{self.path}/_compacted")
+
+    @property
+    def folder(self) -> str:
+        """Where the versions are: at ``path``, or in the generation of the last compaction."""
+        return [self.path, *self._generations.commits().values()][-1]
+
     def create_if_absent(self) -> "CellTable":
-        if not holds_data(self.spark, self.path):
+        if not holds_data(self.spark, self.folder):
             self.put(small_table(self.spark, [], self.schema))
         return self
 
     def checked(self) -> "CellTable":
         """Fail unless the table exists and has the cell columns with their types."""
-        stored = dict(self.spark.read.parquet(self.path).dtypes)
+        stored = dict(self.spark.read.parquet(self.folder).dtypes)
         expected = StructType.fromDDL(CELL_SCHEMA)
         wrong = [field.name for field in expected if stored.get(field.name) != field.dataType.simpleString()]
         if wrong:
@@ -56,7 +92,7 @@ class CellTable:
 
     def versions(self, families: Sequence[str] | None = None) -> DataFrame:
         """Every stored version, of all families or of the named ones."""
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        stored = self.spark.read.schema(self.schema).parquet(self.folder)
         return stored if families is None else stored.where(F.col("family").isin(*families))
 
     def scan(self, families: Sequence[str] | None = None) -> DataFrame:
@@ -65,15 +101,15 @@ class CellTable:
 
     def put(self, versions: DataFrame) -> None:
         """Add versions that carry their own ``ts``. One older than the stored version changes nothing."""
-        _appending(versions.select(StructType.fromDDL(self.schema).names)).parquet(self.path)
+        _appending(versions.select(StructType.fromDDL(self.schema).names)).parquet(self.folder)
 
     def supersede(self, cells: DataFrame) -> DataFrame:
         """Make cells the current versions, even where stored times lie in the future; return them as stored."""
-        now = time.time_ns() // 1_000_000
-        # Only versions that aren't in the past matter, so Parquet statistics let this skip nearly all of the table.
-        ts = self.versions().where(F.col("ts") >= now).agg(F.max("ts") + 1).first()[0] or now
-        self.put(cells.withColumn("ts", F.lit(ts).cast("bigint")))
-        return self.versions().where(F.col("ts") == ts)
+        now = clock()
+        future = FutureVersions(self.versions(), now)
+        self.put(future.stamp(cells, F.lit(now)))
+        stored = self.versions().where(F.col("ts") >= now)
+        return future.stamp(stored, F.lit(now), name="own_ts").where("ts = own_ts").select(stored.columns)
 
     def copy_to(self, path: str, current_only: bool = False) -> "CellTable":
         """Copy the table. With ``current_only`` the copy is compacted to the versions that readers see."""
@@ -81,9 +117,14 @@ class CellTable:
         copy.put(self.scan() if current_only else self.versions())
         return copy
 
+    def compact(self) -> None:
+        """From now on store only the current version of each cell. Earlier generations are left to be expired."""
+        with self._generations.writing() as folder:
+            self.with_stored_lineage().copy_to(folder, current_only=True)
+
     def with_stored_lineage(self) -> "CellTable":
         """The table with every lineage column that any of its files holds, whichever job wrote it."""
-        stored = self.spark.read.parquet(self.path, mergeSchema=True).drop(*CELL_COLUMNS)
+        stored = self.spark.read.parquet(self.folder, mergeSchema=True).drop(*CELL_COLUMNS)
         return CellTable(self.spark, self.path, stored.schema.toDDL())
 
 

@@ -47,12 +47,12 @@ class CommitFolder:
         """A table that each commit replaces."""
         return self.spark.read.parquet(f"{self._folders()[-1]}/{table}")
 
-    def history(self, table: str) -> DataFrame:
-        """A table that each commit adds to."""
-        return self.spark.read.parquet(*(f"{folder}/{table}" for folder in self._folders()))
+    def history(self, table: str, since: int = 0) -> DataFrame:
+        """A table that each commit adds to, from the commit numbered ``since`` on."""
+        return self.spark.read.parquet(*(f"{folder}/{table}" for folder in self._folders(since)))
 
-    def _folders(self) -> list[str]:
-        folders = list(self.commits().values())
+    def _folders(self, since: int = 0) -> list[str]:
+        folders = [folder for number, folder in self.commits().items() if number >= since]
         if not folders:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return folders

@@ -4,8 +4,10 @@ import itertools
 import pytest
 
 from gristwork import commands
+from gristwork.jobs.cells import compact_table
 from gristwork.operators.paragraph_vectors import tag_documents
-from gristwork.sources.cell_tables import CellTable, CellTables
+from gristwork.sources import commits
+from gristwork.sources.cell_tables import CellTable, CellTables, clock
 from gristwork.sources.commits import CommitFolder
 from gristwork.sources.tables import CELL_SCHEMA, small_table
 from gristwork.sources.text_files import read_corpus, read_csv, read_lines
@@ -41,15 +43,65 @@ def test_lines_of_several_files_carry_file_and_offset(spark, tmp_path):
 
 def test_csv_types_are_inferred_past_missing_markers(spark, tmp_path):
     (tmp_path / "a.csv").write_text('A+,avg. score,Name,Unused\n1,N/A,"Roe, ""K""",\nNA,2.5,7,null\n3,4,NaN,\n')
-    table = read_csv(spark, str(tmp_path))
+    table = read_csv(spark, str(tmp_path)).records
     assert table.dtypes == [("A+", "bigint"), ("avg. score", "double"), ("Name", "string"), ("Unused", "string")]
     assert rows(table) == [(None, 2.5, "7", None), (1, None, 'Roe, "K"', None), (3, 4.0, None, None)]
-    assert rows(read_csv(spark, str(tmp_path), "`A+` string")) == [(None,), ("1",), ("3",)]
+    assert rows(read_csv(spark, str(tmp_path), "`A+` string").records) == [(None,), ("1",), ("3",)]
 
 
 def test_a_quoted_csv_field_may_hold_line_breaks(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,message,gap\n1,"two\nlines, one post",4\n2,plain,5\n')
-    assert rows(read_csv(spark, str(tmp_path))) == [(1, "two\nlines, one post", 4), (2, "plain", 5)]
+    assert rows(read_csv(spark, str(tmp_path)).records) == [(1, "two\nlines, one post", 4), (2, "plain", 5)]
+
+
+def test_only_what_is_written_as_a_number_is_taken_for_one(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("floor,code,ratio,huge\n1F,0x10,1e3,1\n1D,7,-.5,99999999999999999999\n")
+    assert rows(read_csv(spark, str(tmp_path)).records) == [("1D", "7", -0.5, 1e20), ("1F", "0x10", 1000.0, 1.0)]
+
+
+def test_unreadable_csv_records_are_set_aside_with_a_reason(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,n\nann,<5\nbob,7\ncy\ndee,1,2\neve,NA\n")
+    records, rejected = read_csv(spark, str(tmp_path), "name string, n int")
+    assert rows(records) == [("bob", 7), ("eve", None)]
+    assert rows(rejected.drop("file_id")) == [
+        ("not a record of 2 fields", "cy"), ("not a record of 2 fields", "dee,1,2"), ("unreadable n", "ann,<5")
+    ]
+    with pytest.raises(ValueError, match="age"):
+        read_csv(spark, str(tmp_path), "age int")
+
+
+def test_a_large_csv_file_without_line_breaks_in_its_fields_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4096)
+    (tmp_path / "a.csv").write_text("no,text\n" + "".join(f'{no},"a, ""b"""\n' for no in range(2000)))
+    records = read_csv(spark, str(tmp_path)).records
+    assert len(records.inputFiles()) > 5
+    assert rows(records) == [(no, 'a, "b"') for no in range(2000)]
+
+
+def test_a_future_version_of_one_cell_affects_no_other(spark, tmp_path, either_join):
+    table, started = CellTable(spark, str(tmp_path)), clock()
+    stored = [(key, "p", "x", ts, "old") for key, ts in (("other", 2**62), ("ahead", 2**60), ("last", 2**63 - 1))]
+    table.put(small_table(spark, stored, CELL_SCHEMA))
+    cells = small_table(spark, [(key, "p", "x", 0, "new") for key in ("ahead", "last", "plain")], CELL_SCHEMA)
+    ahead, last, plain = (cell[3] for cell in rows(table.supersede(cells.drop("ts"))))
+    assert ahead == 2**60 + 1 and started <= plain == last <= clock()
+    assert [cell[4] for cell in rows(table.scan())] == ["new", "old", "old", "new"]
+
+
+def test_compacting_in_place_survives_a_stop_and_leaves_a_table_that_takes_upserts(spark, tmp_path, monkeypatch):
+    table = CellTable(spark, str(tmp_path))
+    versions = [("k", "p", "x", 1, "öld")] * 2
+    versions += [("k", "p", "x", 2, None), ("k", "p", "x", 2, "ab"), ("", "f", "y", 1, None)]
+    table.put(small_table(spark, versions, CELL_SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(commits, "create_marker", lambda *_: 1 / 0)
+        compact_table(table)
+    assert rows(table.versions()) == rows(versions)
+    assert rows(compact_table(table)) == [("f", 1, 1, 0, 0, 0, 0), ("p", 4, 1, 1, 2, 2, 8)]
+    assert rows(table.versions()) == rows(versions[3:])
+    assert rows(compact_table(table)) == [("f", 1, 1, 0, 0, 0, 0), ("p", 1, 1, 0, 0, 2, 0)]
+    table.put(small_table(spark, [("k", "p", "x", 3, "new")], CELL_SCHEMA))
+    assert rows(table.scan()) == [versions[4], ("k", "p", "x", 3, "new")]
 
 
 def test_a_failed_commit_is_never_read(spark, tmp_path):

@@ -4,17 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gristwork.jobs.cells import route_puts
+from gristwork.operators.cells import check_puts
 from gristwork.operators.dumps import check_dumps, with_pending_message
 from gristwork.sources.cell_tables import CellTables
-from gristwork.streaming.runner import StreamRun
+from gristwork.sources.commits import CommitFolder
+from gristwork.streaming.runner import StreamRun, state_on_disk
+from gristwork.workspace import measured_checkpoint
 
 _SORTED_DUMPS = "dump_key string, row_key string, message string, reason string, row_json string, outcome string"
 
 
 def start_cell_upsert(puts: DataFrame, tables: CellTables, report: str, run: StreamRun) -> StreamingQuery:
-    """Apply puts to the tables they name. Each put brings its own version, so lateness and replays are harmless."""
-    return run.start(puts.writeStream.foreachBatch(lambda batch, _: route_puts(batch, tables, report)))
+    """Apply puts to the tables they name. Each put brings its own version, so lateness and replays are harmless.
+
+    Invalid puts are added to ``rejected`` in ``report``, which belongs to this stream. The state remembers them, so
+    that each is reported once without a look at earlier reports.
+    """
+    valid, invalid = check_puts(puts)
+    store = CommitFolder(puts.sparkSession, report)
+    last_reported = max(store.commits(), default=-1)
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        batch, found = measured_checkpoint(batch, n_invalid=F.count("reason"))
+        if found["n_invalid"] and batch_no > last_reported:
+            with store.writing(batch_no) as folder:
+                batch.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/rejected")
+        tables.put(batch.where(F.col("reason").isNull()))
+
+    with state_on_disk(puts.sparkSession):
+        return run.start(valid.unionByName(invalid, allowMissingColumns=True).writeStream.foreachBatch(write))
 
 
 def start_pending_dumps(dumps: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
@@ -26,7 +44,8 @@ def start_pending_dumps(dumps: DataFrame, output: str, run: StreamRun) -> Stream
     outcome = F.when(is_bad, "rejected").when(F.col("message").isNotNull(), "pending")
     parsed = with_pending_message(check_dumps(dumps)).drop("cells").withColumn("outcome", outcome)
     kept = parsed.dropna(subset="outcome").withColumn("row_json", F.when(is_bad, F.col("row_json")))
-    return run.start(kept.writeStream.format("parquet").partitionBy("outcome").option("path", output))
+    with state_on_disk(dumps.sparkSession):
+        return run.start(kept.writeStream.format("parquet").partitionBy("outcome").option("path", output))
 
 
 def read_pending_dumps(spark: SparkSession, output: str) -> DataFrame:

@@ -5,23 +5,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gristwork.operators.grades import COURSE_KEY, course_totals
+from gristwork.sources.commits import CommitFolder
 from gristwork.streaming.runner import StreamRun
 
+# Every so many batches store all totals and not just the changed ones, so a reader never needs more than this many.
+_SNAPSHOT_BATCHES = 32
+
+
+def _stored(store: CommitFolder) -> tuple[DataFrame, int]:
+    """The last snapshot and the changes since, and the number of commits that these are."""
+    commits = store.commits()
+    snapshot = max(commits, default=0) // _SNAPSHOT_BATCHES * _SNAPSHOT_BATCHES
+    return store.history("totals", since=snapshot), sum(number >= snapshot for number in commits)
+
+
+def _newest(stored: DataFrame) -> DataFrame:
+    counts = F.struct(*stored.drop(*COURSE_KEY).columns)
+    return stored.groupBy(*COURSE_KEY).agg(F.max_by(counts, "batch_no").alias("counts")).select(*COURSE_KEY, "counts.*")
+
 
 def start_grade_totals(sections: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
-    """Keep running totals as state and store those that each micro-batch changed.
+    """Keep running totals as state and commit those that each micro-batch changed, and now and then all of them.
 
     What is stored is a course's new total and not its increase, so a replayed batch counts nothing twice.
     """
 
     def write(changed: DataFrame, batch_no: int) -> None:
-        changed.withColumn("batch_no", F.lit(batch_no).cast("bigint")).write.mode("append").parquet(output)
+        store, totals = CommitFolder(changed.sparkSession, output), changed.withColumn("batch_no", F.lit(batch_no))
+        if batch_no and batch_no % _SNAPSHOT_BATCHES == 0:
+            totals = _newest(_stored(store)[0].unionByName(totals))
+        with store.writing(batch_no) as folder:
+            totals.write.parquet(f"{folder}/totals")
 
     return run.start(course_totals(sections).writeStream.outputMode("update").foreachBatch(write))
 
 
 def read_grade_totals(spark: SparkSession, output: str) -> DataFrame:
     """The newest stored total of each course."""
-    stored = spark.read.parquet(output)
-    counts = F.struct(*stored.drop(*COURSE_KEY, "batch_no").columns)
-    return stored.groupBy(*COURSE_KEY).agg(F.max_by(counts, "batch_no").alias("counts")).select(*COURSE_KEY, "counts.*")
+    stored, n_commits = _stored(CommitFolder(spark, output))
+    return (_newest(stored) if n_commits > 1 else stored).drop("batch_no")

@@ -1,15 +1,19 @@
 """Streams that apply a saved model or keep one up to date."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gristwork.operators.kmeans import Centroids, Clustering, centroid_table
+from gristwork.operators.kmeans import Centroids, Clustering
 from gristwork.operators.linear_model import LinearModel
 from gristwork.operators.relations import valid_relations
 from gristwork.operators.word_model import DIMENSIONS
 from gristwork.sources.commits import CommitFolder
+from gristwork.sources.tables import small_table
 from gristwork.streaming.runner import StreamRun
 
+_CLUSTERS = "cluster int, n_docs bigint, centroid array<double>, weight double"
+
 
 def start_valid_relations(candidates: DataFrame, model: LinearModel, output: str, run: StreamRun) -> StreamingQuery:
     """Publish the candidates that the model predicts valid. The file sink's log makes each appear exactly once."""
@@ -21,33 +25,52 @@ def read_valid_relations(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(schema).parquet(output)
 
 
+def _updated(clusters: list[tuple], clustering: Clustering, k: int, memory: float) -> list[tuple]:
+    """The rows of ``_CLUSTERS`` after one more batch; the same rows if it has no usable vector."""
+    if clustering.rows.isEmpty():
+        return clusters
+    n_docs, weights = np.zeros(k, np.int64), np.zeros(k)
+    for cluster, count, _, weight in clusters:
+        n_docs[cluster], weights[cluster] = count, memory * weight
+    if clusters:
+        fit = clustering.update(Centroids(np.array([row[2] for row in clusters])), weights[: len(clusters)], k)
+    else:
+        fits = clustering.fit([k]) or clustering.fit(range(1, k))
+        fit = fits[max(fits)]
+    return [
+        (cluster, n_docs[cluster] + round(weight - weights[cluster]), mean.tolist(), weight)
+        for cluster, (mean, weight) in enumerate(zip(fit.means(), fit.totals[:, 0]))
+    ]
+
+
 def start_centroid_updates(
-    vectors: DataFrame, model_dir: str, run: StreamRun, k: int = 2, size: int = DIMENSIONS
+    vectors: DataFrame, model_dir: str, run: StreamRun, k: int = 2, size: int = DIMENSIONS, memory: float = 1.0
 ) -> StreamingQuery:
     """Refit the centroids on each micro-batch and save them where ``Centroids.load`` finds them.
 
-    A refit starts from the latest model, so cluster numbers keep their meaning. Models are committed under their
-    batch's number, and a replayed batch is skipped. A batch without enough usable vectors saves nothing.
+    A refit starts from the latest model, whose vectors stay in their clusters and keep ``memory`` of their weight: at 1
+    a centroid is the mean of all that its cluster ever got, and at 0 of the last batch alone. There are fewer than
+    ``k`` clusters until enough distinct vectors have come. A replayed batch is skipped.
     """
+    store = CommitFolder(vectors.sparkSession, model_dir)
+    last_saved = max(store.commits(), default=-1)
+    clusters = sorted(store.latest("centroids").collect()) if last_saved >= 0 else []
 
     def refit(batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
-        store = CommitFolder(spark, model_dir)
-        saved = store.commits()
-        if batch_no in saved:
+        nonlocal clusters
+        if batch_no <= last_saved:
             return
         with Clustering(batch, size) as clustering:
-            if saved:
-                (fit,) = clustering.refine([Centroids.load(spark, model_dir).points])
-            else:
-                fit = clustering.fit([k]).get(k)
-        if fit and any(fit.counts):
-            store.commit(batch_no, centroids=centroid_table(spark, fit))
+            updated = _updated(clusters, clustering, k, memory)
+        if updated is not clusters:
+            with store.writing(batch_no) as folder:
+                small_table(batch.sparkSession, updated, _CLUSTERS).write.parquet(f"{folder}/centroids")
+            clusters = updated
 
     return run.start(vectors.writeStream.foreachBatch(refit))
 
 
 def read_centroids(spark: SparkSession, model_dir: str) -> DataFrame:
-    """The latest centroids with the sizes of their clusters in the last batch; no rows before the first model."""
+    """The latest centroids with the number of vectors that each has ever got; no rows before the first model."""
     store = CommitFolder(spark, model_dir)
-    return store.latest("centroids") if store.commits() else centroid_table(spark, None)
+    return (store.latest("centroids") if store.commits() else small_table(spark, [], _CLUSTERS)).drop("weight")

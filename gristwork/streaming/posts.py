@@ -1,35 +1,68 @@
 """Keeping the clusters and annotations of posts current while their cells arrive, in any order.
 
-The same aggregates that resolve versions in batch run here as streaming state, one entry per post. A micro-batch
-emits only the posts that it touched, and their results are written under its number as version. Later batches thus
-supersede earlier ones, and a replayed batch writes the same versions again.
+The state holds each post's winning version together with the time of the micro-batch that first brought it, so a batch
+passes on only the posts whose winner it changed. That time is also the version of the results. It is on the clock that
+batch jobs use, and Spark's offset log gives a replayed batch the same time again.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gristwork.operators.cells import MESSAGE, clustering_inputs, current_value, is_cell, project_cells
+from gristwork.operators.cells import MESSAGE, NO_MESSAGE, is_cell, project_cells
 from gristwork.operators.kmeans import Centroids
 from gristwork.operators.layers import Annotator, annotation_cells
 from gristwork.operators.post_clusters import CLUSTER_CELL, FLAG_CELL, cluster_cells
 from gristwork.operators.word_model import WordModel
-from gristwork.sources.cell_tables import CellTable
-from gristwork.streaming.runner import StreamRun
-from gristwork.workspace import checkpoint
+from gristwork.sources.cell_tables import CellTable, FutureVersions, clock
+from gristwork.streaming.runner import StreamRun, state_on_disk
+from gristwork.workspace import measured_checkpoint
+
+
+def _batch_time() -> Column:
+    return F.unix_millis(F.current_timestamp())
+
+
+def _winner(*order: Column | str) -> Column:
+    """An aggregate: the greatest struct of ``order``. Its ``seniority`` is minus the time at which it first came."""
+    return F.max(F.struct(*order, (-F.col("arrival")).alias("seniority"))).alias("winner")
+
+
+def _has_new_winner() -> Column:
+    return -F.col("winner.seniority") == _batch_time()
+
+
+def _revised_inputs(versions: DataFrame) -> DataFrame:
+    """The posts whose text to embed has changed, with null for a withdrawal. A flag beats, and so frees, any text."""
+    is_message = F.col("qualifier") == "message"
+    message = F.when(is_message, F.struct("family", "ts", "cell_value")).alias("message")
+    arrived = versions.where(F.col("row_key") != "").withColumn("arrival", _batch_time())
+    posts = arrived.groupBy("row_key").agg(
+        _winner((F.col("qualifier") == "flag").alias("flagged"), message), F.min("arrival").alias("known_since")
+    )
+    text = F.when(F.col("winner.message").isNull(), NO_MESSAGE).otherwise(F.col("winner.message.cell_value"))
+    is_pending = ~F.col("winner.flagged") & (text != "")
+    revised = posts.where(_has_new_winner()).withColumn("message", F.when(is_pending, text))
+    may_be_assigned = F.col("known_since") < _batch_time()
+    return revised.where(F.col("message").isNotNull() | may_be_assigned).select("row_key", "message")
 
 
 def _start(
     posts: DataFrame, to_cells: Callable[[DataFrame], DataFrame], output: CellTable, run: StreamRun
 ) -> StreamingQuery:
+    future = FutureVersions(output.create_if_absent().versions(), clock())
+
     def write(batch: DataFrame, batch_no: int) -> None:
         # Every further read of the batch would load and update the state again.
-        output.put(to_cells(checkpoint(batch)).withColumn("ts", F.lit(batch_no).cast("bigint")))
+        changed, found = measured_checkpoint(batch, now=F.max("batch_time"))
+        if found["now"] is not None:
+            output.put(future.stamp(to_cells(changed.drop("batch_time")), F.lit(found["now"]), lead=batch_no + 1))
 
-    output.create_if_absent()
-    return run.start(posts.writeStream.outputMode("update").foreachBatch(write))
+    timed = posts.withColumn("batch_time", _batch_time())
+    with state_on_disk(posts.sparkSession):
+        return run.start(timed.writeStream.outputMode("update").foreachBatch(write))
 
 
 def start_clustering(
@@ -42,7 +75,7 @@ def start_clustering(
         assigned = centroids.assign(words.embed(posts.where(is_pending))).select("row_key", "cluster")
         return cluster_cells(assigned.unionByName(posts.where(~is_pending).select("row_key"), allowMissingColumns=True))
 
-    return _start(clustering_inputs(versions), assign, output, run)
+    return _start(_revised_inputs(versions), assign, output, run)
 
 
 def read_clusters(output: CellTable) -> DataFrame:
@@ -57,8 +90,9 @@ def annotation_table(spark: SparkSession, output: str) -> CellTable:
 
 def start_annotation(versions: DataFrame, annotator: Annotator, output: str, run: StreamRun) -> StreamingQuery:
     """Keep each post's sixteen annotation cells in step with its current message."""
-    messages = versions.where(is_cell(MESSAGE)).groupBy("row_key")
-    posts = messages.agg(current_value(MESSAGE).alias("message"), F.max("ts").alias("message_ts"))
+    messages = versions.where(is_cell(MESSAGE)).withColumn("arrival", _batch_time()).groupBy("row_key")
+    edited = messages.agg(_winner("ts", "cell_value")).where(_has_new_winner())
+    posts = edited.selectExpr("row_key", "winner.cell_value AS message", "winner.ts AS message_ts")
 
     def annotate(changed: DataFrame) -> DataFrame:
         return annotation_cells(annotator.layers(changed.repartition("row_key")), "message_ts")

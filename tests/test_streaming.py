@@ -7,20 +7,21 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from gristwork.jobs.annotation import annotate_table
 from gristwork.operators.grades import distribution
 from gristwork.operators.kmeans import Centroids
 from gristwork.operators.layers import layer_sizes
 from gristwork.operators.post_clusters import starter_centroids
 from gristwork.operators.relations import starter_model
 from gristwork.plans import cells_sql, streams_sql
-from gristwork.plans.inputs import annotator, word_model
+from gristwork.plans.inputs import annotator, post_table, word_model
 from gristwork.sources.cell_tables import CellTable, CellTables
 from gristwork.sources.commits import CommitFolder
 from gristwork.sources.tables import SCHEMAS, stream_folder
 from gristwork.streaming import cells, grades, models, posts
 from gristwork.streaming.runner import StreamRun
 from tests.helpers import assert_same_rows, rows, run_sql, write_dataset, write_parquet
-from tests.odd_rows import TABLES
+from tests.odd_rows import LEXICON, TABLES
 
 
 @pytest.fixture
@@ -64,7 +65,9 @@ def test_dumps_are_passed_on_or_set_aside_once(spark, feed, odd_dir, tmp_path):
     assert rows(cells.read_rejected_dumps(spark, output).drop("reason")) == [dump for dump in dumps if dump[0] < "b"]
 
 
-def test_grade_totals_count_each_record_once(spark, feed, odd_dir, tmp_path):
+@pytest.mark.parametrize("snapshot_batches", [2, 32])
+def test_grade_totals_count_each_record_once(spark, feed, odd_dir, tmp_path, monkeypatch, snapshot_batches):
+    monkeypatch.setattr(grades, "_SNAPSHOT_BATCHES", snapshot_batches)
     output = f"{tmp_path}/out"
     feed("course_grades", lambda source, run: grades.start_grade_totals(source, output, run))
     assert_same_rows(
@@ -102,6 +105,7 @@ def test_clusters_are_revised_and_withdrawn(spark, feed, tmp_path):
             ("restored", "p", "message", 6, None),
         ],
         [("restored", "q", "message", 1, "one"), ("early", "p", "message", 9, "one")],
+        [(key, "votes", "u1", 9, "1") for key in (*keys, "early", "bare")] + [("edited", "p", "message", 6, "one")],
     ]
     feed(
         "post_cells",
@@ -111,6 +115,10 @@ def test_clusters_are_revised_and_withdrawn(spark, feed, tmp_path):
     assert rows(posts.read_clusters(output)) == [
         ("bare", 0, "1"), ("edited", 1, "1"), ("late", 0, "1"), ("restored", 1, "1")
     ]
+    # Each batch ran twice. Votes, repeats, late older messages and posts flagged from the start wrote nothing.
+    n_writes = output.versions().where("qualifier = 'cluster'").groupBy("row_key").count()
+    assert dict(rows(n_writes)) == {"bare": 2, "late": 2, "edited": 4, "flagged": 4, "emptied": 4, "restored": 6}
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_annotations_follow_the_current_message(spark, feed, odd_dir, tmp_path):
@@ -125,14 +133,32 @@ def test_annotations_follow_the_current_message(spark, feed, odd_dir, tmp_path):
     assert "wins" in table.scan().where("row_key = 'tied' AND qualifier = 'token'").first().cell_value
 
 
-def test_centroids_follow_the_data_and_keep_their_numbers(spark, feed, tmp_path):
-    def around(*centres: float) -> list[tuple]:
-        return list(enumerate([centre + step] * 100 for centre in centres for step in (-0.5, 0.5)))
+def test_a_streamed_edit_supersedes_what_a_batch_job_wrote(spark, feed, tmp_path):
+    folder = write_dataset(tmp_path / "data", post_cells=[("k", "p", "message", 1, "before")], tag_lexicon=LEXICON)
+    output, rules = f"{tmp_path}/out", annotator(spark, folder)
+    write_parquet(tmp_path / "out" / "ahead.parquet", [("k", "gen", "sentence", 2**60, "[]")], SCHEMAS["post_cells"])
+    annotate_table(post_table(spark, folder), output, rules)
+    edit = [("k", "p", "message", 2, "after")]
+    feed("post_cells", lambda source, run: posts.start_annotation(source, rules, output, run), [edit])
+    current = {cell.qualifier: cell.cell_value for cell in CellTable(spark, output).scan().collect()}
+    assert "after" in current["token"] and "after" in current["sentence"]
 
+
+def around(*centres: float) -> list[tuple]:
+    return list(enumerate([centre + step] * 100 for centre in centres for step in (-0.5, 0.5)))
+
+
+def test_centroids_are_the_means_of_all_vectors_however_these_were_batched(spark, feed, tmp_path):
+    model_dir, deliveries = f"{tmp_path}/model", [[(0, [3.0] * 100)] * 2, [(0, [20.0] * 100)], around(1, 23)]
+    feed("doc_vectors", lambda source, run: models.start_centroid_updates(source, model_dir, run), deliveries)
+    assert rows(models.read_centroids(spark, model_dir)) == [(0, 4, [2.0] * 100), (1, 3, [22.0] * 100)]
+
+
+def test_without_memory_centroids_follow_the_last_batch_and_keep_their_numbers(spark, feed, tmp_path):
     model_dir = f"{tmp_path}/model"
     deliveries = [[(0, None)], around(0, 10), around(2, 13), [(0, [1.0])], around(12)]
-    feed("doc_vectors", lambda source, run: models.start_centroid_updates(source, model_dir, run), deliveries)
+    feed("doc_vectors", lambda source, run: models.start_centroid_updates(source, model_dir, run, memory=0), deliveries)
     saved = CommitFolder(spark, model_dir).commits()
     assert list(saved) == [1, 2, 4]
-    first = np.array([centroid for _, _, centroid in rows(spark.read.parquet(f"{saved[1]}/centroids"))])
+    first = np.array([centroid for _, _, centroid, _ in rows(spark.read.parquet(f"{saved[1]}/centroids"))])
     np.testing.assert_allclose(Centroids.load(spark, model_dir).points, first + 2)

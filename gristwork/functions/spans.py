@@ -20,6 +20,14 @@ SPLIT = rf"[.!?]+|(?<!{_SPACE}){_SPACE_IN_LINE}*+\n{_SPACE}*"
 # The text up to and including the next split, without white space at either end.
 SENTENCE = rf"(?={_VISIBLE})(?:[^.!?{_SPACE}]++|{_SPACE_IN_LINE}++(?={_VISIBLE}))*+[.!?]*"
 
+# What lies between two matches of a pattern, where that can be passed over without trying the pattern at each place.
+_GAPS = {
+    TOKEN: f"{_SPACE}*+",
+    SENTENCE: f"{_SPACE}*+",
+    SPACES: f"{_VISIBLE}*+",
+    SPLIT: rf"(?:[^.!?{_SPACE}]++|{_SPACE_IN_LINE}++(?!\n))*+",
+}
+
 
 def find_spans(text: Column, pattern: str) -> Column:
     """The matches of a pattern that never matches empty text, as ``array<struct<span_text, end_pos, stride>>``.
@@ -27,7 +35,7 @@ def find_spans(text: Column, pattern: str) -> Column:
     A ``stride`` is the text from the end of the previous match to the end of this one, so the running length of the
     strides gives the offsets, and joining strides gives the text across matches without searching for it again.
     """
-    strides = find_all(text, rf"(?s)\G.*?(?:{pattern})")
+    strides = find_all(text, rf"(?s)\G{_GAPS.get(pattern, '.*?')}(?:{pattern})")
     return let(strides, lambda found: F.arrays_zip(find_all(text, pattern), running_lengths(found), found)).cast(
         "array<struct<span_text:string,end_pos:int,stride:string>>"
     )
@@ -70,10 +78,10 @@ def spans_between(matches: Column, text: Column) -> Column:
     return F.when(last_end < F.length(text), F.concat(inner, F.array(tail))).otherwise(inner)
 
 
-def token_kind(token: Column) -> Column:
+def by_token_kind(token: Column, word: Column | str, number: Column | str, other: Column | str) -> Column:
     # Most words start with a to z, which a comparison settles sooner than a pattern.
     is_word = token.between("a", "zz") | token.rlike(r"^\p{L}")
-    return F.when(is_word, "word").when(token.rlike(r"^\p{N}"), "number").otherwise("other")
+    return F.when(is_word, word).when(token.rlike(r"^\p{N}"), number).otherwise(other)
 
 
 def layer_to_json(layer: Column | str) -> Column:

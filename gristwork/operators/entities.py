@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gristwork.functions.arrays import let
 from gristwork.functions.spans import TOKEN, span_across
 from gristwork.functions.text import find_all
 from gristwork.operators.lookup import Lookup
@@ -30,13 +31,14 @@ class Gazetteer:
         entries = listed.where(F.size("tokens") > 0).select(
             "entity_type",
             _entity_name(F.col("tokens")).alias("entity"),
-            F.lower(F.get("tokens", 0)).alias("first_word"),
+            F.lower(F.get("tokens", 0)).alias("word"),
             F.size("tokens").alias("n_tokens"),
         )
-        openings = entries.groupBy("first_word").agg(F.collect_set("n_tokens").alias("lengths"))
-        self._openings = Lookup(openings, "first_word", longest=F.max(F.array_max("lengths")))
-        self._entities = Lookup(entries.select("entity", "entity_type").distinct(), "entity")
-        self._longest = self._openings.measures["longest"] or 1
+        openings = entries.groupBy("word").agg(F.collect_set("n_tokens").alias("lengths"))
+        self._openings = Lookup(openings, "word", longest=F.max(F.array_max("lengths")))
+        typed = entries.groupBy("entity").agg(F.sort_array(F.collect_set("entity_type")).alias("types"))
+        self._entities = Lookup(typed.select("entity", F.posexplode("types").alias("type_no", "entity_type")), "entity")
+        self.longest, self._n_types = self._openings.measures["longest"] or 1, len(types)
 
     def mentions(self, posts: DataFrame) -> DataFrame:
         """``(row_key, entity_type, entity, first_token, last_token)``, less those nested in one of their type."""
@@ -44,8 +46,8 @@ class Gazetteer:
         tokens = words.select("*", F.posexplode_outer("words").alias("first_token", "word")).select(
             "row_key",
             "first_token",
-            F.lower("word").alias("first_word"),
-            F.slice("words", F.col("first_token") + 1, self._longest).alias("ahead"),
+            F.lower("word").alias("word"),
+            F.slice("words", F.col("first_token") + 1, self.longest).alias("ahead"),
         )
         openings = self._openings.join(tokens, ["row_key"], "inner").withColumn("n_tokens", F.explode("lengths"))
         grams = openings.where(F.col("n_tokens") <= F.size("ahead")).select(
@@ -60,9 +62,43 @@ class Gazetteer:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         reaches_further = F.col("last_token") > F.coalesce(F.max("last_token").over(earlier), F.lit(-1))
-        found = self._entities.join(grams, ["row_key"], "inner")
+        found = self._entities.join(grams, ["row_key"], "inner").drop("type_no")
         return found.withColumn("is_outermost", reaches_further).where("is_outermost").drop("is_outermost")
 
+    def mark(self, tokens: DataFrame) -> DataFrame:
+        """For rows of ``token_rows`` with their lower-cased ``word``, add the ``mention`` that begins there, if any.
+
+        A token may come back several times, and ``is_first`` marks one of its rows.
+        """
+        openings = self._openings.join(tokens, ["row_key"])
+        tried = openings.select(*tokens.columns, F.posexplode_outer("lengths").alias("attempt", "n_tokens"))
+        entity = F.when(F.col("n_tokens") <= F.size("ahead"), _entity_name(F.slice("ahead", 1, F.col("n_tokens"))))
+        found = self._entities.join(tried.withColumn("entity", entity), ["row_key"])
+        mention = F.struct(F.col("place").alias("first_token"), (-F.col("n_tokens")).alias("shortness"), "entity_type")
+        is_first = F.coalesce("attempt", F.lit(0)) + F.coalesce("type_no", F.lit(0)) == 0
+        marks = F.when(F.col("entity_type").isNotNull(), mention).alias("mention"), is_first.alias("is_first")
+        return found.select(*tokens.columns, *marks)
+
+    def layer(self, marked: Column | str, entity_type: str) -> Column:
+        """The layer of one type, from a post's sorted values of ``mention`` and its ``token_matches``.
+
+        A mention inside another is left out. No more than ``longest`` squared mentions can lie between the two.
+        """
+        reach = self.longest**2
+
+        def last(mention: Column) -> Column:
+            return mention["first_token"] - mention["shortness"] - 1
+
+        def outermost(mentions: Column) -> Column:
+            def is_nested(mention: Column, place: Column) -> Column:
+                earlier = F.slice(mentions, F.greatest(place - reach, F.lit(0)) + 1, F.least(place, F.lit(reach)))
+                return F.exists(earlier, lambda other: last(other) >= last(mention))
+
+            return F.filter(mentions, lambda mention, place: ~is_nested(mention, place))
+
+        kept = let(F.filter(marked, lambda mention: mention["entity_type"] == entity_type), outermost)
+        return F.transform(kept, lambda mention: mention_span(mention.withField("last_token", last(mention))))
+
     def mentions_by_post(self, posts: DataFrame) -> DataFrame:
         """``(row_key, mentions)`` for the posts that have any, in text order."""
         listed = F.sort_array(F.collect_list(F.struct("first_token", "last_token", "entity_type")))
@@ -85,9 +121,3 @@ class Gazetteer:
 def mention_span(mention: Column) -> Column:
     """An element of ``mentions`` as a span, from the post's ``token_matches``."""
     return span_across(F.col("token_matches"), mention["first_token"], mention["last_token"], mention["entity_type"])
-
-
-def entity_layer(entity_type: str) -> Column:
-    """A post's mentions of one type as a layer, from its ``token_matches`` and ``mentions``."""
-    of_type = F.filter("mentions", lambda mention: mention["entity_type"] == entity_type)
-    return F.coalesce(F.transform(of_type, mention_span), F.array())

@@ -13,9 +13,9 @@ from gristwork.functions.spans import (
     spans_between,
 )
 from gristwork.operators.cells import PROCESSED, is_cell, to_cells
-from gristwork.operators.entities import Gazetteer, entity_layer
-from gristwork.operators.segments import join_by_post, with_token_matches
-from gristwork.operators.tagging import NOUN_CHUNK, VERB_GROUP, Tagger, chunk_layer
+from gristwork.operators.entities import Gazetteer
+from gristwork.operators.segments import regroup_tokens, token_rows
+from gristwork.operators.tagging import NOUN_CHUNK, VERB_GROUP, Tagger, chunk_layer, tag_entry, with_tags
 
 # The cell that stores each layer as JSON.
 LAYER_CELLS = {
@@ -54,9 +54,9 @@ class Annotator:
 
     def layers(self, posts: DataFrame) -> DataFrame:
         """One row per post with a column per layer. A null or empty message gives empty layers."""
-        tagged = self._tagger.with_tags(posts)
-        joined = join_by_post(tagged, self._gazetteer.mentions_by_post(posts), "left")
-        ready = with_token_matches(joined.fillna({"message": ""}))
+        tokens = self._gazetteer.mark(self._tagger.tag(token_rows(posts, self._gazetteer.longest)))
+        entries = {"tag_entries": F.when(F.col("is_first"), tag_entry()), "mentions": F.col("mention")}
+        ready = with_tags(regroup_tokens(tokens, **entries))
 
         def plain_layer(pattern: str) -> Column:
             return F.transform(find_spans(F.col("message"), pattern), lambda found: span_of(found))
@@ -68,7 +68,7 @@ class Annotator:
             "splits": plain_layer(SPLIT),
             "verb_groups": chunk_layer(VERB_GROUP),
             "noun_chunks": chunk_layer(NOUN_CHUNK),
-            **{name: entity_layer(entity_type) for name, entity_type in ENTITY_LAYERS.items()},
+            **{name: self._gazetteer.layer("mentions", kind) for name, kind in ENTITY_LAYERS.items()},
         }
         carried = [name for name in posts.columns if name != "message"]
         return ready.select(*carried, *(layer.alias(name) for name, layer in layers.items()))

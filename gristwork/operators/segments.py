@@ -1,9 +1,9 @@
 """Cutting posts ``(row_key, message)`` into tokens, spaces and sentences, one row per span. None of this shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.functions.spans import SENTENCE, SPACES, SPLIT, TOKEN, find_spans, start_of, token_kind
+from gristwork.functions.spans import SENTENCE, SPACES, SPLIT, TOKEN, by_token_kind, find_spans, start_of
 
 SPAN_COLUMNS = ("row_key", "start_pos", "end_pos", "span_text")
 
@@ -17,7 +17,8 @@ def _span_rows(posts: DataFrame, pattern: str) -> DataFrame:
 
 def token_spans(posts: DataFrame) -> DataFrame:
     """Tokens of the ``kind`` word, number or other. Together with the spaces they cover the message."""
-    return _span_rows(posts, TOKEN).select(*SPAN_COLUMNS, token_kind(F.col("span_text")).alias("kind"))
+    kind = by_token_kind(F.col("span_text"), "word", "number", "other")
+    return _span_rows(posts, TOKEN).select(*SPAN_COLUMNS, kind.alias("kind"))
 
 
 def space_spans(posts: DataFrame) -> DataFrame:
@@ -40,6 +41,31 @@ def with_token_matches(posts: DataFrame) -> DataFrame:
     return posts.withColumn("token_matches", find_spans(F.col("message"), TOKEN))
 
 
+def token_rows(posts: DataFrame, n_ahead: int = 0) -> DataFrame:
+    """Tokenize each post once: a row per token, or one for a post without any, for lookups and ``regroup_tokens``.
+
+    ``ahead`` holds ``n_ahead`` tokens from this one on. The first row carries the whole ``post`` with its
+    ``token_matches``, which spares a join and a second reading.
+    """
+    tokenized = with_token_matches(posts.fillna({"message": ""})).withColumn("words", F.col("token_matches.span_text"))
+    post = F.struct(*tokenized.drop("row_key", "words").columns)
+    return tokenized.select("*", F.posexplode_outer("token_matches").alias("place", "token")).select(
+        "row_key",
+        "place",
+        "token.span_text",
+        F.col("token.stride").contains("\n").alias("opens_line"),
+        F.slice("words", F.col("place") + 1, n_ahead).alias("ahead"),
+        F.when(F.coalesce("place", F.lit(0)) == 0, post).alias("post"),
+    )
+
+
+def regroup_tokens(tokens: DataFrame, **entries: Column) -> DataFrame:
+    """The posts of ``token_rows`` again, each with the sorted list of its tokens' non-null values of each entry."""
+    lists = (F.sort_array(F.collect_list(entry)).alias(name) for name, entry in entries.items())
+    grouped = tokens.groupBy("row_key").agg(F.collect_list("post")[0].alias("post"), *lists)
+    return grouped.select("row_key", "post.*", *entries)
+
+
 def join_by_post(posts: DataFrame, per_post: DataFrame, how: str) -> DataFrame:
     """Join something derived from the posts back to them.
 

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.functions.spans import TOKEN, find_spans, span_across, start_of, token_kind
-from gristwork.functions.text import find_all
+from gristwork.functions.spans import by_token_kind, find_spans, span_across, start_of
 from gristwork.operators.lookup import Lookup
-from gristwork.operators.segments import SPAN_COLUMNS, join_by_post, token_spans, with_token_matches
+from gristwork.operators.segments import SPAN_COLUMNS, regroup_tokens, token_rows, token_spans
 
 # Chunk grammars over one letter per token: determiner, adjective, noun or verb. A capital opens a new line, which
 # no chunk may run into. The look-behind keeps a long run of adjectives from being scanned again and again.
@@ -21,47 +20,33 @@ class Tagger:
     """
 
     def __init__(self, lexicon: DataFrame):
-        forms = lexicon.groupBy(F.col("kind").alias("form_kind"), F.lower("form").alias("form"))
-        lengths = F.collect_set(F.when(F.col("form_kind") == "suffix", F.length("form")))
-        self._forms = Lookup(forms.agg(F.min("pos_tag").alias("listed")), "form_kind", "form", suffix_lengths=lengths)
-
-    def _tag(self, tokens: DataFrame) -> DataFrame:
-        longest_first = sorted(self._forms.measures["suffix_lengths"], reverse=True)
-        attempts = [("word", "word"), *(("suffix", f"right(word, {length})") for length in longest_first)]
-        tagged = tokens.selectExpr("*", "lower(span_text) AS word", "string(NULL) AS pos_tag")
-        for form_kind, form in attempts:
-            asking = tagged.selectExpr("*", f"'{form_kind}' AS form_kind", f"if(pos_tag IS NULL, {form}, NULL) AS form")
-            answered = self._forms.join(asking, ["row_key"])
-            tagged = answered.selectExpr(*tokens.columns, "word", "coalesce(pos_tag, listed) AS pos_tag")
-        kind = F.col("kind")
-        tag = F.when(kind == "word", F.coalesce("pos_tag", F.lit("NN"))).when(kind == "number", "CD").otherwise("PUNCT")
-        return tagged.withColumn("pos_tag", tag)
+        forms = lexicon.groupBy("kind", F.lower("form").alias("form")).agg(F.min("pos_tag").alias("listed"))
+        self._words = Lookup(forms.where("kind = 'word'").selectExpr("form AS word", "listed"), "word")
+        suffixes = forms.where("kind = 'suffix'").withColumn("size", F.length("form"))
+        self._shortest = suffixes.agg(F.min("size")).first()[0] or 0
+        # Suffixes are filed under their last letters, so one lookup finds the few that a word may end in.
+        longest_first = F.sort_array(F.collect_list(F.struct("size", "form", "listed")), asc=False)
+        self._suffixes = Lookup(suffixes.groupBy(self._ending("form")).agg(longest_first.alias("suffixes")), "ending")
+
+    def _ending(self, word: Column | str) -> Column:
+        return F.right(word, F.lit(self._shortest)).alias("ending")
+
+    def tag(self, tokens: DataFrame) -> DataFrame:
+        """Add the lower-cased ``word`` and the ``pos_tag`` to rows of ``(row_key, span_text)``."""
+        known = self._words.join(tokens.withColumn("word", F.lower("span_text")), ["row_key"])
+        asking = known.select("*", self._ending(F.when(F.col("listed").isNull(), F.col("word"))))
+        by_suffix = F.get(F.filter("suffixes", lambda suffix: F.endswith("word", suffix["form"])), 0)["listed"]
+        of_word = F.coalesce("listed", by_suffix, F.lit("NN"))
+        tag = by_token_kind(F.col("span_text"), of_word, "CD", "PUNCT")
+        return self._suffixes.join(asking, ["row_key"]).select(*tokens.columns, "word", tag.alias("pos_tag"))
 
     def pos_tags(self, posts: DataFrame) -> DataFrame:
         """One row per token, with its ``pos_tag``."""
-        return self._tag(token_spans(posts)).select(*SPAN_COLUMNS, "pos_tag")
-
-    def with_tags(self, posts: DataFrame) -> DataFrame:
-        """Add ``tags``, one per token, and ``codes``, the string that chunk grammars are matched against."""
-        # Line feeds go along, without a tag and with the letter "|", until they have capitalized the letter after them.
-        items = find_all("message", rf"{TOKEN}|\n")
-        tokens = posts.select("row_key", F.posexplode(items).alias("place", "span_text"))
-        tagged = self._tag(tokens.withColumn("kind", token_kind(F.col("span_text"))))
-        tag = F.when(F.col("span_text") != "\n", F.col("pos_tag"))
-        entries = tagged.select("row_key", "place", tag.alias("tag")).withColumn("letter", _chunk_letter(F.col("tag")))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "tag", "letter")))
-        listed = entries.groupBy("row_key").agg(in_order.alias("entries"))
-        codes = F.array_join("entries.letter", "")
-        for letter in "djnv":
-            codes = F.replace(codes, F.lit(f"|{letter}"), F.lit(letter.upper()))
-        derived = listed.select(
-            "row_key", F.array_compact("entries.tag").alias("tags"), F.replace(codes, F.lit("|")).alias("codes")
-        )
-        return join_by_post(posts, derived, "left").withColumn("codes", F.coalesce("codes", F.lit("")))
+        return self.tag(token_spans(posts)).select(*SPAN_COLUMNS, "pos_tag")
 
     def chunks(self, posts: DataFrame, grammar: str) -> DataFrame:
         """One row per leftmost, longest match of a grammar, with its number of tokens."""
-        tagged = with_token_matches(self.with_tags(posts))
+        tagged = with_tags(regroup_tokens(self.tag(token_rows(posts)), tag_entries=tag_entry()))
         sized = F.transform(
             find_spans(F.col("codes"), grammar),
             lambda run: F.struct(_chunk_span(run).alias("span"), F.length(run["span_text"]).alias("n_tokens")),
@@ -69,15 +54,22 @@ class Tagger:
         return tagged.select("row_key", F.inline(sized)).select("row_key", "span.*", "n_tokens").drop("label")
 
 
-def _chunk_letter(tag: Column) -> Column:
-    return (
-        F.when(tag.isNull(), "|")
-        .when(tag.startswith("NN"), "n")
+def tag_entry() -> Column:
+    """What a tagged row of ``token_rows`` hands back to its post."""
+    tag = F.col("pos_tag")
+    letter = (
+        F.when(tag.startswith("NN"), "n")
         .when(tag.startswith("VB") | (tag == "MD"), "v")
         .when(tag == "DT", "d")
         .when(tag == "JJ", "j")
         .otherwise("o")
     )
+    return F.struct("place", tag, F.when(F.col("opens_line"), F.upper(letter)).otherwise(letter).alias("letter"))
+
+
+def with_tags(posts: DataFrame) -> DataFrame:
+    """From ``tag_entries``, add ``tags``, one per token, and ``codes``, the string that chunk grammars search."""
+    return posts.withColumns({"tags": F.col("tag_entries.pos_tag"), "codes": F.array_join("tag_entries.letter", "")})
 
 
 def _chunk_span(run: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.errors import PythonException
 
 from gristwork.jobs.annotation import annotate_table, annotate_with_model
 from gristwork.limits import KEY_ROWS
-from gristwork.operators.layers import LAYER_CELLS, STATUS_CELLS
 from gristwork.operators.own_model import model_layers
 from gristwork.plans import annotation as plans
 from gristwork.plans import annotation_sql
@@ -17,6 +16,21 @@ from gristwork.sources.tables import CELL_SCHEMA, small_table
 from tests.helpers import assert_same_rows, rows, run_sql, write_dataset
 from tests.odd_rows import LEXICON, PHRASES
 
+LAYER_CELLS = {
+    "tokens": "gen:token",
+    "spaces": "gen:spaceToken",
+    "sentences": "gen:sentence",
+    "splits": "gen:split",
+    "verb_groups": "gen:verbGroup",
+    "noun_chunks": "gen:nounChunk",
+    "drugs": "ner:drug",
+    "side_effects": "ner:sideEffect",
+    "regimens": "ner:regimen",
+    "alt_therapies": "ner:altTherapy",
+    "alt_drugs": "ner:altDrug",
+}
+STATUS_CELLS = {"f:is_processed": "1", "f:dStatus": "0", "f:rStatus": "0", "f:adStatus": "0", "f:atStatus": "0"}
+
 
 def with_message(folder, message: str) -> str:
     return write_dataset(

@@ -3,7 +3,7 @@
 import pkgutil
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gristwork.jobs import annotation, cells, clustering, matching, relations
 from gristwork.jobs import grades as grade_jobs
@@ -21,7 +21,7 @@ from gristwork.plans.catalog import named_queries
 from gristwork.sources.cell_tables import CellTable, CellTables
 from gristwork.sources.commits import CommitFolder
 from gristwork.sources.tables import stream_folder
-from gristwork.sources.text_files import read_corpus, read_csv, read_lines
+from gristwork.sources.text_files import list_files, read_corpus, read_csv, read_lines
 from gristwork.streaming.cells import start_cell_upsert, start_pending_dumps
 from gristwork.streaming.grades import start_grade_totals
 from gristwork.streaming.models import start_centroid_updates, start_valid_relations
@@ -67,7 +67,22 @@ def grade_chart(
     spark: SparkSession, sections: str, totals: str, subject: str | None = None, instructor: str | None = None
 ) -> None:
     """Print one chart's data as JSON lines; by default that of the first subject and its first instructor."""
-    chart = grade_jobs.open_chart(spark.read.parquet(sections), totals, subject, instructor)
+    _print_chart(grade_jobs.open_chart(spark.read.parquet(sections), totals, subject, instructor))
+
+
+def grade_dashboard(spark: SparkSession, files: Sequence[str], output: str) -> None:
+    """Turn grade CSV files into the stored choices and totals that dashboard-chart looks up."""
+    grade_jobs.publish_dashboard(read_lines(spark, files), output)
+
+
+def dashboard_chart(
+    spark: SparkSession, dashboard: str, subject: str | None = None, instructor: str | None = None
+) -> None:
+    """Print one chart of a stored dashboard as JSON lines; by default the opening one."""
+    _print_chart(grade_jobs.dashboard_chart(spark, dashboard, subject, instructor))
+
+
+def _print_chart(chart: DataFrame) -> None:
     for bar in chart.orderBy("course_title", "grade_no").toJSON().toLocalIterator():
         print(bar)
 
@@ -82,9 +97,12 @@ def route_puts(spark: SparkSession, puts: str, tables: str, report: str) -> None
     cells.route_puts(spark.read.parquet(puts), CellTables(spark, tables), report)
 
 
-def compact(spark: SparkSession, table: str, output_table: str) -> None:
-    """Copy a cell table without its superseded versions. Lineage columns, such as the batch id, are kept."""
-    CellTable(spark, table).checked().with_stored_lineage().copy_to(output_table, current_only=True)
+def compact(spark: SparkSession, table: str, output_table: str | None = None) -> None:
+    """Drop a cell table's superseded versions, in place or in a copy. Lineage columns, such as the batch id, stay."""
+    if output_table:
+        CellTable(spark, table).checked().with_stored_lineage().copy_to(output_table, current_only=True)
+    else:
+        cells.compact_table(CellTable(spark, table)).show()
 
 
 def export_messages(spark: SparkSession, table: str, output: str) -> None:
@@ -111,7 +129,7 @@ def stamp(
 
 def match(spark: SparkSession, files: Sequence[str], output: str, hashed: bool = False) -> None:
     """Pair each left document of each task file with one right document."""
-    matching.answer_tasks(read_lines(spark, files), output, hashed)
+    matching.answer_tasks(read_lines(spark, files), output, hashed, list_files(spark, files))
 
 
 def classify(
@@ -120,7 +138,6 @@ def classify(
     model: str,
     report: str,
     csv: bool = False,
-    single_line: bool = False,
     drop: Sequence[str] = RELATION_FEATURES.dropped,
     numbers: Sequence[str] = RELATION_FEATURES.numbers,
     label: str = RELATION_FEATURES.label,
@@ -129,17 +146,22 @@ def classify(
 ) -> None:
     """Train a linear SVM on a Parquet table or on CSV files with a header, and show its training accuracy.
 
-    Every column that is neither dropped nor the label is a feature, except for a record_no. If no CSV field holds a
-    line break, --single-line lets many tasks read one file.
+    Every column that is neither dropped nor the label is a feature, except for a record_no. CSV records that cannot
+    be read go to the report's table unreadable.
     """
-    table = read_csv(spark, records, multi_line=not single_line) if csv else spark.read.parquet(records)
+    table, unreadable = read_csv(spark, records, numbers=numbers) if csv else (spark.read.parquet(records), None)
     spec = FeatureSpec.infer(table.drop("record_no"), drop, numbers, label, positive)
-    relations.train_classifier(table, model, report, spec, c).show()
+    relations.train_classifier(table, model, report, spec, c, **({"unreadable": unreadable} if csv else {})).show()
 
 
-def score(spark: SparkSession, records: str, model: str, output: str) -> None:
-    """Score a Parquet table with a saved linear model."""
-    CommitFolder(spark, output).commit(scored=LinearModel.load(spark, model).score(spark.read.parquet(records)))
+def score(spark: SparkSession, records: str, model: str, output: str, csv: bool = False) -> None:
+    """Score a Parquet table, or CSV files with a header, with a saved linear model."""
+    saved, store = LinearModel.load(spark, model), CommitFolder(spark, output)
+    if csv:
+        scored, unreadable = relations.score_csv(spark, records, saved)
+        store.commit(scored=scored, unreadable=unreadable)
+    else:
+        store.commit(scored=saved.score(spark.read.parquet(records)))
 
 
 def score_posts(spark: SparkSession, table: str, phrases: str, records: str, output: str) -> None:
@@ -173,6 +195,12 @@ def cluster_posts(
         clustering.cluster_pending(posts, words, k)
 
 
+def cluster_dumps(spark: SparkSession, dumps: str, model: str, table: str, report: str, k: int = 2) -> None:
+    """Cluster the pending messages of serialized rows as paragraph vectors, and write the cells to a table."""
+    words = ParagraphModel.load(spark, model).for_inference()
+    clustering.cluster_dumps(spark.read.parquet(dumps), words, CellTable(spark, table), report, k)
+
+
 def annotate(
     spark: SparkSession,
     input_table: str,
@@ -231,11 +259,17 @@ def stream_relations(
 
 
 def stream_centroids(
-    spark: SparkSession, source: str, centroids: str, checkpoint: str, k: int = 2, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    centroids: str,
+    checkpoint: str,
+    k: int = 2,
+    memory: float = 1.0,
+    every: str | None = None,
 ) -> None:
-    """Refit centroids on each batch of vectors that arrives in a folder."""
+    """Refit centroids on each batch of vectors that arrives in a folder; earlier ones keep MEMORY of their weight."""
     vectors = stream_folder(spark, source, "doc_vectors")
-    start_centroid_updates(vectors, centroids, StreamRun(checkpoint, every), k).awaitTermination()
+    start_centroid_updates(vectors, centroids, StreamRun(checkpoint, every), k, memory=memory).awaitTermination()
 
 
 def stream_clusters(

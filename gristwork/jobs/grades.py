@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristwork.operators.csv_records import accepted_records, check_records, rejected_lines
@@ -12,9 +12,11 @@ from gristwork.operators.grades import (
     UPLOAD_COLUMNS,
     chart,
     course_totals,
+    dashboard_bars,
     default_choice,
     distribution,
     grade_columns,
+    numbered_totals,
 )
 from gristwork.operators.lookup import Lookup
 from gristwork.sources.commits import CommitFolder
@@ -56,6 +58,29 @@ def publish_distribution(lines: DataFrame, output: str, grades: Sequence[str] =
     return store.latest("distribution")
 
 
+def publish_dashboard(lines: DataFrame, output: str) -> DataFrame:
+    """Replace the numbered ``totals`` and ``rejected`` with those of the given uploads; return every chart's bars."""
+    store = CommitFolder(lines.sparkSession, output)
+    checked = checkpoint(check_records(lines, UPLOAD_COLUMNS))
+    store.commit(totals=_for_lookups(numbered_totals(accepted_records(checked))), rejected=rejected_lines(checked))
+    return dashboard_bars(store.latest("totals"))
+
+
+def dashboard_choices(spark: SparkSession, output: str) -> DataFrame:
+    """The numbered subjects and instructors of a published dashboard."""
+    totals = CommitFolder(spark, output).latest("totals")
+    return totals.select("subject", "subject_no", "instructor", "option_no").distinct()
+
+
+def dashboard_chart(
+    spark: SparkSession, output: str, subject: str | None = None, instructor: str | None = None
+) -> DataFrame:
+    """One chart of a published dashboard. What isn't chosen is the first on offer; an unknown pair gives no rows."""
+    in_subject = F.col("subject_no") == 1 if subject is None else F.col("subject") == subject
+    by_instructor = F.col("option_no") == 1 if instructor is None else F.col("instructor") == instructor
+    return dashboard_bars(CommitFolder(spark, output).latest("totals").where(in_subject & by_instructor))
+
+
 def publish_totals(sections: DataFrame, output: str) -> DataFrame:
     """Start the stored ``totals`` afresh from typed sections, with no upload merged yet."""
     spark = sections.sparkSession

@@ -11,6 +11,7 @@ from gristwork.operators.paragraph_vectors import ParagraphModel
 from gristwork.operators.post_clusters import starter_centroids, top_words
 from gristwork.operators.word_model import DIMENSIONS
 from gristwork.plans.inputs import messages, post_table, saved_starter_centroids, word_model, writable_posts
+from gristwork.sources.cell_tables import CellTable
 from gristwork.sources.tables import read_table, small_table
 from gristwork.workspace import scratch_path, spread
 
@@ -27,6 +28,10 @@ def _as_doubles(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
 
 
+def _as_flagged(assigned: DataFrame) -> DataFrame:
+    return assigned.withColumn("flag", F.lit("1"))
+
+
 def social_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every post as informal text, with the words among them marked."""
     tokens = messages(spark, data_dir).select(
@@ -98,12 +103,20 @@ def kmeans_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending posts split into two freshly fitted clusters, as written back to the table."""
     assigned = jobs.cluster_pending(writable_posts(spark, data_dir), word_model(spark, data_dir))
-    return assigned.withColumn("flag", F.lit("1"))
+    return _as_flagged(assigned.drop("n_known", "embedding"))
 
 
 def cluster_inferred_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: paragraph vectors trained on the corpus, inferred for the pending posts, and clustered."""
-    return jobs.cluster_pending(writable_posts(spark, data_dir), _corpus_model(spark, data_dir).for_inference())
+    model = _corpus_model(spark, data_dir).for_inference()
+    return _as_flagged(jobs.cluster_pending(writable_posts(spark, data_dir), model))
+
+
+def cluster_row_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending messages of the serialized rows, embedded by the corpus model, clustered and written as cells."""
+    dumps, model = read_table(spark, data_dir, "post_dumps"), _corpus_model(spark, data_dir).for_inference()
+    table = CellTable(spark, scratch_path(spark, "clusters"))
+    return _as_flagged(jobs.cluster_dumps(dumps, model, table, scratch_path(spark, "report")))
 
 
 def incremental_cluster_posts(spark: SparkSession, data_dir: str) -> DataFrame:

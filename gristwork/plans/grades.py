@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 from gristwork.jobs import grades as jobs
 from gristwork.operators import tabular
 from gristwork.operators.csv_records import infer_column_types
-from gristwork.operators.grades import ALL_GRADES, COURSE_KEY, UPLOAD_COLUMNS, course_totals, grade_columns
+from gristwork.operators.grades import (
+    ALL_GRADES,
+    COURSE_KEY,
+    UPLOAD_COLUMNS,
+    compare_with_peers,
+    course_totals,
+    grade_columns,
+)
 from gristwork.operators.ordering import number_rows
 from gristwork.sources.tables import read_table
-from gristwork.workspace import scratch_path, spread
+from gristwork.workspace import checkpoint, scratch_path, spread
 
 # The subject and instructor that lookups show unless others are given.
 SUBJECT = "QVT"
@@ -32,6 +39,11 @@ def grade_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_uploads(read_table(spark, data_dir, "grade_csv_lines"), scratch_path(spark, "sections"))
 
 
+def grade_upload_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw uploads, the subjects and instructors to choose from, all their charts, and the one that opens first."""
+    return jobs.publish_dashboard(read_table(spark, data_dir, "grade_csv_lines"), scratch_path(spark, "dashboard"))
+
+
 def grade_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each upload really has, to spot files that break the schema."""
     return infer_column_types(read_table(spark, data_dir, "grade_csv_lines"), UPLOAD_COLUMNS)
@@ -60,6 +72,11 @@ def course_grade_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return tabular.row_shares(totals, COURSE_KEY, grade_columns(), "grade", "students")
 
 
+def compare_course_instructors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each instructor's grades in a course lie from those of the others who taught it."""
+    return compare_with_peers(checkpoint(course_totals(read_table(spark, data_dir, "course_grades"))))
+
+
 def instructor_sections(
     spark: SparkSession, data_dir: str, subject: str = SUBJECT, instructor: str = INSTRUCTOR
 ) -> DataFrame:

@@ -124,3 +124,35 @@ SELECT a.subject, a.grade AS grade_a, b.grade AS grade_b, count(*) AS sections,
 FROM {_long(_SECTIONS)} a JOIN {_long(_SECTIONS)} b ON a.record_no = b.record_no AND a.grade_no < b.grade_no
 GROUP BY ALL
 """
+
+GRADE_UPLOAD_DASHBOARD = f"""
+WITH placed AS (SELECT *, row_number() OVER (ORDER BY file_id, byte_pos) AS place FROM {_UPLOADS}),
+firsts AS (
+    SELECT *, min(place) OVER (PARTITION BY subject) AS subject_place,
+           min(place) OVER (PARTITION BY subject, instructor) AS option_place
+    FROM placed),
+numbered AS (
+    SELECT *, dense_rank() OVER (ORDER BY subject_place)::INT AS subject_no,
+           dense_rank() OVER (PARTITION BY subject ORDER BY option_place)::INT AS option_no
+    FROM firsts)
+SELECT subject, subject_no, instructor, option_no, option_no = 1 AS is_default,
+       option_no = 1 AND subject_no = 1 AS is_opening, course_title, grade, grade_no, sum(n)::BIGINT AS students
+FROM {_long("numbered")}
+GROUP BY ALL
+"""
+
+COMPARE_COURSE_INSTRUCTORS = f"""
+WITH own AS (SELECT {_KEY}, grade_no, sum(n) AS n FROM {_long(_SECTIONS)} GROUP BY ALL),
+beside AS (
+    SELECT *, sum(n) OVER same - n AS peer_n, count(*) OVER same - 1 AS n_peers
+    FROM own WINDOW same AS (PARTITION BY subject, course_title, grade_no)),
+shared AS (
+    SELECT *, n / nullif(sum(n) OVER course, 0) AS share, peer_n / nullif(sum(peer_n) OVER course, 0) AS peer_share
+    FROM beside WINDOW course AS (PARTITION BY {_KEY}))
+SELECT subject, course_title, instructor, n_peers, sum(n)::BIGINT AS students, sum(peer_n)::BIGINT AS peer_students,
+       list(share ORDER BY grade_no) FILTER (share IS NOT NULL) AS shares,
+       list(peer_share ORDER BY grade_no) FILTER (peer_share IS NOT NULL) AS peer_shares,
+       sum(abs(share - peer_share)) / 2 AS distance
+FROM shared
+GROUP BY ALL
+"""

@@ -1,20 +1,23 @@
 import logging
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gristwork.functions.vectors import euclidean_distance
-from gristwork.jobs.clustering import assign_pending, cluster_pending, train_centroids
+from gristwork.jobs.clustering import assign_pending, cluster_dumps, cluster_pending, train_centroids, train_embeddings
 from gristwork.operators.cells import pending_messages
 from gristwork.operators.kmeans import Centroids, Clustering, clustering_error
 from gristwork.operators.post_clusters import starter_centroids
 from gristwork.plans import clustering as plans
 from gristwork.plans.inputs import word_model, writable_posts
+from gristwork.sources.cell_tables import CellTable
+from gristwork.sources.commits import CommitFolder
 from gristwork.sources.tables import SCHEMAS, read_table, small_table
 from tests.brute_force import distances, lloyd_step
 from tests.helpers import assert_same_rows, rows, write_dataset
-from tests.odd_rows import CORPUS, random_vector
+from tests.odd_rows import CORPUS, cell_json, random_vector
 
 
 def usable_vectors(spark, data_dir: str) -> np.ndarray:
@@ -102,7 +105,7 @@ def test_clustering_writes_back_once_and_changes_nothing_else(spark, any_dir, ca
     table, words = writable_posts(spark, any_dir), word_model(spark, any_dir)
     before = {cell[:3]: cell[4] for cell in rows(table.scan())}
     embedded = rows(words.embed(pending_messages(table.versions())).select("row_key", "embedding"))
-    keys, clusters, reported = zip(*rows(cluster_pending(table, words)))
+    keys, clusters, reported = zip(*rows(cluster_pending(table, words).drop("n_known", "embedding")))
 
     assert list(keys) == [key for key, _ in embedded]
     vectors, clusters = np.array([vector for _, vector in embedded]), np.array(clusters)
@@ -123,7 +126,49 @@ def test_inferred_vectors_cluster_every_pending_post_and_equal_messages_alike(sp
     folder = write_dataset(tmp_path, corpus_lines=enumerate(CORPUS), post_cells=posts)
     assigned = [post[1:] for post in rows(plans.cluster_inferred_posts(spark, folder))]
     assert assigned == assigned[: len(posts) // 2] * 2
-    assert {cluster for cluster, _ in assigned} == {0, 1}
+    assert {cluster for _, _, cluster, _, _ in assigned} == {0, 1}
+
+
+def on_topic(topic: str, seed: int, n_words: int) -> str:
+    """Made-up prose of which half the words belong to the topic."""
+    rng = random.Random(seed)
+    return " ".join(f"{rng.choice([topic, 'any'])}{int(60 ** rng.random())}" for _ in range(n_words))
+
+
+def test_inferred_vectors_recover_two_topics_whatever_the_length_of_the_posts(spark, tmp_path):
+    corpus = [on_topic("xy"[no % 2], no, 20) for no in range(600)]
+    lengths = [8, 20, 60, 200, 700] * 20
+    posts = [(f"{'xy'[no % 2]}{no}", "p", "message", 1, on_topic("xy"[no % 2], -no, n)) for no, n in enumerate(lengths)]
+    folder = write_dataset(tmp_path, corpus_lines=enumerate(corpus), post_cells=posts)
+    assigned = plans.cluster_inferred_posts(spark, folder)
+    agreement = np.mean([post.row_key.startswith("x") == post.cluster for post in assigned.collect()])
+    assert max(agreement, 1 - agreement) >= 0.9
+
+
+def test_dumps_are_clustered_and_the_greatest_key_decides_a_row(spark, tmp_path):
+    first, second = "the big dose é", "zorvex ache tea"
+    dumps = [
+        *[("d1", cell_json("twice", value=first))] * 2,
+        ("d2", cell_json("twice", value=second)),
+        ("d3", f'{{"row": "raw", "qualifier": "message", "value": "{first}"}}'),
+        ("d4", cell_json("flagged", value=first) + "\n" + cell_json("flagged", "flag", "0")),
+        ("d5", "cut {"),
+    ]
+    model = train_embeddings(small_table(spark, enumerate(CORPUS), SCHEMAS["corpus_lines"]), f"{tmp_path}/model")
+    table, report = CellTable(spark, f"{tmp_path}/table"), CommitFolder(spark, f"{tmp_path}/report")
+    table.put(small_table(spark, [("raw", "p", "title", 1, "kept")], table.schema))
+    source = small_table(spark, dumps, SCHEMAS["post_dumps"])
+    d1, d2, d3 = sorted(cluster_dumps(source, model.for_inference(), table, report.path).collect())
+    assert d1[2:] == d3[2:] and {d1.cluster, d2.cluster} == {0, 1}
+    assert rows(table.scan().drop("ts")) == [
+        ("raw", "data", "cluster", str(d1.cluster)),
+        ("raw", "data", "flag", "1"),
+        ("raw", "p", "title", "kept"),
+        ("twice", "data", "cluster", str(d2.cluster)),
+        ("twice", "data", "flag", "1"),
+    ]
+    assert_same_rows(report.latest("error"), [(3, 0, 0.0, 0.0)])
+    assert rows(report.latest("rejected")) == [("d5", "line 1 is not a JSON object", "cut {")]
 
 
 def test_posts_with_one_vector_between_them_are_still_flagged(spark, tmp_path):

@@ -60,15 +60,20 @@ def test_grade_files_to_a_chart(spark, run, tmp_path, capsys):
     assert CommitFolder(spark, f"{tmp_path}/totals").latest("totals").groupBy().sum("sections").first()[0] == 11
     assert run("grade-chart --sections @course_grades --totals @totals --subject qvt") == 0
     assert [json.loads(line)["students"] for line in capsys.readouterr().out.splitlines()] == [*range(11), 12, 13]
+    assert run("grade-dashboard --files @grades.csv --output @dashboard") == 0
+    assert run("dashboard-chart --dashboard @dashboard") == 0
+    assert {json.loads(line)["is_opening"] for line in capsys.readouterr().out.splitlines()} == {True}
 
 
 def test_task_files_to_answers(spark, run, tmp_path):
     for no in (1, 4):
         (tmp_path / f"task{no}.txt").write_text("\n".join(TASK_FILES[no]) + "\n")
+    (tmp_path / "task 0.txt").touch()
     assert run("match --files @task*.txt --output @out") == 0
     store = CommitFolder(spark, f"{tmp_path}/out")
     assert [answer[2] for answer in rows(store.latest("answers"))] == [2, 4, 1, 3]
-    assert store.latest("rejected").first().file_id.endswith("task4.txt")
+    reasons = {file_id.rsplit("/")[-1]: reason for file_id, _, reason in rows(store.latest("rejected"))}
+    assert reasons == {"task4.txt": "fewer lines than the count needs", "task%200.txt": "the file is empty"}
 
 
 def test_a_classifier_from_csv_with_its_own_column_names(spark, run, tmp_path):
@@ -83,6 +88,12 @@ def test_a_classifier_from_csv_with_its_own_column_names(spark, run, tmp_path):
     assert run(f"classify --records @train.csv --csv {roles} --model @model --report @report") == 0
     metrics = CommitFolder(spark, f"{tmp_path}/report").latest("metrics").first()
     assert (metrics.n, metrics.n_valid, metrics.n_features, metrics.accuracy_pct) == (20, 10, 4, 100.0)
+    assert run("score --records @train.csv --csv --model @model --output @scores") == 0
+    scores = CommitFolder(spark, f"{tmp_path}/scores")
+    assert dict(rows(scores.latest("scored").select("`Post-Id`", "prediction"))) == {
+        **{str(no): int(no < 10) for no in range(20)}, "x": None
+    }
+    assert scores.latest("unreadable").first().record == "y,k0,far,valid"
 
 
 def test_a_trained_classifier_scores_tables_and_streams_alike(spark, run, tmp_path):
@@ -101,6 +112,7 @@ def test_a_corpus_file_to_clustered_posts(spark, run, odd_dir, tmp_path):
         table = writable_posts(spark, odd_dir)
         assert run(f"cluster-posts --table {table.path} {options}") == 0
         assert pending_messages(table.versions()).isEmpty()
+    assert run("cluster-dumps --dumps @post_dumps --model @model --table @clusters --report @report") == 0
     models = "--model @model --centroids @centroids"
     assert run(f"stream-clusters --source @post_cells --output-table @out {models} --checkpoint @state") == 0
 

@@ -34,6 +34,16 @@ def test_all_layers_come_from_one_shuffle_and_no_python(spark, data_dir):
     executed = physical_plan(layers).split("== Initial Plan ==")[0]
     assert len(re.findall("- Exchange", executed)) == 1
     assert not re.search("Python|Arrow|Pandas", executed)
+    assert len(re.findall("Join", executed)) == len(re.findall("BroadcastHashJoin", executed)) == 4
+    # Tokens, sentences and splits are each searched for once, and once more for what lies between them.
+    assert layers._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 6
+
+
+@pytest.mark.parametrize("name", ["pending_messages", "typed_post_table", "processing_backlog"])
+def test_only_the_needed_cells_are_read_with_their_values(spark, data_dir, name):
+    scans = re.findall(r"\) Scan parquet.*?ReadSchema: .*?\n", physical_plan(QUERIES[name](spark, data_dir)), re.DOTALL)
+    with_values = [scan for scan in scans if "cell_value" in scan]
+    assert with_values and all("EqualTo(qualifier," in scan for scan in with_values)
 
 
 @pytest.mark.parametrize(
@@ -41,7 +51,9 @@ def test_all_layers_come_from_one_shuffle_and_no_python(spark, data_dir):
     [
         "unprocessed_post_cells",
         "tfidf_vectors",
-        "similar_lines_approx",
+        "cosine_self_join",
+        "grade_upload_dashboard",
+        "compare_course_instructors",
         "relation_feature_vectors",
         "drug_effect_signals",
         "post_mean_vectors",

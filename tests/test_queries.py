@@ -3,14 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql.types import StructType
 
 from gristwork.plans.catalog import named_queries
 from tests.helpers import assert_same_rows, physical_plan, run_sql, sql_of, write_dataset
+from tests.result_columns import RESULT_COLUMNS
 
 QUERIES = named_queries()
 SQL = {name: sql_of(query) for name, query in QUERIES.items()}
 
 
+def assert_declared_columns(result, name: str) -> None:
+    assert result.schema.simpleString() == StructType.fromDDL(RESULT_COLUMNS[name]).simpleString()
+
+
 @pytest.fixture(scope="module")
 def datasets(data_dir, odd_dir, tmp_path_factory) -> dict[str, str]:
     return {"sample": data_dir, "odd": odd_dir, "empty": write_dataset(tmp_path_factory.mktemp("empty"))}
@@ -22,6 +28,7 @@ def test_query_agrees_with_its_sql(spark, datasets, name, dataset):
     result = QUERIES[name](spark, datasets[dataset])
     columns, expected = run_sql(datasets[dataset], SQL[name])
     assert result.columns == columns
+    assert_declared_columns(result, name)
     assert expected or dataset == "empty"
     assert_same_rows(result, expected)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
@@ -30,4 +37,6 @@ def test_query_agrees_with_its_sql(spark, datasets, name, dataset):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name]])
 def test_query_without_sql_accepts_empty_tables(spark, datasets, name):
     expected = [(0, 0, 4, None, None, None)] if name == "classify_relations" else []
-    assert_same_rows(QUERIES[name](spark, datasets["empty"]), expected)
+    result = QUERIES[name](spark, datasets["empty"])
+    assert_declared_columns(result, name)
+    assert_same_rows(result, expected)

@@ -1,18 +1,21 @@
 """Language identification by multinomial logistic regression on TF-IDF character n-grams."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristwork.llm.arrays import list_sums, ranges
 from gristwork.llm.frames import settled, uniform_draw
 from gristwork.llm.ftrl import Ftrl, SparseRows, count_features
 from gristwork.llm.texts import per_text, text_slices
-from gristwork.operators.batches import ArrowColumn, to_numpy
+from gristwork.operators.batches import ArrowColumn, list_values, to_matrix, to_numpy
+from gristwork.sources.commits import CommitFolder
+from gristwork.sources.tables import small_table
 from gristwork.workspace import spread
 
 UNDETERMINED = "und"
@@ -54,7 +57,7 @@ def _tfidf(column: ArrowColumn, idf: np.ndarray) -> SparseRows:
     return replace(grams, values=values / np.repeat(np.sqrt(list_sums(values**2, grams.lengths)), grams.lengths))
 
 
-def _summed(df: DataFrame, of_slice, size: int) -> np.ndarray:
+def _summed(df: DataFrame, of_slice: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
     """The sum, over all slices of the rows, of an array of the given size."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,6 +105,20 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        store = CommitFolder(spark, path)
+        common, own = store.latest("common").toArrow(), store.latest("languages").toArrow().sort_by("lang")
+        parameters = list_values(common["idf"]), to_numpy(own["intercept"]), to_matrix(own["weights"], 1 << _BITS)
+        return cls(tuple(own["lang"].to_pylist()), *parameters, common["temperature"][0].as_py())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        own = zip(self.languages, self.intercepts, self.weights)
+        CommitFolder(spark, path).commit(
+            common=small_table(spark, [(self.idf, self.temperature)], "idf array<float>, temperature double"),
+            languages=small_table(spark, own, "lang string, intercept double, weights array<float>"),
+        )
+
     def logits(self, texts: ArrowColumn) -> np.ndarray:
         return _tfidf(texts, self.idf).times(self.weights) + self.intercepts
 

@@ -7,17 +7,20 @@ grades: ``P(grade above the k-th) = sigmoid(s - threshold[k])``.
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristwork.llm.arrays import GOLDEN, begins_run, ranges, runs, scramble
 from gristwork.llm.frames import settled, uniform_draw
 from gristwork.llm.ftrl import Ftrl, SparseRows, count_features
 from gristwork.llm.texts import ASCII_LOWER, Texts, per_text, text_slices
-from gristwork.operators.batches import ArrowColumn, owners, to_numpy
+from gristwork.operators.batches import ArrowColumn, list_values, owners, to_numpy
+from gristwork.sources.commits import CommitFolder
+from gristwork.sources.tables import small_table
 from gristwork.workspace import spread
 
 _BITS = 20
@@ -133,6 +136,16 @@ class QualityModel:
     thresholds: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        grades, thresholds, weights = map(list_values, CommitFolder(spark, path).latest("model").toArrow().columns)
+        return cls(tuple(grades.tolist()), thresholds, weights[None])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        parameters = list(self.grades), self.thresholds, self.weights[0]
+        schema = "grades array<long>, thresholds array<double>, weights array<float>"
+        CommitFolder(spark, path).commit(model=small_table(spark, [parameters], schema))
+
     def predict(self, text: Column | str, min_grade: int) -> Column:
         """A struct of a whole text's ``expected_grade`` and its ``tail_probability`` of ``min_grade`` or better.
 

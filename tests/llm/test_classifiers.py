@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gristwork.llm import ftrl, queries
-from gristwork.llm.language_id import CrossEntropy, train_language_model
-from gristwork.llm.quality import CumulativeLogit, train_quality_model
+from gristwork.llm.language_id import CrossEntropy, LanguageModel, train_language_model
+from gristwork.llm.quality import CumulativeLogit, QualityModel, train_quality_model
 from gristwork.sources.tables import small_table
 from tests.helpers import rows
 from tests.llm.corpus import SYLLABLES, prose, texts_table, with_awkward_rows, write_tables
@@ -75,17 +75,27 @@ def test_a_sharded_model_is_sparse_keeps_rare_languages_and_ignores_the_partitio
 
 
 @pytest.mark.parametrize("lang, expected", [(None, ("und", 0.0)), ("aa", ("aa", 1.0))])
-def test_no_language_or_a_single_one_gives_a_plain_answer(spark, lang, expected):
+def test_no_language_or_a_single_one_gives_a_plain_answer(spark, tmp_path, lang, expected):
     docs = small_table(spark, [(1, "kalo", lang)], LABELLED)
-    assert rows(docs.select(train_language_model(docs).predict("text"))) == [(expected,)]
+    train_language_model(docs).save(spark, str(tmp_path))
+    assert rows(docs.select(LanguageModel.load(spark, str(tmp_path)).predict("text"))) == [(expected,)]
 
 
-def test_unseen_texts_get_their_planted_grades(spark):
+def test_a_saved_language_model_predicts_the_same(spark, tmp_path):
+    rng, docs = np.random.default_rng(0), texts_table(spark, [prose(1, 9), prose(2, 9, "cc")])
+    model = LanguageModel(("aa", "cc"), rng.random(1 << 18, "f"), rng.random(2), rng.random((2, 1 << 18), "f"), 0.5)
+    model.save(spark, str(tmp_path))
+    reloaded = LanguageModel.load(spark, str(tmp_path))
+    assert rows(docs.select(reloaded.predict("text"))) == rows(docs.select(model.predict("text")))
+
+
+def test_a_saved_model_gives_unseen_texts_their_planted_grades(spark, tmp_path):
     marks = {10: "spamword blah", 20: "blah", 30: "", 50: "splendid"}
     grades = list(marks) * 100
     docs = texts_table(spark, [*(f"{prose(no, 20)} {marks[grade]}" for no, grade in enumerate(grades)), None, ""])
     ratings = small_table(spark, [*enumerate(grades[:300]), (0, None), (9999, 10)], RATINGS)
-    model = train_quality_model(with_awkward_rows(docs), with_awkward_rows(ratings))
+    train_quality_model(with_awkward_rows(docs), with_awkward_rows(ratings)).save(spark, str(tmp_path))
+    model = QualityModel.load(spark, str(tmp_path))
     assert model.grades == tuple(marks) and np.all(np.diff(model.thresholds) > 0)
     *graded, null_text, empty_text = rows(model.select(docs, min_grade=30))[300:]
     assert [row[1] for row in graded] == pytest.approx(grades[300:], abs=4)

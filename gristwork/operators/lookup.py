@@ -6,7 +6,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, MapType, NumericType, StringType, StructType
 
 from gristwork.limits import BROADCAST_BYTES, KEY_ROWS
 from gristwork.workspace import checkpoint, measured_checkpoint
@@ -18,6 +18,9 @@ _MOST_HOT_KEYS = 100_000
 def _bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return reduce(add, (_bytes(value[field.name], field.dataType) for field in kind))
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes(F.map_entries(value), ArrayType(entry))
     if isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):

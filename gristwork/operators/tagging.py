@@ -22,21 +22,21 @@ class Tagger:
     def __init__(self, lexicon: DataFrame):
         forms = lexicon.groupBy("kind", F.lower("form").alias("form")).agg(F.min("pos_tag").alias("listed"))
         self._words = Lookup(forms.where("kind = 'word'").selectExpr("form AS word", "listed"), "word")
-        suffixes = forms.where("kind = 'suffix'").withColumn("size", F.length("form"))
-        self._shortest = suffixes.agg(F.min("size")).first()[0] or 0
+        suffixes = forms.where("kind = 'suffix'")
+        self._lengths = sorted(suffixes.agg(F.collect_set(F.length("form"))).first()[0], reverse=True)
         # Suffixes are filed under their last letters, so one lookup finds the few that a word may end in.
-        longest_first = F.sort_array(F.collect_list(F.struct("size", "form", "listed")), asc=False)
-        self._suffixes = Lookup(suffixes.groupBy(self._ending("form")).agg(longest_first.alias("suffixes")), "ending")
+        tags = F.map_from_entries(F.collect_list(F.struct("form", "listed")))
+        self._suffixes = Lookup(suffixes.groupBy(self._ending("form")).agg(tags.alias("suffixes")), "ending")
 
     def _ending(self, word: Column | str) -> Column:
-        return F.right(word, F.lit(self._shortest)).alias("ending")
+        return F.right(word, F.lit(min(self._lengths, default=0))).alias("ending")
 
     def tag(self, tokens: DataFrame) -> DataFrame:
         """Add the lower-cased ``word`` and the ``pos_tag`` to rows of ``(row_key, span_text)``."""
         known = self._words.join(tokens.withColumn("word", F.lower("span_text")), ["row_key"])
         asking = known.select("*", self._ending(F.when(F.col("listed").isNull(), F.col("word"))))
-        by_suffix = F.get(F.filter("suffixes", lambda suffix: F.endswith("word", suffix["form"])), 0)["listed"]
-        of_word = F.coalesce("listed", by_suffix, F.lit("NN"))
+        by_suffix = (F.try_element_at("suffixes", F.right("word", F.lit(length))) for length in self._lengths)
+        of_word = F.coalesce("listed", *by_suffix, F.lit("NN"))
         tag = by_token_kind(F.col("span_text"), of_word, "CD", "PUNCT")
         return self._suffixes.join(asking, ["row_key"]).select(*tokens.columns, "word", tag.alias("pos_tag"))
 

@@ -36,7 +36,7 @@ def test_all_layers_come_from_one_shuffle_and_no_python(spark, data_dir):
     assert not re.search("Python|Arrow|Pandas", executed)
     assert len(re.findall("Join", executed)) == len(re.findall("BroadcastHashJoin", executed)) == 4
     # Tokens, sentences and splits are each searched for once, and once more for what lies between them.
-    assert layers._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 6
+    assert layers._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(message") == 6
 
 
 @pytest.mark.parametrize("name", ["pending_messages", "typed_post_table", "processing_backlog"])

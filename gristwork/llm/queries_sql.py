@@ -6,27 +6,30 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
-), sets AS MATERIALIZED (
-    SELECT doc_id, list_distinct(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 4, sign(len(words))) + 1)]
-    ) AS shingles
-    FROM worded
+), runs AS (
+    SELECT doc_id, place, n_words,
+        concat_ws(' ', word, lead(word) OVER ahead, lead(word, 2) OVER ahead, lead(word, 3) OVER ahead,
+                  lead(word, 4) OVER ahead) AS shingle
+    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)
 ), held AS MATERIALIZED (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, shingle FROM runs WHERE place = 0 OR place + 5 <= n_words)
 ), links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS partner
     FROM held a JOIN held b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
 ), reached(doc_id, origin) AS (
-    SELECT doc_id, doc_id FROM sets
+    SELECT doc_id, doc_id FROM documents
     UNION
     SELECT partner, origin FROM reached JOIN links USING (doc_id)
 )
-SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(origin) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
-FROM sets
+SELECT doc_id,
+    (SELECT count(*) FROM held WHERE held.doc_id = documents.doc_id) AS n_shingles,
+    (SELECT min(origin) FROM reached WHERE reached.doc_id = documents.doc_id) AS component_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = documents.doc_id) AS n_links
+FROM documents
 """
 
 EXACT_DUPLICATE_GROUPS = r"""

@@ -1,10 +1,10 @@
 """DataFrame steps that several operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gristwork.operators.lookup import Lookup
-from gristwork.workspace import written
+from gristwork.workspace import n_tasks, written
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -20,6 +20,15 @@ def settled(df: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def grouped_in_turn(df: DataFrame, turn: Column | str, *keys: str) -> GroupedData:
+    """Group by ``keys``, with the tasks taking groups in the order of their ``turn``.
+
+    Where there are about as many heavy groups as tasks, hashing would give some tasks several and others none.
+    """
+    n = n_tasks(df.sparkSession)
+    return df.withColumn("task", F.pmod(turn, F.lit(n)).cast("int")).repartitionById(n, "task").groupBy("task", *keys)
+
+
 def uniform_draw(*keys: Column | str) -> Column:
     """A number in [0, 1) that depends on the keys alone, so that retries and other clusters draw the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.llm.components import connected_components
-from gristwork.llm.frames import IdSet, one_row_per_id, settled
+from gristwork.llm.frames import IdSet, grouped_in_turn, one_row_per_id, settled
 from gristwork.llm.jaccard_tiles import TILE_LINKS, link_tile
 from gristwork.llm.shingles import sets_with_fronts
 from gristwork.operators.lookup import Lookup, salted_join
-from gristwork.workspace import deal
 
 _PART_SHINGLES = 500_000
 _TILE = ("circle", "band", "low_part", "high_part")
@@ -92,7 +91,8 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5, part_
 
     members = nodes.select("node", "copies", "n_shingles", "can_lead", "shingles")
     members = Lookup(_circles(nodes), "node").join(members, ["node"], "inner")
-    tiles = deal(_tiles(_seats(members, ratio), part_rows), *_TILE).groupBy(*_TILE)
+    turn = F.expr("hash(circle, band) + high_part * (high_part + 1) DIV 2 + low_part")
+    tiles = grouped_in_turn(_tiles(_seats(members, ratio), part_rows), turn, *_TILE)
     links = settled(tiles.applyInArrow(lambda tile: link_tile(tile, ratio), TILE_LINKS))
 
     components = connected_components(links.where("parent < node").select("node", "parent"))

@@ -29,9 +29,10 @@ from gristwork.llm.arrays import (
     scramble,
     to_binary,
 )
+from gristwork.llm.frames import grouped_in_turn
 from gristwork.llm.texts import ASCII_LOWER, Texts, text_slices
 from gristwork.operators.batches import ArrowColumn, owners, starts, to_lists, to_numpy
-from gristwork.workspace import deal, n_tasks
+from gristwork.workspace import n_tasks
 
 _BLOCK_BYTES = 8 << 20
 
@@ -150,7 +151,7 @@ def sets_with_fronts(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
         return pa.concat_tables(_describe(part, *heard, width, bucket_bits, threshold) for part in text_slices(block))
 
     # Both passes take the same columns, so that they read one shuffle of the texts.
-    blocks = deal(docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))), "block").groupBy("block")
+    blocks = grouped_in_turn(docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))), "block", "block")
     reports = blocks.applyInArrow(lambda block: _count_block(block, width, bucket_bits), _COUNTS)
-    answers = deal(reports, "bucket").groupBy("bucket").applyInArrow(_total_bucket, _COUNTS)
-    return blocks.cogroup(deal(answers, "block").groupBy("block")).applyInArrow(describe, _SETS)
+    answers = grouped_in_turn(reports, "bucket", "bucket").applyInArrow(_total_bucket, _COUNTS)
+    return blocks.cogroup(grouped_in_turn(answers, "block", "block")).applyInArrow(describe, _SETS)

@@ -6,18 +6,25 @@ from pyspark.sql import functions as F
 from gristwork.operators.lookup import Lookup
 from gristwork.workspace import n_tasks, written
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Once a table is on shared storage, no retry needs the shuffle files behind it. And Spark's usual Arrow batch of
+# 10,000 rows is far more text than a Python worker should hold.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder, and have Spark free the shuffle files behind it, which no retry needs now."""
+    """``df`` as a table in the shared folder, written with the settings above unless the session has its own."""
     conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    unset = [key for key in _WHILE_WRITING if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, _WHILE_WRITING[key])
     try:
         return written(df)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        for key in unset:
+            conf.unset(key)
 
 
 def grouped_in_turn(df: DataFrame, turn: Column | str, *keys: str) -> GroupedData:

@@ -1,6 +1,6 @@
 """Batches of texts as flat byte arrays, so that tasks split and hash words without a Python step for each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -79,9 +79,12 @@ class Texts:
         return scramble(hashes + words.length.astype(np.uint64) * GOLDEN)
 
 
-def text_slices(rows: pa.RecordBatch | pa.Table, n_bytes: int = SLICE_BYTES) -> list:
+def text_slices(rows: pa.RecordBatch | pa.Table, n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch | pa.Table]:
     """The rows cut into runs whose column ``text`` holds about ``n_bytes``. No text is cut."""
-    return slices(rows, to_numpy(pc.binary_length(rows["text"]).fill_null(0)) + 16, n_bytes)
+    for part in slices(rows, to_numpy(pc.binary_length(rows["text"]).fill_null(0)) + 16, n_bytes):
+        yield part
+        # A worker outlives its task, and Arrow would keep the most memory that any step ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(

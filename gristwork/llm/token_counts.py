@@ -31,7 +31,7 @@ _SYMBOLS = 257
 # Words advance in lockstep while at least this many are unfinished; the last, long ones go on alone.
 _LOCKSTEP_WORDS = 32
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def _byte_alphabet() -> dict[str, int]:

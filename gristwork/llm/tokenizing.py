@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,10 +20,12 @@ from gristwork.workspace import spread
 
 ID_TYPE = "<u4"
 
-# The more text at once, the more often a word is met again.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 256
 
+# The words that a task has encoded, with their ids, are forgotten once they take this much room.
+_KNOWN_BYTES = 20 << 20
+
 # The first bytes of the white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -30,14 +33,15 @@ _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 class TextEncoder:
     """Gives the ids of a ``tokenizers`` definition, without special tokens added.
 
-    A plain byte-level tokenizer never merges across the space before a visible character, so with one of those each
-    distinct word of a batch is encoded only once. Any other tokenizer encodes text by text.
+    A plain byte-level tokenizer never merges across the space before a visible character, so with one of those a
+    word is encoded only when it is new. Any other tokenizer encodes text by text.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._known = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], pa.binary())))
         settings = json.loads(definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         self._is_wordwise = (
@@ -67,6 +71,18 @@ class TextEncoder:
         ends = np.cumsum(self._token_bytes[ids]).searchsorted(np.cumsum(Texts.of(words).lengths), "right")
         return to_binary(ids, np.diff(ends, prepend=0)).take(np.argsort(order))
 
+    def _recall_or_encode(self, words: pa.Array, is_spaced: np.ndarray) -> pa.Array:
+        """The packed ids of some distinct words."""
+        known = self._known if self._known.nbytes < _KNOWN_BYTES else self._known[:0]
+        wanted_at = to_numpy(pc.index_in(known["word"], words).fill_null(-1))
+        rows = np.full(len(words), -1)
+        rows[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(known) + np.arange(len(new))
+        learned = {"word": words.take(new), "ids": self._encode_words(words.take(new), is_spaced[new])}
+        self._known = pa.concat_batches([known, pa.record_batch(learned)])
+        return self._known["ids"].take(rows)
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self._is_wordwise:
@@ -79,7 +95,7 @@ class TextEncoder:
         words = to_binary(texts.data, np.diff(firsts, append=len(texts.data))).dictionary_encode()
         is_spaced = np.ones(len(words.dictionary), bool)
         is_spaced[to_numpy(words.indices)[~is_cut[firsts]]] = False
-        ids, per_word = from_binary(self._encode_words(words.dictionary, is_spaced).take(words.indices), ID_TYPE)
+        ids, per_word = from_binary(self._recall_or_encode(words.dictionary, is_spaced).take(words.indices), ID_TYPE)
         return ids, list_sums(per_word, np.diff(firsts.searchsorted(np.cumsum(texts.lengths)), prepend=0))
 
 

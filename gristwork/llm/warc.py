@@ -24,17 +24,22 @@ def _register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, where: Column | str = "true", **options
+) -> DataFrame:
     """The records of a ``.warc`` or ``.warc.gz`` file, or of all such files under a folder.
 
-    Filters on header columns are applied before a record's block is decoded, and no block is decoded unless
-    ``columns`` has ``payload`` or ``http_head``. Call this once for each query: Spark 4.1 keeps the filters that it
-    last pushed into a loaded Python source. An empty folder gives no rows, and a damaged file raises an error.
+    The parts of ``where`` that test header columns are applied before a record's block is decoded, and no block is
+    decoded unless ``columns`` has ``payload`` or ``http_head``. An empty folder gives no rows, and a damaged file
+    raises an error.
     """
     _register(spark)
     schema = StructType.fromDDL(SCHEMA)
     reader = spark.read.format("warc").schema(StructType([schema[name] for name in columns or schema.names]))
-    return reader.options(**{"min_partitions": spark.sparkContext.defaultParallelism} | options).load(path)
+    records = reader.options(**{"min_partitions": spark.sparkContext.defaultParallelism} | options).load(path)
+    # Spark 4.1 applies the filters last pushed into a loaded Python source to all its scans, so a table that is
+    # filtered in two ways would give wrong rows. No later filter can pass this step.
+    return records.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
@@ -89,7 +94,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     ``refers_to`` the page that holds it. Records of other types are passed over undecoded.
     """
     columns = ["record_type", "record_id", "target_uri", "refers_to", "payload_digest", "http_head", "payload"]
-    records = read_warc(spark, path, columns).where(F.col("record_type").isin("response", "revisit"))
+    records = read_warc(spark, path, columns, F.col("record_type").isin("response", "revisit"))
     return records.select(
         _page_id("record_id").alias("page_id"),
         F.col("target_uri").alias("url"),

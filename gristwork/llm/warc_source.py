@@ -1,7 +1,8 @@
 """The Spark data source ``warc``. Files are reached through PyArrow, so local, HDFS, S3 and GCS paths work.
 
 Reading takes the options ``partition_bytes`` and ``min_partitions``, and any subset of ``SCHEMA`` as its schema.
-Writing takes ``file_bytes`` and ``compression_level``, and only appends.
+Writing takes ``file_bytes`` and ``compression_level``, and only appends. Use it through ``warc.read_warc`` and
+``warc.write_warc``.
 """
 
 import heapq

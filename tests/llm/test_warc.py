@@ -67,13 +67,21 @@ def test_files_of_other_programs_are_read_in_balanced_partitions(spark, tmp_path
 )
 def test_pushed_filters_mean_what_they_do_in_sql(spark, tmp_path, condition, expected):
     (tmp_path / "a.warc").write_bytes(b"".join(RECORDS))
-    assert [row.record_type for row in read_warc(spark, f"{tmp_path}/a.warc").where(condition).collect()] == expected
+    assert [row.record_type for row in read_warc(spark, f"{tmp_path}/a.warc", where=condition).collect()] == expected
+
+
+def test_one_table_of_records_can_be_filtered_in_several_ways(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(RECORDS))
+    records = read_warc(spark, str(tmp_path), ["record_type"])
+    both = records.where("record_type = 'response'").union(records.where("record_type = 'metadata'"))
+    assert rows(both) == [("metadata",), ("response",)]
+    assert records.count() == 3
 
 
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     damaged = compressed_record({"WARC-Type": "request"}, prose(1, 5000).encode(), 6)[:-100] + b"\xff" * 100
     (tmp_path / "a.warc.gz").write_bytes(damaged + compressed_record({"WARC-Type": "resource"}, b"sound", 6))
-    wanted = read_warc(spark, str(tmp_path), ["record_type", "payload"]).where(F.col("record_type") == "resource")
+    wanted = read_warc(spark, str(tmp_path), ["record_type", "payload"], F.col("record_type") == "resource")
     assert rows(wanted) == [("resource", b"sound")]
     assert ") Filter" not in physical_plan(wanted)
     assert rows(read_warc(spark, str(tmp_path), ["record_type"])) == [("request",), ("resource",)]

@@ -261,13 +261,14 @@ def test_the_approximate_join_scores_exactly_and_misses_few_pairs_and_no_copies(
 
 
 def test_the_candidates_of_the_approximate_join_grow_about_linearly(spark, data_root):
-    corpus = read_table(spark, str(data_root / "sf0.1"), "corpus_lines").toDF("doc", "text").orderBy("doc")
+    # Whole corpora are compared, because in parts of one the wanted pairs themselves grow with the square.
     per_line = []
-    for n_lines in (660, 2000, 6000):
-        vectors = sparse_vectors(corpus.limit(n_lines), rarest_first=True).dropDuplicates(["terms", "weights"])
+    for size in ("sf0.001", "sf0.01", "sf0.1"):
+        corpus = read_table(spark, str(data_root / size), "corpus_lines").toDF("doc", "text")
+        vectors = sparse_vectors(corpus, rarest_first=True).dropDuplicates(["terms", "weights"])
         entries = similarity._index_entries(vectors.selectExpr("*", "true AS is_left"), 256)
         keys = similarity._sampled_entries(entries, 0.5, 64).selectExpr("explode(term) AS key").groupBy("key").count()
-        per_line.append(keys.selectExpr("sum(count * (count - 1) / 2)").first()[0] / n_lines)
+        per_line.append(keys.selectExpr("sum(count * (count - 1) / 2)").first()[0] / corpus.count())
     assert max(per_line) < 2 * min(per_line)
 
 

@@ -11,7 +11,7 @@ from gristwork.operators.hinge_scans import solve
 from gristwork.operators.linear_model import LinearModel
 from gristwork.operators.tabular import align_by_key
 from gristwork.sources.tables import small_table
-from gristwork.workspace import spread
+from gristwork.workspace import checkpoint, spread
 
 # Categories are treated exactly, smallest first, up to this many levels and this many Hessian entries in a task.
 _CORE_LEVELS = 64
@@ -24,11 +24,11 @@ class TrainingSet:
     def __init__(self, records: DataFrame, spec: FeatureSpec, fold: Column | None = None):
         examples = spec.examples(records.withColumn("fold", F.lit(0) if fold is None else fold.cast("int")), "fold")
         self._spark = records.sparkSession
-        self._encoder = Encoder(examples, spec)
         content = [quoted(name) for name in examples.columns]
-        distinct = examples.groupBy(*content).agg(F.count("*").alias("copies"))
-        self._examples = self._encoder.encode(spread(distinct, *content)).drop("n_features")
-        sizes = examples.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
+        distinct = checkpoint(spread(examples.groupBy(*content).agg(F.count("*").alias("copies")), *content))
+        self._encoder = Encoder(distinct, spec)
+        self._examples = self._encoder.encode(distinct).drop("n_features")
+        sizes = distinct.groupBy("fold").agg(F.sum("copies"), F.sum(F.col("label") * F.col("copies"))).collect()
         self._folds = {fold_no: (n, n_positive) for fold_no, n, n_positive in sizes}
         self.n = sum(n for n, _ in self._folds.values())
         self.n_positive = sum(n_positive for _, n_positive in self._folds.values())

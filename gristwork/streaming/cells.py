@@ -26,7 +26,7 @@ def start_cell_upsert(puts: DataFrame, tables: CellTables, report: str, run: Str
 
     def write(batch: DataFrame, batch_no: int) -> None:
         batch, found = measured_checkpoint(batch, n_invalid=F.count("reason"))
-        if found["n_invalid"] and batch_no > last_reported:
+        if (found["n_invalid"] or batch_no == 0) and batch_no > last_reported:
             with store.writing(batch_no) as folder:
                 batch.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/rejected")
         tables.put(batch.where(F.col("reason").isNull()))

@@ -1,0 +1,54 @@
+"""Cliques in crowds of near copies, whose links are counted without comparing their pairs.
+
+Two sets link when they differ in at most a fixed share of their summed sizes. Differences obey the triangle inequality,
+so sets that each differ from one *centre* in at most that share of their own size all link with each other. That holds
+for any centre: a poor one makes the clique smaller and leaves more to the tiles, but changes no result.
+"""
+
+from collections.abc import Iterable, Iterator
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gristwork.llm.arrays import find_sorted, from_binary, to_binary
+from gristwork.llm.frames import settled, uniform_draw
+from gristwork.llm.jaccard_tiles import SortedLists, within_slack
+from gristwork.operators.lookup import Lookup
+
+# A centre holds the shingles that most of about this many sets of its crowd have.
+_VOTERS = 31
+
+
+def _centre(voters: pa.Table) -> pa.Table:
+    shingles = SortedLists(*from_binary(voters["shingles"], np.uint64)).majority()
+    return pa.table({"crowd": voters["crowd"][:1], "centre": to_binary(shingles, np.array([len(shingles)]))})
+
+
+def _near_centre(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets, centres = (SortedLists(*from_binary(batch[name], np.uint64)) for name in ("shingles", "centre"))
+        overlaps = np.array([find_sorted(centres[row], sets[row])[1].sum() for row in range(len(batch))], np.int64)
+        is_near = within_slack(sets.lengths + centres.lengths - 2 * overlaps, sets.lengths, threshold)
+        yield batch.select(["crowd", "node", "copies"]).filter(is_near)
+
+
+def clique_links(members: DataFrame, threshold: Fraction, crowd_rows: int) -> DataFrame:
+    """``(node, parent, n_links)`` for each node in a clique: its least node, and the documents of its other nodes.
+
+    ``members`` holds ``(node, copies, shingles, circles)``. More than ``crowd_rows`` nodes with the same first circle
+    are a crowd, and a crowd has one clique at most.
+    """
+    members = members.select("node", "copies", "shingles", F.col("circles")[0].alias("crowd"))
+    crowds = Lookup(members.groupBy("crowd").count().where(F.col("count") > crowd_rows), "crowd")
+    if crowds.is_empty:
+        return members.selectExpr("node", "node AS parent", "copies AS n_links").where(F.lit(False))
+    voters = crowds.join(members, ["node"], "inner").where(uniform_draw("node") * F.col("count") < _VOTERS)
+    centres = Lookup(voters.groupBy("crowd").applyInArrow(_centre, "crowd long, centre binary"), "crowd")
+    placed = centres.join(members, ["node"], "inner")
+    near = settled(placed.mapInArrow(lambda rows: _near_centre(rows, threshold), "crowd long, node long, copies long"))
+    cliques = near.groupBy("crowd").agg(F.min("node").alias("parent"), F.sum("copies").alias("n_docs"))
+    counted = Lookup(cliques, "crowd").join(near, ["node"], "inner")
+    return counted.selectExpr("node", "parent", "n_docs - copies AS n_links")

@@ -3,18 +3,21 @@
 1. Documents with equal sets become one *node*, named by the least of their ids.
 2. Each shingle that lies in the front of several nodes (see ``shingles``) sends them to the *circle* of the least of
    them. Near copies share most of their fronts, so a node joins a few circles and not one per shingle.
-3. A circle is cut into bands of similar size, and a crowded band into parts. A *tile* is a pair of parts.
-4. Tiles bound each overlap by bit counts, intersect what is left, and return links merged into stars.
+3. In a crowd, the nodes that are sure to link with each other form a *clique* (see ``jaccard_cliques``).
+4. A circle is cut into bands of similar size, and a crowded band into parts. A *tile* is a pair of parts that do
+   not both belong to the band's main clique.
+5. Tiles bound each overlap by bit counts, intersect what is left, and return links merged into stars.
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.llm.components import connected_components
 from gristwork.llm.frames import IdSet, grouped_in_turn, one_row_per_id, settled
+from gristwork.llm.jaccard_cliques import clique_links
 from gristwork.llm.jaccard_tiles import TILE_LINKS, link_tile
 from gristwork.llm.shingles import sets_with_fronts
 from gristwork.operators.lookup import Lookup, salted_join
@@ -50,19 +53,39 @@ def _seats(members: DataFrame, threshold: Fraction) -> DataFrame:
     ).drop("circles", "can_lead")
 
 
-def _tiles(seats: DataFrame, part_rows: int) -> DataFrame:
-    """Each seat once for every tile that its part is in. Bands in which nothing can link are left out."""
-    n_parts = F.ceil(F.greatest(F.count("*") / part_rows, F.sum("n_shingles") / _PART_SHINGLES))
-    useful = (F.count("*") > 1) & F.bool_or("leads")
-    bands = seats.groupBy("circle", "band").agg(n_parts.alias("n_parts"), useful.alias("useful")).where("useful")
-    seats = Lookup(bands.drop("useful"), "circle", "band").join(seats, ["node"], "inner")
-    paired = seats.select(
-        "*",
-        F.pmod(F.xxhash64("node", "circle"), "n_parts").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("other"),
+def _bands(seats: DataFrame, part_rows: int) -> DataFrame:
+    """The bands with pairs to compare: their ``main`` clique, its ``n_inner`` parts, and ``n_outer`` for the rest."""
+
+    def n_parts(n_sets: Column, n_shingles: Column) -> Column:
+        return F.ceil(F.greatest(n_sets / part_rows, n_shingles / _PART_SHINGLES))
+
+    totals = F.sum("n_sets").alias("n_sets"), F.sum("n_shingles").alias("n_shingles"), F.bool_or("leads").alias("leads")
+    cliques = seats.withColumn("n_sets", F.lit(1)).groupBy("circle", "band", "clique").agg(*totals)
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("n_sets", "n_shingles", "clique")))
+    bands = cliques.groupBy("circle", "band").agg(*totals, largest.alias("largest"))
+    inner_sets, inner_shingles = (F.zeroifnull(f"largest.{name}") for name in ("n_sets", "n_shingles"))
+    return bands.where(F.col("leads") & (F.col("n_sets") > F.greatest(inner_sets, F.lit(1)))).select(
+        "circle",
+        "band",
+        F.col("largest.clique").alias("main"),
+        n_parts(inner_sets, inner_shingles).alias("n_inner"),
+        n_parts(F.col("n_sets") - inner_sets, F.col("n_shingles") - inner_shingles).alias("n_outer"),
     )
-    sides = {"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")}
-    return paired.withColumns(sides).drop("n_parts", "other")
+
+
+def _tiles(seats: DataFrame, part_rows: int) -> DataFrame:
+    """Each seat once for every tile that its part is in, with the tile's ``turn``. Inner parts meet only outer ones."""
+    seats = Lookup(_bands(seats, part_rows), "circle", "band").join(seats, ["node"], "inner")
+    n_inner, n_outer, draw = F.col("n_inner"), F.col("n_outer"), F.xxhash64("node", "circle")
+    is_inner = F.col("clique") == F.col("main")
+    part = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    n_others = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    paired = seats.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), n_others - 1)).alias("other"))
+    low, high = F.least("part", "other"), F.greatest("part", "other")
+    tile_no = low * (n_outer + n_inner) - F.shiftright(low * (low + 1), 1) + high
+    place = {"low_part": low, "high_part": high, "turn": F.hash("circle", "band") + tile_no}
+    tiles = paired.withColumns({**place, "clique": F.coalesce("clique", "node")})
+    return tiles.drop("main", "n_inner", "n_outer", "other")
 
 
 def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5, part_rows: int = 256) -> DataFrame:
@@ -91,9 +114,10 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5, part_
 
     members = nodes.select("node", "copies", "n_shingles", "can_lead", "shingles")
     members = Lookup(_circles(nodes), "node").join(members, ["node"], "inner")
-    turn = F.expr("hash(circle, band) + high_part * (high_part + 1) DIV 2 + low_part")
-    tiles = grouped_in_turn(_tiles(_seats(members, ratio), part_rows), turn, *_TILE)
-    links = settled(tiles.applyInArrow(lambda tile: link_tile(tile, ratio), TILE_LINKS))
+    sure = Lookup(clique_links(members, ratio, part_rows), "node")
+    members = sure.join(members, ["node"]).withColumnRenamed("parent", "clique").drop("n_links")
+    tiles = grouped_in_turn(_tiles(_seats(members, ratio), part_rows), "turn", *_TILE)
+    links = settled(tiles.applyInArrow(lambda tile: link_tile(tile, ratio), TILE_LINKS)).unionByName(sure.table)
 
     components = connected_components(links.where("parent < node").select("node", "parent"))
     found = links.drop("parent").unionByName(components, allowMissingColumns=True).groupBy("node")

@@ -32,6 +32,17 @@ class SortedLists:
         """The number of values that only one of the two lists holds."""
         return self.lengths[row] + self.lengths[others] - 2 * self.overlaps(row, others)
 
+    def majority(self) -> np.ndarray:
+        """The values that more than half of the lists hold, sorted."""
+        values, counts = runs(np.sort(self.values))
+        return values[2 * counts > len(self.lengths)]
+
+
+def within_slack(differences: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether two sets that have ``sizes`` shingles between them reach the threshold despite their differences."""
+    slack = (1 - threshold) / (1 + threshold)
+    return differences * slack.denominator <= sizes * slack.numerator
+
 
 def bitmaps(sets: SortedLists) -> np.ndarray:
     """A signature for each set, in which every shingle flips one hashed bit (Sandes et al. 2020).
@@ -45,8 +56,7 @@ def bitmaps(sets: SortedLists) -> np.ndarray:
 
 def _departures(sets: SortedLists) -> SortedLists:
     """Each set as its departures from the majority. Differences stay the same, and near copies become short."""
-    shingles, counts = runs(np.sort(sets.values))
-    majority = shingles[2 * counts > len(sets.lengths)]
+    majority = sets.majority()
     lists = [np.setxor1d(sets[row], majority, assume_unique=True) for row in range(len(sets.lengths))]
     return SortedLists(np.concatenate(lists), np.array([len(values) for values in lists]))
 
@@ -55,24 +65,25 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """For each linked set of a tile: its linked documents there, and the least node that it reaches there.
 
     Pairs are counted and merged on the spot, so a tile of near copies returns a row per set and not per pair.
+    Pairs within one ``clique`` are counted elsewhere and left out.
     """
     tile = tile.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
-    nodes, copies, part = (to_numpy(tile[name]) for name in ("node", "copies", "part"))
+    nodes, copies, part, clique = (to_numpy(tile[name]) for name in ("node", "copies", "part", "clique"))
     sets = SortedLists(*from_binary(tile["shingles"], np.uint64))
     earlier_circles = SortedLists(list_values(tile["earlier_circles"]), list_lengths(tile["earlier_circles"]))
     sizes, signatures = sets.lengths, bitmaps(sets)
     if len(tile) >= _CROWD:
         sets = _departures(sets)
     has_two_parts = tile["low_part"][0] != tile["high_part"][0]
-    slack = (1 - threshold) / (1 + threshold)
     too_large = sizes.searchsorted(sizes * threshold.denominator // threshold.numerator, "right")
 
     def close_enough(row: int, others: np.ndarray, differences: np.ndarray) -> np.ndarray:
-        return others[differences * slack.denominator <= (sizes[row] + sizes[others]) * slack.numerator]
+        return others[within_slack(differences, sizes[row] + sizes[others], threshold)]
 
     parents, n_links = nodes.copy(), np.zeros(len(tile), np.int64)
     for row in np.flatnonzero(to_numpy(tile["leads"])):
         others = np.arange(row + 1, too_large[row])
+        others = others[clique[others] != clique[row]]
         if has_two_parts:
             others = others[part[others] != part[row]]
         flipped = np.bitwise_count(signatures[row] ^ signatures[others]).sum(axis=1, dtype=np.int64)

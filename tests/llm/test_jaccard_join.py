@@ -60,6 +60,23 @@ def test_crowds_of_copies_and_near_copies_return_no_pairs_and_lose_no_link(spark
     assert n_edges[0] < 5 * len(texts) < sum(row[3] for row in expected) / 50
 
 
+def test_a_crowd_of_close_copies_reaches_the_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    original, n_tiled, cut = prose(1, 120), [], joining._tiles
+
+    def watched(*arguments):
+        tiles = cut(*arguments)
+        n_tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(joining, "_tiles", watched)
+    close = [f"{edited(original, seed, 1)} end{seed}" for seed in range(800)]
+    texts = [*close, *close[:50], *(edited(original, seed, 3) for seed in range(6))]
+    joined = jaccard_join(texts_table(spark, texts), part_rows=10)
+    assert rows(joined) == brute_force.jaccard_join(dict(enumerate(texts)))
+    # Pairing all of the crowd's 80 parts would send each text to 80 tiles of every circle.
+    assert 0 < n_tiled[0] < 8 * len(texts)
+
+
 def test_the_least_id_of_each_group_stays_despite_awkward_rows(spark):
     docs = with_awkward_rows(texts_table(spark, ODD_TEXTS))
     kept = drop_near_copies(docs)

@@ -13,7 +13,7 @@ A task that fits one tile is solved in one step. A larger one is reduced by pass
 * If that settles little either, the most promising documents of each side are solved together in a tile, as far as
   no document outside could interfere.
 
-Only best partners are shuffled, never the pairs of a task.
+Only best partners are shuffled, never the pairs of a task. They are kept between passes; see ``match_lists``.
 """
 
 from collections.abc import Callable
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from gristwork.limits import TILE_ROWS, TILE_TERMS
 from gristwork.operators.batches import to_numpy
 from gristwork.operators.lookup import Lookup
+from gristwork.operators.match_lists import Shortlists
 from gristwork.operators.match_queues import doubted_in_tiles, sure_pairs
 from gristwork.operators.ordering import number_rows, top_per_group
 from gristwork.operators.similarity import similar_across_sides, vector_kind
@@ -229,7 +230,8 @@ def _solve_what_fits(docs: DataFrame, min_sim: float) -> tuple[DataFrame, DataFr
     return solved, None if large.is_empty else sized.where(~fits).select(docs.columns)
 
 
-def _match_large(docs: DataFrame, offers: Offers, doubted: Callable, min_sim: float) -> DataFrame:
+def _match_large(docs: DataFrame, offers: Offers, rivals: Offers, doubted: Callable, min_sim: float) -> DataFrame:
+    """``offers`` is asked once per pass, about all documents; ``rivals`` about the arenas of a front."""
     spark = docs.sparkSession
     found = scratch_path(spark, "matches")
     while docs is not None:
@@ -240,7 +242,7 @@ def _match_large(docs: DataFrame, offers: Offers, doubted: Callable, min_sim: fl
             is_slow = 2 * queued.count() < _SLOW_SHARE * rest.count()
             taken, rest = taken.unionByName(queued), unmatched(rest, queued)
             if is_slow:
-                front, rest = _take_front(rest, offers, min_sim)
+                front, rest = _take_front(rest, rivals, min_sim)
                 taken = taken.unionByName(front)
         solved, docs = _solve_what_fits(rest.drop("edge", "sim"), min_sim)
         solved.unionByName(taken).write.mode("append").parquet(found)
@@ -256,7 +258,8 @@ def match_tasks(docs: DataFrame) -> DataFrame:
     solved, large = _solve_what_fits(docs, 0.0)
     if large is None:
         return solved
-    return solved.unionByName(_match_large(shared_terms_only(large), _tile_offers, doubted_in_tiles, 0.0))
+    reduced = shared_terms_only(large)
+    return solved.unionByName(_match_large(reduced, Shortlists().offers, _tile_offers, doubted_in_tiles, 0.0))
 
 
 def match_pool(docs: DataFrame, min_sim: float) -> DataFrame:
@@ -287,4 +290,4 @@ def match_pool(docs: DataFrame, min_sim: float) -> DataFrame:
         in_crowds = _tile_offers(checkpoint(kinds.join(crowds, ["is_left", "kind"])), "crowd")
         return listed.unionByName(in_crowds.where(score(F.col("sim")) >= score(F.lit(min_sim))).select(listed.columns))
 
-    return _match_large(pool, offers, doubted, min_sim).drop("task")
+    return _match_large(pool, offers, offers, doubted, min_sim).drop("task")

@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from gristwork.jobs.matching import answer_tasks
 from gristwork.limits import TASK_ROWS, TILE_ROWS, TILE_TERMS
-from gristwork.operators import large_tasks, matching, similarity
+from gristwork.operators import large_tasks, match_lists, matching, similarity
 from gristwork.operators.similarity import similar_across_sides, vector_kind
 from gristwork.operators.tfidf import sparse_vectors
 from gristwork.operators.tiles import sparse_product
@@ -52,6 +52,19 @@ def test_following_best_partners_equals_the_serial_pass(scores):
     assert sorted(zip(*matching.greedy_cells(scores, lambda *_: True))) == sorted(pair[:2] for pair in expected)
 
 
+@given(arrays(np.float64, array_shapes(min_dims=2, max_dims=2, max_side=7), elements=st.sampled_from([0.0, 1e-9, 1.0])))
+@settings(deadline=None)
+def test_leading_partners_are_the_best_and_among_equals_the_first(sims):
+    own, other = (
+        pa.table({"is_left": [True] * n, "kind": range(n), "doc": range(n), "asks": np.arange(n) % 3 > 0})
+        for n in sims.shape
+    )
+    found = match_lists._leading_partners(own, other, sims, 3).to_pydict()
+    ranked = np.argsort(-sims, kind="stable")[:, :3]
+    expected = [(row, column) for row in range(len(sims)) if row % 3 for column in sorted(ranked[row])]
+    assert sorted(zip(found["doc"], found["partner"])) == expected
+
+
 def test_matching_is_greedy_and_not_the_best_total():
     assert sorted(zip(*matching.greedy_cells(np.array([[0.9, 0.8], [0.8, 0.1]]), lambda *_: True))) == [(0, 0), (1, 1)]
 
@@ -175,6 +188,23 @@ def test_near_copies_of_unequal_weight_are_matched_in_one_pass(spark, tmp_path,
     assert len(passes) == 1
 
 
+def test_later_passes_score_only_the_documents_whose_lists_have_run_out(spark, tmp_path, configure, monkeypatch):
+    configure(TILE_ROWS, 64)
+    monkeypatch.setattr(match_lists, "_CUT_PLACE", 5)
+    asking_shares, score_anew = [], match_lists._new_lists
+
+    def watched(kinds):
+        asking_shares.append(np.mean([asks for *_, asks in set(rows(kinds.select("is_left", "doc", "asks")))]))
+        return score_anew(kinds)
+
+    monkeypatch.setattr(match_lists, "_new_lists", watched)
+    left, right = (random_texts(seed, 160, 90, 9) for seed in (11, 12))
+    lines = as_lines({1: task(left + left[:20], right + right[:20])})
+    folder = write_dataset(tmp_path, match_lines=lines)
+    assert_same_rows(plans.match_documents(spark, folder), brute_force.match_files(lines))
+    assert asking_shares[0] == 1 and 0 < asking_shares[1] < 0.25
+
+
 def test_a_very_large_task_without_close_pairs_is_ranked_from_a_few(spark, tmp_path, configure, monkeypatch):
     configure(TASK_ROWS, 11)
     n_scored, rank = [], large_tasks.best_pairs

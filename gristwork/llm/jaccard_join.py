@@ -3,13 +3,15 @@
 1. Documents with equal sets become one *node*, named by the least of their ids.
 2. Each shingle that lies in the front of several nodes (see ``shingles``) sends them to the *circle* of the least of
    them. Near copies share most of their fronts, so a node joins a few circles and not one per shingle.
-3. In a crowd, the nodes that are sure to link with each other form a *clique* (see ``jaccard_cliques``).
+3. In a crowd, the nodes that are sure to link with each other form a *clique* (see ``jaccard_crowds``). Where links
+   are not counted, all nodes that are sure to be connected serve as one.
 4. A circle is cut into bands of similar size, and a crowded band into parts. A *tile* is a pair of parts that do
    not both belong to the band's main clique.
 5. Tiles bound each overlap by bit counts, intersect what is left, and return links merged into stars.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gristwork.llm.components import connected_components
 from gristwork.llm.frames import IdSet, grouped_in_turn, one_row_per_id, settled
-from gristwork.llm.jaccard_cliques import clique_links
+from gristwork.llm.jaccard_crowds import clique_links, star_links
 from gristwork.llm.jaccard_tiles import TILE_LINKS, link_tile
 from gristwork.llm.shingles import sets_with_fronts
 from gristwork.operators.lookup import Lookup, salted_join
@@ -88,18 +90,8 @@ def _tiles(seats: DataFrame, part_rows: int) -> DataFrame:
     return tiles.drop("main", "n_inner", "n_outer", "other")
 
 
-def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5, part_rows: int = 256) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for every document of ``(doc_id, text)``.
-
-    Words are runs of anything but ASCII white space, with A-Z lower-cased. A document's set holds its distinct runs
-    of ``width`` words, or all its words as one if it has fewer. Two documents link when their intersection is at
-    least ``threshold`` of their union. ``n_links`` counts a document's links, copies included, and ``component_id``
-    is the least id that they lead to. No link is missed; shingles are compared by their 64-bit hashes.
-
-    A null or wordless text has an empty set and no links. Texts of any length are read whole. Rows without an id are
-    left out, rows that repeat one count once, and other columns are ignored. A task compares two parts of about
-    ``part_rows`` sets at a time.
-    """
+def _join(docs: DataFrame, threshold: float, width: int, part_rows: int, sure_links: Callable) -> DataFrame:
+    """The whole join. The tiles compare no two nodes to which ``sure_links`` gives the same parent."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must lie in (0, 1] and width must be positive")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -114,7 +106,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5, part_
 
     members = nodes.select("node", "copies", "n_shingles", "can_lead", "shingles")
     members = Lookup(_circles(nodes), "node").join(members, ["node"], "inner")
-    sure = Lookup(clique_links(members, ratio, part_rows), "node")
+    sure = Lookup(sure_links(members, ratio, part_rows), "node")
     members = sure.join(members, ["node"]).withColumnRenamed("parent", "clique").drop("n_links")
     tiles = grouped_in_turn(_tiles(_seats(members, ratio), part_rows), "turn", *_TILE)
     links = settled(tiles.applyInArrow(lambda tile: link_tile(tile, ratio), TILE_LINKS)).unionByName(sure.table)
@@ -134,8 +126,32 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5, part_
     )
 
 
+def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5, part_rows: int = 256) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, n_links)`` for every document of ``(doc_id, text)``.
+
+    Words are runs of anything but ASCII white space, with A-Z lower-cased. A document's set holds its distinct runs
+    of ``width`` words, or all its words as one if it has fewer. Two documents link when their intersection is at
+    least ``threshold`` of their union. ``n_links`` counts a document's links, copies included, and ``component_id``
+    is the least id that they lead to. No link is missed; shingles are compared by their 64-bit hashes.
+
+    A null or wordless text has an empty set and no links. Texts of any length are read whole. Rows without an id are
+    left out, rows that repeat one count once, and other columns are ignored. A task compares two parts of about
+    ``part_rows`` sets at a time.
+    """
+    return _join(docs, threshold, width, part_rows, clique_links)
+
+
+def jaccard_components(docs: DataFrame, threshold: float = 0.75, width: int = 5, part_rows: int = 256) -> DataFrame:
+    """The rows of ``jaccard_join`` without ``n_links``.
+
+    Documents that are known to be connected need not be compared, so the work on a crowd of edits of one text grows
+    with their number and not with their pairs, even if they are too different to link with each other.
+    """
+    return _join(docs, threshold, width, part_rows, star_links).drop("n_links")
+
+
 def drop_near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have the least id of their ``jaccard_join`` component."""
     docs = one_row_per_id(docs)
-    components = jaccard_join(docs, threshold, width)
+    components = jaccard_components(docs, threshold, width)
     return IdSet(components.where("doc_id != component_id").select("doc_id")).drop(docs)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from gristwork.limits import BROADCAST_BYTES, KEY_ROWS
 from gristwork.llm import jaccard_join as joining
 from gristwork.llm import shingles
-from gristwork.llm.jaccard_join import drop_near_copies, jaccard_join
+from gristwork.llm.jaccard_join import drop_near_copies, jaccard_components, jaccard_join
 from gristwork.llm.jaccard_tiles import SortedLists, bitmaps
 from tests.helpers import rows
 from tests.llm import brute_force
@@ -38,8 +38,9 @@ def test_dense_overlaps_are_counted_once_across_circles_bands_and_parts(spark, m
     rng = random.Random(width)
     vocabulary = "abcdefghijklmnop"[: 16 // width**2 + 1]
     texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(14 * width))) for _ in range(200)]
-    joined = jaccard_join(texts_table(spark, texts), float(threshold), width, part_rows=20)
-    assert rows(joined) == brute_force.jaccard_join(dict(enumerate(texts)), threshold, width)
+    docs, expected = texts_table(spark, texts), brute_force.jaccard_join(dict(enumerate(texts)), threshold, width)
+    assert rows(jaccard_join(docs, float(threshold), width, part_rows=20)) == expected
+    assert rows(jaccard_components(docs, float(threshold), width, part_rows=20)) == [row[:3] for row in expected]
 
 
 def test_crowds_of_copies_and_near_copies_return_no_pairs_and_lose_no_link(spark, configure, monkeypatch):
@@ -60,15 +61,22 @@ def test_crowds_of_copies_and_near_copies_return_no_pairs_and_lose_no_link(spark
     assert n_edges[0] < 5 * len(texts) < sum(row[3] for row in expected) / 50
 
 
-def test_a_crowd_of_close_copies_reaches_the_tiles_in_proportion_to_its_size(spark, monkeypatch):
-    original, n_tiled, cut = prose(1, 120), [], joining._tiles
+@pytest.fixture
+def n_tiled(monkeypatch) -> list[int]:
+    """The number of rows that each join of a test sends to its tiles."""
+    counts, cut = [], joining._tiles
 
     def watched(*arguments):
         tiles = cut(*arguments)
-        n_tiled.append(tiles.count())
+        counts.append(tiles.count())
         return tiles
 
     monkeypatch.setattr(joining, "_tiles", watched)
+    return counts
+
+
+def test_a_crowd_of_close_copies_reaches_the_tiles_in_proportion_to_its_size(spark, n_tiled):
+    original = prose(1, 120)
     close = [f"{edited(original, seed, 1)} end{seed}" for seed in range(800)]
     texts = [*close, *close[:50], *(edited(original, seed, 3) for seed in range(6))]
     joined = jaccard_join(texts_table(spark, texts), part_rows=10)
@@ -77,6 +85,16 @@ def test_a_crowd_of_close_copies_reaches_the_tiles_in_proportion_to_its_size(spa
     assert 0 < n_tiled[0] < 8 * len(texts)
 
 
+def test_the_components_of_loose_copies_are_found_without_pairing_them(spark, n_tiled, either_join):
+    original = prose(1, 120)
+    # Three edits leave a text linked with the original, but hardly ever with another text of three edits.
+    loose, strays = [edited(original, seed, 3) for seed in range(600)], [edited(original, seed, 4) for seed in range(4)]
+    texts = [*loose, original, *strays, prose(2, 120)]
+    components = jaccard_components(texts_table(spark, texts), part_rows=10)
+    assert rows(components) == [row[:3] for row in brute_force.jaccard_join(dict(enumerate(texts)))]
+    assert n_tiled[0] < 8 * len(texts)
+
+
 def test_the_least_id_of_each_group_stays_despite_awkward_rows(spark):
     docs = with_awkward_rows(texts_table(spark, ODD_TEXTS))
     kept = drop_near_copies(docs)

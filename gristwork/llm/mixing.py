@@ -2,31 +2,37 @@
 
 Spark sums the tokens of each cell, which is one combination of the targets' levels. Raking finds the sampling rate of
 each cell at which all margins meet their targets together, and every document is drawn at its cell's rate.
+Cells that are measured small enough to broadcast are raked in NumPy; more of them take the same steps as tables.
 """
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.functions.names import named
-from gristwork.llm.frames import uniform_draw
+from gristwork.llm.frames import settled, uniform_draw
 from gristwork.operators.batches import to_numpy
+from gristwork.operators.lookup import Lookup
 from gristwork.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# The relative share of tokens for each value of a column. None stands for null and for all values not named.
-Shares = Mapping[str | None, float]
+# The relative share of tokens for each value of a column. In a mapping, None stands for null and for all values not
+# named. A table of ``(level, share)`` has one row per value, null included, and may be of any size.
+Shares = Mapping[str | None, float] | DataFrame
 
-# The cells are collected and broadcast, so their number is checked against the targets before any work is done.
-_MOST_CELLS = 2_000_000
+# Raking ends when no margin is off by more than this part of the budget.
+_TOLERANCE = 1e-9
 _MOST_SWEEPS = 2000
+_CONFLICT = "the target shares conflict; a margin is off by %.3g of the budget"
+
+# A cell remembers how far past the limit it has been pushed, within a range that cannot overflow.
+_MOST_EXCESS = 1e9
 
 
 def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]], otherwise: str = "general") -> Column:
@@ -42,15 +48,13 @@ def _tokens() -> Column:
     return F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
 
 
-def tempered_shares(docs: DataFrame, column: str, exponent: float, n_named: int = 100) -> Shares:
+def tempered_shares(docs: DataFrame, column: str, exponent: float) -> DataFrame:
     """Shares in proportion to each value's ``n_tokens`` to the power ``exponent``: 1 keeps the mix, 0 evens it out.
 
-    The ``n_named`` largest values get shares of their own, and all others and null share one.
+    Every value with tokens, null included, gets its own row of ``(level, share)``.
     """
     totals = docs.groupBy(named(column).cast("string").alias("level")).agg(F.sum(_tokens()).alias("tokens"))
-    tokens = dict(totals.dropna().orderBy(F.desc("tokens"), "level").limit(n_named).collect())
-    tokens[None] = (docs.agg(F.sum(_tokens())).first()[0] or 0) - sum(tokens.values())
-    return {level: float(n) ** exponent for level, n in tokens.items() if n}
+    return totals.where("tokens > 0").select("level", F.pow("tokens", F.lit(exponent)).alias("share"))
 
 
 def _attainable(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
@@ -83,15 +87,84 @@ def rake(
             drawn = np.bincount(levels, tokens * np.minimum(weights, max_rate), len(goal))
             miss = max(miss, np.abs(drawn - goal).max())
             factors = np.divide(goal, drawn, out=np.ones(len(goal)), where=drawn > 0)
-            # A cell remembers how far past the limit it has been pushed, within a range that cannot overflow.
-            weights = np.minimum(weights * factors[levels], max_rate * 1e9)
-        if miss <= 1e-9 * budget:
+            weights = np.minimum(weights * factors[levels], max_rate * _MOST_EXCESS)
+        if miss <= _TOLERANCE * budget:
             break
     else:
-        log.warning("the target shares conflict; a margin is off by %.3g of the budget", miss / budget)
+        log.warning(_CONFLICT, miss / budget)
     return np.minimum(weights, max_rate)
 
 
+def _rake_collected(cells: DataFrame, keys: Sequence[str], budget: float, max_rate: float) -> DataFrame:
+    """The ``keys`` and ``rate`` of cells that hold ``tokens`` and, for each key, its level's ``<key>_share``."""
+    table = cells.toArrow().sort_by([(key, "ascending") for key in keys])
+    margins = []
+    for key in keys:
+        levels = table[key].combine_chunks().dictionary_encode().indices.to_numpy()
+        _, first_cells = np.unique(levels, return_index=True)
+        margins.append((levels, to_numpy(table[f"{key}_share"])[first_cells]))
+    rates = rake(to_numpy(table["tokens"]).astype(np.float64), margins, budget, max_rate)
+    records = zip(*(table[key].to_pylist() for key in keys), rates.tolist())
+    return small_table(cells.sparkSession, records, "".join(f"{key} string, " for key in keys) + "rate double")
+
+
+def _attainable_goals(cells: DataFrame, key: str, budget: float, max_rate: float) -> Lookup:
+    """``_attainable`` for any number of levels, as ``<key>_goal``. Only the tokens per unit of share are collected."""
+    totals = F.max(f"{key}_share").alias("share"), (F.sum("tokens") * max_rate).alias("supply")
+    levels = settled(cells.groupBy(key).agg(*totals))
+    share, supply = F.col("share"), F.col("supply")
+    per_share = 0.0
+    while True:
+        exhausted = share * per_share >= supply
+        taken, open_share = levels.agg(F.sum(F.when(exhausted, supply)), F.sum(F.when(~exhausted, share))).first()
+        needed = (budget - (taken or 0)) / open_share if open_share else 0.0
+        if needed <= per_share:
+            return Lookup(levels.select(key, F.least(share * per_share, supply).alias(f"{key}_goal")), key)
+        per_share = needed
+
+
+def _rake_table(cells: DataFrame, keys: Sequence[str], budget: float, max_rate: float) -> DataFrame:
+    """``_rake_collected`` by grouped sums and joins, for any number of cells."""
+    has_shares = reduce(and_, (F.col(f"{key}_share") > 0 for key in keys))
+    cells = cells.withColumn("tokens", F.when(has_shares, F.col("tokens")).otherwise(0))
+    for goals in [_attainable_goals(cells, key, budget, max_rate) for key in keys]:
+        cells = goals.join(cells, keys)
+    tokens, weight, goal, drawn = map(F.col, ("tokens", "weight", "goal", "drawn"))
+    fixed = [*keys, *(f"{key}_goal" for key in keys), "tokens"]
+    cells = settled(cells.select(*fixed, (tokens > 0).cast("double").alias("weight")))
+    rate = F.least(weight, F.lit(max_rate))
+    adjusted = F.least(weight * F.when(drawn > 0, goal / drawn).otherwise(1), F.lit(max_rate * _MOST_EXCESS))
+    for _ in range(_MOST_SWEEPS):
+        miss = 0.0
+        for key in reversed(keys):
+            sums = cells.groupBy(key).agg(F.max(f"{key}_goal").alias("goal"), F.sum(tokens * rate).alias("drawn"))
+            margin = Lookup(sums, key, miss=F.max(F.abs(drawn - goal)))
+            miss = max(miss, margin.measures["miss"])
+            cells = settled(margin.join(cells, keys).select(*fixed, adjusted.alias("weight")))
+        if miss <= _TOLERANCE * budget:
+            break
+    else:
+        log.warning(_CONFLICT, miss / budget)
+    return cells.select(*keys, rate.alias("rate"))
+
+
+def _level_key(value: Column, shares: Shares) -> Column:
+    """The level that a value falls in, as a string that is never null, so that null joins like any other level."""
+    value = value.cast("string")
+    if isinstance(shares, Mapping):
+        value = F.when(value.isin([level for level in shares if level is not None]), value)
+    return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
+
+
+def _with_shares(cells: DataFrame, key: str, keys: Sequence[str], shares: Shares) -> DataFrame:
+    """Add ``<key>_share``, which is 0 for a level without a share."""
+    if isinstance(shares, Mapping):
+        shares = small_table(cells.sparkSession, zip(shares, map(float, shares.values())), "level string, share double")
+    name = f"{key}_share"
+    table = shares.select(_level_key(F.col("level"), shares).alias(key), F.col("share").cast("double").alias(name))
+    return Lookup(table, key).join(cells, keys).fillna({name: 0.0})
+
+
 def mix_documents(
     docs: DataFrame, targets: Mapping[str, Shares], budget_share: float, max_epochs: float = 1.0, seed: int = 0
 ) -> DataFrame:
@@ -104,22 +177,20 @@ def mix_documents(
     Null or negative ``n_tokens`` count as 0. The draw depends on ``doc_id`` and ``seed`` alone, so rows with the same
     id, or with none, draw alike. Other columns are ignored. ``docs`` is read twice.
     """
-    names = {column: [level for level in shares if level is not None] for column, shares in targets.items()}
-    shape = [len(levels) + 1 for levels in names.values()]
-    if not targets or math.prod(shape) > _MOST_CELLS:
-        raise ValueError(f"the targets must name a column, and may form at most {_MOST_CELLS} cells")
-    cell = F.lit(0).cast("long")
-    for (column, levels), size in zip(names.items(), shape):
-        level = F.array_position(F.lit(levels).cast("array<string>"), named(column).cast("string"))
-        cell = cell * size + F.coalesce(level, F.lit(0))
-
-    totals = docs.select(cell.alias("cell"), _tokens().alias("tokens")).groupBy("cell").sum("tokens")
-    cells, tokens = map(to_numpy, totals.toArrow().sort_by("cell").columns)
-    shares = [np.array([targets[column].get(level, 0.0) for level in [None, *names[column]]]) for column in targets]
-    margins = list(zip(np.unravel_index(cells, shape), shares))
-    rates = rake(tokens.astype(np.float64), margins, budget_share * tokens.sum(), max_epochs)
-
-    table = F.broadcast(small_table(docs.sparkSession, zip(cells.tolist(), rates.tolist()), "cell long, rate double"))
-    rows = docs.select(F.struct("doc_id", *map(named, targets), "n_tokens").alias("row"), cell.alias("cell"))
+    if not targets:
+        raise ValueError("the targets must name a column")
+    keys = [f"level_{no}" for no in range(len(targets))]
+    levels = [_level_key(named(column), targets[column]).alias(key) for key, column in zip(keys, targets)]
+
+    totals = docs.select(*levels, _tokens().alias("tokens")).groupBy(keys).agg(F.sum("tokens").alias("tokens"))
+    for key, shares in zip(keys, targets.values()):
+        totals = _with_shares(totals, key, keys, shares)
+    cells = Lookup(totals, *keys, tokens=F.sum("tokens"))
+    if budget := budget_share * (cells.measures["tokens"] or 0):
+        rates = (_rake_collected if cells.is_small else _rake_table)(cells.table, keys, budget, float(max_epochs))
+    else:
+        rates = cells.table.select(*keys, F.lit(0.0).alias("rate"))
+
+    rows = docs.select(F.struct("doc_id", *map(named, targets), "n_tokens").alias("row"), *levels)
     copies = F.ceil(F.col("rate") - uniform_draw("row.doc_id", F.lit(seed)))
-    return rows.join(table, "cell").select("row.*", "rate", copies.alias("copies"))
+    return Lookup(rates, *keys).join(rows, ["row"], "inner").select("row.*", "rate", copies.alias("copies"))

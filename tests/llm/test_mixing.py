@@ -4,7 +4,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gristwork.llm import queries
+from gristwork.limits import BROADCAST_BYTES, KEY_ROWS
+from gristwork.llm import mixing, queries
 from gristwork.llm.mixing import keyword_topic, mix_documents, rake, tempered_shares
 from gristwork.sources.tables import small_table
 from tests.helpers import rows
@@ -74,10 +75,35 @@ def test_awkward_rows_and_unnamed_levels_get_defined_rates(spark):
     )
 
 
-def test_tempering_pools_null_with_the_smallest_levels(spark):
+def test_tempering_gives_null_and_the_smallest_levels_their_own_shares(spark):
     sizes = {"a": 100, "b": 25, "c": 5, None: 4}
     docs = small_table(spark, [(1, source, None, None, n) for source, n in sizes.items()], WEIGHED)
-    assert tempered_shares(docs, "source", 0.5, n_named=2) == {"a": 10, "b": 5, None: 3}
+    tempered = dict(tempered_shares(docs, "source", 0.5).collect())
+    assert tempered == pytest.approx({"a": 10, "b": 5, "c": 5**0.5, None: 2}, rel=1e-12)
+
+
+def test_each_of_a_thousand_small_sources_gets_its_tempered_share(spark, either_join):
+    records = [(no, f"small{no}", "a", "x", 100) for no in range(1000)] + [(1000, "hot", "a", "x", 50_000)]
+    docs = small_table(spark, records, WEIGHED)
+    mixed = mix_documents(docs, {"source": tempered_shares(docs, "source", 0.5)}, budget_share=0.6).collect()
+    per_share = 0.6 * 150_000 / (1000 * 100**0.5 + 50_000**0.5)
+    expected = {source: per_share / n_tokens**0.5 for _, source, _, _, n_tokens in records}
+    assert {row.source: row.rate for row in mixed} == pytest.approx(expected)
+
+
+def test_cells_too_many_to_collect_are_raked_to_the_same_rates(spark, configure, monkeypatch):
+    sizes = {"hot": (9000, 4000), "": (2000, 1000), None: (1500, 700), "short": (2, 1), "wordless": (0, None)}
+    cells = [(source, lang, None, n) for source, pair in sizes.items() for lang, n in zip("ab", pair)]
+    docs = small_table(spark, [(no, *cell) for no, cell in enumerate([*cells, ("hot", "c", None, 50)])], WEIGHED)
+    targets = {"source": tempered_shares(docs, "source", 0.5), "lang": {"a": 2, "b": 1}}
+    collected = rows(mix_documents(docs, targets, budget_share=0.4).select("doc_id", "copies", "rate"))
+    assert [row[2] for row in collected[6:]] == pytest.approx([1, 1, 0, 0, 0])
+
+    configure(BROADCAST_BYTES, 0)
+    configure(KEY_ROWS, 2)
+    monkeypatch.delattr(mixing, "rake")
+    joined = rows(mix_documents(docs, targets, budget_share=0.4).select("doc_id", "copies", "rate"))
+    assert np.array(joined) == pytest.approx(np.array(collected), rel=1e-9)
 
 
 def test_the_first_topic_with_a_keyword_wins(spark):

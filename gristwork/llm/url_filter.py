@@ -3,11 +3,14 @@
 Each host has a tree with a level per path segment. Numbers, hexadecimal ids and segments that few pages use become
 wildcards. Sibling branches whose labelled pages are bad at similar rates are merged, subtrees included, and so pool
 their evidence. A URL is blocked when the smoothed share of bad pages in its template, the purity, is high.
+
+Paths count to their last segment. Levels are grown while any node can still fork, and the rest is taken in one step.
 """
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +20,7 @@ from gristwork.llm.frames import settled
 from gristwork.operators.lookup import Lookup
 
 ALLOW, BLOCK = "allow", "block"
-WILDCARD, ANY_TAIL = "*", "**"
+WILDCARD = "*"
 
 # A run of eight or more hexadecimal digits and hyphens with a digit in it, or else a run of digits.
 _VARIABLE = r"(?<![0-9A-Fa-f-])(?=[A-Fa-f-]*+[0-9])[0-9A-Fa-f-]{8,}+(?![G-Zg-z])|[0-9]+"
@@ -25,6 +28,9 @@ _VARIABLE = r"(?<![0-9A-Fa-f-])(?=[A-Fa-f-]*+[0-9])[0-9A-Fa-f-]{8,}+(?![G-Zg-z])
 # Siblings are pooled into this many steps of their bad rate first, which bounds what is compared under one node.
 _RATE_STEPS = 10
 
+# Rows are stored after so many levels, which keeps plans short and takes the paths that have ended out of the joins.
+_LEVELS_PER_PLAN = 4
+
 _NODE = ["host", "template"]
 
 
@@ -61,6 +67,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def _segments() -> Column:
+    return F.array_remove(F.split(F.regexp_replace("path", _VARIABLE, WILDCARD), "/"), "")
+
+
 def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("pages", "labelled", "bad")]
 
@@ -83,18 +93,46 @@ def _descend(rows: DataFrame, level: Lookup, depth: int) -> DataFrame:
     return rows if level.is_small else settled(rows)
 
 
+class _Walk:
+    """Rows of ``host``, ``segments`` and ``spread`` on their way down a tree, gathering their ``template``."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows, self.depth, self._ended = rows.withColumn("template", F.lit("")), 0, []
+
+    @property
+    def rest(self) -> Column:
+        return F.slice("segments", self.depth + 1, F.size("segments"))
+
+    def descend(self, level: Lookup) -> None:
+        if self.depth and self.depth % _LEVELS_PER_PLAN == 0:
+            rows, segment = settled(self.rows), F.get("segments", self.depth)
+            self._ended.append(rows.where(segment.isNull()))
+            self.rows = rows.where(segment.isNotNull())
+        self.rows = _descend(self.rows, level, self.depth)
+        self.depth += 1
+
+    def finish(self, tails: Lookup) -> DataFrame:
+        """All rows. The rest of a path follows its node's ``tail`` as far as it fits, and is wildcards from there."""
+        tail = F.coalesce("tail", F.array().cast("array<string>"))
+        fits = F.zip_with(self.rest, tail, lambda name, known: name.isNotNull() & known.isin(name, WILDCARD))
+        misses = F.array_append(F.transform(fits, lambda fit: ~fit.eqNullSafe(True)), True)
+        n_fitting = (F.array_position(misses, True) - 1).cast("int")
+        branches = F.slice(tail, 1, n_fitting), F.array_repeat(F.lit(WILDCARD), F.size(self.rest) - n_fitting)
+        rows = tails.join(self.rows, ["spread"]).withColumn("template", F.concat_ws("/", "template", *branches))
+        return reduce(DataFrame.unionByName, self._ended, rows.drop("tail"))
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """How a tree is grown.
 
     A segment stays literal from ``min_pages`` pages on. Siblings stay apart if their bad rates differ by ``z``
-    standard errors. ``smoothing`` is the weight of the prior, in pages. Segments past ``max_depth`` are one wildcard.
+    standard errors. ``smoothing`` is the weight of the prior, in pages.
     """
 
     min_pages: int = 3
     z: float = 1.96
     smoothing: float = 2.0
-    max_depth: int = 6
 
 
 class TemplateTree:
@@ -102,28 +140,36 @@ class TemplateTree:
 
     def __init__(self, pages: DataFrame, settings: TreeSettings = TreeSettings()):
         self.settings = settings
-        shapes = pages.groupBy("host", self._segments().alias("segments")).agg(
+        shapes = pages.groupBy("host", _segments().alias("segments")).agg(
             F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
         )
-        shapes = settled(shapes).withColumns({"template": F.lit(""), "spread": F.xxhash64("segments")})
-        depth, _, labelled, bad = shapes.agg(F.max(F.size("segments")), *_totals()).first()
+        shapes = settled(shapes).withColumn("spread", F.xxhash64("segments"))
+        _, labelled, bad = shapes.agg(*_totals()).first()
         self._base_rate = bad / labelled if labelled else 0.0
         hosts = shapes.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("bad").alias("host_bad"))
         self._hosts, self._levels = Lookup(hosts, "host"), []
-        for level in range(depth or 0):
-            self._levels.append(self._grow(shapes, level))
-            shapes = _descend(shapes, self._levels[-1], level)
-        self._templates = Lookup(shapes.groupBy(_NODE).agg(*_totals()), *_NODE)
+        walk = _Walk(shapes)
+        while (tails := self._tails_below(walk)).measures["n_forks"]:
+            self._levels.append(self._grow(walk.rows, walk.depth))
+            walk.descend(self._levels[-1])
+        self._tails = tails
+        self._templates = Lookup(walk.finish(tails).groupBy(_NODE).agg(*_totals()), *_NODE)
 
     @property
     def templates(self) -> DataFrame:
         """``(host, template, pages, labelled, bad)``. A merged branch reads ``{first..last}``."""
         return self._templates.table
 
-    def _segments(self) -> Column:
-        segments = F.array_remove(F.split(F.regexp_replace("path", _VARIABLE, WILDCARD), "/"), "")
-        head = F.slice(segments, 1, self.settings.max_depth + 1)
-        return F.transform(head, lambda name, depth: F.when(depth < self.settings.max_depth, name).otherwise(ANY_TAIL))
+    def _tails_below(self, walk: _Walk) -> Lookup:
+        """The ``tail`` that all paths below a node share, or null where they fork.
+
+        A node with fewer than ``min_pages`` pages below it is left out, since only wildcards can follow it.
+        """
+        below = walk.rows.where(F.size("segments") > walk.depth).withColumn("rest", walk.rest)
+        nodes = below.groupBy(_NODE).agg(*_totals(), F.min("rest").alias("first"), F.max("rest").alias("last"))
+        tail = F.when(F.col("first") == F.col("last"), F.col("first"))
+        tails = nodes.where(F.col("pages") >= self.settings.min_pages).select(*_NODE, tail.alias("tail"))
+        return Lookup(tails, *_NODE, n_forks=F.count_if(F.isnull("tail")))
 
     def _grow(self, shapes: DataFrame, depth: int) -> Lookup:
         """The ``branch`` that each frequent ``segment``, and the wildcard, takes under each node of a level."""
@@ -158,11 +204,11 @@ class TemplateTree:
 
         A template's bad rate is smoothed towards that of the host's other pages, and that towards the rate of all.
         """
-        rows = urls.select("page_id", "host", "path", self._segments().alias("segments"), F.lit("").alias("template"))
-        rows = rows.withColumn("spread", F.xxhash64("page_id", "path"))
-        for depth, level in enumerate(self._levels):
-            rows = _descend(rows, level, depth)
-        rows = self._hosts.join(self._templates.join(rows, ["spread"]), ["spread"])
+        rows = urls.select("page_id", "host", "path", _segments().alias("segments"))
+        walk = _Walk(rows.withColumn("spread", F.xxhash64("page_id", "path")))
+        for level in self._levels:
+            walk.descend(level)
+        rows = self._hosts.join(self._templates.join(walk.finish(self._tails), ["spread"]), ["spread"])
         bad, labelled, host_bad, host_labelled = (
             F.coalesce(name, F.lit(0)) for name in ("bad", "labelled", "host_bad", "host_labelled")
         )

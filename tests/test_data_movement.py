@@ -39,3 +39,18 @@ def test_posts_are_clustered_without_a_copy_of_a_large_model_per_shard(spark, mo
     clustered = rows(cluster_pending(table, model.for_inference()))
     assert [post[:3] for post in clustered] == [(key, *rest) for key, _, *rest in expected]
     assert {post[3] for post in clustered} == {0, 1}
+
+
+@pytest.mark.parametrize(("padding", "n_copies"), [(0, 1), (25_000, 3)])
+def test_a_large_model_is_copied_only_as_often_as_the_text_is_worth(spark, model, configure, padding, n_copies):
+    records = [(key, message + " " * padding) for key, message in POSTS] + [("null", None), (None, ""), (None, "")]
+    posts = small_table(spark, records, "row_key string, message string")
+    expected = rows(model.for_inference().embed(posts))
+    configure(BROADCAST_BYTES, 0)
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", 700)
+    large = model.for_inference()
+    embedded = large.embed(posts)
+    assert "Join" not in physical_plan(embedded)
+    assert embedded.rdd.getNumPartitions() == n_copies
+    assert rows(embedded) == expected
+    assert rows(large.embed(posts.limit(0))) == []

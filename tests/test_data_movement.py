@@ -54,3 +54,13 @@ def test_a_large_model_is_copied_only_as_often_as_the_text_is_worth(spark, model
     assert embedded.rdd.getNumPartitions() == n_copies
     assert rows(embedded) == expected
     assert rows(large.embed(posts.limit(0))) == []
+
+
+def test_dumps_are_clustered_without_a_copy_of_a_large_model_per_shard(spark, model, tmp_path, configure, monkeypatch):
+    expected = rows(model.for_inference().embed(small_table(spark, POSTS, "row_key string, message string")))
+    configure(BROADCAST_BYTES, 0)
+    monkeypatch.setattr(Shards, "apply", lambda *_: pytest.fail("the model was sent to every shard"))
+    lines = [(key, json.dumps({"row": "same", "qualifier": "message", "value": message})) for key, message in POSTS]
+    dumps, table = small_table(spark, lines * 2, SCHEMAS["post_dumps"]), CellTable(spark, f"{tmp_path}/cells")
+    clustered = rows(cluster_dumps(dumps, model.for_inference(), table, f"{tmp_path}/report"))
+    assert [dump[:4] for dump in clustered] == [(key, "same", *rest) for key, _, *rest in expected]

@@ -64,3 +64,22 @@ def test_dumps_are_clustered_without_a_copy_of_a_large_model_per_shard(spark, mo
     dumps, table = small_table(spark, lines * 2, SCHEMAS["post_dumps"]), CellTable(spark, f"{tmp_path}/cells")
     clustered = rows(cluster_dumps(dumps, model.for_inference(), table, f"{tmp_path}/report"))
     assert [dump[:4] for dump in clustered] == [(key, "same", *rest) for key, _, *rest in expected]
+
+
+@pytest.mark.parametrize("size", [7, 8])
+def test_a_training_step_adds_only_repeated_rows_element_by_element(monkeypatch, size):
+    named, updates = np.array([[4, 1, 4], [0, 4, 2]]), np.random.default_rng(0).normal(0, 0.3, (2, 3, size))
+    moves = np.zeros((6, size))
+    np.add.at(moves, named, updates)
+    expected = 1 + moves / np.maximum(np.linalg.norm(moves, axis=1, keepdims=True), 1)
+    table, added, add_at = np.ones((6, size), np.float32), [], np.add.at
+
+    def counting(target: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+        added.append(values.nbytes)
+        add_at(target, places, values)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", SimpleNamespace(at=counting))
+        paragraph_steps._add_rows(table, named, updates.astype(np.float32))
+    np.testing.assert_allclose(table, expected, atol=1e-6)
+    assert sum(added) == 2 * table[0].nbytes

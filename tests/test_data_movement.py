@@ -83,3 +83,24 @@ def test_a_training_step_adds_only_repeated_rows_element_by_element(monkeypatch,
         paragraph_steps._add_rows(table, named, updates.astype(np.float32))
     np.testing.assert_allclose(table, expected, atol=1e-6)
     assert sum(added) == 2 * table[0].nbytes
+
+
+def test_training_hands_back_a_word_once_per_task_and_not_per_shard(spark, configure, monkeypatch):
+    configure(SHARD_WORDS, 400)
+    lines = small_table(spark, [(no, f"the w{no % 2} of the tea") for no in range(1000)], SCHEMAS["corpus_lines"])
+    kept, checkpoint = [], paragraph_vectors.checkpoint
+
+    def keep(state):
+        kept.append(checkpoint(state))
+        return kept[-1]
+
+    def train(cores: int) -> tuple[list, int]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        trained = paragraph_vectors.train(lines, Settings(size=7, epochs=4))
+        vectors = [word[2] for word in rows(trained.words)] + [doc[3] for doc in rows(trained.documents)]
+        return vectors, kept[-1].where("word = 'the'").count()
+
+    monkeypatch.setattr(paragraph_vectors, "checkpoint", keep)
+    (shared, n_shared), (apart, n_apart) = train(4), train(16)
+    assert (n_shared, n_apart) == (4, 16)
+    np.testing.assert_allclose(shared, apart, atol=1e-6)

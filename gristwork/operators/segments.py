@@ -1,9 +1,11 @@
-"""Cutting posts ``(row_key, message)`` into tokens, spaces and sentences, one row per span. None of this shuffles."""
+"""Cutting posts ``(row_key, message)`` into tokens, spaces and sentences, one row per span."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.functions.spans import SENTENCE, SPACES, SPLIT, TOKEN, by_token_kind, find_spans, start_of
+from gristwork.limits import TEXT_BYTES
+from gristwork.workspace import in_waves, measured_checkpoint
 
 SPAN_COLUMNS = ("row_key", "start_pos", "end_pos", "span_text")
 
@@ -41,13 +43,26 @@ def with_token_matches(posts: DataFrame) -> DataFrame:
     return posts.withColumn("token_matches", find_spans(F.col("message"), TOKEN))
 
 
+def _in_portions(posts: DataFrame) -> DataFrame:
+    """Partition the posts by key, finely enough for a task to regroup their tokens in memory.
+
+    Regrouping sorts all token rows of a task. Spark sizes partitions by the far smaller text, so that sort would spill.
+    """
+    if posts.isStreaming:
+        return posts
+    pinned, totals = measured_checkpoint(posts, n_bytes=F.sum(F.octet_length(F.concat_ws("", "row_key", "message"))))
+    spark = posts.sparkSession
+    return pinned.repartition(in_waves(spark, (totals["n_bytes"] or 0) / TEXT_BYTES.of(spark)), "row_key")
+
+
 def token_rows(posts: DataFrame, n_ahead: int = 0) -> DataFrame:
     """Tokenize each post once: a row per token, or one for a post without any, for lookups and ``regroup_tokens``.
 
     ``ahead`` holds ``n_ahead`` tokens from this one on. The first row carries the whole ``post`` with its
     ``token_matches``, which spares a join and a second reading.
     """
-    tokenized = with_token_matches(posts.fillna({"message": ""})).withColumn("words", F.col("token_matches.span_text"))
+    portions = _in_portions(posts).fillna({"message": ""})
+    tokenized = with_token_matches(portions).withColumn("words", F.col("token_matches.span_text"))
     post = F.struct(*tokenized.drop("row_key", "words").columns)
     return tokenized.select("*", F.posexplode_outer("token_matches").alias("place", "token")).select(
         "row_key",

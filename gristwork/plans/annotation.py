@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gristwork.jobs import annotation as jobs
 from gristwork.operators import segments
-from gristwork.operators.cells import CELL_KEY
+from gristwork.operators.cells import CELL_KEY, current_messages
 from gristwork.operators.entities import Gazetteer
 from gristwork.operators.layers import layer_sizes, span_count
 from gristwork.operators.mention_pairs import drug_effect_pairs
@@ -16,6 +16,11 @@ from gristwork.sources.tables import read_table
 from gristwork.workspace import scratch_path
 
 
+def _chunks(spark: SparkSession, data_dir: str, grammar: str) -> DataFrame:
+    posts = current_messages(read_table(spark, data_dir, "post_cells"))
+    return Tagger(read_table(spark, data_dir, "tag_lexicon")).chunks(posts, grammar)
+
+
 def token_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word, number and punctuation tokens of every post."""
     return segments.token_spans(messages(spark, data_dir))
@@ -43,12 +48,12 @@ def pos_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verb_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of modals and verbs within a line."""
-    return Tagger(read_table(spark, data_dir, "tag_lexicon")).chunks(messages(spark, data_dir), VERB_GROUP)
+    return _chunks(spark, data_dir, VERB_GROUP)
 
 
 def noun_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base noun phrases: an optional determiner, any adjectives and at least one noun, within a line."""
-    return Tagger(read_table(spark, data_dir, "tag_lexicon")).chunks(messages(spark, data_dir), NOUN_CHUNK)
+    return _chunks(spark, data_dir, NOUN_CHUNK)
 
 
 def entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:

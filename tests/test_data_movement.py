@@ -85,6 +85,14 @@ def test_a_training_step_adds_only_repeated_rows_element_by_element(monkeypatch,
     assert sum(added) == 2 * table[0].nbytes
 
 
+@pytest.fixture
+def wordy_dir(tmp_path, configure) -> str:
+    """Eighty posts whose keys and texts are enough for eight tasks, which is twice the number of cores."""
+    configure("spark.gristwork.textBytes", 260)
+    cells = [(f"k{no:02}", "p", "message", 1, "The zorvex is working.") for no in range(80)]
+    return write_dataset(tmp_path, post_cells=cells, tag_lexicon=LEXICON, entity_phrases=PHRASES)
+
+
 def test_training_hands_back_a_word_once_per_task_and_not_per_shard(spark, configure, monkeypatch):
     configure(SHARD_WORDS, 400)
     lines = small_table(spark, [(no, f"the w{no % 2} of the tea") for no in range(1000)], SCHEMAS["corpus_lines"])
@@ -104,3 +112,9 @@ def test_training_hands_back_a_word_once_per_task_and_not_per_shard(spark, confi
     (shared, n_shared), (apart, n_apart) = train(4), train(16)
     assert (n_shared, n_apart) == (4, 16)
     np.testing.assert_allclose(shared, apart, atol=1e-6)
+
+
+def test_chunking_takes_more_tasks_for_more_text(spark, wordy_dir):
+    chunks = annotation.noun_chunks(spark, wordy_dir)
+    assert chunks.rdd.getNumPartitions() == 8
+    assert_same_rows(chunks, [(f"k{no:02}", 0, 10, "The zorvex", 2) for no in range(80)])

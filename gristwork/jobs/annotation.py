@@ -28,7 +28,7 @@ def resolve_batch_id(batch: str) -> str:
 def _posts(source: CellTable, reprocess: bool = True) -> DataFrame:
     posts = post_states(source.versions().where(F.col("row_key").isNotNull()))
     chosen = posts if reprocess else posts.where(~F.col("processed"))
-    return spread(chosen.select("row_key", "message"), "row_key")
+    return chosen.select("row_key", "message")
 
 
 def _store(cells: DataFrame, output: str, batch_id: str) -> DataFrame:
@@ -59,7 +59,8 @@ def annotate_with_model(
     batch: str = NEW_BATCH,
 ) -> DataFrame:
     """Upsert the layers that the caller's model finds as cells of ``family``, and return the cells written."""
-    return _store(model_cells(_posts(source), load, layers, family), output, resolve_batch_id(batch))
+    cells = model_cells(spread(_posts(source), "row_key"), load, layers, family)
+    return _store(cells, output, resolve_batch_id(batch))
 
 
 def export_layers(source: CellTable, output: str, annotator: Annotator) -> DataFrame:

@@ -95,6 +95,6 @@ def start_annotation(versions: DataFrame, annotator: Annotator, output: str, run
     posts = edited.selectExpr("row_key", "winner.cell_value AS message", "winner.ts AS message_ts")
 
     def annotate(changed: DataFrame) -> DataFrame:
-        return annotation_cells(annotator.layers(changed.repartition("row_key")), "message_ts")
+        return annotation_cells(annotator.layers(changed), "message_ts")
 
     return _start(posts, annotate, annotation_table(versions.sparkSession, output), run)

@@ -93,6 +93,13 @@ def wordy_dir(tmp_path, configure) -> str:
     return write_dataset(tmp_path, post_cells=cells, tag_lexicon=LEXICON, entity_phrases=PHRASES)
 
 
+def test_annotation_takes_more_tasks_for_more_text_and_keeps_a_posts_cells_in_one_file(spark, wordy_dir):
+    files = annotation.annotate_posts(spark, wordy_dir).inputFiles()
+    stored = rows(spark.read.parquet(*files).groupBy("row_key", "_metadata.file_name").count())
+    assert [n_cells for *_, n_cells in stored] == [16] * 80
+    assert len({name for _, name, _ in stored}) == 8
+
+
 def test_training_hands_back_a_word_once_per_task_and_not_per_shard(spark, configure, monkeypatch):
     configure(SHARD_WORDS, 400)
     lines = small_table(spark, [(no, f"the w{no % 2} of the tea") for no in range(1000)], SCHEMAS["corpus_lines"])

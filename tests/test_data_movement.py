@@ -125,3 +125,9 @@ def test_chunking_takes_more_tasks_for_more_text(spark, wordy_dir):
     chunks = annotation.noun_chunks(spark, wordy_dir)
     assert chunks.rdd.getNumPartitions() == 8
     assert_same_rows(chunks, [(f"k{no:02}", 0, 10, "The zorvex", 2) for no in range(80)])
+
+
+def test_exporting_layers_takes_more_tasks_for_more_text(spark, wordy_dir):
+    layers = annotation.merge_annotations(spark, wordy_dir)
+    assert len(layers.inputFiles()) == 8
+    assert rows(layers.select("tokens.label")) == [(["DT", "NN", "VBZ", "VBG", "PUNCT"],)] * 80

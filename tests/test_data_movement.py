@@ -1,18 +1,24 @@
 """What embedding and annotation move and hold as their input grows. All words and vectors are made up for the tests."""
 
 import json
+import re
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark import SparkContext
 
 from gristwork.jobs.clustering import cluster_dumps, cluster_pending
 from gristwork.limits import BROADCAST_BYTES, SHARD_WORDS
-from gristwork.operators import paragraph_steps, paragraph_vectors
-from gristwork.operators.paragraph_steps import Settings
+from gristwork.operators import mapped, paragraph_steps, paragraph_vectors
+from gristwork.operators.mapped import MappedTable
+from gristwork.operators.paragraph_steps import Inference, Settings
 from gristwork.operators.paragraph_vectors import ParagraphModel
 from gristwork.operators.shards import Shards
+from gristwork.operators.word_model import Texts
 from gristwork.plans import annotation
 from gristwork.sources.cell_tables import CellTable
 from gristwork.sources.tables import CELL_SCHEMA, SCHEMAS, small_table
@@ -30,6 +36,12 @@ def model(spark) -> ParagraphModel:
     return ParagraphModel(words.limit(0), words, Settings(size=8))
 
 
+def shuffles_of(column: str, df) -> int:
+    """The number of shuffles in the plan that carry the column."""
+    inputs = re.findall(r"\) Exchange\nInput .*", physical_plan(df))
+    return sum(bool(re.search(rf"\b{column}#", names)) for names in inputs)
+
+
 def test_posts_are_clustered_without_a_copy_of_a_large_model_per_shard(spark, model, tmp_path, configure, monkeypatch):
     expected = rows(model.for_inference().embed(small_table(spark, POSTS, "row_key string, message string")))
     configure(BROADCAST_BYTES, 0)
@@ -56,6 +68,55 @@ def test_a_large_model_is_copied_only_as_often_as_the_text_is_worth(spark, model
     assert rows(large.embed(posts.limit(0))) == []
 
 
+@pytest.mark.parametrize("shard_words", [SHARD_WORDS.default, 10])
+def test_a_model_of_any_size_is_stored_once_and_only_posts_are_shuffled(spark, model, tmp_path, configure, shard_words):
+    posts = small_table(spark, POSTS, "row_key string, message string")
+    expected = rows(model.for_inference().embed(posts))
+    configure(BROADCAST_BYTES, 0)
+    configure(SHARD_WORDS, shard_words)
+    large = model.for_inference()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(mapped, "scratch_path", lambda *_: f"{tmp_path}/100% shared")
+        results = [large.embed(posts), large.embed(posts)]
+    for embedded in results:
+        assert physical_plan(embedded).count(") Exchange") == shuffles_of("message", embedded) == 1
+        assert shuffles_of("_entry", embedded) == shuffles_of("output", embedded) == 0
+        assert rows(embedded) == expected
+    assert sum(len(pa.ipc.open_file(path).read_all()) for path in tmp_path.rglob("*.arrow")) == 40
+
+
+@pytest.mark.parametrize("shard_words", [SHARD_WORDS.default, 10])
+def test_inference_works_where_only_spark_reaches_the_shared_folder(spark, model, configure, monkeypatch, shard_words):
+    posts = small_table(spark, POSTS, "row_key string, message string")
+    expected = rows(model.for_inference().embed(posts))
+    configure(BROADCAST_BYTES, 0)
+    configure(SHARD_WORDS, shard_words)
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", 700)
+    monkeypatch.setattr(mapped, "full_uri", lambda _, path: f"unknown://store{path}")
+    assert rows(model.for_inference().embed(posts)) == expected
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_inference_does_not_load_a_mapped_model_into_memory(spark, is_mounted):
+    vectors = [f"array_repeat(float(sin(id)) / float(9), 200)::array<float> {name}" for name in ("embedding", "output")]
+    words = spark.range(50_000, numPartitions=3).selectExpr("concat('w', id) word", "id first_slot", *vectors)
+    stored = MappedTable.store(words)
+    if not is_mounted:
+        stored = MappedTable(fs.SubTreeFileSystem("/", stored.files), [path[1:] for path in stored.paths])
+    inference, posts = Inference(Settings(size=200), 50_000), pa.array([["w49999", "unknown", "w0", "w20000"], None])
+    allocated = pa.total_allocated_bytes()
+    table = stored.open()
+    assert len(table) == 50_000 and pa.total_allocated_bytes() - allocated < table.nbytes / 10
+    tracemalloc.start()
+    try:
+        texts = Texts.of(posts, table["word"])
+        inferred, (_, peak) = inference(texts, table, 200), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert texts.rows.tolist() == [49_999, 0, 20_000] and peak < table.nbytes / 10
+    np.testing.assert_array_equal(inferred, inference(texts, table.combine_chunks(), 200))
+
+
 def test_dumps_are_clustered_without_a_copy_of_a_large_model_per_shard(spark, model, tmp_path, configure, monkeypatch):
     expected = rows(model.for_inference().embed(small_table(spark, POSTS, "row_key string, message string")))
     configure(BROADCAST_BYTES, 0)

@@ -127,6 +127,25 @@ def test_dumps_are_clustered_without_a_copy_of_a_large_model_per_shard(spark, mo
     assert [dump[:4] for dump in clustered] == [(key, "same", *rest) for key, _, *rest in expected]
 
 
+def test_dumps_are_clustered_without_shuffling_any_word_vector(spark, model, tmp_path, configure, monkeypatch):
+    expected = rows(model.for_inference().embed(small_table(spark, POSTS, "row_key string, message string")))
+    # The forty words fit this limit without their vectors, but not with them.
+    configure(BROADCAST_BYTES, 2000)
+    moves, frame = [], type(model.words)
+    checkpoint = frame.checkpoint
+
+    def counting(df):
+        moves.append(shuffles_of("output", df) + shuffles_of("_entry", df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", counting)
+    lines = [(key, json.dumps({"row": key, "qualifier": "message", "value": message})) for key, message in POSTS]
+    dumps, table = small_table(spark, lines, SCHEMAS["post_dumps"]), CellTable(spark, f"{tmp_path}/cells")
+    clustered = rows(cluster_dumps(dumps, model.for_inference(), table, f"{tmp_path}/report"))
+    assert set(moves) == {0}
+    assert [dump[:4] for dump in clustered] == [(key, key, *rest) for key, _, *rest in expected]
+
+
 @pytest.mark.parametrize("size", [7, 8])
 def test_a_training_step_adds_only_repeated_rows_element_by_element(monkeypatch, size):
     named, updates = np.array([[4, 1, 4], [0, 4, 2]]), np.random.default_rng(0).normal(0, 0.3, (2, 3, size))

cosine_similarity_join: shuffle a file that fits a tile only once

Symptom: The query shuffled 49.8 MB to score 3.6 MB of matching files (60,024 lines).
Evidence: Numbering and weighing moved the text four times (27.7 MB), the term frequencies once (5.8 MB) and the vectors once (16.0 MB), though all files but one fit a tile.
Fix: Measure the files first. Those that fit a tile are dealt out once by file and are numbered, weighed and scored in place; larger ones are still spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 901 -> 657 s, shuffle 1.55 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.15 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 336 -> 122 MB; at 6 GB of input CPU 3004 -> 1709 s, shuffle 9.82 -> 0.80 GB, spill 1.58 -> 0.00 GB, read 0.43 -> 0.89 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 1611 -> 268 MB; with hot keys, at 1 GB of input CPU 876 -> 712 s, shuffle 1.55 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.15 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 336 -> 122 MB.

@@ -3,42 +3,77 @@
 The files come as a table of lines ``(file_id, byte_pos, line_text)``.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.functions.parsing import matches
+from gristwork.limits import TILE_TERMS
 from gristwork.operators.large_tasks import match_close_first, rank_close_first
+from gristwork.operators.lookup import Lookup
 from gristwork.operators.matching import match_pool
 from gristwork.operators.ordering import number_rows
 from gristwork.operators.tfidf import Features, sparse_vectors, term_ids
-from gristwork.operators.tiles import linked_pairs
-from gristwork.workspace import checkpoint
+from gristwork.operators.tiles import linked_pairs, linked_tile_rows
+from gristwork.workspace import checkpoint, deal
 
 # No file is this long, so any larger count can be read as this one without overflowing.
 _LARGEST_COUNT = 2**61
 
 
 class TaskFiles:
-    """The parsed files, and the pairs and matchings of their documents. Positions within a side count from 1."""
+    """The parsed files, and the pairs and matchings of their documents. Positions within a side count from 1.
+
+    ``small`` promises that every file fits a tile. Each is then parsed and weighed in the task that holds its lines.
+    """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, small: bool = False):
+        self._unparsed, self._small = lines, small
+
+    @cached_property
+    def _lines(self) -> DataFrame:
         text = F.col("line_text")
         count = F.when(matches(text, " *+[0-9]++ *+"), F.least(text.try_cast("bigint"), F.lit(_LARGEST_COUNT)))
         numbered = number_rows(
-            lines, "line_no", ["byte_pos"], ["file_id"], group_size="n_lines", first_values={"n": count}
+            self._unparsed,
+            "line_no",
+            ["byte_pos"],
+            ["file_id"],
+            group_size="n_lines",
+            first_values={"n": count},
+            small_groups=self._small,
         )
         n, line_no = F.col("n"), F.col("line_no")
         is_left, is_right = line_no.between(1, n), line_no.between(n + 2, 2 * n + 1)
         is_short = F.col("n_lines") < 2 * n + 2
         reason = F.when(n.isNull(), "the first line is not a count").when(is_short, "fewer lines than the count needs")
-        self._lines = numbered.withColumns(
+        return numbered.withColumns(
             {
                 "reason": reason,
                 "side": F.when(is_left, "left").when(is_right, "right").otherwise("other"),
                 "doc_no": F.when(is_left, line_no).when(is_right, line_no - n - 1).cast("int"),
             }
         )
-        self._documents = self._lines.where(F.col("reason").isNull() & (line_no > 0))
+
+    @property
+    def _documents(self) -> DataFrame:
+        return self._lines.where(F.col("reason").isNull() & (F.col("line_no") > 0))
+
+    def _by_size(self, tile_rows: int) -> tuple["TaskFiles", "TaskFiles"]:
+        """The files that surely fit a tile, each gathered in one partition, and all other lines."""
+        lines = self._unparsed
+        sizes = lines.groupBy("file_id").agg(
+            F.count("*").alias("n_lines"), F.sum(F.octet_length("line_text")).alias("n_bytes")
+        )
+        # Two lines of a file are on neither side, and no text has more terms than bytes.
+        exceeds = (F.col("n_lines") > 2 * tile_rows + 2) | (F.col("n_bytes") > TILE_TERMS.of(lines.sparkSession))
+        large = Lookup(sizes.where(exceeds).select("file_id", F.lit(True).alias("is_large")), "file_id")
+        marked = large.join(lines, ["byte_pos"])
+        # A null id finds no size in the lookup, so nothing is known to bound its lines.
+        fits = F.col("is_large").isNull() & F.col("file_id").isNotNull()
+        gathered = deal(marked.where(fits).drop("is_large"), "file_id")
+        return TaskFiles(gathered, small=True), TaskFiles(marked.where(~fits).drop("is_large"))
 
     def documents(self) -> DataFrame:
         """Every line after the first of each valid file. Separators and trailing lines have the ``side`` other."""
@@ -57,13 +92,20 @@ class TaskFiles:
         docs = self._documents.selectExpr(
             "file_id AS task", "line_no", "n_lines", "n AS side_size", "side", "doc_no", "line_text AS text"
         )
-        vectors = sparse_vectors(docs, features, corpus_key=["task"], n_docs=F.col("n_lines") - 1, rarest_first=True)
+        n_docs = F.col("n_lines") - 1
+        vectors = sparse_vectors(
+            docs, features, corpus_key=["task"], n_docs=n_docs, rarest_first=True, small_corpora=self._small
+        )
         sides = vectors.where(F.col("side") != "other").withColumn("is_left", F.col("side") == "left")
-        return checkpoint(sides.selectExpr("task", "side_size", "is_left", "bigint(doc_no) AS doc", "terms", "weights"))
+        sides = sides.selectExpr("task", "side_size", "is_left", "bigint(doc_no) AS doc", "terms", "weights")
+        # The vectors of small files are read once, and a checkpoint would hide how they are partitioned.
+        return sides if self._small else checkpoint(sides)
 
     def scored_pairs(self) -> DataFrame:
         """The similarity of every left and right document of a file that share a term."""
-        return _by_position(linked_pairs(self._vectors(term_ids), ["task"]))
+        small, large = self._by_size(linked_tile_rows(self._unparsed.sparkSession))
+        pairs = linked_pairs(small._vectors(term_ids), ["task"], small_groups=True)
+        return _by_position(pairs.unionByName(linked_pairs(large._vectors(term_ids), ["task"])))
 
     def ranked_pairs(self, k: int) -> DataFrame:
         """The ``k`` most similar pairs of each file."""

@@ -46,13 +46,22 @@ def number_rows(
     start: int = 0,
     group_size: str | None = None,
     first_values: Mapping[str, Column] | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add ``name``, the gapless ``bigint`` position of each row within its group.
 
     ``group_size`` names a column for the group's number of rows, and ``first_values`` are evaluated on the group's
     first row and given to all its rows. Both come from the same summary, which saves a join on a possibly hot key.
+
+    ``small_groups`` promises that every group fits a task. Rows partitioned by their group then stay where they are.
     """
     first_values = first_values or {}
+    if small_groups:
+        in_order = Window.partitionBy(*partition_by).orderBy(*order_by)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sizes = {group_size: F.count("*").over(whole)} if group_size else {}
+        firsts = {alias: F.first(value).over(whole) for alias, value in first_values.items()}
+        return df.withColumns(sizes | firsts | {name: F.row_number().over(in_order).cast("bigint") - 1 + start})
     rows = _slices(df, order_by, partition_by)
     summary = rows.groupBy(_PIECE).agg(
         F.count("*").alias("_rows"),

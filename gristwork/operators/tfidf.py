@@ -44,18 +44,43 @@ def _ids(docs: DataFrame) -> list[str]:
     return [name for name in docs.columns if name != "text"]
 
 
-def _raw_weights(
-    docs: DataFrame, features: Features, corpus_key: Sequence[str] = (), n_docs: Column | None = None
-) -> DataFrame:
-    """One row per document and term, and one with a null term for a document without any."""
+def _counts_by_lookup(docs: DataFrame, features: Features, corpus_key: Sequence[str]) -> DataFrame:
+    """``term_count`` and ``df`` for corpora of any size, whose frequencies are a table of their own."""
     ids = _ids(docs)
     frequencies = Lookup(_frequencies(spread(docs, *ids), features, corpus_key), *corpus_key, "term")
     # Text is smaller than its exploded terms. Shuffled now, it is counted and normalized in place.
     placed = spread(docs.repartition(*ids), *ids)
     occurrences = placed.select(*ids, F.explode_outer(features("text")).alias("term"))
     counts = occurrences.groupBy(*ids, "term").agg(F.count("*").cast("int").alias("term_count"))
+    return frequencies.join(counts, ids)
+
+
+def _counts_in_place(docs: DataFrame, features: Features, corpus_key: Sequence[str]) -> DataFrame:
+    """``term_count`` and ``df`` for corpora that each lie in one partition. One sort by term serves both counts."""
+    ids = _ids(docs)
+    occurrences = docs.select(*ids, F.explode_outer(features("text")).alias("term"))
+    per_term = Window.partitionBy(*corpus_key, "term")
+    by_doc = per_term.orderBy(*(name for name in ids if name not in corpus_key))
+    counted = occurrences.withColumns(
+        {
+            "term_count": F.count("*").over(by_doc.rangeBetween(Window.currentRow, Window.currentRow)).cast("int"),
+            "is_first": F.row_number().over(by_doc) == F.rank().over(by_doc),
+        }
+    )
+    return counted.where("is_first").drop("is_first").withColumn("df", F.count("*").over(per_term))
+
+
+def _raw_weights(
+    docs: DataFrame,
+    features: Features,
+    corpus_key: Sequence[str] = (),
+    n_docs: Column | None = None,
+    small_corpora: bool = False,
+) -> DataFrame:
+    """One row per document and term, and one with a null term for a document without any."""
+    counts = (_counts_in_place if small_corpora else _counts_by_lookup)(docs, features, corpus_key)
     idf = _idf(F.lit(docs.count()) if n_docs is None else n_docs)
-    return frequencies.join(counts, ids).withColumn("weight", F.col("term_count") * idf)
+    return counts.withColumn("weight", F.col("term_count") * idf)
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
@@ -79,12 +104,14 @@ def sparse_vectors(
     corpus_key: Sequence[str] = (),
     n_docs: Column | None = None,
     rarest_first: bool = False,
+    small_corpora: bool = False,
 ) -> DataFrame:
     """One row per document with the arrays ``terms`` and ``weights``, in term order or with the rarest term first.
 
     With a ``corpus_key`` every group of documents is a corpus of its own, and ``n_docs`` gives its size.
+    ``small_corpora`` promises that each fits a task. Documents partitioned by that key then stay where they are.
     """
-    raw = _raw_weights(docs, features, corpus_key, n_docs)
+    raw = _raw_weights(docs, features, corpus_key, n_docs, small_corpora)
     entry = F.when(F.col("term").isNotNull(), F.struct(*(["df"] if rarest_first else []), "term", "weight"))
     listed = raw.groupBy(*_ids(docs)).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     weights = F.col("entries.weight")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -160,11 +160,23 @@ def map_tiles(
     return map_groups(tiled, [*keys, "tile"], step, schema).drop("tile")
 
 
-def linked_pairs(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every left and right document of a group that share a term, with their similarity."""
-    # Smaller tiles, because here every cell becomes an output row.
-    tile_rows = max(1, TILE_ROWS.of(docs.sparkSession) // 4)
-    return map_tiles(docs, keys, lambda tile: tile.pairs(*np.nonzero(tile.sims)), PAIR_SCHEMA, tile_rows)
+def linked_tile_rows(spark: SparkSession) -> int:
+    """The tiles of ``linked_pairs`` are smaller than others, because every cell becomes an output row."""
+    return max(1, TILE_ROWS.of(spark) // 4)
+
+
+def linked_pairs(docs: DataFrame, keys: Sequence[str], small_groups: bool = False) -> DataFrame:
+    """Every left and right document of a group that share a term, with their similarity.
+
+    ``small_groups`` promises that every group fits a tile. Documents partitioned by ``keys`` then stay where they are.
+    """
+
+    def linked(tile: Tile) -> list:
+        return tile.pairs(*np.nonzero(tile.sims))
+
+    if small_groups:
+        return map_groups(docs, keys, linked, PAIR_SCHEMA)
+    return map_tiles(docs, keys, linked, PAIR_SCHEMA, linked_tile_rows(docs.sparkSession))
 
 
 def best_pairs(docs: DataFrame, keys: Sequence[str], k: int) -> DataFrame:

@@ -54,6 +54,8 @@ _PAIR_SHIFT = 1 << 32
 _TERMS_PER_LOOKUP = 1 << 16
 # Splitting a term repeats each posting several times, so it cannot pay for a term of at most this many blocks.
 _UNSPLIT_BLOCKS = 8
+# To filter vectors before they move, keys are hashed into this many slots. That bounds the broadcast for any corpus.
+_FILTER_SLOTS = 1 << 20
 
 _DOCUMENT = ("doc", "is_left", "sketch")
 
@@ -258,10 +260,27 @@ def pair_sims(pairs: pa.RecordBatch) -> np.ndarray:
     return np.concatenate([_dot_products(part) for part in slices(pairs, sizes, _TERMS_PER_LOOKUP)]).astype(float)
 
 
-def _distinct_vectors(docs: DataFrame) -> Lookup:
-    kinds = docs.groupBy("is_left", "kind").agg(
+def _split_by_keys(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys``, and those whose key surely is not. ``df`` is not shuffled."""
+    slot = F.pmod(F.xxhash64(key), F.lit(_FILTER_SLOTS))
+    taken = F.broadcast(checkpoint(keys.select(slot.alias("slot")).distinct()))
+    return df.join(taken, slot == F.col("slot"), "left_semi"), df.join(taken, slot == F.col("slot"), "left_anti")
+
+
+def _one_per_kind(docs: DataFrame) -> DataFrame:
+    return docs.groupBy("is_left", "kind").agg(
         F.min("doc").alias("doc"), F.first("terms").alias("terms"), F.first("weights").alias("weights")
     )
+
+
+def _distinct_vectors(docs: DataFrame, repeated: DataFrame | None = None) -> Lookup:
+    """One ``vector`` per kind, under its first ``doc``. If the ``repeated`` kinds are known, others need no shuffle."""
+    if repeated is None:
+        kinds = _one_per_kind(docs)
+    else:
+        copied, single = _split_by_keys(docs, repeated, "kind")
+        merged = _one_per_kind(copied)
+        kinds = merged.union(single.select(merged.columns))
     vectors = kinds.select("doc", F.struct("is_left", "kind", "terms", "weights").alias("vector"))
     return Lookup(vectors, "doc", mean_terms=F.avg(F.size("vector.terms")))
 
@@ -315,11 +334,16 @@ def self_join(vectors: DataFrame, min_sim: float, n_draws: int | None = None) ->
     never one of equal vectors, and every ``sim`` stays exact.
     """
     docs = checkpoint(vectors.where(F.size("terms") > 0).withColumns({"kind": vector_kind(), "is_left": F.lit(True)}))
-    blocked = _in_blocks(docs.select("kind", "doc"), _crowded(docs, "kind", TILE_ROWS.of(vectors.sparkSession)))
+    crowded = _crowded(docs, "kind", TILE_ROWS.of(vectors.sparkSession))
+    blocked = _in_blocks(docs.select("kind", "doc"), crowded)
     copies = Lookup(blocked.groupBy("kind", "block").agg(F.collect_list("doc").alias("docs")), "kind")
-    repeated = copies.table.groupBy("kind").agg(F.sum(F.size("docs")).alias("n_copies")).where(F.col("n_copies") > 1)
-    kinds = _distinct_vectors(docs)
-    similar = _scored(_search(kinds, min_sim, across_sides=False, n_draws=n_draws), kinds, min_sim)
+    # A kind has copies if they share a block or fill several.
+    repeated = copies.table.where(F.size("docs") > 1).select("kind").union(crowded.table.select("kind")).distinct()
+    kinds = _distinct_vectors(docs, repeated)
+    candidates = _search(kinds, min_sim, across_sides=False, n_draws=n_draws)
+    ends = candidates.select(F.explode(F.array("left_doc", "right_doc")).alias("doc"))
+    paired, _ = _split_by_keys(kinds.table, ends, "doc")
+    similar = _scored(candidates, Lookup(paired, "doc"), min_sim)
     pairs = similar.union(repeated.select("kind", "kind", F.lit(1.0)))
     if not copies.is_small:
         pairs = checkpoint(pairs)

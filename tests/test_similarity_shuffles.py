@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gristwork.limits import TILE_ROWS, TILE_TERMS
+from gristwork.operators import similarity
 from gristwork.operators.match_files import TaskFiles
 from gristwork.plans import matching as plans
 from gristwork.plans import matching_sql
 from gristwork.sources.tables import LINE_SCHEMA, small_table
+from tests import brute_force
 from tests.helpers import assert_same_rows, rows, run_sql, write_dataset
 from tests.odd_rows import as_lines
 from tests.test_matching import random_texts, task
@@ -73,3 +75,30 @@ def test_lines_without_a_file_id_get_no_weights(spark, tmp_path):
     folder = write_dataset(tmp_path, match_lines=as_lines({None: task(["aa"], ["aa"])}))
     [(*pair, sim)] = plans.cosine_similarity_join(spark, folder).collect()
     assert pair == [None, 1, 1] and math.isnan(sim)
+
+
+def test_the_self_join_moves_only_the_vectors_of_copies_and_candidates(spark, tmp_path, monkeypatch):
+    texts = [f"a{no} b{no}" for no in range(200)] + ["one copy"] * 3 + ["near " * 9 + "this", "near " * 9 + "that"]
+    merged, joined, merge, score = [], [], similarity._one_per_kind, similarity._scored
+
+    def watched(candidates, vectors, min_sim):
+        joined.append(vectors.table.count())
+        return score(candidates, vectors, min_sim)
+
+    monkeypatch.setattr(similarity, "_one_per_kind", lambda docs: merged.append(docs.count()) or merge(docs))
+    monkeypatch.setattr(similarity, "_scored", watched)
+    pairs = plans.cosine_self_join(spark, write_dataset(tmp_path, corpus_lines=enumerate(texts)))
+    assert_same_rows(pairs, brute_force.similar_pairs(texts, 0.8))
+    assert (merged, joined) == ([3], [2])
+
+
+def test_the_self_join_keeps_odd_lines_and_split_copies_when_slots_collide(spark, tmp_path, configure, monkeypatch):
+    configure(TILE_ROWS, 1)
+    monkeypatch.setattr(similarity, "_FILTER_SLOTS", 16)
+    texts = random_texts(5, 30, 40) + [None, None, "", "?"] + [f"twice{no} over" for no in range(6)] * 2
+    # The same id twice is one document with both lines' terms.
+    lines = [*enumerate(texts), (99, "twice0 over"), (99, "twice0 over")]
+    found = rows(plans.cosine_self_join(spark, write_dataset(tmp_path, corpus_lines=lines)))
+    expected = brute_force.similar_pairs([text or "" for _, text in lines], 0.8)
+    n = len(texts)
+    assert_same_rows(found, [(left, 99 if right == n else right, sim) for left, right, sim in expected if right <= n])

top_ranked_pairs: rank a file that fits a tile where its lines are

Symptom: The query shuffled 48.6 MB to rank the pairs in 3.6 MB of matching files (60,024 lines).
Evidence: It moved the text four times (27.6 MB), then the term frequencies (5.8 MB), the vectors (12.9 MB) and the best pairs (1.9 MB), though every file fits a tile.
Fix: Files that fit a tile are dealt out once by file, weighed in place, and take their ranks from the order within the tile. Larger files are ranked as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 774 -> 513 s, shuffle 1.54 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 105 MB; at 6 GB of input CPU 2537 -> 1244 s, shuffle 9.72 -> 0.38 GB, spill 1.58 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 1611 -> 153 MB; with hot keys, at 1 GB of input CPU 760 -> 521 s, shuffle 1.54 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 105 MB.

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.functions.parsing import matches
-from gristwork.limits import TILE_TERMS
+from gristwork.limits import TASK_ROWS, TILE_ROWS, TILE_TERMS
 from gristwork.operators.large_tasks import match_close_first, rank_close_first
 from gristwork.operators.lookup import Lookup
 from gristwork.operators.matching import match_pool
 from gristwork.operators.ordering import number_rows
 from gristwork.operators.tfidf import Features, sparse_vectors, term_ids
-from gristwork.operators.tiles import linked_pairs, linked_tile_rows
+from gristwork.operators.tiles import best_pairs, linked_pairs, linked_tile_rows
 from gristwork.workspace import checkpoint, deal
 
 # No file is this long, so any larger count can be read as this one without overflowing.
@@ -109,7 +109,10 @@ class TaskFiles:
 
     def ranked_pairs(self, k: int) -> DataFrame:
         """The ``k`` most similar pairs of each file."""
-        return _by_position(rank_close_first(self._vectors(term_ids), k), "pair_rank")
+        spark = self._unparsed.sparkSession
+        small, large = self._by_size(min(TILE_ROWS.of(spark), TASK_ROWS.of(spark)))
+        pairs = best_pairs(small._vectors(term_ids), ["task"], k, small_groups=True)
+        return _by_position(pairs.unionByName(rank_close_first(large._vectors(term_ids), k)), "pair_rank")
 
     def matches(self, features: Features = term_ids) -> DataFrame:
         """A right document of the same file for every left document."""

@@ -179,14 +179,23 @@ def linked_pairs(docs: DataFrame, keys: Sequence[str], small_groups: bool = Fals
     return map_tiles(docs, keys, linked, PAIR_SCHEMA, linked_tile_rows(docs.sparkSession))
 
 
-def best_pairs(docs: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Each group's first ``k`` pairs, zeros too, by descending similarity, then left and right document."""
+def best_pairs(docs: DataFrame, keys: Sequence[str], k: int, small_groups: bool = False) -> DataFrame:
+    """Each group's first ``k`` pairs, zeros too, by descending similarity, then left and right document.
+
+    ``small_groups`` promises that every group fits a tile, so that the order within the tile is already the rank.
+    """
 
     def first_pairs(tile: Tile) -> list:
         costs = -to_scores(tile.sims).ravel()
-        n_kept = min(k, len(costs))
+        n_kept = min(max(k, 0), len(costs))
         within = np.flatnonzero(costs <= np.partition(costs, n_kept - 1)[n_kept - 1])
         kept = within[np.argsort(costs[within], kind="stable")[:n_kept]]
         return tile.pairs(*np.unravel_index(kept, tile.sims.shape))
 
+    def ranked_pairs(tile: Tile) -> list:
+        columns = first_pairs(tile)
+        return [*columns, np.arange(1, len(columns[0]) + 1, dtype=np.int32)]
+
+    if small_groups:
+        return map_groups(docs, keys, ranked_pairs, f"{PAIR_SCHEMA}, pair_rank int")
     return top_per_group(map_tiles(docs, keys, first_pairs, PAIR_SCHEMA), "pair_rank", k, pair_order(), keys)

@@ -14,7 +14,7 @@ from gristwork.plans import matching as plans
 from gristwork.plans import matching_sql
 from gristwork.sources.tables import LINE_SCHEMA, small_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows, run_sql, write_dataset
+from tests.helpers import assert_same_rows, rows, run_sql, sql_of, write_dataset
 from tests.odd_rows import as_lines
 from tests.test_matching import random_texts, task
 
@@ -52,6 +52,19 @@ def test_files_that_fit_a_tile_are_scored_from_one_shuffle_of_their_lines(spark,
     assert len(lines) <= n_shuffled < 1.1 * len(lines)
 
 
+def test_files_that_fit_a_tile_are_ranked_from_one_shuffle_of_their_lines(spark, tmp_path):
+    lines = as_lines(SMALL_FILES)
+    folder = write_dataset(tmp_path, match_lines=lines)
+    pairs, n_shuffled = with_shuffled_rows(spark, lambda: plans.top_ranked_pairs(spark, folder))
+    assert_same_rows(pairs, run_sql(folder, matching_sql.TOP_RANKED_PAIRS)[1])
+    assert len(lines) <= n_shuffled < 1.1 * len(lines)
+
+
+@pytest.mark.parametrize("k", [0, -1])
+def test_ranking_gives_no_pairs_when_none_are_asked_for(spark, tmp_path, k):
+    assert rows(plans.top_ranked_pairs(spark, write_dataset(tmp_path, match_lines=as_lines(ODD_FILES)), k)) == []
+
+
 def test_files_with_many_lines_or_much_text_are_not_gathered(spark, configure, either_join):
     configure(TILE_TERMS, 100)
     files = {1: task(["aa"] * 3, ["aa"] * 3), 2: task(["aa"] * 4, ["aa"] * 4), 3: task(["aa " * 40], ["aa"])}
@@ -67,8 +80,9 @@ def test_null_texts_repeated_lines_and_invalid_files_score_alike_on_both_routes(
     folder = write_dataset(tmp_path, match_lines=lines)
     # The statement tells documents apart by position, so the repeated lines get one of their own there.
     apart = [(file_id, 1000 * pos + no, text) for no, (file_id, pos, text) in enumerate(lines)]
-    expected = run_sql(write_dataset(tmp_path / "apart", match_lines=apart), matching_sql.COSINE_SIMILARITY_JOIN)[1]
-    assert_same_rows(plans.cosine_similarity_join(spark, folder), expected)
+    numbered = write_dataset(tmp_path / "apart", match_lines=apart)
+    for query in (plans.cosine_similarity_join, plans.top_ranked_pairs):
+        assert_same_rows(query(spark, folder), run_sql(numbered, sql_of(query))[1])
 
 
 def test_lines_without_a_file_id_get_no_weights(spark, tmp_path):
